@@ -2,7 +2,7 @@
 
 Silver puts +1 before every ten-digit phone, wherever it is. Here the country of residence decides:
 its usual way of writing phones and post codes is learned from the profiles, and a calling code is
-added only where the country's is known. No digit is ever added to or dropped from a national form.
+added only where the country's is known. A phone's standard form has just the digits given.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import contacts
+from cupel.functions.cleaning import PLAUSIBLE_PHONE_DIGITS
 from cupel.functions.places import country_name
+from cupel.functions.reuse import let
 from cupel.functions.text import shape
 from cupel.operators.joins import lookup
 from cupel.schemas import BOOLEAN, TEXT, schema_of
@@ -29,14 +31,14 @@ _CONVENTIONS = schema_of(
 
 
 def learn_layouts(profiles: DataFrame) -> DataFrame:
-    """Per country, the commonest shape of national phones and of post codes.
+    """Per country, the commonest shape of phones and of post codes.
 
     A profile that was sent many times has one vote.
     """
     voters = profiles.select("id", country_name().alias("country_name"), *_LAID_OUT).distinct()
     values = voters.unpivot("country_name", _LAID_OUT, "column", "value")
     shapes = values.groupBy("country_name", "column", shape(F.trim("value")).alias("mask")).count()
-    usable = shapes.where(F.col("mask").contains("9") & ~F.col("mask").startswith("+"))
+    usable = shapes.where(F.col("mask").contains("9"))
     standing = F.struct(-F.col("count"), "mask")
     masks = usable.groupBy("country_name").agg(
         *(F.min(F.when(F.col("column") == name, standing))["mask"].alias(name) for name in _LAID_OUT)
@@ -67,16 +69,20 @@ def standardize_contacts(
     )
     abroad, number = F.col("is_international"), F.col("phone_digits")
     dialled = contacts.international_number(number, F.col("calling_code"), F.col("trunk_prefix"))
+    e164 = F.when(abroad, F.concat(F.lit("+"), number)).otherwise(dialled)
+    phone_layout, code_layout = F.col("phone_layout"), F.col("post_code_layout")
+    code = contacts.with_leading_zero(F.col("post_code_symbols"), code_layout)
     standard = parts.withColumns(
         {
-            "phone_standard": F.when(~abroad, contacts.lay_out(number, F.col("phone_layout"))),
-            "phone_e164": F.when(abroad, F.concat(F.lit("+"), number)).otherwise(dialled),
-            "post_code_standard": contacts.lay_out(
-                F.col("post_code_symbols"), F.col("post_code_layout")
+            "phone_standard": F.when(
+                abroad == phone_layout["is_international"], contacts.lay_out(number, phone_layout)
             ),
+            "phone_e164": F.when(F.length(number).between(*PLAUSIBLE_PHONE_DIGITS), e164),
+            "post_code_standard": let(code, lambda symbols: contacts.lay_out(symbols, code_layout)),
         }
     )
-    phone_status = F.when(abroad & number.isNotNull(), "international")
+    is_foreign = abroad & F.col("phone_standard").isNull() & F.col("phone_e164").isNotNull()
+    phone_status = F.when(is_foreign, "international")
     return standard.select(
         *("id", "username", "country_name"),
         *("phone", "phone_standard", "phone_e164", "phone_extension"),

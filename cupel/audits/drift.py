@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import documents
+from cupel.functions.reuse import once
 from cupel.operators.joins import lookup
 from cupel.plans.bronze import staged_fields
 from cupel.schemas import PROFILE_FIELDS
@@ -19,8 +20,9 @@ def count_members(stage: DataFrame) -> DataFrame:
 
     Documents come in few layouts, so these are counted first and only then taken apart.
     """
-    objects = documents.with_document(stage, "raw").where(documents.is_object("raw"))
-    members = documents.value_at(kind="map<string, variant>")
+    members = F.col("members")
+    parsed = documents.parse(F.col("raw"), "map<string, variant>")
+    objects = stage.withColumn("members", once(parsed)).where(members.isNotNull())
     types = F.transform_values(members, lambda _name, value: documents.json_type(value))
     layouts = objects.groupBy(F.map_entries(types).alias("layout"), "batch_id").count()
 

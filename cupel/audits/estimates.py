@@ -11,7 +11,7 @@ from cupel.plans.bronze import staged_fields
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.landing import profile_files, was_loaded
 from cupel.sources.tables import Table
-from cupel.sources.topic import parse_messages
+from cupel.sources.topic import payload_fields
 
 HEAVY_SHARE = 0.005
 
@@ -26,7 +26,7 @@ def estimate_daily_distinct(messages: DataFrame) -> DataFrame:
     """Distinct ids and usernames per day. The days' sketches, not the ids, give the total so far."""
     fields = ["id", "username"]
     values = (
-        parse_messages(messages, fields)
+        payload_fields(messages, fields)
         .withColumn("publish_day", F.col("published_at").cast("date"))
         .unpivot("publish_day", fields, "field", "value")
     )

@@ -14,7 +14,6 @@ from cupel.schemas import TRACKER
 from cupel.sources.lake import read_table
 
 SHAPED_COLUMNS = ("phone", "post_code", "id_value")
-PHONE_DIGITS = (7, 15)
 
 _ENDS_IN_OFFSET = r"[+-][0-9]{2}:[0-9]{2}\z"
 
@@ -43,7 +42,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def find_unreadable_values(bronze: DataFrame) -> DataFrame:
     """Each id's values that silver cannot convert, with the number of rows that hold them."""
     names = list(cleaning.CONVERSIONS)
-    bad = bronze.select("id", *(F.when(cleaning.unreadable(n), F.col(n)).alias(n) for n in names))
+    bad = cleaning.with_conversions(bronze).select(
+        "id", *(F.when(cleaning.unreadable(name), F.col(name)).alias(name) for name in names)
+    )
     values = bad.unpivot("id", names, "column_name", "bad_value").where("bad_value IS NOT NULL")
     return values.groupBy(*values.columns).agg(F.count("*").alias("bronze_rows"))
 
@@ -85,7 +86,7 @@ def delivery_rules() -> dict[str, Column]:
         "gender_value": F.col("gender").isin(*cleaning.GENDERS.values()),
         "name_missing": has_content(F.col("first_name")) & has_content(F.col("last_name")),
         "email_format": F.col("email").rlike(r"\A[^@ ]+@[^@ ]+\z"),
-        "phone_length": F.length(digits(F.col("phone"))).between(*PHONE_DIGITS),
+        "phone_length": F.length(digits(F.col("phone"))).between(*cleaning.PLAUSIBLE_PHONE_DIGITS),
         "position_range": has_position(),
         "age_range": F.col("age").between(*cleaning.PLAUSIBLE_AGES),
         "registered_before_birth": ~registered_too_early.eqNullSafe(True),

@@ -13,7 +13,13 @@ from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.landing import landing_path
 from cupel.sources.scratch import materialize
-from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, committed_positions, parse_messages
+from cupel.sources.topic import (
+    MESSAGE_KEY,
+    MESSAGE_ORDER,
+    committed_positions,
+    is_unread,
+    screen_messages,
+)
 
 DRAIN_RUNS = schema_of(
     run_day=DATE, processed=LONG, rejected=LONG, files_written=LONG, run_status=TEXT
@@ -43,7 +49,7 @@ def audit_order(messages: DataFrame) -> DataFrame:
 def collect_dead_letters(lake: Lake, messages: DataFrame) -> DataFrame:
     """Add the unusable messages that the dead-letter table lacks, and return the table."""
     table = lake.table("dead_letters")
-    unusable = parse_messages(messages).where(F.col("reason").isNotNull())
+    unusable = screen_messages(messages).where(F.col("reason").isNotNull())
     letters = unusable.select(*DEAD_LETTERS.names).distinct()
     table.append(without_known_keys(letters, table.read(), MESSAGE_KEY))
     return table.read()
@@ -63,7 +69,7 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     distinct = messages.select(*MESSAGE_ORDER).distinct()
     unread = (
         lookup(distinct, positions, ["topic_partition"], "inner")
-        .where(F.col("topic_offset") >= F.coalesce("next_offset", "topic_offset"))
+        .where(is_unread())
         .groupBy(*keys)
         .agg(F.count("*").alias("unread_messages"), F.min("published_at").alias("oldest_unread_at"))
     )
@@ -74,7 +80,7 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def summarize_drains(messages: DataFrame) -> DataFrame:
     """What a drain of each UTC day's messages does, for every day from the first to the last."""
     usable = F.col("reason").isNull()
-    outcomes = parse_messages(messages, ["username"]).select(
+    outcomes = screen_messages(messages).select(
         *MESSAGE_KEY,
         F.col("published_at").cast("date").alias("run_day"),
         F.when(usable, landing_path(F.col("username"))).alias("file_path"),

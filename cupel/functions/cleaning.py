@@ -5,7 +5,7 @@ The conversions give null for text that they cannot read; `unreadable` tells tha
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import digits
@@ -21,6 +21,7 @@ PREFIXED_PHONE_DIGITS = 10
 PHONE_PREFIX = "+1"
 
 PLAUSIBLE_AGES = (0, 120)
+PLAUSIBLE_PHONE_DIGITS = (7, 15)
 
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _DECIMAL_TO_TENTHS = r"\A([+-]?[0-9]++(?:\.[0-9])?)[0-9]*\z"
@@ -31,8 +32,10 @@ _ISO_TIME = rf"\A\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK}
 def whole_age(text: Column, is_json_number: Column) -> Column:
     """An age rounded half away from zero. Only a JSON number may have an exponent."""
     plain = F.regexp_extract(text, _DECIMAL_TO_TENTHS, 1)
-    return F.when(plain != "", F.round(plain.try_cast("decimal(18, 1)")).try_cast("int")).when(
-        is_json_number, F.round(text.try_cast("double")).try_cast("int")
+    return (
+        F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
+        .when(plain != "", F.round(plain.try_cast("decimal(18, 1)")).try_cast("int"))
+        .when(is_json_number, F.round(text.try_cast("double")).try_cast("int"))
     )
 
 
@@ -80,10 +83,14 @@ CONVERSIONS = {
 }
 
 
+def with_conversions(bronze: DataFrame) -> DataFrame:
+    """Add the converted values, which `unreadable`, `conversion_fault` and `silver_values` read."""
+    return bronze.withColumns({f"_{name}": read(F.col(name)) for name, read in CONVERSIONS.items()})
+
+
 def unreadable(name: str) -> Column:
     """Whether the bronze column `name` holds a value that its conversion cannot read."""
-    value = F.col(name)
-    return value.isNotNull() & CONVERSIONS[name](value).isNull()
+    return F.expr(f"{name} IS NOT NULL AND _{name} IS NULL")
 
 
 def conversion_fault() -> Column:
@@ -101,5 +108,5 @@ def silver_values(
         "email": delivery_email(F.col("email")),
         "id_name": document_kind(F.col("id_name"), no_document),
         "phone": dialable_phone(F.col("phone")),
-        **{name: convert(F.col(name)) for name, convert in CONVERSIONS.items()},
+        **{name: F.col(f"_{name}") for name in CONVERSIONS},
     }

@@ -91,6 +91,7 @@ def to_layout(mask: Column) -> Column:
 
     return F.struct(
         F.regexp_replace(mask, "[^9A]", "").alias("takes"),
+        mask.startswith("+").alias("is_international"),
         F.transform(F.split(mask, ""), slot).alias("slots"),
     )
 
@@ -103,6 +104,13 @@ def lay_out(symbols: Column, layout: Column) -> Column:
     return F.when(shape(symbols) == layout["takes"], F.array_join(characters, ""))
 
 
+def with_leading_zero(symbols: Column, layout: Column) -> Column:
+    """Restore the zero that a post code loses when it is sent as a JSON number."""
+    padded = F.concat(F.lit("0"), symbols)
+    was_number = symbols.rlike(r"\A[1-9][0-9]*\z") & (shape(padded) == layout["takes"])
+    return F.when(was_number, padded).otherwise(symbols)
+
+
 def international_number(national: Column, calling_code: Column, trunk_prefix: Column) -> Column:
     """A national number's digits in E.164 form."""
     skipped = F.when(national.startswith(trunk_prefix), F.length(trunk_prefix)).otherwise(0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cupel.functions.cleaning import decimal_number
-from cupel.functions.documents import once
+from cupel.functions.reuse import once
 from cupel.schemas import DOUBLE, TEXT
 
 NULL_MARK = "\\N"

@@ -3,6 +3,10 @@
 A document is exactly one RFC 8259 value: no single quotes, trailing commas, trailing text or
 members named twice. A field is a top-level member as text: a string unescaped, a number as it was
 written, anything else as compact JSON; null if missing or JSON null, or if there is no object.
+
+Spark's parsers fall short of this in two ways. They stop after the first value and ignore the
+rest, so the text is parsed as the first element of an array and is whole only if a mark comes out
+second. And they respell some numbers, 1.50 as 1.5, so those few are passed through as strings.
 """
 
 from __future__ import annotations
@@ -13,90 +17,111 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DOCUMENT = "_document"
-_FIELDS = "_fields"
+from cupel.functions.reuse import let, once
+from cupel.functions.text import texts
 
 # Text that no input holds. It never reaches a result.
-_MARK = uuid.uuid4().hex
+_MARK = f"m{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FEW_FIELDS = 4
 
-_NUMBER = r"-?[0-9][0-9.eE+-]*"
-_NEXT_NUMBER = rf'\G(?<before>(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(?<number>{_NUMBER})'
-_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-?\d++[.eE][\d.eE+-]*+|-0|-?\d{39,})\s*+[,}\]]"
-_SHIELDED_NUMBER = f'"?<{_MARK}>({_NUMBER})<{_MARK}>"?'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_FRAGILE_NUMBER = r"(?:-0|-?\d++[.eE][\d.eE+-]*+|-?\d{39,})\s*+[,}\]]"
+_NEXT_NUMBER = rf'\G(?<before>(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(?<number>{_NUMBER})'
 
 
-def once(value: Column) -> Column:
-    """`value`, computed once per row.
+def is_json(text: Column) -> Column:
+    """Whether the text is a document, of any JSON type. Never null."""
+    return _is_whole(F.try_parse_json(_marked(text)))
 
-    The optimizer copies a plain expression into every filter that uses it; it leaves the output
-    of a generator alone.
-    """
-    return F.explode(F.array(value))
 
+def parse(text: Column, kind: str) -> Column:
+    """The document as the SQL type `kind`, with null for any part that is of another type."""
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the column `text`, for use by `is_json`, `value_at` and `has_member`.
+    def first(pair: Column) -> Column:
+        return F.when(_is_whole(pair), F.try_variant_get(pair, "$[0]", kind))
+
+    return let(F.try_parse_json(_marked(text)), first)
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first element of an array, and is one whole value only if the mark comes out second.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_MARK}"]')))
-    whole = F.try_variant_get(_DOCUMENT, "$[1]", "string") == _MARK
-    parsed = rows.withColumn(_DOCUMENT, once(wrapped))
-    return parsed.withColumn(_DOCUMENT, F.when(whole, F.col(_DOCUMENT)))
+
+def member(text: Column, name: str) -> Column:
+    """A member as a variant, which unlike a field tells JSON null from a missing member."""
+    return parse(text, f"struct<`{name}`: variant>")[name]
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, null, array or object."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    is_number = ~kind.isin("string", "boolean", "array", "object")
+    return F.when(kind == "void", "null").when(is_number, "number").otherwise(kind)
 
 
 def with_fields(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
-    """Parse the column `text` like `with_document` and add the named fields as text columns."""
-    schema = ", ".join(f"`{name}` string" for name in names)
-    fields = F.when(is_object(text), F.from_json(shield_numbers(F.col(text)), schema))
-    parsed = with_document(rows, text).withColumn(_FIELDS, once(fields))
-    columns = (f"{_unshield_sql(f'{_FIELDS}.`{name}`')} AS `{name}`" for name in names)
-    return parsed.selectExpr("*", *columns).drop(_FIELDS)
+    """Add the named fields of the documents in the column `text`.
+
+    An ordinary document is parsed once, by the parser that is quicker for this many fields. Only
+    one that this parse cannot vouch for takes the slow reading.
+    """
+    document = F.col(text)
+    quick = _string_fields if len(names) <= _FEW_FIELDS else _flat_fields
+    values = F.coalesce(quick(document, names), _any_fields(document, names))
+    read = rows.withColumn("_fields", once(values))
+    columns = (f"_fields[{place}] AS `{name}`" for place, name in enumerate(names))
+    return read.selectExpr("* EXCEPT (_fields)", *columns)
 
 
-def is_json() -> Column:
-    return F.col(_DOCUMENT).isNotNull()
+def shield_numbers(text: Column) -> Column:
+    """If parsing would respell a number of the document, turn its numbers into marked strings."""
+    at_risk = text.rlike(rf"[:,\[](?=[\s\d-])\s*+{_FRAGILE_NUMBER}") & is_json(text)
+    marked = f'${{before}}"<{_MARK}>${{number}}<{_MARK}>"'
+    return F.when(at_risk, F.regexp_replace(text, _NEXT_NUMBER, marked)).otherwise(text)
 
 
-def is_object(text: str) -> Column:
-    return is_json() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+def unshield_numbers(text: Column) -> Column:
+    """Undo `shield_numbers` in a field or in JSON text."""
+    restored = F.regexp_replace(text, f'"?<{_MARK}>({_NUMBER})<{_MARK}>"?', "$1")
+    return F.when(text.contains(f"<{_MARK}>"), restored).otherwise(text)
 
 
-def value_at(path: str = "", kind: str = "variant") -> Column:
-    """The document's value at a path such as `.results[0]`, null if it is not of type `kind`."""
-    return F.try_variant_get(_DOCUMENT, f"$[0]{path}", kind)
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":""}}]'))
 
 
-def has_member(name: str) -> Column:
-    """Whether the document has this member, even if its value is JSON null."""
-    return value_at(f".{name}").isNotNull()
+def _is_whole(pair: Column) -> Column:
+    return F.try_variant_get(pair, f"$[1].{_MARK}", "string").isNotNull()
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    is_number = ~kind.isin("string", "boolean", "array", "object")
-    return F.when(kind == "void", "null").when(is_number, "number").otherwise(kind)
+def _string_fields(text: Column, names: Sequence[str]) -> Column:
+    """The fields, unless one of them may be a number or nested; then null."""
 
+    def values(members: Column) -> Column:
+        found = F.array(*(members[name] for name in names))
+        doubtful = F.exists(found, lambda v: v.rlike(rf"\A(?:[{{\[]|(?:{_NUMBER}|-?Infinity)\z)"))
+        return F.when(~doubtful.eqNullSafe(True), found)
 
-def has_fragile_numbers(text: Column) -> Column:
-    """Whether parsing might respell a number, as it turns 1.50 into 1.5 and 0.0001 into 1.0E-4."""
-    return text.rlike(_FRAGILE_NUMBER)
+    schema = ", ".join(f"`{name}`: string" for name in names)
+    return let(parse(text, f"struct<{schema}>"), values)
 
 
-def shield_numbers(text: Column) -> Column:
-    """Turn the numbers of a document with fragile ones into marked strings, which survive parsing."""
-    marked = f'${{before}}"<{_MARK}>${{number}}<{_MARK}>"'
-    shielded = F.regexp_replace(text, _NEXT_NUMBER, marked)
-    return F.when(has_fragile_numbers(text), shielded).otherwise(text)
+def _flat_fields(text: Column, names: Sequence[str]) -> Column:
+    """The fields of an object without nested values and fragile numbers; else null."""
 
+    def values(pair: Column) -> Column:
+        members, mark = F.get(pair, 0), F.get(pair, 1)
+        keys, wanted = F.map_keys(members), texts(names)
+        found = F.when(keys == wanted, F.map_values(members)).when(
+            F.array_size(F.array_distinct(keys)) == F.array_size(keys),
+            F.transform(wanted, lambda name: members[name]),
+        )
+        is_flat = ~text.rlike(rf':\s*+(?!")(?:[{{\[]|{_FRAGILE_NUMBER})')
+        return F.when(F.map_contains_key(mark, _MARK) & is_flat, found)
+
+    return let(F.from_json(_marked(text), "array<map<string, string>>", _STRICT), values)
 
-def unshield_numbers(column: str) -> Column:
-    """Undo `shield_numbers` in a field or in JSON text."""
-    return F.expr(_unshield_sql(column))
 
+def _any_fields(text: Column, names: Sequence[str]) -> Column:
+    def values(members: Column) -> Column:
+        return F.transform(texts(names), lambda name: unshield_numbers(members[name]))
 
-def _unshield_sql(column: str) -> str:
-    restored = f"regexp_replace({column}, '{_SHIELDED_NUMBER}', '$1')"
-    return f"if(contains({column}, '<{_MARK}>'), {restored}, {column})"
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & is_json(text)
+    return F.when(is_object, let(F.from_json(shield_numbers(text), "map<string, string>"), values))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from cupel.schemas import DOUBLE
+from cupel.schemas import DOUBLE, TEXT
 
 
 def row_fingerprint(schema: StructType) -> Column:
@@ -15,7 +15,12 @@ def row_fingerprint(schema: StructType) -> Column:
     Rows get the same fingerprint if they agree in every column: null equals null, NaN equals NaN,
     and -0.0 equals 0.0.
     """
-    values = (
-        f"`{f.name}` + 0d AS `{f.name}`" if f.dataType == DOUBLE else f"`{f.name}`" for f in schema
-    )
-    return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})")), 256))
+    return F.unhex(F.sha2(F.expr(f"concat_ws(',', {', '.join(map(_spelled, schema))})"), 256))
+
+
+def _spelled(field: StructField) -> str:
+    """A value as pieces of text that cannot run into those of the next one."""
+    value = f"`{field.name}`"
+    if field.dataType == TEXT:
+        return f"coalesce(string(octet_length({value})), ''), {value}"
+    return f"coalesce(string({value}{' + 0d' if field.dataType == DOUBLE else ''}), '')"

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import documents
+from cupel.functions.reuse import let, once
 from cupel.schemas import PROFILE_FIELDS
 
 # Profile fields that copy one leaf of the nested record, with its JSON type.
@@ -40,53 +43,78 @@ JOINED_FIELDS = {
 NULL_PIECE = "None"
 
 _LEAVES = (*COPIED_FIELDS.values(), *(p for _, paths in JOINED_FIELDS.values() for p in paths))
-_RECORD = "_record"
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """Add to each response that has something to publish its `message`, or else a `fault`.
+    """Add to each response that has something to publish its `message` and any `fault`.
 
     Failed calls and answers without a result are dropped. A record is complete if it has every
     leaf, even as JSON null; only a body's first record is used.
     """
-    body = F.col("body")
-    parsed = documents.with_document(responses.where(F.col("status_code") == 200), "body")
-    parsed = parsed.withColumn(_RECORD, documents.once(_first_record(body)))
-    has_result = ~F.is_variant_null(documents.value_at(".results[0]"))
-    answered = F.col(_RECORD).isNotNull() | (documents.has_member("results[0]") & has_result)
-    missing = (F.when(F.col(f"{_RECORD}.{p}").isNull(), f"missing {p}") for p in _LEAVES)
-    fault = F.coalesce(F.when(~documents.is_json(), "malformed body"), *missing)
-    profile = F.struct(*(_field(name).alias(name) for name in PROFILE_FIELDS))
-    flat = parsed.where(answered | ~documents.is_json()).select(
+    body, leaves = F.col("body"), F.col("leaves")
+    answers = responses.where(F.col("status_code") == 200)
+    read = answers.withColumn("leaves", once(let(documents.shield_numbers(body), _leaf_texts)))
+    missing = (
+        F.expr(f"if(leaves[{place}] IS NULL, 'missing {path}', NULL)")
+        for place, path in enumerate(_LEAVES)
+    )
+    return read.where(leaves.isNotNull() | ~documents.is_json(body)).select(
         *responses.columns,
-        fault.alias("fault"),
-        F.to_json(profile, {"ignoreNullFields": "false"}).alias("message"),
+        F.coalesce(F.when(leaves.isNull(), "malformed body"), *missing).alias("fault"),
+        _message(leaves).alias("message"),
     )
-    message = F.when(F.col("fault").isNull(), documents.unshield_numbers("message"))
-    return flat.withColumn("message", message)
 
 
-def _first_record(body: Column) -> Column:
-    schema = _nested_schema(_LEAVES)
-    shielded = F.try_parse_json(documents.shield_numbers(body))
-    return F.when(
-        documents.is_json() & documents.has_fragile_numbers(body),
-        F.try_variant_get(shielded, "$.results[0]", schema),
-    ).otherwise(documents.value_at(".results[0]", schema))
+def _leaf_texts(body: Column) -> Column:
+    """The JSON text of each leaf of the first record; null for a missing one.
+
+    Only a variant tells a missing member from a null one, but it sorts the members of an object.
+    So the rare leaf that is itself nested is read again, as written.
+    """
+    as_written = let(F.from_json(body, _body_schema("string"))["results"][0], _leaves_of)
+
+    def spelled(text: Column, place: Column) -> Column:
+        is_nested = text.startswith("{") | text.startswith("[")
+        return documents.unshield_numbers(F.when(is_nested, as_written[place]).otherwise(text))
+
+    def texts(record: Column) -> Column:
+        return F.transform(F.transform(_leaves_of(record), lambda leaf: F.to_json(leaf)), spelled)
+
+    records = documents.parse(body, _body_schema("variant"))["results"]
+    return F.get(F.transform(F.slice(records, 1, 1), texts), 0)
+
+
+def _leaves_of(record: Column) -> Column:
+    return F.array(*(reduce(getitem, path.split("."), record) for path in _LEAVES))
+
 
+def _message(leaves: Column) -> Column:
+    """The flat profile as JSON, put together from the leaves' own texts."""
+    values = {name: leaves[_LEAVES.index(path)] for name, path in COPIED_FIELDS.items()}
+    for name, (separator, paths) in JOINED_FIELDS.items():
+        pieces = (_as_piece(leaves[_LEAVES.index(path)]) for path in paths)
+        values[name] = F.concat(F.lit('"'), F.concat_ws(separator, *pieces), F.lit('"'))
+    members = (F.concat(F.lit(f'"{name}":'), values[name]) for name in PROFILE_FIELDS)
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
-def _nested_schema(paths: Iterable[str]) -> str:
-    """The struct with these leaves. As variants they tell a missing member from a null one."""
+
+def _as_piece(text: Column) -> Column:
+    """A JSON value as it reads inside a JSON string."""
+    return (
+        F.when(text.startswith('"'), F.substring(text, 2, F.length(text) - 2))
+        .when(text == "null", NULL_PIECE)
+        .otherwise(F.regexp_replace(text, r'["\\]', r"\\$0"))
+    )
+
+
+def _body_schema(leaf: str) -> str:
+    return f"struct<results: array<{_nested_schema(_LEAVES, leaf)}>>"
+
+
+def _nested_schema(paths: Iterable[str], leaf: str) -> str:
+    """The struct that has a value of type `leaf` at each of these paths."""
     members: dict[str, list[str]] = {}
     for name, _, rest in (path.partition(".") for path in paths):
         members.setdefault(name, []).extend([rest] if rest else [])
-    fields = (f"`{n}`: {_nested_schema(sub) if sub else 'variant'}" for n, sub in members.items())
+    fields = (f"`{n}`: {_nested_schema(sub, leaf) if sub else leaf}" for n, sub in members.items())
     return f"struct<{', '.join(fields)}>"
-
-
-def _field(name: str) -> Column:
-    if name in COPIED_FIELDS:
-        return F.col(f"{_RECORD}.{COPIED_FIELDS[name]}")
-    separator, paths = JOINED_FIELDS[name]
-    pieces = (documents.unshield_numbers(f"string({_RECORD}.{path})") for path in paths)
-    return F.concat_ws(separator, *(F.coalesce(piece, F.lit(NULL_PIECE)) for piece in pieces))

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def texts(names: Iterable[str]) -> Column:
+    """Names as an array literal, made in one call to the JVM rather than one per name."""
+    return F.expr(f"array({', '.join(map(repr, names))})")
+
+
 def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 

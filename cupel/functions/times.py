@@ -7,7 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
+# Without this option, JSON keeps only the milliseconds of a timestamp.
+JSON_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def micros_between(start: Column, end: Column) -> Column:
@@ -18,7 +21,7 @@ def micros_between(start: Column, end: Column) -> Column:
 def utc_wall_clock(instant: str) -> Column:
     """A column of zoned timestamps as the UTC time that they stand for."""
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
-    return time_literal(datetime(1970, 1, 1)) + since_epoch
+    return time_literal(EPOCH) + since_epoch
 
 
 def time_literal(moment: datetime) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
+from cupel.operators.latest import earliest_per_key
 from cupel.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -56,7 +57,7 @@ def closest_earlier_texts(items: DataFrame, crowd: int = 32) -> DataFrame:
 def _find_candidates(texts: DataFrame, crowd: int) -> list[DataFrame]:
     start = {"bucket": F.lit(0), "rest": F.col("text"), "longer": F.lit(None).cast("int")}
     entries = probes = texts.withColumns(start)
-    earliest, found = F.col("earliest"), []
+    earliest, found = F.col("earliest"), [_compare_tiny_texts(texts)]
     while True:
         entries, probes = _cut(entries, _OWN_CUTS), _cut(probes, _PROBE_CUTS)
         crowded = _crowded_buckets(entries, crowd)
@@ -70,6 +71,13 @@ def _find_candidates(texts: DataFrame, crowd: int) -> list[DataFrame]:
         probes = materialize(going_on.drop("earliest").distinct())
 
 
+def _compare_tiny_texts(texts: DataFrame) -> DataFrame:
+    """These are close without sharing a character, so the earliest of each length is offered."""
+    tiny = texts.where(F.length("text") <= MAX_EDITS).withColumn("bucket", F.lit(0))
+    sized = tiny.withColumn("size", F.length("text"))
+    return _compare(tiny, earliest_per_key(sized, ["block", "size"], ["rank"]))
+
+
 def _cut(rows: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
     """One row per cut that fits: the segment goes into `bucket` and leaves `rest`."""
     table = F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")

@@ -78,7 +78,7 @@ def new_rows(
     """
     keys = target.select(key)
     blocked = keys.where(F.col(key).isNull()).exists()
-    may_pass = ~keys.exists() | (F.col(key).isNotNull() & ~blocked)
+    may_pass = ~blocked & (F.col(key).isNotNull() | ~keys.exists())
     if exempt is not None:
         rows = rows.withColumn(key, F.when(~exempt, F.col(key)))
         may_pass = may_pass | exempt

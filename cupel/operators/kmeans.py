@@ -24,7 +24,7 @@ def nearest_centre(centres: np.ndarray) -> Column:
         f"{centre @ centre:.17e} - 2 * ({' + '.join(map('{:.17e} * {}'.format, centre, AXES))})"
         for centre in centres
     )
-    distances = F.expr(f"array({', '.join(scores)})")
+    distances = F.expr(f"array({', '.join(scores)})").cast("array<double>")
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 

@@ -1,43 +1,55 @@
-"""Window functions along each key's rows that do not put a hot key into one task."""
+"""Window functions along each key's rows that do not put a hot key into one task.
+
+A sample shows which keys are hot and where to cut their rows into consecutive slices. The window
+then runs per key and slice, in one shuffle, and a summary of each slice completes the results of
+the others. The sample decides only how even the slices are, never a result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from cupel.functions.times import JSON_MICROSECONDS
 from cupel.operators.joins import lookup
-from cupel.operators.numbering import CHUNK, PLACE, sort_into_chunks
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, materialize_counted
 
 HOT_KEY_SETTING = "spark.cupel.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 32
+
+_ROW = "_row"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Measure:
     """A window function that can be computed in pieces.
 
-    `scan` applies it to `value` over a window, `summarize` reduces a chunk's values to the one
-    that other chunks need, and `merge` joins the result within a chunk with that across chunks.
+    `scan` applies it to `value` over a window. `summarize` reduces a slice's values, given their
+    positions, to the one that other slices need. `merge` joins the result within a slice with that
+    across slices.
     """
 
     value: Column
     scan: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column], Column]
+    summarize: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def previous(value: Column) -> Measure:
     """The value of the row before. Wrap values that may be null in a struct."""
-    return Measure(value, lambda v, w: F.lag(v).over(w), lambda v: F.max_by(v, PLACE), F.coalesce)
+    return Measure(value, lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce)
 
 
 def following(value: Column) -> Measure:
     """The value of the row after. Wrap values that may be null in a struct."""
-    return Measure(value, lambda v, w: F.lead(v).over(w), lambda v: F.min_by(v, PLACE), F.coalesce)
+    return Measure(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce)
 
 
 def sum_before(value: Column) -> Measure:
@@ -45,69 +57,106 @@ def sum_before(value: Column) -> Measure:
     return Measure(
         value,
         lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)),
-        F.sum,
+        lambda v, _position: F.sum(v),
         lambda within, across: within + F.coalesce(across, F.lit(0)),
     )
 
 
 def max_before(value: Column) -> Measure:
     """The greatest non-null value of all earlier rows."""
-    return Measure(value, lambda v, w: F.max(v).over(_earlier(w)), F.max, F.greatest)
+    return Measure(value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest)
 
 
 def min_before(value: Column) -> Measure:
     """The least non-null value of all earlier rows."""
-    return Measure(value, lambda v, w: F.min(v).over(_earlier(w)), F.min, F.least)
+    return Measure(value, lambda v, w: F.min(v).over(_earlier(w)), lambda v, _: F.min(v), F.least)
 
 
 def along_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Add one column per measure, computed along each key's rows in the given order.
+    """Add one column per measure, computed along each key's rows in ascending `order`."""
+    return Sequences.of(rows, keys, order).add(**measures).frame()
 
-    Ordinary keys take a plain window. The rows of keys with more than `spark.cupel.hotKeyRows`
-    rows are sorted into chunks, and each chunk's window is completed by a summary of the others.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    rows = materialize(rows)
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if hot_keys.isEmpty():
-        return _windowed(rows, keys, order, measures)
-    hot_keys = materialize(hot_keys)
-    ordinary = lookup(rows, hot_keys, keys, "left_anti", nulls_match=True)
-    hot = lookup(rows, hot_keys, keys, "left_semi", nulls_match=True)
-    return _windowed(ordinary, keys, order, measures).unionByName(
-        _in_chunks(sort_into_chunks(hot, [*keys, *order]), keys, measures)
-    )
+
+@dataclass(frozen=True)
+class Sequences:
+    """Each key's rows in order, for several steps of measuring and filtering in one shuffle."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """A key is hot from a quarter of a shuffle partition or `spark.cupel.hotKeyRows` rows on.
+
+        A stored row number breaks ties, so that even identical rows can be cut into slices.
+        """
+        settings = rows.sparkSession.conf
+        stored, total = materialize_counted(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        size = max(total // slices, int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS))))
+        sequences = cls(stored, keys, [*order, _ROW])
+        return sequences._sliced(size) if total > size else sequences
+
+    def add(self, **measures: Measure) -> Sequences:
+        if _SLICE not in self.rows.columns:
+            return replace(self, rows=self._scanned(self.keys, measures))
+        slice_keys = [*self.keys, _SLICE]
+        within = self._scanned(slice_keys, measures)
+        joined = lookup(within, self._across_slices(measures), slice_keys, nulls_match=True)
+        merged = {name: m.merge(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
+        return replace(self, rows=joined.withColumns(merged).select(*within.columns))
+
+    def where(self, condition: Column) -> Sequences:
+        return replace(self, rows=self.rows.where(condition))
+
+    def frame(self) -> DataFrame:
+        return self.rows.drop(_ROW, _SLICE)
+
+    def _scanned(self, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return self.rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})
+
+    def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice needs from the other slices of its key, as `_<measure>`."""
+        position = F.struct(*self.order)
+        slices = self.rows.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
+        summaries = slices.agg(
+            *(m.summarize(m.value, position).alias(f"_{name}") for name, m in measures.items())
+        )
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        scans = {f"_{name}": m.scan(F.col(f"_{name}"), across) for name, m in measures.items()}
+        return materialize(summaries.withColumns(scans))
+
+    def _sliced(self, size: int) -> Sequences:
+        """Number the slices of the keys with over `size` rows. One row per slice is collected."""
+        key = F.xxhash64(*self.keys)
+        position = F.struct(key.alias("_key"), *self.order)
+        samples_per_slice = min(size, _SAMPLES_PER_SLICE)
+        sample = self.rows.select(position.alias("cut")).sample(samples_per_slice / size, seed=0)
+        place = F.row_number().over(Window.partitionBy("cut._key").orderBy("cut"))
+        chosen = sample.withColumn("place", place).where(F.col("place") % samples_per_slice == 0)
+        found = chosen.select("cut._key", F.to_json("cut", JSON_MICROSECONDS)).collect()
+        if not found:
+            return self
+        hot_keys, cuts = zip(*found)
+        kind = ArrayType(sample.schema["cut"].dataType)
+        literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind, JSON_MICROSECONDS))
+        number = F.when(key.isin(set(hot_keys)), _bisect(literal, len(cuts), position))
+        return replace(self, rows=self.rows.withColumn(_SLICE, number))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _windowed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    measures: Mapping[str, Measure],
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})
+def _bisect(cuts: Column, count: int, position: Column) -> Column:
+    """How many of the `count` sorted `cuts` are not above `position`."""
 
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-def _in_chunks(
-    placed: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    carried = {name: f"_carried_{name}" for name in measures}
-    summaries = placed.groupBy(*keys, CHUNK).agg(
-        *(m.summarize(m.value).alias(carried[name]) for name, m in measures.items())
-    )
-    across = Window.partitionBy(*keys).orderBy(CHUNK)
-    carries = summaries.withColumns(
-        {carried[name]: m.scan(F.col(carried[name]), across) for name, m in measures.items()}
-    )
-    within = _windowed(placed, [*keys, CHUNK], [PLACE], measures)
-    merged = lookup(within, materialize(carries), [*keys, CHUNK], nulls_match=True).withColumns(
-        {name: m.merge(F.col(name), F.col(carried[name])) for name, m in measures.items()}
-    )
-    return merged.drop(CHUNK, PLACE, *carried.values())
+    steps = [2**power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import cleaning, documents
-from cupel.operators.joins import new_rows, without_known_keys
+from cupel.operators.joins import new_rows, stack
 from cupel.operators.latest import earliest_per_key
+from cupel.operators.numbering import greatest_or_zero
 from cupel.schemas import PROFILE_FIELDS, STAGE
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, read_table, working_copy
@@ -22,12 +23,12 @@ STAGE_ORDER = ("file_modification_time", "version_id", "raw")
 
 def staged_fields(stage: DataFrame, names: Sequence[str]) -> DataFrame:
     """The stage rows with the named fields of their documents, as text."""
-    return documents.with_fields(stage, "raw", names).select(*stage.columns, *names)
+    return documents.with_fields(stage, "raw", names)
 
 
 def extract_profiles(stage: DataFrame) -> DataFrame:
     """The stage rows with the bronze columns, and `bad_age` where the age cannot be read."""
-    is_number = documents.json_type(documents.value_at(".age")) == "number"
+    is_number = documents.json_type(documents.member(F.col("raw"), "age")) == "number"
     return (
         documents.with_fields(stage, "raw", PROFILE_FIELDS)
         .withColumnRenamed("age", "age_text")
@@ -45,12 +46,13 @@ def screen_stage(
     An unreadable age always rejects a row. So does a null in a `required` field and, with
     `cleanable`, any value that silver could not convert.
     """
+    profiles = extract_profiles(stage)
     faults = [F.when(F.col(name).isNull(), f"null {name}") for name in required]
     faults.append(F.when(F.col("bad_age"), "unreadable age"))
     if cleanable:
+        profiles = cleaning.with_conversions(profiles)
         faults.append(cleaning.conversion_fault())
-    mark = rejection(step, F.coalesce(*faults), STAGE.names)
-    return extract_profiles(stage).select(*STAGE.names, *PROFILE_FIELDS, mark)
+    return profiles.select("*", rejection(step, F.coalesce(*faults), STAGE.names))
 
 
 def count_pending(stage: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -66,14 +68,11 @@ def count_pending(stage: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def has_pending_rows(lake: Lake) -> bool:
-    """The gate of the daily run. Older stage rows are read only if no fresh one is pending."""
-
-    def any_pending(stage: DataFrame) -> bool:
-        ids = staged_fields(stage, ["id"]).select("id")
-        return not new_rows(ids, lake.bronze.read(), "id").isEmpty()
-
-    fresh = next_increment(lake.stage, lake.bronze, "load")
-    return (fresh is not None and any_pending(fresh.rows)) or any_pending(lake.stage.read())
+    """The gate of the daily run. Older batches are parsed only if the newest has nothing new."""
+    stage, bronze = lake.stage.read(), lake.bronze.read()
+    is_newest = F.col("batch_id") == greatest_or_zero(stage, "batch_id")
+    parts = (staged_fields(stage.where(part), ["id"]) for part in (is_newest, ~is_newest))
+    return any(not new_rows(part.select("id"), bronze, "id").isEmpty() for part in parts)
 
 
 def new_bronze_rows(stage: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -84,9 +83,12 @@ def new_bronze_rows(stage: DataFrame, bronze: DataFrame) -> DataFrame:
 def first_new_versions(stage: DataFrame, bronze: DataFrame) -> DataFrame:
     """The earliest usable version of each id that bronze lacks, and the marked rejects."""
     screened = screen_stage(stage, "bronze", required=["id"])
-    usable = screened.withColumn("id", F.when(~is_rejected(), F.col("id")))
-    first = earliest_per_key(usable, ["id", REJECTION], STAGE_ORDER)
-    return without_known_keys(first.select(*PROFILE_FIELDS, REJECTION), bronze, ["id"])
+    offers = screened.withColumn("id", F.when(~is_rejected(), F.col("id")))
+    loaded = bronze.where(F.col("id").isNotNull()).select("id", F.lit(True).alias("loaded"))
+    # An id that bronze holds joins the offers with null times, and so comes first among them.
+    both = stack(offers.select(*STAGE_ORDER, *PROFILE_FIELDS, REJECTION), loaded)
+    first = earliest_per_key(both, ["id", REJECTION], STAGE_ORDER)
+    return first.where(F.col("loaded").isNull()).select(*PROFILE_FIELDS, REJECTION)
 
 
 def load_bronze(lake: Lake, guarded: bool = False) -> Written:

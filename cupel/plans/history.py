@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.sequences import along_keys, following, previous, sum_before
+from cupel.functions.fingerprints import row_fingerprint
+from cupel.operators.sequences import Sequences, along_keys, following, previous, sum_before
 from cupel.plans.bronze import STAGE_ORDER, staged_fields
-from cupel.schemas import BOOLEAN, LONG, PROFILE_FIELDS, TEXT, TIME, schema_of
+from cupel.schemas import BOOLEAN, LONG, PROFILE_FIELDS, PROFILE_TEXTS, TEXT, TIME, schema_of
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.tables import Table
 from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, identified_messages
@@ -26,13 +27,15 @@ _DETAILS = tuple(name for name in PROFILE_FIELDS if name != "id")
 def profile_versions(stage: DataFrame) -> DataFrame:
     """Each profile's successive versions with their validity. A resend opens no new version."""
     staged = staged_fields(stage.select(*STAGE_ORDER), PROFILE_FIELDS).where("id IS NOT NULL")
-    details, landed_at = F.struct(*_DETAILS), F.col("file_modification_time")
-    compared = along_keys(staged, ["id"], STAGE_ORDER, before=previous(details))
-    openers = compared.where(~details.eqNullSafe(F.col("before"))).drop("before")
-    versions = along_keys(
-        openers, ["id"], STAGE_ORDER, earlier=sum_before(F.lit(1)), valid_to=following(landed_at)
+    content, landed_at = F.col("content"), F.col("file_modification_time")
+    printed = staged.withColumn("content", row_fingerprint(PROFILE_TEXTS))
+    versions = (
+        Sequences.of(printed, ["id"], STAGE_ORDER)
+        .add(before=previous(content))
+        .where(~content.eqNullSafe(F.col("before")))
+        .add(earlier=sum_before(F.lit(1)), valid_to=following(landed_at))
     )
-    return versions.select(
+    return versions.frame().select(
         *PROFILE_FIELDS,
         (F.col("earlier") + 1).alias("version_no"),
         landed_at.alias("valid_from"),

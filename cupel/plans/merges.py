@@ -73,16 +73,19 @@ def merged_gold(stage: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def _latest_versions(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
-    latest = latest_per_key(screened, [*keys, REJECTION], STAGE_ORDER)
+    versions = screened.select(*STAGE_ORDER, *PROFILE_FIELDS, REJECTION)
+    latest = latest_per_key(versions, [*keys, REJECTION], STAGE_ORDER)
     return materialize(latest.select(*PROFILE_FIELDS, REJECTION))
 
 
 def merge_into_bronze(lake: Lake) -> Written:
+    """Apply each profile's latest staged version to bronze."""
     merged = merged_bronze(lake.stage.read(), lake.bronze.read())
     return lake.bronze.replace(merged, aside=to_quarantine())
 
 
 def merge_into_gold(lake: Lake) -> Written:
+    """Apply each customer's latest staged version to gold, keeping the trackers."""
     merged = merged_gold(lake.stage.read(), lake.gold.read())
     return lake.gold.replace(merged, aside=to_quarantine())
 

@@ -12,7 +12,7 @@ from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
 from cupel.sources.tables import Written
-from cupel.sources.topic import parse_messages
+from cupel.sources.topic import payload_fields
 
 # The producer has a topic partition to itself, in which a message's offset is its response id.
 # Brokers number theirs from 0. The rows of a partition are spread over files and tasks like any.
@@ -50,5 +50,5 @@ def profile_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the message published for each usable API response."""
     lake = working_copy(spark, data_dir, "api_responses")
     publish_responses(lake)
-    messages = parse_messages(published_messages(lake.topic.read()), PROFILE_FIELDS)
+    messages = payload_fields(published_messages(lake.topic.read()), PROFILE_FIELDS)
     return messages.select("response_id", *PROFILE_FIELDS)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.functions.cleaning import NO_DOCUMENT, SHORT_ID_LENGTH, conversion_fault, silver_values
+from cupel.functions import cleaning
+from cupel.functions.cleaning import NO_DOCUMENT, SHORT_ID_LENGTH
 from cupel.operators.joins import new_rows
 from cupel.schemas import PROFILE_FIELDS
 from cupel.sources.increments import next_increment
@@ -17,8 +19,17 @@ def clean_profiles(
     bronze: DataFrame, no_document: str | None = NO_DOCUMENT, id_length: int = SHORT_ID_LENGTH
 ) -> DataFrame:
     """Apply the silver rules, and mark the rows with an unreadable date or coordinate."""
-    mark = rejection("silver", conversion_fault(), PROFILE_FIELDS)
-    return bronze.withColumns({**silver_values(no_document, id_length), REJECTION: mark})
+    mark = rejection("silver", cleaning.conversion_fault(), PROFILE_FIELDS)
+    values = {**cleaning.silver_values(no_document, id_length), REJECTION: mark}
+    return cleaning.with_conversions(bronze).withColumns(values).select(*bronze.columns, REJECTION)
+
+
+def pending_bronze_rows(
+    bronze: DataFrame, silver: DataFrame, id_length: int = SHORT_ID_LENGTH
+) -> DataFrame:
+    """The bronze rows whose short id silver lacks. Only these need to be cleaned."""
+    keyed = bronze.withColumn("short_id", cleaning.short_id(F.col("id"), id_length))
+    return new_rows(keyed, silver.select(F.col("id").alias("short_id")), "short_id").drop("short_id")
 
 
 def load_silver(lake: Lake, id_length: int = SHORT_ID_LENGTH) -> Written:
@@ -31,13 +42,14 @@ def load_silver(lake: Lake, id_length: int = SHORT_ID_LENGTH) -> Written:
     increment = next_increment(lake.bronze, silver, "load")
     if increment is None:
         return Written()
-    pending = new_rows(clean_profiles(increment.rows, id_length=id_length), silver.read(), "id")
-    return silver.append(pending, increment.label, to_quarantine())
+    pending = pending_bronze_rows(increment.rows, silver.read(), id_length)
+    cleaned = clean_profiles(pending, id_length=id_length)
+    return silver.append(cleaned, increment.label, to_quarantine())
 
 
 def preview_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The rows that a load would append, but with null where there is no identity document."""
-    return accepted(new_rows(clean_profiles(bronze, no_document=None), silver, "id"))
+    return accepted(clean_profiles(pending_bronze_rows(bronze, silver), no_document=None))
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:

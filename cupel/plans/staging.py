@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import documents
+from cupel.functions.documents import is_json
 from cupel.functions.times import utc_now
-from cupel.operators.joins import flag_known_keys, without_known_keys
+from cupel.operators.joins import lookup, without_known_keys
 from cupel.operators.numbering import fix_places, number_chunks
 from cupel.plans.bronze import staged_fields
 from cupel.schemas import LANDING_FILES, LOAD_HISTORY, STAGE
 from cupel.sources import landing
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import Written
 
 _COPY_ABORTED = "copy aborted"
@@ -22,17 +23,17 @@ _FILE_VERSION = ("version_id", "file_path", "file_modification_time")
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add `first_error` to each file: null if its text is exactly one JSON value."""
-    error = F.when(F.col("file_text").isNull(), "no readable text").when(
-        ~documents.is_json(), "not valid JSON"
-    )
-    parsed = documents.with_document(files, "file_text")
-    return parsed.select(*files.columns, error.alias("first_error"))
+    text = F.col("file_text")
+    error = F.when(text.isNull(), "no readable text").when(~is_json(text), "not valid JSON")
+    return files.withColumn("first_error", error)
 
 
 def stage_files(
     lake: Lake, files: DataFrame, pipe: str | None = landing.STAGE_PIPE, label: str = ""
 ) -> Written:
     """Stage the file versions not loaded yet, quarantine the bad ones and record each attempt."""
+    if label and lake.load_history.has_write(label):
+        return Written()
     return _commit_attempts(lake, _attempt_loads(lake, files), pipe, label)
 
 
@@ -57,16 +58,18 @@ def bulk_copy(lake: Lake, versions: DataFrame) -> DataFrame:
     """
     attempts = _attempt_loads(lake, landing.current_files(versions)).select("*", _copy_day())
     is_bad = F.col("first_error").isNotNull()
-    judged = flag_known_keys(attempts, attempts.where(is_bad), ["copy_day"], "aborted")
-    error = F.coalesce("first_error", F.when(F.col("aborted"), _COPY_ABORTED))
+    days = materialize(
+        attempts.groupBy("copy_day").agg(
+            F.count("*").alias("files"),
+            F.count_if(is_bad).alias("bad_files"),
+            F.min(F.when(is_bad, F.col("file_path"))).alias("first_bad_path"),
+            F.when(F.bool_or(is_bad), "aborted").otherwise("loaded").alias("copy_status"),
+        )
+    )
+    judged = lookup(attempts, days.select("copy_day", "bad_files"), ["copy_day"])
+    error = F.coalesce("first_error", F.when(F.col("bad_files") > 0, _COPY_ABORTED))
     _commit_attempts(lake, judged.withColumn("first_error", error), pipe=None)
 
-    days = attempts.groupBy("copy_day").agg(
-        F.count("*").alias("files"),
-        F.count_if(is_bad).alias("bad_files"),
-        F.min(F.when(is_bad, F.col("file_path"))).alias("first_bad_path"),
-        F.when(F.bool_or(is_bad), "aborted").otherwise("loaded").alias("copy_status"),
-    )
     staged = lake.stage.read().groupBy(_copy_day()).agg(F.count("*").alias("rows_staged"))
     return days.join(staged, "copy_day", "left").fillna(0, "rows_staged")
 

@@ -47,6 +47,7 @@ def schema_of(**types: T.DataType) -> T.StructType:
 _BRONZE_TYPES = {**dict.fromkeys(PROFILE_FIELDS, TEXT), "age": INT}
 _SILVER_TYPES = {**_BRONZE_TYPES, "latitude": DOUBLE, "longitude": DOUBLE}
 
+PROFILE_TEXTS = schema_of(**dict.fromkeys(PROFILE_FIELDS, TEXT))
 BRONZE = schema_of(**_BRONZE_TYPES)
 SILVER = schema_of(**_SILVER_TYPES)
 GOLD = schema_of(customer_tracker=LONG, **_SILVER_TYPES)

@@ -11,7 +11,7 @@ from cupel.schemas import TABLE_SCHEMAS
 from cupel.sources.files import Files
 from cupel.sources.quarantine import read_quarantine
 from cupel.sources.run_log import Run, read_run_log
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.scratch import scratch_path
 from cupel.sources.tables import Table
 
 LAYER_TABLES = ("bronze_profiles", "silver_profiles", "gold_profiles")
@@ -105,4 +105,4 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     if not Files(spark, source.root).exists(source.root):
         raise FileNotFoundError(f"There is no folder {data_dir}.")
     seeds = {name: source.table(name).data_paths() for name in names}
-    return Lake(spark, scratch_folder(spark), seeds)
+    return Lake(spark, scratch_path(spark), seeds)

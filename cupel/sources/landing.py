@@ -6,12 +6,14 @@ come from a table or from a folder of real files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cupel.functions.responses import NULL_PIECE
 from cupel.functions.times import utc_wall_clock
 from cupel.operators.latest import latest_per_key
+from cupel.sources.files import Files
 
 # The names that landing paths and the load history use.
 LANDING_PREFIX = "customer_details/"
@@ -53,17 +55,22 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 
     A file's content is read only if `file_text` is selected, so this also serves as a listing.
     """
-    return _as_versions(spark.read.format("binaryFile").load(f"{root}/{LANDING_PREFIX}"))
+    return _as_versions(spark, spark.read, root)
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """New files in the profile folder, as a stream. Overwritten ones are left to a refresh."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_versions(reader.load(f"{root}/{LANDING_PREFIX}"))
+    # By default Spark would skip a file that is a week older than the newest one.
+    return _as_versions(spark, spark.readStream.option("maxFileAge", "36500d"), root)
 
 
-def _as_versions(files: DataFrame) -> DataFrame:
-    path = F.concat(F.lit(LANDING_PREFIX), F.substring_index("path", "/", -1))
+def _as_versions(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
+) -> DataFrame:
+    folder = Files(spark, root).qualified(f"{root}/{LANDING_PREFIX}")
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    name = F.substr("path", F.lit(len(f"{folder}/") + 1))
+    path = F.concat(F.lit(LANDING_PREFIX), name)
     return files.select(
         F.xxhash64(path, "modificationTime", "length").alias("version_id"),
         path.alias("file_path"),

@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.times import JSON_MICROSECONDS
 from cupel.schemas import TEXT, schema_of
 from cupel.sources.tables import SideOutput, Table
 
 REJECTION = "rejection"
 _NAME = "quarantine"
-_SCHEMA = schema_of(rejection=schema_of(step=TEXT, reason=TEXT, record=TEXT))
-_RECORD_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_DETAILS = schema_of(step=TEXT, reason=TEXT, record=TEXT)
+_RECORD_FORMAT = {"ignoreNullFields": "false", **JSON_MICROSECONDS}
 
 
 def rejection(step: str, reason: Column, record: Sequence[str]) -> Column:
@@ -24,7 +25,7 @@ def rejection(step: str, reason: Column, record: Sequence[str]) -> Column:
         reason.alias("reason"),
         F.to_json(F.struct(*record), _RECORD_FORMAT).alias("record"),
     )
-    return F.when(reason.isNotNull(), details).alias(REJECTION)
+    return F.when(reason.isNotNull(), details.cast(_DETAILS)).alias(REJECTION)
 
 
 def is_rejected() -> Column:
@@ -43,5 +44,5 @@ def to_quarantine() -> SideOutput:
 
 def read_quarantine(tables: Sequence[Table]) -> DataFrame:
     """Each record rejected on its way into `tables`, once per step and reason."""
-    parts = (table.read_side_output(_NAME, _SCHEMA) for table in tables)
+    parts = (table.read_side_output(_NAME, schema_of(rejection=_DETAILS)) for table in tables)
     return reduce(DataFrame.unionByName, parts).select(f"{REJECTION}.*").distinct()

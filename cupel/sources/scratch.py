@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.sources.files import Files
 
@@ -14,23 +17,39 @@ _SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cupel-"))
-    return spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/cupel-{uuid.uuid4().hex}"
+    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is put there lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@lru_cache(maxsize=1)
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/cupel-{uuid.uuid4().hex}"
     Files(spark, path).create_temporary_folder(path)
     return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage, so every later use sees the very same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now and cut their lineage, so every later use sees the very same rows.
+
+    Unlike a checkpoint, a written table lets each use read just its columns, and tells Spark its
+    true size, so that a small one is broadcast and a large one is not.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, which is taken on the way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]

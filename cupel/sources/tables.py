@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,9 @@ class Table:
         self.commits = CommitFolder(spark, path)
         self._seed = list(seed)
 
+    def __repr__(self) -> str:
+        return f"Table({self.path!r})"
+
     def exists(self) -> bool:
         return bool(self._seed or self.commits.finished())
 
@@ -90,11 +94,18 @@ class Table:
         return self._scan(self._output_paths(self.commits.finished(), name), schema)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every row written to the table, as a stream. A retried write may be seen twice."""
+        """The rows as of now, as a stream; a resumed query gets those that it has not yet seen.
+
+        After a replacing write, these are all of the table's rows.
+        """
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        patterns = [*map(_as_pattern, self._seed), f"{_as_pattern(self.path)}/*/{_OUTPUT}={_ROWS}"]
+        current = set(self.data_paths())
+        # A query must keep its number of sources, so a replaced seed stays as one without files.
+        patterns = [_pattern(dirname(seed), {seed} & current) for seed in self._seed]
+        writes = [commit.path for commit in self.commits.live()]
+        patterns.append(f"{_pattern(self.path, writes)}/{_OUTPUT}={_ROWS}")
         return reduce(DataFrame.unionByName, map(reader.parquet, patterns))
 
     def create(self) -> None:
@@ -151,7 +162,10 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def _as_pattern(path: str) -> str:
-    """A glob that matches just `path`: a file stream takes a single file only as a pattern."""
-    parent, _, name = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path).rpartition("/")
-    return f"{parent}/{{{name}}}"
+def _pattern(folder: str, paths: Iterable[str]) -> str:
+    """A glob for just these `paths` in `folder`: a file stream takes single files only this way."""
+
+    def escaped(text: str) -> str:
+        return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", text)
+
+    return f"{escaped(folder)}/{{{','.join(escaped(basename(path)) for path in paths)}}}"

@@ -22,26 +22,29 @@ MESSAGE_KEY = ("topic_partition", "topic_offset")
 MESSAGE_ORDER = ("published_at", *MESSAGE_KEY)
 
 
-def parse_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Add the payload's `text`, its named `fields`, and the `reason` why it cannot be landed."""
+def payload_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the payload's `text`, null unless it is UTF-8, and its named fields."""
     decoded = messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
-    if fields:
-        parsed = documents.with_fields(decoded, "text", fields)
-    else:
-        parsed = documents.with_document(decoded, "text")
+    return documents.with_fields(decoded, "text", names)
+
+
+def screen_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Like `payload_fields`, with `username` and the `reason` why a message cannot be landed."""
+    text = F.col("text")
     reason = (
-        F.when(F.col("payload").isNull() | (F.length("payload") == 0), "no_payload")
-        .when(F.col("text").isNull(), "bad_utf8")
-        .when(~documents.is_json(), "bad_json")
-        .when(~documents.is_object("text"), "not_object")
-        .when(~documents.has_member("username"), "no_username")
+        F.when(F.col("username").isNotNull(), None)
+        .when(F.col("payload").isNull() | (F.length("payload") == 0), "no_payload")
+        .when(text.isNull(), "bad_utf8")
+        .when(~documents.is_json(text), "bad_json")
+        .when(documents.parse(text, "map<string, variant>").isNull(), "not_object")
+        .when(documents.member(text, "username").isNull(), "no_username")
     )
-    return parsed.select(*messages.columns, "text", *fields, reason.alias("reason"))
+    return payload_fields(messages, ["username", *fields]).withColumn("reason", reason)
 
 
 def identified_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Position, time, `id` and further `fields` of the messages that name a profile."""
-    parsed = parse_messages(messages, ["id", *fields])
+    parsed = payload_fields(messages, ["id", *fields])
     return parsed.where(F.col("id").isNotNull()).select(*MESSAGE_ORDER, "id", *fields)
 
 
@@ -51,6 +54,11 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return latest_per_key(commits, keys, ["committed_at", "commit_id"]).select(*keys, "next_offset")
 
 
+def is_unread() -> Column:
+    """Whether a message lies at or after `next_offset`; without one, every message does."""
+    return F.col("topic_offset") >= F.coalesce("next_offset", "topic_offset")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic messages."""
     return records.select(

@@ -20,7 +20,8 @@ from cupel.sources.topic import (
     MESSAGE_KEY,
     MESSAGE_ORDER,
     committed_positions,
-    parse_messages,
+    is_unread,
+    screen_messages,
 )
 from cupel.streaming.runner import run_stream
 
@@ -41,11 +42,7 @@ def drain_topic(lake: Lake, messages: DataFrame, run: Run | None = None) -> Writ
 
     Returns how many messages were landed and how many went to the dead letters.
     """
-    positioned = messages.join(_start_positions(lake), "topic_partition", "left")
-    unread = positioned.where(F.col("topic_offset") >= F.coalesce("next_offset", "topic_offset"))
-    distinct = unread.drop("next_offset").dropDuplicates(list(MESSAGE_KEY))
-    run = run or lake.start_run("drain")
-    return run.step("drain", run_stream, lake, "drain", distinct, partial(_land_batch, lake))
+    return (run or lake.start_run("drain")).step("drain", _drain, lake, messages)
 
 
 def landed_documents(lake: Lake) -> DataFrame:
@@ -72,6 +69,12 @@ def landed_files(lake: Lake) -> DataFrame:
     )
 
 
+def _drain(lake: Lake, messages: DataFrame) -> Written:
+    positioned = messages.join(_start_positions(lake), "topic_partition", "left")
+    distinct = positioned.where(is_unread()).drop("next_offset").dropDuplicates(list(MESSAGE_KEY))
+    return run_stream(lake, "drain", distinct, partial(_land_batch, lake))
+
+
 def _landing_writes(lake: Lake) -> Table:
     return lake.table("landing_writes", LANDING_WRITES)
 
@@ -91,7 +94,7 @@ def _start_positions(lake: Lake) -> DataFrame:
 
 def _land_batch(lake: Lake, batch: DataFrame, label: str) -> Written:
     usable, counts = F.col("reason").isNull(), Observation()
-    sorted_out = parse_messages(batch, ["id", "username"]).select(
+    sorted_out = screen_messages(batch, ["id"]).select(
         landing_path(F.col("username")).alias("file_path"),
         *MESSAGE_ORDER,
         "id",
@@ -116,14 +119,13 @@ def _commit_progress(lake: Lake, messages: DataFrame, label: str) -> None:
     """Log the group's new positions. This comes last, once the messages are stored."""
     log = lake.table("offset_commits")
     commits = log.read()
-    reached = messages.select("topic_partition", (F.col("topic_offset") + 1).alias("next_offset"))
-    positions = reached.unionByName(_group_positions(commits)).groupBy("topic_partition")
+    reached = messages.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("reached"))
     last_id = F.coalesce(commits.agg(F.max("commit_id")).scalar(), F.lit(0))
-    new_commits = positions.agg(F.max("next_offset").alias("next_offset")).select(
+    new_commits = reached.join(_group_positions(commits), "topic_partition", "left").select(
         (last_id + 1 + F.monotonically_increasing_id()).alias("commit_id"),
         F.lit(LANDING_GROUP).alias("consumer_group"),
         "topic_partition",
-        "next_offset",
+        F.greatest("reached", "next_offset").alias("next_offset"),
         utc_now().alias("committed_at"),
     )
     log.append(new_commits, label)

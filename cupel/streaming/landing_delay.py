@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.times import micros_between, time_literal
+from cupel.functions.times import EPOCH, micros_between, time_literal
 from cupel.operators.joins import stack, with_known_keys
 from cupel.operators.sequences import along_keys, min_before
 from cupel.schemas import BYTES, LONG, TEXT, TIME, schema_of
@@ -19,7 +19,7 @@ from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import landing_path, profile_files
 from cupel.sources.tables import Written
-from cupel.sources.topic import MESSAGE_KEY, parse_messages
+from cupel.sources.topic import MESSAGE_KEY, screen_messages
 from cupel.streaming.runner import run_stream
 
 MAX_DELAY = timedelta(hours=1)
@@ -35,7 +35,7 @@ _DELAYS = schema_of(
 
 def to_sightings(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """When each content was seen at each path. Only those on the topic have an offset."""
-    usable = parse_messages(messages, ["username"]).where(F.col("reason").isNull())
+    usable = screen_messages(messages).where(F.col("reason").isNull())
     sent = usable.select(
         landing_path(F.col("username")).alias("file_path"),
         _digest("payload"),
@@ -55,9 +55,13 @@ def _digest(column: str) -> Column:
 def match_landings(sightings: DataFrame) -> DataFrame:
     """Each message with the first landing of its content within `MAX_DELAY`, if there is one."""
     seen_at, is_landing = F.col("seen_at"), F.col("topic_offset").isNull()
-    backwards = [seen_at.desc(), is_landing.desc()]
+    # Walking back in time, with landings ahead of the messages of the same instant.
+    backwards = {"age": micros_between(seen_at, time_literal(EPOCH)), "is_message": ~is_landing}
     timed = along_keys(
-        sightings.distinct(), _CONTENT, backwards, landing=min_before(F.when(is_landing, seen_at))
+        sightings.distinct().withColumns(backwards),
+        _CONTENT,
+        list(backwards),
+        landing=min_before(F.when(is_landing, seen_at)),
     )
     landed_at = F.when(F.col("landing") <= seen_at + F.lit(MAX_DELAY), F.col("landing"))
     return timed.where(~is_landing).withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import stage_attempts, was_loaded
-from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, parse_messages
+from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, screen_messages
 from cupel.streaming.runner import maintain_table
 
 ALERT_FAILURE_PERCENT = 5
@@ -20,7 +20,7 @@ IDLE_SECONDS = 60
 
 def track_hourly_intake(lake: Lake, messages: DataFrame) -> DataFrame:
     """Keep the volume of each clock hour up to date, and return it."""
-    measured = parse_messages(messages).select(
+    measured = screen_messages(messages).select(
         *MESSAGE_ORDER, "reason", F.coalesce(F.length("payload"), F.lit(0)).alias("size")
     )
     hours = (
