@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cupel.functions import contacts
 from cupel.functions.cleaning import PLAUSIBLE_PHONE_DIGITS
 from cupel.functions.places import country_name
-from cupel.functions.reuse import let
 from cupel.functions.text import shape
 from cupel.operators.joins import lookup
 from cupel.schemas import BOOLEAN, TEXT, schema_of
@@ -40,9 +39,8 @@ def learn_layouts(profiles: DataFrame) -> DataFrame:
     shapes = values.groupBy("country_name", "column", shape(F.trim("value")).alias("mask")).count()
     usable = shapes.where(F.col("mask").contains("9"))
     standing = F.struct(-F.col("count"), "mask")
-    masks = usable.groupBy("country_name").agg(
-        *(F.min(F.when(F.col("column") == name, standing))["mask"].alias(name) for name in _LAID_OUT)
-    )
+    commonest = (F.min(F.when(F.col("column") == n, standing))["mask"].alias(n) for n in _LAID_OUT)
+    masks = usable.groupBy("country_name").agg(*commonest)
     layouts = (contacts.to_layout(F.col(name)).alias(f"{name}_layout") for name in _LAID_OUT)
     return masks.select("country_name", *layouts)
 
@@ -71,14 +69,17 @@ def standardize_contacts(
     dialled = contacts.international_number(number, F.col("calling_code"), F.col("trunk_prefix"))
     e164 = F.when(abroad, F.concat(F.lit("+"), number)).otherwise(dialled)
     phone_layout, code_layout = F.col("phone_layout"), F.col("post_code_layout")
-    code = contacts.with_leading_zero(F.col("post_code_symbols"), code_layout)
+    is_alike = abroad == phone_layout["mask"].startswith("+")
+    phone = contacts.lay_out(F.col("phone"), number, phone_layout)
     standard = parts.withColumns(
         {
-            "phone_standard": F.when(
-                abroad == phone_layout["is_international"], contacts.lay_out(number, phone_layout)
-            ),
+            "phone_standard": F.when(is_alike, phone),
             "phone_e164": F.when(F.length(number).between(*PLAUSIBLE_PHONE_DIGITS), e164),
-            "post_code_standard": let(code, lambda symbols: contacts.lay_out(symbols, code_layout)),
+            "post_code_standard": contacts.lay_out(
+                F.col("post_code"),
+                contacts.with_leading_zero(F.col("post_code_symbols"), code_layout),
+                code_layout,
+            ),
         }
     )
     is_foreign = abroad & F.col("phone_standard").isNull() & F.col("phone_e164").isNotNull()

@@ -22,7 +22,7 @@ TERRITORIES = 12
 _CELLS_AROUND = 360 * CELLS_PER_DEGREE
 # Half of the eight directions, as (north, east); an edge is the same from either end.
 _STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
-# With centres this settled, no customer is nearer to another territory's by more than twice as much.
+# No customer ends up nearer to another territory's centre by more than twice this much.
 _CENTRE_TOLERANCE = 0.0005
 
 

@@ -30,7 +30,9 @@ def count_by_location(gold: DataFrame) -> DataFrame:
         .otherwise("city")
     )
     areas = padded.rollup(*AREA_COLUMNS).agg(
-        level.alias("area_level"), F.count(TRACKER).alias("customers"), F.avg("age").alias("mean_age")
+        level.alias("area_level"),
+        F.count(TRACKER).alias("customers"),
+        F.avg("age").alias("mean_age"),
     )
     return areas.where("customers > 0 OR area_level = 'all'").select(
         "area_level", *AREA_COLUMNS, "customers", "mean_age"

@@ -6,31 +6,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import documents
-from cupel.functions.reuse import once
+from cupel.functions.text import texts
 from cupel.operators.joins import lookup
-from cupel.plans.bronze import staged_fields
 from cupel.schemas import PROFILE_FIELDS
 from cupel.sources.lake import read_table
+from cupel.sources.stage import staged_fields
 
+MISSING = "missing"
 MIX_FIELDS = ("nationality", "gender", "id_name")
 
 
 def count_members(stage: DataFrame) -> DataFrame:
     """How many documents have each member with each JSON type, or lack a profile field.
 
-    Documents come in few layouts, so these are counted first and only then taken apart.
+    Documents come in few layouts, so these are counted first and one example of each taken apart.
     """
-    members = F.col("members")
-    parsed = documents.parse(F.col("raw"), "map<string, variant>")
-    objects = stage.withColumn("members", once(parsed)).where(members.isNotNull())
-    types = F.transform_values(members, lambda _name, value: documents.json_type(value))
-    layouts = objects.groupBy(F.map_entries(types).alias("layout"), "batch_id").count()
-
-    absent = F.array_except(F.lit(list(PROFILE_FIELDS)), F.col("layout.key"))
-    missing = F.transform(absent, lambda n: F.struct(n.alias("key"), F.lit("missing").alias("value")))
-    entries = F.inline(F.concat("layout", missing)).alias("member_name", "json_type")
+    layout = F.sha2(F.schema_of_variant(documents.parse(F.col("raw"), "variant")), 256)
+    layouts = stage.groupBy(layout, "batch_id").agg(
+        F.count("*").alias("count"), F.first("raw").alias("example")
+    )
+    members = documents.parse(F.col("example"), "map<string, variant>")
+    types = F.map_entries(F.transform_values(members, lambda _, value: documents.json_type(value)))
+    absent = F.array_except(texts(PROFILE_FIELDS), F.col("types.key"))
+    missing = F.transform(absent, lambda n: F.struct(n.alias("key"), F.lit(MISSING).alias("value")))
+    entries = F.inline(F.concat("types", missing)).alias("member_name", "json_type")
     return (
-        layouts.select(entries, "batch_id", "count")
+        layouts.withColumn("types", types)
+        .select(entries, "batch_id", "count")
         .groupBy("member_name", "json_type")
         .agg(
             F.sum("count").alias("documents"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cupel.audits.landing import load_delay
 from cupel.operators.bloom import BLOOM_FILTER, build_filter, flag_possible_members
-from cupel.plans.bronze import staged_fields
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.landing import profile_files, was_loaded
+from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Table
 from cupel.sources.topic import payload_fields
 
@@ -23,7 +23,7 @@ _QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
 
 def estimate_daily_distinct(messages: DataFrame) -> DataFrame:
-    """Distinct ids and usernames per day. The days' sketches, not the ids, give the total so far."""
+    """Distinct ids and usernames per day. Merging the days' sketches gives the total so far."""
     fields = ["id", "username"]
     values = (
         payload_fields(messages, fields)
@@ -36,7 +36,8 @@ def estimate_daily_distinct(messages: DataFrame) -> DataFrame:
         F.theta_sketch_agg(marked, _SKETCH_BITS).alias("daily")
     )
     over_days = Window.partitionBy("field").orderBy("publish_day")
-    running = sketches.withColumn("so_far", F.theta_union_agg("daily", _SKETCH_BITS).over(over_days))
+    so_far = F.theta_union_agg("daily", _SKETCH_BITS).over(over_days)
+    running = sketches.withColumn("so_far", so_far)
 
     def estimate(field: str, sketch: str) -> Column:
         return F.max(F.when(F.col("field") == field, F.theta_sketch_estimate(sketch)))

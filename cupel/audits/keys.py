@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.cleaning import short_id
 from cupel.operators.joins import flag_known_keys, lookup, stack
-from cupel.operators.sequences import along_keys, previous
+from cupel.operators.sequences import Sequences, along_keys, previous
 from cupel.schemas import TRACKER
 from cupel.sources.lake import read_table
 
@@ -80,9 +80,9 @@ def find_tracker_gaps(gold: DataFrame) -> DataFrame:
     """The runs of numbers between 1 and the greatest tracker that no row holds."""
     tracker = F.col(TRACKER)
     trackers = gold.where(tracker > 0).select(F.lit(TRACKER).alias("sequence"), TRACKER)
-    steps = along_keys(trackers, ["sequence"], [TRACKER], before=previous(tracker))
+    steps = Sequences.numbered(trackers, ["sequence"], TRACKER).add(before=previous(tracker))
     start = F.coalesce("before", F.lit(0)) + 1
-    return steps.where(start < tracker).select(
+    return steps.frame().where(start < tracker).select(
         start.alias("gap_start"),
         (tracker - 1).alias("gap_end"),
         (tracker - start).alias("missing_trackers"),

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from cupel.functions.documents import with_fields
 from cupel.functions.times import micros_between, time_literal, utc_now
-from cupel.operators.joins import flag_known_keys, lookup
+from cupel.operators.joins import flag_known_keys, lookup, stack, without_known_keys
 from cupel.operators.latest import latest_per_key
 from cupel.operators.numbering import number_rows
 from cupel.operators.sequences import along_keys, following
 from cupel.operators.shares import exact_quantiles
-from cupel.plans.bronze import staged_fields
 from cupel.sources import landing
 from cupel.sources.lake import read_table
+from cupel.sources.stage import staged_fields
 
 
 def list_files(versions: DataFrame) -> DataFrame:
@@ -64,13 +64,34 @@ def recent_loads(
     end = time_literal(as_of) if as_of else utc_now()
     is_recent = F.col("last_load_time").between(end - F.lit(span), end)
     newest_first = [F.desc("last_load_time"), F.desc("load_id")]
-    return number_rows(landing.stage_attempts(history).where(is_recent), newest_first, "recency_rank")
+    recent = landing.stage_attempts(history).where(is_recent)
+    return number_rows(recent, newest_first, "recency_rank")
 
 
 def loads_of_pipe(history: DataFrame, pipe: str = landing.STAGE_PIPE) -> DataFrame:
     return history.where(F.col("pipe_name") == pipe)
 
 
+def describe_pipe(
+    versions: DataFrame, history: DataFrame, pipe: str = landing.STAGE_PIPE
+) -> DataFrame:
+    """One row: the file versions that no load has attempted, and what `pipe` loaded last."""
+    attempts = landing.stage_attempts(history)
+    waiting = without_known_keys(landing.profile_files(versions), attempts, ["version_id"])
+    loads = loads_of_pipe(attempts, pipe).where(landing.was_loaded())
+    last = F.max("load")
+    return stack(
+        waiting.select("file_modification_time"),
+        loads.select(F.struct("last_load_time", "load_id", "file_path").alias("load")),
+    ).agg(
+        F.lit(pipe).alias("pipe_name"),
+        F.count("file_modification_time").alias("pending_files"),
+        F.min("file_modification_time").alias("oldest_pending_at"),
+        last["last_load_time"].alias("last_loaded_at"),
+        last["file_path"].alias("last_loaded_path"),
+    )
+
+
 def load_delay() -> Column:
     """The microseconds from a file's landing to the attempt to load it."""
     return micros_between(F.col("file_modification_time"), F.col("last_load_time"))
@@ -119,6 +140,13 @@ def load_history_for_pipe(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads_of_pipe(read_table(spark, data_dir, "load_history"))
 
 
+def pipe_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the profile pipe keeps up: its backlog of files, and what it loaded last."""
+    return describe_pipe(
+        read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "load_history")
+    )
+
+
 def load_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's file loads by table and pipe: volume, failures and delay since landing."""
     return summarize_loads(read_table(spark, data_dir, "load_history"))

@@ -80,7 +80,8 @@ JOIN (SELECT file_path, count(*) AS versions FROM landing_files GROUP BY ALL) US
 
 USERNAME_OVERWRITE_LOSSES = f"""
 WITH versions AS (
-    SELECT *, lead(file_modification_time) OVER path AS lost_at, lead(id) OVER path AS replaced_by_id
+    SELECT *, lead(file_modification_time) OVER path AS lost_at,
+        lead(id) OVER path AS replaced_by_id
     FROM ({_LANDED})
     WINDOW path AS (PARTITION BY file_path ORDER BY file_modification_time, version_id)
 )
@@ -101,6 +102,18 @@ WHERE last_load_time >= (SELECT max(last_load_time) FROM load_history) - INTERVA
 
 LOAD_HISTORY_FOR_PIPE = "SELECT * FROM load_history WHERE pipe_name = 'profiles_pipe'"
 
+PIPE_STATUS = f"""
+WITH last_load AS (
+    FROM ({STAGE_ATTEMPTS}) WHERE pipe_name = 'profiles_pipe' AND load_status = 'Loaded'
+    ORDER BY last_load_time DESC, load_id DESC LIMIT 1
+)
+SELECT 'profiles_pipe' AS pipe_name, count(*) AS pending_files,
+    min(file_modification_time) AS oldest_pending_at,
+    (SELECT last_load_time FROM last_load) AS last_loaded_at,
+    (SELECT file_path FROM last_load) AS last_loaded_path
+FROM ({PROFILE_FILES}) ANTI JOIN ({STAGE_ATTEMPTS}) USING (version_id)
+"""
+
 LOAD_HEALTH_DAILY = """
 SELECT * EXCLUDE (delays), delays[(len(delays) + 1) // 2] AS p50_delay_us,
     delays[(19 * len(delays) + 19) // 20] AS p95_delay_us

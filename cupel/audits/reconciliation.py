@@ -9,12 +9,13 @@ from cupel.audits.keys import with_short_id
 from cupel.functions.documents import with_fields
 from cupel.functions.fingerprints import row_fingerprint
 from cupel.operators.joins import flag_known_keys, stack, without_known_keys
-from cupel.plans.bronze import staged_fields
 from cupel.plans.silver import clean_profiles
 from cupel.schemas import SILVER
 from cupel.sources.lake import LAYER_TABLES, read_table
 from cupel.sources.landing import profile_files, stage_attempts, was_loaded
 from cupel.sources.quarantine import accepted
+from cupel.sources.scratch import materialize
+from cupel.sources.stage import staged_fields
 from cupel.sources.topic import identified_messages
 
 
@@ -38,7 +39,7 @@ def reconcile_loads(history: DataFrame, stage: DataFrame) -> DataFrame:
 def find_silver_drift(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The silver rows that equal no cleaned bronze row, and whether their account has one."""
     fingerprint = row_fingerprint(SILVER).alias("fingerprint")
-    cleaned = accepted(clean_profiles(bronze)).select("id", "username", fingerprint)
+    cleaned = materialize(accepted(clean_profiles(bronze)).select("id", "username", fingerprint))
     drifted = without_known_keys(silver.select("*", fingerprint), cleaned, ["fingerprint"])
     traced = flag_known_keys(drifted, cleaned, ["id", "username"], "has_source", nulls_match=True)
     kind = F.when(F.col("has_source"), "differs").otherwise("no_source")
@@ -87,11 +88,11 @@ def trace_profiles(
         held = rows.select(F.col("id").alias("short_id"), "username")
         accounts = flag_known_keys(accounts, held, held.columns, layer, nulls_match=True)
 
-    one = F.lit(1)
+    landed, one = with_fields(profile_files(versions), "file_text", ["id"]), F.lit(1)
     sightings = stack(
         accounts,
         identified_messages(messages).distinct().select("id", one.alias("topic")),
-        with_fields(profile_files(versions), "file_text", ["id"]).select("id", one.alias("landing")),
+        landed.select("id", one.alias("landing")),
         staged_fields(stage, ["id"]).select("id", one.alias("stage")),
     )
     counts = {s: F.coalesce(F.sum(s), F.lit(0)) for s in ("topic", "landing", "stage", "bronze")}

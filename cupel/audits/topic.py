@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import micros_between
 from cupel.operators.joins import lookup, without_known_keys
-from cupel.operators.sequences import along_keys, max_before
+from cupel.operators.sequences import Sequences, max_before
 from cupel.schemas import DATE, DEAD_LETTERS, LONG, TEXT, schema_of
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake, read_table, working_copy
@@ -30,9 +30,8 @@ def audit_order(messages: DataFrame) -> DataFrame:
     """Per partition: redeliveries, holes, and messages stamped earlier than a lower offset."""
     distinct = messages.groupBy(*MESSAGE_ORDER).count()
     published_at = F.col("published_at")
-    timed = along_keys(
-        distinct, ["topic_partition"], ["topic_offset"], peak=max_before(published_at)
-    )
+    by_offset = Sequences.numbered(materialize(distinct), ["topic_partition"], "topic_offset")
+    timed = by_offset.add(peak=max_before(published_at)).frame()
     lateness = F.greatest(micros_between(published_at, F.col("peak")), F.lit(0))
     count, first, last = F.count("*"), F.min("topic_offset"), F.max("topic_offset")
     return timed.groupBy("topic_partition").agg(

@@ -15,7 +15,7 @@ from cupel.plans import daily, export, history, maintenance, medallion, merges,
 from cupel.session import build_session
 from cupel.sources import landing, topic
 from cupel.sources.lake import Lake
-from cupel.streaming import auto_ingest, drain, loads
+from cupel.streaming import auto_ingest, drain, forward, loads
 
 # The jobs that need nothing but the lake.
 LAKE_JOBS = {
@@ -37,6 +37,12 @@ LAKE_JOBS = {
 }
 
 
+def _servers(_lake: Lake, options: argparse.Namespace) -> str:
+    if not options.kafka:
+        raise SystemExit(f"{options.name} needs --kafka.")
+    return options.kafka
+
+
 def _messages(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return topic.stream_kafka(lake.spark, options.kafka) if options.kafka else lake.topic.stream()
 
@@ -53,8 +59,9 @@ def _new_files(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return lake.table("landing_files").stream()
 
 
-# The jobs that are fed from a source, each with the function that opens it.
+# The jobs that take a second argument, each with the function that makes it from the options.
 FED_JOBS = {
+    "forward": (forward.forward_messages, _servers),
     "drain": (drain.drain_topic, _messages),
     "auto-ingest": (auto_ingest.auto_ingest, _new_files),
     "refresh": (staging.refresh_stage, _files),
@@ -111,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = LAKE_JOBS | {name: job for name, (job, _) in FED_JOBS.items()}
     run = add_command("run", "run a job, which changes the lake", jobs)
-    run.add_argument("--kafka", metavar="SERVERS", help="read the topic from these brokers")
+    run.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topic")
     run.add_argument("--landing", metavar="FOLDER", help="read landing files from this folder")
     run.set_defaults(command=_run_job)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.reuse import each_once
 from cupel.functions.text import digits
 
 # The constants of the silver rules: key length, gender spellings, the mail domain and its
@@ -85,7 +86,8 @@ CONVERSIONS = {
 
 def with_conversions(bronze: DataFrame) -> DataFrame:
     """Add the converted values, which `unreadable`, `conversion_fault` and `silver_values` read."""
-    return bronze.withColumns({f"_{name}": read(F.col(name)) for name, read in CONVERSIONS.items()})
+    converted = (convert(F.col(name)).alias(f"_{name}") for name, convert in CONVERSIONS.items())
+    return bronze.select("*", each_once(*converted))
 
 
 def unreadable(name: str) -> Column:

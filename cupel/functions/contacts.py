@@ -91,17 +91,19 @@ def to_layout(mask: Column) -> Column:
 
     return F.struct(
         F.regexp_replace(mask, "[^9A]", "").alias("takes"),
-        mask.startswith("+").alias("is_international"),
+        mask.alias("mask"),
         F.transform(F.split(mask, ""), slot).alias("slots"),
     )
 
 
-def lay_out(symbols: Column, layout: Column) -> Column:
-    """Bare digits and letters written in a layout; null if they do not fit it."""
+def lay_out(given: Column, symbols: Column, layout: Column) -> Column:
+    """The digits and letters of a `given` value, written in a layout; null if they do not fit."""
     characters = F.transform(
         layout["slots"], lambda s: F.coalesce(F.substring(symbols, s["symbol"], 1), s["filler"])
     )
-    return F.when(shape(symbols) == layout["takes"], F.array_join(characters, ""))
+    return F.when(shape(given) == layout["mask"], F.upper(given)).when(
+        shape(symbols) == layout["takes"], F.array_join(characters, "")
+    )
 
 
 def with_leading_zero(symbols: Column, layout: Column) -> Column:

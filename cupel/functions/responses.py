@@ -92,8 +92,8 @@ def _message(leaves: Column) -> Column:
     """The flat profile as JSON, put together from the leaves' own texts."""
     values = {name: leaves[_LEAVES.index(path)] for name, path in COPIED_FIELDS.items()}
     for name, (separator, paths) in JOINED_FIELDS.items():
-        pieces = (_as_piece(leaves[_LEAVES.index(path)]) for path in paths)
-        values[name] = F.concat(F.lit('"'), F.concat_ws(separator, *pieces), F.lit('"'))
+        pieces = F.transform(F.array(*(leaves[_LEAVES.index(path)] for path in paths)), _as_piece)
+        values[name] = F.concat(F.lit('"'), F.array_join(pieces, separator), F.lit('"'))
     members = (F.concat(F.lit(f'"{name}":'), values[name]) for name in PROFILE_FIELDS)
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 

@@ -17,6 +17,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def each_once(*named: Column) -> Column:
+    """Like `once`, for several aliased values."""
+    return F.inline(F.array(F.struct(*named)))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, within one expression, however often `use` refers to its argument."""
     return F.transform(F.array(value), use)[0]

@@ -18,7 +18,7 @@ from cupel.functions.text import shape
 from cupel.operators.numbering import number_rows
 from cupel.schemas import BRONZE
 from cupel.sources.lake import read_table
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, materialize_counted
 
 # Values held by under one row in this many are not told apart. That bounds every histogram to as
 # many entries, whatever the size of the table.
@@ -68,13 +68,12 @@ def _outline(text: Column) -> Column:
 
 
 def score_profiles(bronze: DataFrame) -> DataFrame:
-    """One row per distinct bronze row, with its rank, score and the traits behind it, worst first."""
+    """Each distinct bronze row with its rank, score and the traits behind it, worst first."""
     traits = profile_traits()
-    profiles = materialize(_describe(bronze, traits))
-    observed = profiles.select("*", F.posexplode("traits").alias("trait", "seen")).select(
-        "fingerprint", "id", "username", "bronze_rows", "trait", "seen.*"
-    )
-    floor = max(1.0, profiles.count() / _HISTOGRAM_ENTRIES)
+    profiles, total = materialize_counted(_describe(bronze, traits))
+    seen = F.posexplode("traits").alias("trait", "seen")
+    observed = profiles.select("fingerprint", seen).select("fingerprint", "trait", "seen.*")
+    floor = max(1.0, total / _HISTOGRAM_ENTRIES)
     counts = observed.groupBy("context", "pattern").count()
     histograms = materialize(counts.where(F.col("count") > floor))
     usual = histograms.groupBy("context").agg(F.max("count").alias("usual"))
@@ -86,31 +85,36 @@ def score_profiles(bronze: DataFrame) -> DataFrame:
     rarity = F.col("usual") / F.coalesce("count", F.lit(floor))
     bits = F.log2(F.when(is_personal, F.col("count")).otherwise(rarity)) - _TOLERATED_BITS
     finding = F.struct(bits.alias("bits"), F.lit(list(traits))[F.col("trait")].alias("name"))
-    findings = F.sort_array(F.collect_list(F.when(bits > 0, finding)), asc=False)
-    scored = weighed.groupBy("fingerprint", "id", "username", "bronze_rows").agg(
+    findings = F.sort_array(F.collect_list(finding), asc=False)
+    suspects = weighed.where(bits > 0).groupBy("fingerprint").agg(
         F.aggregate(findings["bits"], F.lit(0.0), lambda a, b: a + b).alias("anomaly_score"),
         F.array_join(findings["name"], ", ").alias("reasons"),
     )
+    scored = profiles.drop("traits").join(suspects, "fingerprint", "left")
+    scored = scored.fillna({"anomaly_score": 0.0, "reasons": ""})
     ranked = number_rows(scored, [F.desc("anomaly_score"), "fingerprint"], "anomaly_rank")
     return ranked.select("anomaly_rank", *scored.drop("fingerprint").columns)
 
 
 def _describe(bronze: DataFrame, traits: dict[str, Trait]) -> DataFrame:
     """The distinct rows, so that resending a fake cannot make it ordinary, with hashed traits."""
-    hashed = []
+    contexts, patterns = [], []
     for name, trait in traits.items():
-        context = F.xxhash64(F.lit(name), F.lit(trait.given))
+        contexts.append(F.xxhash64(F.lit(name), F.lit(trait.given)))
         pattern = F.xxhash64(trait.value)
-        if trait.personal:
-            pattern = F.when(trait.value != "", pattern)
-        hashed.append(F.struct(context.alias("context"), pattern.alias("pattern")))
+        patterns.append(F.when(trait.value != "", pattern) if trait.personal else pattern)
+    hashed = F.zip_with(
+        F.array(*contexts),
+        F.array(*patterns),
+        lambda context, pattern: F.struct(context.alias("context"), pattern.alias("pattern")),
+    )
     rows = bronze.groupBy(*BRONZE.names).agg(F.count("*").alias("bronze_rows"))
     return rows.select(
         row_fingerprint(BRONZE).alias("fingerprint"),
         "id",
         "username",
         "bronze_rows",
-        F.array(*hashed).alias("traits"),
+        hashed.alias("traits"),
     )
 
 

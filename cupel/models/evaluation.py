@@ -34,11 +34,11 @@ def publish_predictions(lake: Lake, model: str, predictions: DataFrame, answer:
 
     The report is logged and appended to the table `model_reports`.
     """
-    is_right = F.when(F.col("row_role") == HELD_OUT, F.col(answer).eqNullSafe(F.col("label")))
+    agrees = F.col(answer).eqNullSafe(F.col("label"))
+    is_right = F.when(F.col("row_role") == HELD_OUT, agrees.cast("int"))
     score = Observation()
-    observed = predictions.observe(
-        score, F.count(is_right).alias("held_out_rows"), F.avg(is_right.cast("int")).alias("accuracy")
-    ).drop("label")
+    figures = F.count(is_right).alias("held_out_rows"), F.avg(is_right).alias("accuracy")
+    observed = predictions.observe(score, *figures).drop("label")
     table = lake.table(f"{model}_predictions", observed.schema)
     table.replace(observed)
 

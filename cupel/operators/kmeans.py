@@ -63,12 +63,14 @@ def _group_means(points: DataFrame, *keys: Column) -> tuple[np.ndarray, np.ndarr
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.square(cells[:, None, :] - centres).sum(axis=2)
+    norms = np.square(cells).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
+    return (norms - 2 * cells @ centres.T).clip(min=0)
 
 
 def _means(cells: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    members = (groups == group for group in np.unique(groups))
-    return np.array([np.average(cells[m], axis=0, weights=weights[m]) for m in members])
+    sizes = np.bincount(groups, weights)
+    sums = np.column_stack([np.bincount(groups, weights * axis) for axis in cells.T])
+    return sums[sizes > 0] / sizes[sizes > 0, None]
 
 
 def _add_centres(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cupel.functions.reuse import let, once
 from cupel.functions.times import JSON_MICROSECONDS
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize, materialize_counted
@@ -54,22 +55,30 @@ def following(value: Column) -> Measure:
 
 def sum_before(value: Column) -> Measure:
     """The sum over all earlier rows; 0 for the first."""
-    return Measure(
-        value,
-        lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)),
-        lambda v, _position: F.sum(v),
-        lambda within, across: within + F.coalesce(across, F.lit(0)),
-    )
+    return _over_earlier(value, F.sum, lambda a, b: a + F.coalesce(b, F.lit(0)), first=F.lit(0))
 
 
 def max_before(value: Column) -> Measure:
     """The greatest non-null value of all earlier rows."""
-    return Measure(value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest)
+    return _over_earlier(value, F.max, F.greatest, first=F.lit(None))
 
 
 def min_before(value: Column) -> Measure:
     """The least non-null value of all earlier rows."""
-    return Measure(value, lambda v, w: F.min(v).over(_earlier(w)), lambda v, _: F.min(v), F.least)
+    return _over_earlier(value, F.min, F.least, first=F.lit(None))
+
+
+def _over_earlier(
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    merge: Callable[[Column, Column], Column],
+    first: Column,
+) -> Measure:
+    def scan(values: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(aggregate(values).over(earlier), first)
+
+    return Measure(value, scan, lambda values, _position: aggregate(values), merge)
 
 
 def along_keys(
@@ -93,13 +102,18 @@ class Sequences:
 
         A stored row number breaks ties, so that even identical rows can be cut into slices.
         """
-        settings = rows.sparkSession.conf
         stored, total = materialize_counted(rows.withColumn(_ROW, F.monotonically_increasing_id()))
-        slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        size = max(total // slices, int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS))))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        size = max(total // (partitions * _SLICES_PER_PARTITION), _hot_key_rows(rows))
         sequences = cls(stored, keys, [*order, _ROW])
         return sequences._sliced(size) if total > size else sequences
 
+    @classmethod
+    def numbered(cls, rows: DataFrame, keys: Sequence[str], number: str) -> Sequences:
+        """For an order by a whole `number` that is unique per key: its ranges are the slices."""
+        ranged = rows.withColumn(_SLICE, F.expr(f"`{number}` DIV {_hot_key_rows(rows)}"))
+        return cls(ranged, keys, [number])
+
     def add(self, **measures: Measure) -> Sequences:
         if _SLICE not in self.rows.columns:
             return replace(self, rows=self._scanned(self.keys, measures))
@@ -117,7 +131,8 @@ class Sequences:
 
     def _scanned(self, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self.order)
-        return self.rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})
+        scans = {name: m.scan(m.value, window) for name, m in measures.items()}
+        return self.rows.withColumns(scans)
 
     def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
         """What each slice needs from the other slices of its key, as `_<measure>`."""
@@ -144,12 +159,13 @@ class Sequences:
         hot_keys, cuts = zip(*found)
         kind = ArrayType(sample.schema["cut"].dataType)
         literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind, JSON_MICROSECONDS))
-        number = F.when(key.isin(set(hot_keys)), _bisect(literal, len(cuts), position))
-        return replace(self, rows=self.rows.withColumn(_SLICE, number))
+        number = let(position, lambda own: _bisect(literal, len(cuts), own))
+        sliced = self.rows.withColumn(_SLICE, once(F.when(key.isin(set(hot_keys)), number)))
+        return replace(self, rows=sliced)
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def _bisect(cuts: Column, count: int, position: Column) -> Column:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
 from cupel.operators.sequences import along_keys, sum_before
+from cupel.sources.scratch import materialize
 
+# The sketch misplaces a quantile by at most one in this many values.
+_SKETCH_ACCURACY = 1000
 # A group is sampled in 16^4 slices of its hash order.
 _SLICE_DIGITS = 4
 
@@ -27,15 +30,31 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group of n rows, the value at place ceiling(q * n) in ascending order, for each q.
 
-    Spark's exact percentile would hold all of a group's values in the memory of one task.
+    Spark's exact percentile would hold all of a group's values in the memory of one task. Here a
+    sketch with a known rank error brackets each quantile. Moving the values outside the bracket
+    to its ends leaves the quantile where it is, and leaves very few values to put in order.
     """
-    counts = rows.groupBy(*keys, value).count()
-    running = along_keys(counts, keys, [value], below=sum_before(F.col("count")))
-    totals = running.groupBy(*keys).agg(F.sum("count").alias("total"))
-    placed = lookup(running, totals, keys, nulls_match=True)
-    reached = {name: _falls_short(F.col("below"), F.col("total"), q) for name, q in quantiles.items()}
+    margin = 2 / _SKETCH_ACCURACY
+    shares = [min(max(q + side * margin, 0.0), 1.0) for q in quantiles.values() for side in (-1, 1)]
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("total"),
+        F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("ends"),
+    )
+    bracketed = lookup(rows, materialize(groups), keys, nulls_match=True)
+    # In a small group, the rounding of a place could exceed the margin.
+    ends = F.when(F.col("total") >= _SKETCH_ACCURACY, F.col("ends"))
+    moved = (F.least(F.greatest(value, ends[n]), ends[n + 1]) for n in range(0, len(shares), 2))
+    per_quantile = F.posexplode(F.array(*moved)).alias("quantile", value)
+    counts = bracketed.select(*keys, "total", per_quantile)
+    counts = counts.groupBy(*counts.columns).count()
+    placed = along_keys(counts, [*keys, "quantile"], [value], below=sum_before(F.col("count")))
+
+    def value_at(number: int, share: Fraction) -> Column:
+        is_reached = _falls_short(F.col("below"), F.col("total"), share)
+        return F.max(F.when((F.col("quantile") == number) & is_reached, F.col(value)))
+
     return placed.groupBy(*keys).agg(
-        *(F.max(F.when(within, F.col(value))).alias(name) for name, within in reached.items())
+        *(value_at(n, share).alias(name) for n, (name, share) in enumerate(quantiles.items()))
     )
 
 

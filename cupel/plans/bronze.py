@@ -15,22 +15,15 @@ from cupel.schemas import PROFILE_FIELDS, STAGE
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.quarantine import REJECTION, is_rejected, rejection, to_quarantine
+from cupel.sources.stage import STAGE_ORDER, staged_fields
 from cupel.sources.tables import Written
 
-# Which of a profile's staged versions came first.
-STAGE_ORDER = ("file_modification_time", "version_id", "raw")
-
-
-def staged_fields(stage: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The stage rows with the named fields of their documents, as text."""
-    return documents.with_fields(stage, "raw", names)
-
 
 def extract_profiles(stage: DataFrame) -> DataFrame:
     """The stage rows with the bronze columns, and `bad_age` where the age cannot be read."""
     is_number = documents.json_type(documents.member(F.col("raw"), "age")) == "number"
     return (
-        documents.with_fields(stage, "raw", PROFILE_FIELDS)
+        staged_fields(stage, PROFILE_FIELDS)
         .withColumnRenamed("age", "age_text")
         .withColumn("age", cleaning.whole_age(F.col("age_text"), is_number))
         .withColumn("bad_age", F.col("age_text").isNotNull() & F.col("age").isNull())

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.bronze import staged_fields
 from cupel.plans.export import export_gold, read_export
 from cupel.plans.medallion import has_unfinished_run, load_layers, pass_gate
 from cupel.plans.publish import publish_responses
@@ -15,6 +14,7 @@ from cupel.plans.staging import stage_files
 from cupel.schemas import PROFILE_FIELDS
 from cupel.sources.lake import LAYER_TABLES, Lake, working_copy
 from cupel.sources.run_log import Run
+from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
 from cupel.streaming.drain import drain_topic, landed_files
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cupel.functions.csv_records import NULL_MARK, with_csv_columns
+from cupel.functions.reuse import once
 from cupel.operators.latest import earliest_per_key
 from cupel.schemas import EXPORT_RECORDS, GOLD, LONG, SILVER, TEXT, TRACKER, schema_of
 from cupel.sources.deliveries import read_delivery, write_delivery
@@ -52,27 +53,27 @@ def changes_since_export(gold: DataFrame, records: DataFrame) -> DataFrame:
     both = gold.select(TRACKER, profile.alias("now")).join(
         delivered.select(TRACKER, profile.alias("then")), TRACKER, "full"
     )
-    changed = F.concat_ws(",", *(F.when(_differs(field), field.name) for field in SILVER))
+    differing = F.array_compact(F.array(*map(_name_if_changed, SILVER)))
     kind = (
         F.when(F.col("then").isNull(), "added")
         .when(F.col("now").isNull(), "removed")
         .otherwise("changed")
     )
-    compared = both.select(
+    compared = both.where(~F.col("now").eqNullSafe(F.col("then"))).select(
         TRACKER,
         F.coalesce("now", "then").alias("profile"),
         kind.alias("change_kind"),
-        F.when(kind == "changed", changed).alias("changed_columns"),
+        once(F.when(kind == "changed", F.array_join(differing, ","))).alias("changed_columns"),
     )
     return compared.where(~F.col("changed_columns").eqNullSafe("")).select(
         TRACKER, "profile.*", "change_kind", "changed_columns"
     )
 
 
-def _differs(field: StructField) -> Column:
+def _name_if_changed(field: StructField) -> Column:
     now = F.col(f"now.{field.name}")
     as_delivered = F.nullif(now, F.lit(NULL_MARK)) if field.dataType == TEXT else now
-    return ~as_delivered.eqNullSafe(F.col(f"then.{field.name}"))
+    return F.when(~as_delivered.eqNullSafe(F.col(f"then.{field.name}")), field.name)
 
 
 def export_changes(lake: Lake, records: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.fingerprints import row_fingerprint
 from cupel.operators.sequences import Sequences, along_keys, following, previous, sum_before
-from cupel.plans.bronze import STAGE_ORDER, staged_fields
 from cupel.schemas import BOOLEAN, LONG, PROFILE_FIELDS, PROFILE_TEXTS, TEXT, TIME, schema_of
 from cupel.sources.lake import Lake, read_table, working_copy
+from cupel.sources.stage import STAGE_ORDER, staged_fields
 from cupel.sources.tables import Table
 from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, identified_messages
 

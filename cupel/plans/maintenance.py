@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from cupel.functions.cleaning import short_id
 from cupel.functions.fingerprints import row_fingerprint
 from cupel.operators.joins import flag_known_keys, lookup
-from cupel.plans.bronze import staged_fields
 from cupel.plans.medallion import load_layers
 from cupel.schemas import LONG, SILVER, STAGE, TEXT, TRACKER, schema_of
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
+from cupel.sources.stage import staged_fields
 from cupel.sources.tables import SideOutput, Table, Written
 
 _ARCHIVE = "archive"

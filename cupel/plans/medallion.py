@@ -92,6 +92,13 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read(after=0)
 
 
+def medallion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a daily run has to report: each step's status, and its loaded and rejected rows."""
+    lake = working_copy(spark, data_dir, "stage_records", *LAYER_TABLES)
+    run_medallion(lake)
+    return lake.run_log().select("step", "status", "rows", "rejected")
+
+
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that gold gains when a run that stopped after bronze is finished."""
     lake = working_copy(spark, data_dir, *LAYER_TABLES)

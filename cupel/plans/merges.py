@@ -14,12 +14,13 @@ from cupel.functions.cleaning import silver_values
 from cupel.functions.fingerprints import row_fingerprint
 from cupel.operators.joins import lookup, stack, without_known_keys
 from cupel.operators.latest import latest_per_key
-from cupel.plans.bronze import STAGE_ORDER, screen_stage
+from cupel.plans.bronze import screen_stage
 from cupel.plans.gold import assign_trackers, last_tracker
 from cupel.schemas import BRONZE, PROFILE_FIELDS, TEXT, TRACKER
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import REJECTION, accepted, is_rejected, to_quarantine
 from cupel.sources.scratch import materialize
+from cupel.sources.stage import STAGE_ORDER
 from cupel.sources.tables import Written
 
 # Short ids collide, so it takes the username as well to name a customer in gold.

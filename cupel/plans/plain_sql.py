@@ -5,6 +5,7 @@ from __future__ import annotations
 from cupel.functions.plain_sql import (
     CURRENT_FILES,
     EXTRACTED,
+    IS_CLEANABLE,
     LOAD_STATUS,
     LOADED_VERSIONS,
     MESSAGES,
@@ -30,7 +31,8 @@ _AS_DELIVERED = each(r"nullif(@, '\N') AS @", _TEXT_FIELDS)
 
 
 def _numbered(rows: str, after: str = "0", order: str = _TRACKER_ORDER) -> str:
-    return f"SELECT {after} + row_number() OVER (ORDER BY {order}) AS customer_tracker, * FROM {rows}"
+    place = f"row_number() OVER (ORDER BY {order})"
+    return f"SELECT {after} + {place} AS customer_tracker, * FROM {rows}"
 
 
 def _pending(rows: str, target: str) -> str:
@@ -152,6 +154,24 @@ SELECT * FROM ({gold_gain(f"(FROM bronze_profiles UNION ALL {BRONZE_LOAD})")})
 WHERE (SELECT proceed FROM ({PENDING_GATE}))
 """
 
+MEDALLION_RUN_REPORT = f"""
+WITH gate AS ({PENDING_GATE}),
+to_bronze AS ({_pending(f"({EXTRACTED})", "bronze_profiles")}),
+bronze AS (FROM bronze_profiles UNION ALL {BRONZE_LOAD}),
+to_silver AS (FROM bronze WHERE id[1:5] NOT IN (SELECT id FROM silver_profiles)),
+to_gold AS ({gold_gain("bronze")}),
+loads(step, offered, loaded) AS (
+    SELECT 'bronze', count(*), count(*) FILTER (NOT bad_age) FROM to_bronze
+    UNION ALL SELECT 'silver', count(*), count(*) FILTER ({IS_CLEANABLE}) FROM to_silver
+    UNION ALL SELECT 'gold', count(*), count(*) FROM to_gold
+    UNION ALL SELECT 'export', count(*), count(*) FROM (FROM gold_profiles UNION ALL FROM to_gold)
+)
+SELECT step, 'succeeded' AS status, loaded AS rows, offered - loaded AS rejected
+FROM loads WHERE (SELECT proceed FROM gate)
+UNION ALL
+SELECT 'gate', if(proceed, 'open', 'closed'), 0, 0 FROM gate
+"""
+
 MEDALLION_RESUME = gold_gain("bronze_profiles")
 
 SILVER_GOLD_REBUILD = _numbered(f"({cleaned('bronze_profiles')})")

@@ -29,7 +29,8 @@ def pending_bronze_rows(
 ) -> DataFrame:
     """The bronze rows whose short id silver lacks. Only these need to be cleaned."""
     keyed = bronze.withColumn("short_id", cleaning.short_id(F.col("id"), id_length))
-    return new_rows(keyed, silver.select(F.col("id").alias("short_id")), "short_id").drop("short_id")
+    taken = silver.select(F.col("id").alias("short_id"))
+    return new_rows(keyed, taken, "short_id").drop("short_id")
 
 
 def load_silver(lake: Lake, id_length: int = SHORT_ID_LENGTH) -> Written:

@@ -9,12 +9,12 @@ from cupel.functions.documents import is_json
 from cupel.functions.times import utc_now
 from cupel.operators.joins import lookup, without_known_keys
 from cupel.operators.numbering import fix_places, number_chunks
-from cupel.plans.bronze import staged_fields
 from cupel.schemas import LANDING_FILES, LOAD_HISTORY, STAGE
 from cupel.sources import landing
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
 from cupel.sources.scratch import materialize
+from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
 
 _COPY_ABORTED = "copy aborted"
@@ -96,7 +96,9 @@ def _commit_attempts(lake: Lake, attempts: DataFrame, pipe: str | None, label: s
     """
     error = F.col("first_error")
     offered = attempts.where(~error.eqNullSafe(_COPY_ABORTED))
-    unstaged = without_known_keys(offered, lake.stage.read(), _FILE_VERSION)
+    oldest = attempts.agg(F.min("file_modification_time")).scalar()
+    recent = lake.stage.read().where(F.col("file_modification_time") >= oldest)
+    unstaged = without_known_keys(offered, recent, _FILE_VERSION)
     stage_rows = unstaged.withColumn("raw", F.col("file_text")).select(
         *STAGE.names, rejection("stage", error, LANDING_FILES.names)
     )

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.plans.bronze import staged_fields
 from cupel.schemas import TRACKER
 from cupel.sources.lake import read_table
+from cupel.sources.stage import staged_fields
 
 
 def describe_layers(layers: Mapping[str, DataFrame]) -> DataFrame:

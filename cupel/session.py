@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load writes its rows and its rejects side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Successive loads and micro-batches run the same code, which is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

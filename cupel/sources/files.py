@@ -34,8 +34,10 @@ class Files:
             stream.write(text.encode())
 
     def create_temporary_folder(self, path: str) -> None:
-        """Make a new folder that is removed when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
+        """If the folder is absent, make it, and remove it again when the application ends."""
+        if not self.exists(path):
+            self._system.mkdirs(self._path(path))
+            self._system.deleteOnExit(self._path(path))
+
+    def remove_folder(self, path: str) -> None:
+        self._system.delete(self._path(path), True)

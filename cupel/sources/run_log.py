@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.schemas import LONG, TEXT, TIME, schema_of
 from cupel.sources.files import Files
 from cupel.sources.frames import empty_frame
+from cupel.sources.scratch import temporary_results
 from cupel.sources.tables import Written
 
 RUN_LOG = schema_of(
@@ -38,6 +39,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, folder: str, job: str):
         self.run_id = uuid.uuid4().hex
+        self._spark = spark
         self._job = job
         self._folder = folder
         self._files = Files(spark, folder)
@@ -45,7 +47,8 @@ class Run:
     def step(self, name: str, action: Callable[..., Written], *arguments: object) -> Written:
         """Call `action` and record how it went. A failure is recorded, then raised again."""
         try:
-            written = action(*arguments)
+            with temporary_results(self._spark):
+                written = action(*arguments)
         except Exception as error:
             self.record(name, "failed", error=f"{type(error).__name__}: {error}")
             raise

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 from cupel.sources.files import Files
 
 _SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = f"cupel-{uuid.uuid4().hex}"
+
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is put there lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-
-
-@lru_cache(maxsize=1)
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent}/cupel-{uuid.uuid4().hex}"
-    Files(spark, path).create_temporary_folder(path)
-    return path
+    folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    Files(spark, folder).create_temporary_folder(folder)
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    _made_in_block.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -53,3 +54,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     seen = Observation()
     stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
     return stored, seen.get["rows"]
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what it materialized, so a long run does not pile it up."""
+    paths: list[str] = []
+    token = _made_in_block.set(paths)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in paths:
+            Files(spark, path).remove_folder(path)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.bronze import staged_fields
 from cupel.plans.staging import stage_files
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import profile_files
+from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
 from cupel.streaming.runner import run_stream
 

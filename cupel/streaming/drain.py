@@ -35,6 +35,7 @@ LANDING_WRITES = schema_of(
     messages=LONG,
 )
 _POSITIONS = schema_of(topic_partition=LONG, next_offset=LONG)
+_OFFSET_BITS = 48
 
 
 def drain_topic(lake: Lake, messages: DataFrame, run: Run | None = None) -> Written:
@@ -61,8 +62,9 @@ def landed_documents(lake: Lake) -> DataFrame:
 
 def landed_files(lake: Lake) -> DataFrame:
     """The landed documents as current file versions, ready to be staged."""
+    message_number = F.shiftleft("topic_partition", _OFFSET_BITS).bitwiseXOR(F.col("topic_offset"))
     return landed_documents(lake).select(
-        F.xxhash64(*MESSAGE_KEY).alias("version_id"),
+        message_number.alias("version_id"),
         "file_path",
         F.col("published_at").alias("file_modification_time"),
         "file_text",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import EPOCH, micros_between, time_literal
 from cupel.operators.joins import stack, with_known_keys
-from cupel.operators.sequences import along_keys, min_before
+from cupel.operators.sequences import along_keys, min_before, previous
 from cupel.schemas import BYTES, LONG, TEXT, TIME, schema_of
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake, stream_table, working_copy
@@ -57,14 +57,17 @@ def match_landings(sightings: DataFrame) -> DataFrame:
     seen_at, is_landing = F.col("seen_at"), F.col("topic_offset").isNull()
     # Walking back in time, with landings ahead of the messages of the same instant.
     backwards = {"age": micros_between(seen_at, time_literal(EPOCH)), "is_message": ~is_landing}
+    position = F.struct(*MESSAGE_KEY)
     timed = along_keys(
-        sightings.distinct().withColumns(backwards),
+        sightings.withColumns(backwards),
         _CONTENT,
-        list(backwards),
+        [*backwards, *MESSAGE_KEY],
         landing=min_before(F.when(is_landing, seen_at)),
+        neighbour=previous(position),
     )
+    is_redelivery = position.eqNullSafe(F.col("neighbour"))
     landed_at = F.when(F.col("landing") <= seen_at + F.lit(MAX_DELAY), F.col("landing"))
-    return timed.where(~is_landing).withColumns(
+    return timed.where(~is_landing & ~is_redelivery).withColumns(
         {"landed_at": landed_at, "delay_us": micros_between(seen_at, landed_at)}
     )
 
@@ -76,16 +79,18 @@ def track_landing_delays(lake: Lake, messages: DataFrame, versions: DataFrame) -
     """
     sightings = lake.table("content_sightings", _SIGHTINGS)
     delays = KeyedTable(lake.table("landing_delays", _DELAYS), MESSAGE_KEY)
+    seen_at = F.col("seen_at")
 
     def rematch(batch: DataFrame, label: str) -> Written:
+        earlier = sightings.read()
         sightings.append(batch, label)
         arrived = sightings.read(after=sightings.version() - 1)
         first, last = arrived.agg(F.min("seen_at"), F.max("seen_at")).first()
         if first is None:
             return Written()
-        since, seen_at = time_literal(first - MAX_DELAY), F.col("seen_at")
-        nearby = sightings.read().where(seen_at.between(since, time_literal(last + MAX_DELAY)))
-        matched = match_landings(with_known_keys(nearby, arrived, _CONTENT))
+        since, until = time_literal(first - MAX_DELAY), time_literal(last + MAX_DELAY)
+        nearby = with_known_keys(earlier.where(seen_at.between(since, until)), arrived, _CONTENT)
+        matched = match_landings(arrived.unionByName(nearby))
         return delays.upsert(matched.where(seen_at <= time_literal(last)))
 
     run_stream(lake, "landing_delays", to_sightings(messages, versions), rematch)

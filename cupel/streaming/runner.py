@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake
+from cupel.sources.scratch import temporary_results
 from cupel.sources.tables import Written
 
 # No job here drops a row for being late, so state is never evicted and has to live on disk.
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,7 +35,8 @@ def run_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal total
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        total += write_batch(batch, f"batch-{batch_id}-of-{query_id}")
+        with temporary_results(lake.spark):
+            total += write_batch(batch, f"batch-{batch_id}-of-{query_id}")
 
     writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):

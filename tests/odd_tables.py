@@ -20,7 +20,8 @@ from tests.support import (
     staged,
 )
 
-TEXTS = [None, "", " ", "None", "NULL", "\\N", 'a "b", c', "x\ny", "x\r\ny", "tail\\", "é", "😀", "ｚ"]
+BLANKS = [None, "", " ", "None", "NULL", "\\N"]
+TEXTS = [*BLANKS, 'a "b", c', "x\ny", "x\r\ny", "tail\\", "é", "😀", "ｚ"]
 DAMAGED = [None, "", " ", "{", "{'id': 'a'}", '{"id": "a",}', '{"id": "a"} x', '{"id":1,"id":2}']
 NOT_PROFILES = ["[]", "17", "null", '"ping"', "{}", '[{"id": "a", "username": "a"}]']
 SECONDS = [0, 1, 59, 60, 60.000001, 120, 900, 3599, 3600, 3601, 7200, 86_400, 4 * 86_400]
@@ -68,7 +69,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Rows for every input table."""
     random = Random(seed)
     texts = [_document_text(random) for _ in range(90)] + DAMAGED + NOT_PROFILES
-    texts += texts[:1] * 40
+    texts += texts[:1] * 39 + [f"{texts[0]},{texts[0]}"]
     bronze = _with_repeats(random, [_raw_profile(random, ids=40) for _ in range(70)])
     silver = _with_repeats(random, [_clean_profile(random, ids=22) for _ in range(60)])
     customers = _with_repeats(random, silver[:8] + [_clean_profile(random, 8) for _ in range(70)])

@@ -27,7 +27,9 @@ def test_a_job_can_be_fed_from_a_folder_of_files(new_lake, tmp_path, capsys):
     assert "rows=1" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("command", "names"), [("run", LAKE_JOBS | FED_JOBS), ("query", all_queries())])
+@pytest.mark.parametrize(
+    ("command", "names"), [("run", LAKE_JOBS | FED_JOBS), ("query", all_queries())]
+)
 def test_the_help_describes_every_name(capsys, command, names):
     with pytest.raises(SystemExit):
         main([command, "--help"])

@@ -72,7 +72,7 @@ def texts():
         whole.replace('"id"', '"\\u0069d"'),
         whole.replace('"id"', '"ID"'),
         whole.replace('"@",', '"a\\q,'),
-        "﻿" + whole,
+        "\ufeff" + whole,
         *mutations(whole, 1500),
         *mutations('{"id": 10.50, "username": {"b": [1e1, "x"], "a": null}}', 1500),
     ]
@@ -86,7 +86,8 @@ def test_only_strict_json_is_a_document(spark, texts):
 
 @pytest.mark.parametrize("names", [["id"], ["username", "id", "age"], PROFILE_FIELDS])
 def test_fields_are_read_as_written(spark, texts, names):
-    for row in records(documents.with_fields(frame(spark, zip(texts), "text string"), "text", names)):
+    rows = frame(spark, zip(texts), "text string")
+    for row in records(documents.with_fields(rows, "text", names)):
         document = strict(row["text"])
         assert row == {"text": row["text"], **{name: field(document, name) for name in names}}
 

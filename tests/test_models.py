@@ -38,7 +38,8 @@ def test_a_fill_is_as_good_as_a_lookup_of_its_best_clue(spark, large_dir, column
 
     found = {row[TRACKER]: row[f"predicted_{column}"] for row in records(query(spark, large_dir))}
     assert len(found) == len(gold) - len(training) and set(found.values()) <= set(overall)
-    baseline = mean(by_clue.get(clue(r), overall).most_common(1)[0][0] == r[column] for r in held_out)
+    guesses = [by_clue.get(clue(row), overall).most_common(1)[0][0] for row in held_out]
+    baseline = mean(guess == row[column] for guess, row in zip(guesses, held_out))
     assert mean(found[row[TRACKER]] == row[column] for row in held_out) >= baseline - 0.01
 
 
@@ -79,9 +80,11 @@ def test_the_match_model_beats_comparing_birth_dates(spark, large_dir):
         for pair in stored(large_dir, "match_labels")
         if (a := pair["tracker_a"]) in dob and (b := pair["tracker_b"]) in dob
     }
-    found = {row["pair_id"]: row for row in records(matching.duplicate_match_model(spark, large_dir))}
-    held_out = {n: (a, b, s) for n, (a, b, s) in pairs.items() if s is not None and min(a, b) % 5 == 0}
-    assert found.keys() == held_out.keys() | {n for n, pair in pairs.items() if pair[2] is None}
+    scored = records(matching.duplicate_match_model(spark, large_dir))
+    found = {row["pair_id"]: row for row in scored}
+    judged = {n: pair for n, pair in pairs.items() if pair[2] is not None}
+    held_out = {n: pair for n, pair in judged.items() if min(pair[:2]) % 5 == 0}
+    assert found.keys() == held_out.keys() | (pairs.keys() - judged.keys())
     assert all(0 <= row["match_score"] <= 1 for row in found.values())
     baseline = mean(bool(dob[a] and dob[a] == dob[b]) == same for a, b, same in held_out.values())
     assert mean(found[n]["predicted_same"] == pair[2] for n, pair in held_out.items()) > baseline

@@ -30,7 +30,8 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 )
 def test_new_rows_follows_the_null_rules_of_not_in(spark, target, expected):
     rows = frame(spark, zip(["a", "z", "z", None]), "id string")
-    assert bag(new_rows(rows, frame(spark, zip(target), "id string"), "id")) == Counter(zip(expected))
+    found = new_rows(rows, frame(spark, zip(target), "id string"), "id")
+    assert bag(found) == Counter(zip(expected))
 
 
 def test_new_rows_does_not_broadcast_a_large_target(spark, configure):
@@ -56,7 +57,8 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, configure, how
 
 
 def test_latest_and_earliest_keep_whole_rows_with_their_nulls(spark):
-    rows = frame(spark, [("a", 1, "x"), ("a", 2, None), (None, 1, "y")], "k string, t int, v string")
+    versions = [("a", 1, "x"), ("a", 2, None), (None, 1, "y")]
+    rows = frame(spark, versions, "k string, t int, v string")
     latest = latest_per_key(rows, ["k"], ["t"], n=F.count("*"))
     assert bag(latest) == Counter([("a", 2, None, 2), (None, 1, "y", 1)])
     assert bag(earliest_per_key(rows, ["k"], ["t"])) == Counter([("a", 1, "x"), (None, 1, "y")])
@@ -127,7 +129,10 @@ def test_a_key_of_identical_rows_is_measured_in_several_tasks(spark, configure):
 
 
 def test_quantiles_are_exact(spark, events):
-    rows = frame(spark, events, "key string, place int, value int")
+    random = Random(7)
+    sizes = (999, 1000, 1001, 30_000)
+    events = events + [(f"{n}", 0, random.randrange(-n, n)) for n in sizes for _ in range(n)]
+    rows = frame(spark, events, "key string, place int, value int").repartition(9)
     quantiles = {"half": Fraction(1, 2), "most": Fraction(19, 20), "all": Fraction(1)}
     found = records(exact_quantiles(rows, ["key"], "value", **quantiles))
     assert len(found) == len({key for key, _, _ in events})
@@ -140,6 +145,7 @@ def test_quantiles_are_exact(spark, events):
 def test_a_bloom_filter_misses_no_member_and_seldom_errs(spark, members):
     keys = spark.range(40_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
     is_member = F.col("id") < members
-    flagged = flag_possible_members(keys, "key", build_filter(keys.where(is_member), "key"), "maybe")
+    bloom = build_filter(keys.where(is_member), "key")
+    flagged = flag_possible_members(keys, "key", bloom, "maybe")
     assert flagged.where(is_member & F.col("maybe")).count() == members
     assert flagged.where(~is_member & F.col("maybe")).count() <= (400 if members else 0)

@@ -101,7 +101,8 @@ def test_a_null_id_blocks_the_layers_until_it_is_repaired(new_lake, run_with_sto
     assert medallion.run_medallion(lake) == {}
 
     run_with_stops(lambda: maintenance.repair_null_ids(lake))
-    assert bag(lake.gold.read().select("customer_tracker", "id")) == {(1, "first"): 1, (2, "later"): 1}
+    customers = lake.gold.read().select("customer_tracker", "id")
+    assert bag(customers) == {(1, "first"): 1, (2, "later"): 1}
     assert bag(lake.quarantine().select("reason")) == {("null id",): 3}
 
 
@@ -164,8 +165,8 @@ def test_a_second_rewrite_changes_nothing(spark, odd_dir, run_with_stops, job, l
 
 def test_files_are_staged_once_by_any_mix_of_copy_refresh_and_reload(new_lake, run_with_stops):
     text, next_day = json.dumps(profile()), 5000
-    files = [landing_file(1, "a", text), landing_file(2, "b", "{"), landing_file(next_day, "c", text)]
-    lake = new_lake(landing_files=files)
+    files = [landing_file(1, "a", text), landing_file(2, "b", "{")]
+    lake = new_lake(landing_files=[*files, landing_file(next_day, "c", text)])
     versions = lake.table("landing_files").read()
 
     def staged_versions():

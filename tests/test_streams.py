@@ -11,14 +11,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.audits.landing import list_files
+from cupel.plans.publish import publish_responses
 from cupel.plans.staging import refresh_stage
 from cupel.sources import landing, topic
 from cupel.sources.lake import LAYER_TABLES, working_copy
 from cupel.sources.tables import Written
-from cupel.streaming import drain, landing_delay, loads, monitors, plain_sql, registers
+from cupel.streaming import drain, forward, landing_delay, loads, monitors, plain_sql, registers
 from cupel.streaming.auto_ingest import auto_ingest
 from cupel.streaming.runner import run_stream
-from tests.support import append, at, bag, frame, message, profile, records, run_sql, stored
+from tests.support import (
+    api_record,
+    append,
+    at,
+    bag,
+    frame,
+    message,
+    profile,
+    records,
+    response,
+    run_sql,
+    stored,
+)
 
 
 def feed(lake, data_dir, names, job):
@@ -54,7 +67,9 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "names", "statement"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "names", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
+)
 def test_a_stream_in_pieces_ends_as_its_sql_states(spark, odd_dir, job, names, statement):
     lake = working_copy(spark, odd_dir, "offset_commits", *LAYER_TABLES)
     expected = run_sql(odd_dir, statement)
@@ -135,3 +150,14 @@ def test_broker_records_become_messages_in_utc(spark):
         F.lit(at(0).replace(tzinfo=timezone.utc)).alias("timestamp"),
     )
     assert records(topic.from_kafka_records(sent)) == [message(0, {})]
+
+
+def test_only_newly_published_messages_are_forwarded(new_lake, monkeypatch):
+    sent = []
+    monkeypatch.setattr(forward, "write_kafka", lambda batch, _servers: sent.extend(records(batch)))
+    lake = new_lake()
+    for number in (1, 2):
+        append(lake.table("api_responses"), [response(number, api_record())])
+        publish_responses(lake)
+        assert forward.forward_messages(lake, "broker.test:9092") == Written(1)
+    assert [json.loads(row["payload"]) for row in sent] == [profile(), profile()]

@@ -19,7 +19,7 @@ from cupel.sources.deliveries import current_delivery
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import read_table
 from cupel.sources.quarantine import read_quarantine
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, temporary_results
 from cupel.sources.tables import Written
 from tests.odd_tables import TEXTS
 from tests.support import append, bag, customer, frame, profile, records, staged
@@ -52,8 +52,9 @@ def test_appends_add_up_and_a_replacement_hides_them(table):
 def test_a_failed_write_changes_nothing(spark, table, write):
     append(table, [("a", 1)])
     failing = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("task lost")))
+    rows = spark.range(100).select(F.lit("b").alias("key"), failing.alias("value"))
     with pytest.raises(Exception, match="task lost"):
-        getattr(table, write)(spark.range(100).select(F.lit("b").alias("key"), failing.alias("value")))
+        getattr(table, write)(rows)
     append(table, [("c", 3)])
     assert bag(table.read()) == Counter([("a", 1), ("c", 3)])
 
@@ -118,6 +119,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path
     files = materialize(spark.range(5)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
+    kept = set(tmp_path.rglob("*"))
+    with temporary_results(spark):
+        assert materialize(spark.range(5)).count() == 5
+    assert set(tmp_path.rglob("*")) == kept
+
 
 def test_an_export_is_sorted_gzip_csv_that_any_reader_takes(spark, new_lake):
     addresses = [text for text in TEXTS if text not in (None, "\\N")] + [" pad ", "x\ry", "#", '"']
@@ -154,7 +160,8 @@ def test_bad_export_records_are_quarantined_with_their_place(spark, new_lake):
     imported = import_export_records(new_lake(), delivered)
 
     [row] = records(imported.read())
-    assert list(row.values())[:12] == ["f", 2, 7, 'a "b", c\\', None, None, None, "", "x", "y", 10, -2]
+    values = ["f", 2, 7, 'a "b", c\\', None, None, None, "", "x", "y", 10, -2]
+    assert list(row.values()) == [*values, *"zzzzzz", 41, *"zzzz"]
     rejects = records(read_quarantine([imported]))
     assert {json.loads(r["record"])["record_no"]: r["reason"] for r in rejects} == {
         3: "malformed record",
