@@ -1,10 +1,11 @@
-"""The command line: one subcommand for a scheduler to run jobs with, one to look at results."""
+"""The command line: `run` for a scheduler to start jobs with, `query` and `sql` for results."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from cupel.plans import daily, export, history, maintenance, medallion, merges,
 from cupel.session import build_session
 from cupel.sources import landing, topic
 from cupel.sources.lake import Lake
-from cupel.streaming import auto_ingest, drain, forward, loads
+from cupel.streaming import auto_ingest, capture, drain, forward, loads
 
 # The jobs that need nothing but the lake.
 LAKE_JOBS = {
@@ -37,10 +38,11 @@ LAKE_JOBS = {
 }
 
 
-def _servers(_lake: Lake, options: argparse.Namespace) -> str:
-    if not options.kafka:
-        raise SystemExit(f"{options.name} needs --kafka.")
-    return options.kafka
+def _required(option: str) -> Callable[[Lake, argparse.Namespace], str]:
+    def value(_lake: Lake, options: argparse.Namespace) -> str:
+        return getattr(options, option) or sys.exit(f"{options.name} needs --{option}.")
+
+    return value
 
 
 def _messages(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -61,7 +63,8 @@ def _new_files(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 # The jobs that take a second argument, each with the function that makes it from the options.
 FED_JOBS = {
-    "forward": (forward.forward_messages, _servers),
+    "capture": (capture.capture_responses, _required("responses")),
+    "forward": (forward.forward_messages, _required("kafka")),
     "drain": (drain.drain_topic, _messages),
     "auto-ingest": (auto_ingest.auto_ingest, _new_files),
     "refresh": (staging.refresh_stage, _files),
@@ -92,9 +95,19 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(options.master), options.lake)
-    if options.output:
-        result.write.parquet(options.output)
+    query = all_queries()[options.name]
+    _present(query(build_session(options.master), options.lake), options.output)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    lake = Lake(build_session(options.master), options.lake)
+    lake.create_views()
+    _present(lake.spark.sql(options.statement), options.output)
+
+
+def _present(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -103,26 +116,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel", description="A customer-profile lakehouse.")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, purpose: str, choices: Mapping[str, Callable]):
-        summaries = (f"  {n:30} {inspect.getdoc(f).splitlines()[0]}" for n, f in choices.items())
+    def add_command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(
-            name,
-            help=purpose,
-            epilog="\n".join(["names:", *summaries]),
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            name, help=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.add_argument("name", choices=choices, metavar="name")
-        command.add_argument("lake", help="the folder that holds the tables")
-        command.add_argument("--master", help="where Spark runs, unless spark-submit says")
+        command.set_defaults(command=action)
         return command
 
-    jobs = LAKE_JOBS | {name: job for name, (job, _) in FED_JOBS.items()}
-    run = add_command("run", "run a job, which changes the lake", jobs)
+    run = add_command("run", _run_job, "run a job, which changes the lake")
+    _add_names(run, LAKE_JOBS | {name: job for name, (job, _) in FED_JOBS.items()})
+    run.add_argument("--responses", metavar="FOLDER", help="where response bodies are saved")
     run.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topic")
     run.add_argument("--landing", metavar="FOLDER", help="read landing files from this folder")
-    run.set_defaults(command=_run_job)
 
-    query = add_command("query", "compute a result and leave the lake as it is", all_queries())
-    query.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder")
-    query.set_defaults(command=_run_query)
+    query = add_command("query", _run_query, "compute a result and leave the lake as it is")
+    _add_names(query, all_queries())
+
+    sql = add_command("sql", _run_sql, "ask the lake's tables in Spark SQL")
+    sql.add_argument("statement")
+
+    for command in (run, query, sql):
+        command.add_argument("lake", help="the folder that holds the tables")
+        command.add_argument("--master", help="where Spark runs, unless spark-submit says")
+    for command in (query, sql):
+        command.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder")
     return parser
+
+
+def _add_names(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Let the command choose a function, and describe each by its docstring's first line."""
+    command.add_argument("name", choices=choices, metavar="name")
+    lines = (f"  {name:30} {inspect.getdoc(f).splitlines()[0]}" for name, f in choices.items())
+    command.epilog = "\n".join(["names:", *lines])

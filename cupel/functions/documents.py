@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +58,8 @@ def json_type(value: Column) -> Column:
 
 
 def with_fields(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
-    """Add the named fields of the documents in the column `text`.
-
-    An ordinary document is parsed once, by the parser that is quicker for this many fields. Only
-    one that this parse cannot vouch for takes the slow reading.
-    """
-    document = F.col(text)
-    quick = _string_fields if len(names) <= _FEW_FIELDS else _flat_fields
-    values = F.coalesce(quick(document, names), _any_fields(document, names))
-    read = rows.withColumn("_fields", once(values))
+    """Add the named fields of the documents in the column `text`."""
+    read = rows.withColumn("_fields", once(_fields(text, tuple(names))))
     columns = (f"_fields[{place}] AS `{name}`" for place, name in enumerate(names))
     return read.selectExpr("* EXCEPT (_fields)", *columns)
 
@@ -91,13 +85,26 @@ def _is_whole(pair: Column) -> Column:
     return F.try_variant_get(pair, f"$[1].{_MARK}", "string").isNotNull()
 
 
+def _may_be_respelled(value: Column) -> Column:
+    return value.rlike(rf"\A(?:[{{\[]|(?:{_NUMBER}|-?Infinity)\z)")
+
+
+@cache
+def _fields(column: str, names: tuple[str, ...]) -> Column:
+    """An ordinary document is parsed once, by the parser that is quicker for this many fields.
+
+    Only one that this parse cannot vouch for takes the slow reading.
+    """
+    quick = _string_fields if len(names) <= _FEW_FIELDS else _flat_fields
+    return F.coalesce(quick(F.col(column), names), _any_fields(F.col(column), names))
+
+
 def _string_fields(text: Column, names: Sequence[str]) -> Column:
     """The fields, unless one of them may be a number or nested; then null."""
 
     def values(members: Column) -> Column:
         found = F.array(*(members[name] for name in names))
-        doubtful = F.exists(found, lambda v: v.rlike(rf"\A(?:[{{\[]|(?:{_NUMBER}|-?Infinity)\z)"))
-        return F.when(~doubtful.eqNullSafe(True), found)
+        return F.when(~F.exists(found, _may_be_respelled).eqNullSafe(True), found)
 
     schema = ", ".join(f"`{name}`: string" for name in names)
     return let(parse(text, f"struct<{schema}>"), values)

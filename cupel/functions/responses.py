@@ -41,6 +41,7 @@ JOINED_FIELDS = {
 }
 # How a null reads inside joined text and in file names.
 NULL_PIECE = "None"
+SUCCESS_STATUS = 200
 
 _LEAVES = (*COPIED_FIELDS.values(), *(p for _, paths in JOINED_FIELDS.values() for p in paths))
 
@@ -52,7 +53,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     leaf, even as JSON null; only a body's first record is used.
     """
     body, leaves = F.col("body"), F.col("leaves")
-    answers = responses.where(F.col("status_code") == 200)
+    answers = responses.where(F.col("status_code") == SUCCESS_STATUS)
     read = answers.withColumn("leaves", once(let(documents.shield_numbers(body), _leaf_texts)))
     missing = (
         F.expr(f"if(leaves[{place}] IS NULL, 'missing {path}', NULL)")

@@ -65,21 +65,21 @@ def flag_known_keys(
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
-def new_rows(
-    rows: DataFrame, target: DataFrame, key: str, exempt: Column | None = None
-) -> DataFrame:
-    """The rows for which `key NOT IN (SELECT key FROM target)` holds, by SQL's null rules.
+def new_rows(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The rows for which `key NOT IN (SELECT key FROM target)` holds.
 
-    An empty target lets every row through, a null key in the target lets none through, and
-    otherwise a null key is never new. Spark runs a literal NOT IN by broadcasting the whole
-    target, whatever its size; this is an ordinary anti-join and two one-row probes instead.
+    Spark runs a literal NOT IN by broadcasting the whole target, whatever its size; this is an
+    ordinary anti-join and two one-row probes instead.
+    """
+    return without_known_keys(rows.where(meets_null_rules(target, key)), target, [key])
 
-    Rows that meet `exempt` pass unchecked, with their key set to null.
+
+def meets_null_rules(target: DataFrame, key: str) -> Column:
+    """What NOT IN asks of a row besides having no match.
+
+    An empty target lets every row through, a null key in the target lets none through, and
+    otherwise a null key is never new.
     """
     keys = target.select(key)
-    blocked = keys.where(F.col(key).isNull()).exists()
-    may_pass = ~blocked & (F.col(key).isNotNull() | ~keys.exists())
-    if exempt is not None:
-        rows = rows.withColumn(key, F.when(~exempt, F.col(key)))
-        may_pass = may_pass | exempt
-    return without_known_keys(rows.where(may_pass), keys, [key])
+    is_blocked = keys.where(F.col(key).isNull()).exists()
+    return ~is_blocked & (F.col(key).isNotNull() | ~keys.exists())

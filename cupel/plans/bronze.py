@@ -48,6 +48,11 @@ def screen_stage(
     return profiles.select("*", rejection(step, F.coalesce(*faults), STAGE.names))
 
 
+def without_reject_ids(screened: DataFrame) -> DataFrame:
+    """Blank the ids of marked rows, so that they match nothing and all reach the quarantine."""
+    return screened.withColumn("id", F.when(~is_rejected(), F.col("id")))
+
+
 def count_pending(stage: DataFrame, bronze: DataFrame) -> DataFrame:
     """One row: how many stage rows there are, how many bronze lacks, and whether to run."""
     per_id = staged_fields(stage, ["id"]).groupBy("id").count()
@@ -75,8 +80,7 @@ def new_bronze_rows(stage: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def first_new_versions(stage: DataFrame, bronze: DataFrame) -> DataFrame:
     """The earliest usable version of each id that bronze lacks, and the marked rejects."""
-    screened = screen_stage(stage, "bronze", required=["id"])
-    offers = screened.withColumn("id", F.when(~is_rejected(), F.col("id")))
+    offers = without_reject_ids(screen_stage(stage, "bronze", required=["id"]))
     loaded = bronze.where(F.col("id").isNotNull()).select("id", F.lit(True).alias("loaded"))
     # An id that bronze holds joins the offers with null times, and so comes first among them.
     both = stack(offers.select(*STAGE_ORDER, *PROFILE_FIELDS, REJECTION), loaded)

@@ -37,15 +37,18 @@ class CommitFolder:
         self.path = path
         self.files = Files(spark, path)
 
-    def finished(self) -> list[Commit]:
-        """Every completed write, oldest first."""
-        return [c for c in self._started() if self.files.exists(f"{c.path}/{_MARKER}")]
+    def newest_first(self) -> Iterator[Commit]:
+        """The completed writes. A marker is looked for only when its write is asked for."""
+        return (c for c in reversed(self._started()) if self.files.exists(f"{c.path}/{_MARKER}"))
 
     def live(self) -> list[Commit]:
-        """The completed writes from the last replacing one on."""
-        commits = self.finished()
-        start = max((place for place, c in enumerate(commits) if c.replaces), default=0)
-        return commits[start:]
+        """The completed writes from the last replacing one on, oldest first."""
+        commits = []
+        for commit in self.newest_first():
+            commits.append(commit)
+            if commit.replaces:
+                break
+        return commits[::-1]
 
     @contextmanager
     def commit(self, *, replaces: bool, label: str = "") -> Iterator[str]:

@@ -23,6 +23,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_delivery(rows: DataFrame, path: str, order: str, max_records: int = 0) -> Written:
@@ -33,7 +34,7 @@ def write_delivery(rows: DataFrame, path: str, order: str, max_records: int = 0)
     """
     count = Observation()
     ordered = rows.orderBy(order).observe(count, F.count("*").alias("rows"))
-    writer = ordered.write.options(**_DIALECT, compression="gzip", maxRecordsPerFile=max_records)
+    writer = ordered.write.options(**_DIALECT, **_COMPRESSION, maxRecordsPerFile=max_records)
     with CommitFolder(rows.sparkSession, path).commit(replaces=True) as folder:
         writer.csv(folder)
     return Written(count.get["rows"])

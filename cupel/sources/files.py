@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# By default, a file stream skips any file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Files:
     """The file system that holds `root`."""
@@ -40,4 +43,5 @@ class Files:
             self._system.deleteOnExit(self._path(path))
 
     def remove_folder(self, path: str) -> None:
+        """For the intermediate results that this run wrote; stored data is never removed."""
         self._system.delete(self._path(path), True)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.functions.documents import parse
 from cupel.schemas import TABLE_SCHEMAS
 from cupel.sources.files import Files
 from cupel.sources.quarantine import read_quarantine
@@ -73,6 +75,17 @@ class Lake:
         """What was rejected between the API and gold: step, reason and the record as JSON."""
         return read_quarantine([self.topic, self.stage, *self.layers.values()])
 
+    def create_views(self) -> None:
+        """Make the standard tables, `quarantine` and `run_log` known to SQL, as they are now.
+
+        In the view of the stage, `raw` is a variant, so that `raw:id::string` reads a field.
+        """
+        views = {name: self.table(name).read() for name in TABLE_SCHEMAS}
+        views["stage_records"] = self.stage.read().withColumn("raw", parse(F.col("raw"), "variant"))
+        views |= {"quarantine": self.quarantine(), "run_log": self.run_log()}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def start_run(self, job: str) -> Run:
         return Run(self.spark, self.path("run_log"), job)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cupel.functions.responses import NULL_PIECE
 from cupel.functions.times import utc_wall_clock
 from cupel.operators.latest import latest_per_key
-from cupel.sources.files import Files
+from cupel.sources.files import ANY_FILE_AGE, Files
 
 # The names that landing paths and the load history use.
 LANDING_PREFIX = "customer_details/"
@@ -60,8 +60,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """New files in the profile folder, as a stream. Overwritten ones are left to a refresh."""
-    # By default Spark would skip a file that is a week older than the newest one.
-    return _as_versions(spark, spark.readStream.option("maxFileAge", "36500d"), root)
+    return _as_versions(spark, spark.readStream.options(**ANY_FILE_AGE), root)
 
 
 def _as_versions(

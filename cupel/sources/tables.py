@@ -59,11 +59,11 @@ class Table:
         return f"Table({self.path!r})"
 
     def exists(self) -> bool:
-        return bool(self._seed or self.commits.finished())
+        return bool(self._seed or self.version())
 
     def version(self) -> int:
         """The number of the last completed write; the seed is version 0."""
-        return max((commit.version for commit in self.commits.finished()), default=0)
+        return next((commit.version for commit in self.commits.newest_first()), 0)
 
     def has_write(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits.live())
@@ -77,7 +77,7 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """Folders of replaced rows, which a retention policy may remove."""
-        replaced = set(self.commits.finished()) - set(self.commits.live())
+        replaced = set(self.commits.newest_first()) - set(self.commits.live())
         return self._output_paths(sorted(replaced), _ROWS)
 
     def with_columns(self, **types: DataType) -> Table:
@@ -91,7 +91,7 @@ class Table:
 
     def read_side_output(self, name: str, schema: StructType) -> DataFrame:
         """Everything that writes to this table ever diverted into the output `name`."""
-        return self._scan(self._output_paths(self.commits.finished(), name), schema)
+        return self._scan(self._output_paths(self.commits.newest_first(), name), schema)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as of now, as a stream; a resumed query gets those that it has not yet seen.
@@ -152,7 +152,7 @@ class Table:
         if rows.dtypes[: len(expected)] != expected:
             raise TypeError(f"{self.path} holds {expected}, but was given {rows.dtypes}")
 
-    def _output_paths(self, commits: Sequence[Commit], name: str) -> list[str]:
+    def _output_paths(self, commits: Iterable[Commit], name: str) -> list[str]:
         paths = (f"{commit.path}/{_OUTPUT}={name}" for commit in commits)
         return [path for path in paths if self.commits.files.exists(path)]
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import new_rows
-from cupel.plans.bronze import screen_stage
+from cupel.operators.joins import meets_null_rules, without_known_keys
+from cupel.plans.bronze import screen_stage, without_reject_ids
 from cupel.plans.medallion import AFTER_BRONZE, load_layers
 from cupel.schemas import PROFILE_FIELDS, TRACKER
 from cupel.sources.lake import LAYER_TABLES, Lake, stream_table, working_copy
@@ -26,8 +26,9 @@ def load_stream(lake: Lake, stage: DataFrame) -> Written:
 
     def load_batch(batch: DataFrame, label: str) -> Written:
         screened = screen_stage(batch, "bronze", required=["id"], cleanable=True)
-        offered = screened.select(*PROFILE_FIELDS, REJECTION)
-        pending = new_rows(offered, lake.bronze.read(), "id", exempt=is_rejected())
+        bronze = lake.bronze.read()
+        offered = without_reject_ids(screened).where(is_rejected() | meets_null_rules(bronze, "id"))
+        pending = without_known_keys(offered.select(*PROFILE_FIELDS, REJECTION), bronze, ["id"])
         run = lake.start_run(_JOB)
         run.step("bronze", lake.bronze.append, pending, label, to_quarantine())
         return load_layers(lake, run, AFTER_BRONZE)["gold"]

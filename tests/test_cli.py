@@ -7,7 +7,7 @@ import pytest
 from cupel.catalog import all_queries
 from cupel.cli import FED_JOBS, LAKE_JOBS, main
 from cupel.plans.export import read_export
-from tests.support import api_record, bag, customer, records, response
+from tests.support import api_record, bag, customer, profile, records, response, staged
 
 
 def test_the_daily_job_turns_responses_into_an_export(spark, new_lake, tmp_path):
@@ -20,6 +20,27 @@ def test_the_daily_job_turns_responses_into_an_export(spark, new_lake, tmp_path)
     assert bag(spark.read.parquet(output).select("row_count")) == {(1,): 4}
 
 
+def test_saved_bodies_are_captured_once_and_in_order(new_lake, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    lake = new_lake(api_responses=[response(7)])
+    for name, numbers in (("first", range(8, 60)), ("second", range(60, 62))):
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+        main(["run", "capture", lake.root, "--responses", str(tmp_path)])
+    captured = lake.table("api_responses").read(after=0).select("response_id", "body")
+    assert bag(captured) == {(number, str(number)): 1 for number in range(8, 62)}
+
+
+def test_sql_sees_the_tables_and_the_staged_documents(spark, new_lake, tmp_path):
+    stage = [staged(1, profile()), staged(2, profile(id="new", age=7))]
+    lake = new_lake(stage_records=stage, bronze_profiles=[profile()])
+    statement = """
+    SELECT raw:age::int AS age FROM stage_records
+    WHERE raw:id::string NOT IN (SELECT id FROM bronze_profiles)
+    """
+    main(["sql", statement, lake.root, "--output", str(tmp_path / "ages")])
+    assert records(spark.read.parquet(str(tmp_path / "ages"))) == [{"age": 7}]
+
+
 def test_a_job_can_be_fed_from_a_folder_of_files(new_lake, tmp_path, capsys):
     (tmp_path / "customer_details").mkdir()
     (tmp_path / "customer_details" / "a.json").write_text("{}")
