@@ -15,6 +15,7 @@ from cupel.schemas import LONG, SILVER, STAGE, TEXT, TRACKER, schema_of
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
 from cupel.sources.stage import staged_fields
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import SideOutput, Table, Written
 
 _ARCHIVE = "archive"
@@ -61,7 +62,7 @@ def read_stage_archive(lake: Lake) -> DataFrame:
 
 def find_copies(gold: DataFrame) -> DataFrame:
     """For each gold row that repeats an earlier one, the least tracker among its copies."""
-    prints = gold.select(TRACKER, row_fingerprint(SILVER).alias("fingerprint"))
+    prints = materialize(gold.select(TRACKER, row_fingerprint(SILVER).alias("fingerprint")))
     originals = (
         prints.groupBy("fingerprint")
         .agg(F.min(TRACKER).alias("kept_tracker"), F.count("*").alias("copies"))
