@@ -98,9 +98,10 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """A key is hot from a quarter of a shuffle partition or `spark.cupel.hotKeyRows` rows on.
+        """For any order. A stored row number breaks ties, so identical rows can be sliced too.
 
-        A stored row number breaks ties, so that even identical rows can be cut into slices.
+        A slice has the rows of a quarter of a shuffle partition, but at least
+        `spark.cupel.hotKeyRows`, and a key with more than that is hot.
         """
         stored, total = materialize_counted(rows.withColumn(_ROW, F.monotonically_increasing_id()))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from cupel.plans.gold import TRACKER_ORDER, assign_trackers, last_tracker
 from cupel.plans.silver import clean_profiles
 from cupel.schemas import LONG, PROFILE_FIELDS
 from cupel.sources.lake import Lake, working_copy
-from cupel.sources.quarantine import REJECTION, accepted, to_quarantine
+from cupel.sources.quarantine import REJECTION, is_rejected, to_quarantine
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, Written
 
@@ -32,7 +32,7 @@ def replay_stage(lake: Lake, through_batch: int | None = None) -> dict[str, Writ
         stage = stage.where(F.col("batch_id") <= through_batch)
     bronze, silver, gold = (table.with_columns(batch_id=LONG) for table in lake.layers.values())
     staged = screen_stage(stage, "bronze", required=["id"])
-    offered = staged.select(*PROFILE_FIELDS, "batch_id", REJECTION)
+    offered = materialize(staged.select(*PROFILE_FIELDS, "batch_id", REJECTION))
     run = lake.start_run("backfill")
     return {
         "bronze": run.step("bronze", _load_first_offers, bronze, offered),
@@ -43,11 +43,13 @@ def replay_stage(lake: Lake, through_batch: int | None = None) -> dict[str, Writ
 
 def _load_first_offers(target: Table, offered: DataFrame) -> Written:
     """Load each new id's rows up to its first usable batch; those before it are all rejects."""
-    pending = materialize(without_known_keys(offered, target.read(), ["id"]))
-    first = accepted(pending).groupBy("id").agg(F.min("batch_id").alias("first_batch"))
-    in_time = F.col("batch_id") <= F.coalesce("first_batch", "batch_id")
-    loaded = lookup(pending, first, ["id"]).where(in_time).drop("first_batch")
-    return target.append(loaded, aside=to_quarantine())
+    pending, batch = without_known_keys(offered, target.read(), ["id"]), F.col("batch_id")
+    spans = pending.groupBy("id").agg(
+        F.min(F.when(~is_rejected(), batch)).alias("first_batch"), F.max(batch).alias("last_batch")
+    )
+    returning = materialize(spans.where("first_batch < last_batch").drop("last_batch"))
+    loaded = lookup(pending, returning, ["id"]).where(batch <= F.coalesce("first_batch", batch))
+    return target.append(loaded.drop("first_batch"), aside=to_quarantine())
 
 
 def _load_by_batch(gold: Table, silver: DataFrame) -> Written:

@@ -18,6 +18,8 @@ from cupel.sources.frames import empty_frame
 
 _OUTPUT = "output"
 _ROWS = "rows"
+# A backlog is streamed in batches of this size, so that a stop loses no more work than that.
+_BYTES_PER_BATCH = 2**40
 
 
 @dataclass(frozen=True)
@@ -101,6 +103,8 @@ class Table:
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         current = set(self.data_paths())
         # A query must keep its number of sources, so a replaced seed stays as one without files.
         patterns = [_pattern(dirname(seed), {seed} & current) for seed in self._seed]
