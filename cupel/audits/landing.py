@@ -8,7 +8,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import with_fields
 from cupel.functions.times import micros_between, time_literal, utc_now
 from cupel.operators.joins import flag_known_keys, lookup, stack, without_known_keys
 from cupel.operators.latest import latest_per_key
@@ -39,7 +38,7 @@ def list_files(versions: DataFrame) -> DataFrame:
 
 def find_overwritten_profiles(versions: DataFrame, stage: DataFrame) -> DataFrame:
     """The ids that no current file holds, with the write that replaced their latest version."""
-    files = with_fields(landing.profile_files(versions), "file_text", ["id"])
+    files = landing.identified_files(versions)
     succeeded = along_keys(
         files.select("id", "file_path", *landing.VERSION_ORDER),
         ["file_path"],

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.audits.keys import with_short_id
-from cupel.functions.documents import with_fields
 from cupel.functions.fingerprints import row_fingerprint
 from cupel.operators.joins import flag_known_keys, stack, without_known_keys
 from cupel.plans.silver import clean_profiles
 from cupel.schemas import SILVER
 from cupel.sources.lake import LAYER_TABLES, read_table
-from cupel.sources.landing import profile_files, stage_attempts, was_loaded
+from cupel.sources.landing import identified_files, stage_attempts, was_loaded
 from cupel.sources.quarantine import accepted
 from cupel.sources.scratch import materialize
 from cupel.sources.stage import staged_fields
@@ -88,11 +87,11 @@ def trace_profiles(
         held = rows.select(F.col("id").alias("short_id"), "username")
         accounts = flag_known_keys(accounts, held, held.columns, layer, nulls_match=True)
 
-    landed, one = with_fields(profile_files(versions), "file_text", ["id"]), F.lit(1)
+    one = F.lit(1)
     sightings = stack(
         accounts,
         identified_messages(messages).distinct().select("id", one.alias("topic")),
-        landed.select("id", one.alias("landing")),
+        identified_files(versions).select("id", one.alias("landing")),
         staged_fields(stage, ["id"]).select("id", one.alias("stage")),
     )
     counts = {s: F.coalesce(F.sum(s), F.lit(0)) for s in ("topic", "landing", "stage", "bronze")}

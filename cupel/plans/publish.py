@@ -11,6 +11,7 @@ from cupel.schemas import API_RESPONSES, PROFILE_FIELDS
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
+from cupel.sources.spreading import spread
 from cupel.sources.tables import Written
 from cupel.sources.topic import payload_fields
 
@@ -21,7 +22,7 @@ PRODUCER_PARTITION = -1
 
 def to_messages(responses: DataFrame) -> DataFrame:
     """One topic message per usable response; malformed and incomplete ones are marked."""
-    return flatten_responses(responses).select(
+    return flatten_responses(spread(responses)).select(
         F.col("response_id").alias("topic_offset"),
         F.lit(PRODUCER_PARTITION).cast("long").alias("topic_partition"),
         F.col("fetched_at").alias("published_at"),

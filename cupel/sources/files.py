@@ -14,7 +14,8 @@ class Files:
     """The file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -31,6 +32,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count_row_groups(self, parquet_file: str) -> int:
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._system.getConf(), self._path(parquet_file))) as file:
+            return file.getRowGroups().size()
+
     def create(self, path: str, text: str = "") -> None:
         """Write a new file; fail rather than overwrite one."""
         with closing(self._system.create(self._path(path), False)) as stream:

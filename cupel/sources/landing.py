@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cupel.functions.documents import with_fields
 from cupel.functions.responses import NULL_PIECE
 from cupel.functions.times import utc_wall_clock
 from cupel.operators.latest import latest_per_key
 from cupel.sources.files import ANY_FILE_AGE, Files
+from cupel.sources.spreading import spread
 
 # The names that landing paths and the load history use.
 LANDING_PREFIX = "customer_details/"
@@ -36,6 +38,11 @@ def profile_files(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("file_path").startswith(LANDING_PREFIX))
 
 
+def identified_files(versions: DataFrame) -> DataFrame:
+    """The versions in the profile folder, each with its document's `id`, which may be null."""
+    return with_fields(spread(profile_files(versions)), "file_text", ["id"])
+
+
 def current_files(versions: DataFrame, /, **totals: Column) -> DataFrame:
     """The version that each path in the profile folder holds now."""
     return latest_per_key(profile_files(versions), ["file_path"], VERSION_ORDER, **totals)

@@ -1,0 +1,25 @@
+"""Keeps all cores busy when costly row-level work follows a scan of very few pieces."""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from cupel.sources.files import Files
+
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Repartition `rows` if their Parquet files could keep fewer than half of the cores busy.
+
+    A row group is read by one task. A large table has plenty of them and is returned as it is.
+    A stream does not tell its files; it is judged by `scan`, a batch read of them, if given.
+    """
+    spark, scan = rows.sparkSession, scan or rows
+    cores = spark.sparkContext.defaultParallelism
+    # The JVM's own list is counted, as fetching a million names one by one would take minutes.
+    files = [] if scan.isStreaming else scan._jdf.inputFiles()
+    if not 0 < len(files) < cores / 2 or not all(file.endswith(".parquet") for file in files):
+        return rows
+    pieces = sum(Files(spark, path).count_row_groups(path) for path in map(unquote, files))
+    return rows.repartition(cores) if pieces < cores / 2 else rows

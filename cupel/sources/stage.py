@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cupel.functions.documents import with_fields
+from cupel.sources.spreading import spread
 
 # Which of a profile's staged versions came first.
 STAGE_ORDER = ("file_modification_time", "version_id", "raw")
@@ -14,4 +15,4 @@ STAGE_ORDER = ("file_modification_time", "version_id", "raw")
 
 def staged_fields(stage: DataFrame, names: Sequence[str]) -> DataFrame:
     """The stage rows with the named fields of their documents, as text."""
-    return with_fields(stage, "raw", names)
+    return with_fields(spread(stage), "raw", names)

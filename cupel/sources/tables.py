@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from cupel.schemas import schema_of
 from cupel.sources.commits import Commit, CommitFolder
 from cupel.sources.frames import empty_frame
+from cupel.sources.spreading import spread
 
 _OUTPUT = "output"
 _ROWS = "rows"
@@ -110,7 +111,7 @@ class Table:
         patterns = [_pattern(dirname(seed), {seed} & current) for seed in self._seed]
         writes = [commit.path for commit in self.commits.live()]
         patterns.append(f"{_pattern(self.path, writes)}/{_OUTPUT}={_ROWS}")
-        return reduce(DataFrame.unionByName, map(reader.parquet, patterns))
+        return spread(reduce(DataFrame.unionByName, map(reader.parquet, patterns)), self.read())
 
     def create(self) -> None:
         """Create the table if it is absent; an existing one keeps its rows."""

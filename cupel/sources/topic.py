@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cupel.functions import documents
 from cupel.functions.times import utc_wall_clock
 from cupel.operators.latest import latest_per_key
+from cupel.sources.spreading import spread
 
 TOPIC = "profiles"
 LANDING_GROUP = "profiles_group"
@@ -25,7 +26,7 @@ MESSAGE_ORDER = ("published_at", *MESSAGE_KEY)
 def payload_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the payload's `text`, null unless it is UTF-8, and its named fields."""
     decoded = messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
-    return documents.with_fields(decoded, "text", names)
+    return documents.with_fields(spread(decoded), "text", names)
 
 
 def screen_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,8 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import read_table
 from cupel.sources.quarantine import read_quarantine
 from cupel.sources.scratch import materialize, temporary_results
+from cupel.sources.spreading import spread
 from cupel.sources.tables import Written
 from tests.odd_tables import TEXTS
-from tests.support import append, bag, customer, frame, profile, records, staged
+from tests.support import append, bag, customer, frame, physical_plan, profile, records, staged
 
 PAIRS = schema_of(key=TEXT, value=LONG)
 
@@ -125,6 +128,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path
     assert set(tmp_path.rglob("*")) == kept
 
 
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(1000, True), (1, False)])
+def test_only_a_scan_of_few_row_groups_is_spread(spark, tmp_path, row_group_size, is_shuffled):
+    path = tmp_path / "100% odd name.parquet"
+    pq.write_table(pa.table({"n": range(1000)}), path, row_group_size=row_group_size)
+    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    plan = physical_plan(spread(spark.read.parquet(str(path))))
+    assert ("Exchange" in plan) == (is_shuffled and has_idle_cores)
+
+
 def test_an_export_is_sorted_gzip_csv_that_any_reader_takes(spark, new_lake):
     addresses = [text for text in TEXTS if text not in (None, "\\N")] + [" pad ", "x\ry", "#", '"']
     gold = [customer(n, address=text) for n, text in enumerate([*addresses, None], 1)]
