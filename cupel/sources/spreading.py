@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from cupel.sources.files import Files
 
+# One task is through with this many rows before a shuffle has been set up.
+_FEW_ROWS = 4000
+
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Repartition `rows` if their Parquet files could keep fewer than half of the cores busy.
@@ -21,5 +24,6 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     files = [] if scan.isStreaming else scan._jdf.inputFiles()
     if not 0 < len(files) < cores / 2 or not all(file.endswith(".parquet") for file in files):
         return rows
-    pieces = sum(Files(spark, path).count_row_groups(path) for path in map(unquote, files))
-    return rows.repartition(cores) if pieces < cores / 2 else rows
+    footers = (Files(spark, path).rows_and_row_groups(path) for path in map(unquote, files))
+    total, pieces = map(sum, zip(*footers))
+    return rows.repartition(cores) if pieces < cores / 2 and total > _FEW_ROWS else rows

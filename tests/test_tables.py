@@ -128,10 +128,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path
     assert set(tmp_path.rglob("*")) == kept
 
 
-@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(1000, True), (1, False)])
-def test_only_a_scan_of_few_row_groups_is_spread(spark, tmp_path, row_group_size, is_shuffled):
+@pytest.mark.parametrize(
+    ("rows", "groups", "is_shuffled"), [(9000, 1, True), (9000, 900, False), (90, 1, False)]
+)
+def test_only_a_scan_of_few_large_row_groups_is_spread(spark, tmp_path, rows, groups, is_shuffled):
     path = tmp_path / "100% odd name.parquet"
-    pq.write_table(pa.table({"n": range(1000)}), path, row_group_size=row_group_size)
+    pq.write_table(pa.table({"n": range(rows)}), path, row_group_size=rows // groups)
     has_idle_cores = spark.sparkContext.defaultParallelism > 2
     plan = physical_plan(spread(spark.read.parquet(str(path))))
     assert ("Exchange" in plan) == (is_shuffled and has_idle_cores)
