@@ -117,7 +117,7 @@ def pending_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a bronze load appends."""
+    """What a bronze load appends: the staged profiles with new ids, as typed columns."""
     lake = working_copy(spark, data_dir, "stage_records", "bronze_profiles")
     load_bronze(lake)
     return lake.bronze.read(after=0)

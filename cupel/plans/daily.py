@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.plans.export import export_gold, read_export
 from cupel.plans.medallion import has_unfinished_run, load_layers, pass_gate
 from cupel.plans.publish import publish_responses
-from cupel.plans.staging import stage_files
 from cupel.schemas import PROFILE_FIELDS
 from cupel.sources.lake import LAYER_TABLES, Lake, working_copy
 from cupel.sources.run_log import Run
 from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
-from cupel.streaming.drain import drain_topic, landed_files
+from cupel.streaming.drain import drain_topic, stage_landed_documents
 
 
 def ingest_profiles(lake: Lake, run: Run | None = None) -> dict[str, Written]:
@@ -25,7 +24,7 @@ def ingest_profiles(lake: Lake, run: Run | None = None) -> dict[str, Written]:
     return {
         "publish": run.step("publish", publish_responses, lake),
         "drain": drain_topic(lake, lake.topic.stream(), run),
-        "stage": run.step("stage", stage_files, lake, landed_files(lake)),
+        "stage": run.step("stage", stage_landed_documents, lake),
     }
 
 

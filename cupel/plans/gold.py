@@ -47,7 +47,7 @@ def load_gold(lake: Lake) -> Written:
 
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a gold load appends."""
+    """What a gold load appends: the silver profiles with new ids, under the next trackers."""
     lake = working_copy(spark, data_dir, "silver_profiles", "gold_profiles")
     load_gold(lake)
     return lake.gold.read(after=0)

@@ -54,7 +54,7 @@ def preview_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a silver load appends."""
+    """What a silver load appends: the bronze profiles with new short ids, cleaned."""
     lake = working_copy(spark, data_dir, "bronze_profiles", "silver_profiles")
     load_silver(lake)
     return lake.silver.read(after=0)

@@ -68,7 +68,7 @@ class Run:
             "error": error,
             "finished_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat(),
         }
-        _logger.info("%s, %s: %s with %d rows", self._job, step, status, written.rows)
+        _logger.info("%(job)s, %(step)s: %(status)s; wrote %(rows)d, rejected %(rejected)d", entry)
         self._files.create(f"{self._folder}/{uuid.uuid4().hex}.json", json.dumps(entry) + "\n")
 
 

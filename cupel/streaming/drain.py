@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import utc_now
 from cupel.operators.latest import latest_per_key
+from cupel.plans.staging import stage_files
 from cupel.schemas import DEAD_LETTERS, LONG, TEXT, TIME, schema_of
+from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import landing_path
 from cupel.sources.run_log import Run
@@ -60,15 +62,25 @@ def landed_documents(lake: Lake) -> DataFrame:
     return latest.drop("in_batch")
 
 
-def landed_files(lake: Lake) -> DataFrame:
-    """The landed documents as current file versions, ready to be staged."""
+def stage_landed_documents(lake: Lake) -> Written:
+    """Stage the documents landed since the last call, unless a newer message holds their path."""
+    writes = _landing_writes(lake)
+    increment = next_increment(writes, lake.load_history, "landing")
+    if increment is None:
+        return Written()
+    current = increment.rows
+    if len(writes.data_paths()) > 1:
+        claims = writes.read().select("file_path", *MESSAGE_ORDER)
+        winners = latest_per_key(claims, ["file_path"], MESSAGE_ORDER)
+        current = current.join(winners, list(MESSAGE_KEY), "left_semi")
     message_number = F.shiftleft("topic_partition", _OFFSET_BITS).bitwiseXOR(F.col("topic_offset"))
-    return landed_documents(lake).select(
+    files = current.select(
         message_number.alias("version_id"),
         "file_path",
         F.col("published_at").alias("file_modification_time"),
         "file_text",
     )
+    return stage_files(lake, files, label=increment.label)
 
 
 def _drain(lake: Lake, messages: DataFrame) -> Written:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.session import is_local
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake
 from cupel.sources.scratch import temporary_results
@@ -39,7 +40,7 @@ def run_stream(
             total += write_batch(batch, f"batch-{batch_id}-of-{query_id}")
 
     writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         query = writer.start(checkpointLocation=lake.path(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
@@ -56,11 +57,15 @@ def maintain_table(lake: Lake, name: str, stream: DataFrame, keys: Sequence[str]
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition gets a store of its own, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.audits.landing import list_files
+from cupel.plans.daily import ingest_profiles
 from cupel.plans.publish import publish_responses
 from cupel.plans.staging import refresh_stage
 from cupel.sources import landing, topic
 from cupel.sources.lake import LAYER_TABLES, working_copy
+from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
 from cupel.streaming import drain, forward, landing_delay, loads, monitors, plain_sql, registers
 from cupel.streaming.auto_ingest import auto_ingest
@@ -109,6 +111,20 @@ def test_a_late_message_joins_two_bursts_and_an_emptied_nationality_disappears(n
     assert bag(registers.track_nationalities(lake, lake.topic.stream())) == {("DK", 1): 1}
 
 
+def test_each_ingestion_stages_only_the_documents_that_now_hold_their_path(new_lake):
+    def sent(number, username, seconds):
+        record = api_record(id=f"p{number}", username=username)
+        return response(number, record, fetched_at=at(seconds))
+
+    lake = new_lake(api_responses=[sent(1, "a", 10), sent(2, "a", 20), sent(3, "b", 20)])
+    ingest_profiles(lake)
+    append(lake.table("api_responses"), [sent(4, "a", 15), sent(5, "b", 30), sent(6, "c", 0)])
+    steps = ingest_profiles(lake)
+    assert steps == {"publish": Written(3), "drain": Written(3), "stage": Written(2)}
+    stage = staged_fields(lake.stage.read(), ["id"]).select("id", "batch_id")
+    assert sorted(bag(stage).elements()) == [("p2", 1), ("p3", 1), ("p5", 2), ("p6", 2)]
+
+
 def test_a_stream_sees_neither_unfinished_nor_replaced_writes(spark, new_lake):
     lake = new_lake(topic_messages=[message(0, profile())])
     lake.topic.truncate()
