@@ -117,6 +117,7 @@ def _crowded_buckets(entries: DataFrame, crowd: int) -> DataFrame:
 
 def _compare(probes: DataFrame, entries: DataFrame) -> DataFrame:
     offers = entries.select(*_BUCKET, F.col("rank").alias("match"), F.col("text").alias("other"))
-    pairs = probes.join(offers, list(_BUCKET)).where(F.col("match") < F.col("rank"))
+    # Spark's size estimates overlook the cuts, so it must not choose a broadcast by them.
+    pairs = probes.join(offers.hint("merge"), list(_BUCKET)).where(F.col("match") < F.col("rank"))
     distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
     return pairs.select("rank", "match", distance).where(F.col("distance") >= 0)

@@ -94,6 +94,8 @@ def _search(seekers: DataFrame, places: DataFrame, reach: float) -> DataFrame:
         F.xxhash64("grid", *(F.floor(F.col(axis) / width) for axis in AXES)).alias("cell"),
         _as_other().alias("other"),
     )
-    pairs = residents.join(probes, "cell").where(F.col("first") != F.col("other.first"))
+    # Spark's size estimates overlook the copies per cell, so it must not broadcast by them.
+    near = residents.join(probes.hint("merge"), "cell")
+    pairs = near.where(F.col("first") != F.col("other.first"))
     guesses = pairs.select("first", "bound", _guess("other").alias("guess"))
     return guesses.where(F.col("guess.chord") <= F.col("bound")).drop("bound")

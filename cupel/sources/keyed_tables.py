@@ -27,9 +27,9 @@ class KeyedTable:
         self._changes = table.with_columns(**{_REVISION: LONG})
         self._keys = keys
 
-    def upsert(self, rows: DataFrame) -> Written:
-        """Store `rows`, which hold each key at most once."""
-        return self._changes.append(self._stamped(rows))
+    def upsert(self, rows: DataFrame, label: str = "") -> Written:
+        """Store `rows`, at most one per key, unless this `label` was stored before."""
+        return self._changes.append(self._stamped(rows), label)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys that occur in `only`."""

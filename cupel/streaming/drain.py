@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import utc_now
@@ -15,7 +15,6 @@ from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import landing_path
 from cupel.sources.run_log import Run
-from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, Written
 from cupel.sources.topic import (
     LANDING_GROUP,
@@ -25,7 +24,7 @@ from cupel.sources.topic import (
     is_unread,
     screen_messages,
 )
-from cupel.streaming.runner import run_stream
+from cupel.streaming.ledger import consume_once
 
 LANDING_WRITES = schema_of(
     file_path=TEXT,
@@ -85,8 +84,16 @@ def stage_landed_documents(lake: Lake) -> Written:
 
 def _drain(lake: Lake, messages: DataFrame) -> Written:
     positioned = messages.join(_start_positions(lake), "topic_partition", "left")
-    distinct = positioned.where(is_unread()).drop("next_offset").dropDuplicates(list(MESSAGE_KEY))
-    return run_stream(lake, "drain", distinct, partial(_land_batch, lake))
+    usable = F.col("reason").isNull()
+    sorted_out = screen_messages(positioned.where(is_unread()), ["id"]).select(
+        landing_path(F.col("username")).alias("file_path"),
+        *MESSAGE_ORDER,
+        "id",
+        F.when(usable, F.col("text")).alias("file_text"),
+        "reason",
+        F.when(~usable, F.col("payload")).alias("payload"),
+    )
+    return consume_once(lake, "drain", sorted_out, partial(_land_batch, lake))
 
 
 def _landing_writes(lake: Lake) -> Table:
@@ -106,27 +113,17 @@ def _start_positions(lake: Lake) -> DataFrame:
     return start.read()
 
 
-def _land_batch(lake: Lake, batch: DataFrame, label: str) -> Written:
-    usable, counts = F.col("reason").isNull(), Observation()
-    sorted_out = screen_messages(batch, ["id"]).select(
-        landing_path(F.col("username")).alias("file_path"),
-        *MESSAGE_ORDER,
-        "id",
-        F.when(usable, F.col("text")).alias("file_text"),
-        "reason",
-        F.when(~usable, F.col("payload")).alias("payload"),
-    )
-    messages = materialize(
-        sorted_out.observe(counts, F.count_if(usable).alias("ok"), F.count("reason").alias("bad"))
-    )
+def _land_batch(lake: Lake, messages: DataFrame, label: str) -> Written:
+    usable = F.col("reason").isNull()
+    landed, rejected = messages.agg(F.count_if(usable), F.count("reason")).first()
     documents = messages.where(usable).drop("reason", "payload")
     winners = latest_per_key(documents, ["file_path"], MESSAGE_ORDER, messages=F.count("*"))
     _landing_writes(lake).append(winners, label)
-    if counts.get["bad"]:
+    if rejected:
         dead_letters = messages.where(~usable).select(*DEAD_LETTERS.names)
         lake.table("dead_letters").append(dead_letters, label)
     _commit_progress(lake, messages, label)
-    return Written(counts.get["ok"], counts.get["bad"])
+    return Written(landed, rejected)
 
 
 def _commit_progress(lake: Lake, messages: DataFrame, label: str) -> None:

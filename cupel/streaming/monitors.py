@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import stage_attempts, was_loaded
-from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, screen_messages
+from cupel.sources.topic import MESSAGE_KEY, screen_messages
+from cupel.streaming.ledger import maintain_totals
 from cupel.streaming.runner import maintain_table
 
 ALERT_FAILURE_PERCENT = 5
@@ -21,18 +22,14 @@ IDLE_SECONDS = 60
 def track_hourly_intake(lake: Lake, messages: DataFrame) -> DataFrame:
     """Keep the volume of each clock hour up to date, and return it."""
     measured = screen_messages(messages).select(
-        *MESSAGE_ORDER, "reason", F.coalesce(F.length("payload"), F.lit(0)).alias("size")
+        *MESSAGE_KEY,
+        F.window("published_at", "1 hour")["start"].alias("hour_start"),
+        F.lit(1).cast("long").alias("messages"),
+        F.col("reason").isNotNull().cast("long").alias("unusable"),
+        F.coalesce(F.length("payload"), F.lit(0)).cast("long").alias("payload_bytes"),
     )
-    hours = (
-        measured.dropDuplicates(list(MESSAGE_KEY))
-        .groupBy(F.window("published_at", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count("reason").alias("unusable"),
-            F.sum("size").alias("payload_bytes"),
-        )
-    )
-    return maintain_table(lake, "hourly_intake", hours, ["hour_start"])
+    totals = dict.fromkeys(("messages", "unusable", "payload_bytes"), F.sum)
+    return maintain_totals(lake, "hourly_intake", measured, ["hour_start"], **totals)
 
 
 def track_load_alerts(lake: Lake, history: DataFrame) -> DataFrame:
@@ -57,18 +54,16 @@ def track_bursts(lake: Lake, messages: DataFrame) -> DataFrame:
     slot. That spreads a busy partition over many tasks, and a late message only updates its slot,
     even if it joins two bursts into one.
     """
-    slot = F.window("published_at", f"{IDLE_SECONDS} seconds")["start"].alias("slot")
-    slots = (
-        messages.select(*MESSAGE_ORDER)
-        .dropDuplicates(list(MESSAGE_KEY))
-        .groupBy("topic_partition", slot)
-        .agg(
-            F.min("published_at").alias("first_at"),
-            F.max("published_at").alias("last_at"),
-            F.count("*").alias("messages"),
-        )
+    timed = messages.select(
+        *MESSAGE_KEY,
+        F.window("published_at", f"{IDLE_SECONDS} seconds")["start"].alias("slot"),
+        F.col("published_at").alias("first_at"),
+        F.col("published_at").alias("last_at"),
+        F.lit(1).cast("long").alias("messages"),
     )
-    return _join_slots(maintain_table(lake, "topic_activity", slots, ["topic_partition", "slot"]))
+    totals = {"first_at": F.min, "last_at": F.max, "messages": F.sum}
+    slots = maintain_totals(lake, "topic_activity", timed, ["topic_partition", "slot"], **totals)
+    return _join_slots(slots)
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Written
 from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, identified_messages
-from cupel.streaming.runner import maintain_table, run_stream
+from cupel.streaming.ledger import maintain_totals
+from cupel.streaming.runner import run_stream
 
 _NATIONALITIES = schema_of(id=TEXT, nationality=TEXT)
 _NATIONALITY_COUNTS = schema_of(nationality=TEXT, profiles=LONG)
@@ -24,18 +25,21 @@ _ANNOUNCEMENTS = schema_of(
 
 def track_profiles(lake: Lake, messages: DataFrame) -> DataFrame:
     """Keep the register of profile ids up to date, and return it."""
-    register = (
-        identified_messages(messages, ["username"])
-        .dropDuplicates(list(MESSAGE_KEY))
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("published_at").alias("first_seen"),
-            F.max("published_at").alias("last_seen"),
-            F.max_by("username", F.struct(*MESSAGE_ORDER)).alias("last_username"),
-        )
+    sightings = identified_messages(messages, ["username"]).select(
+        *MESSAGE_KEY,
+        "id",
+        F.lit(1).cast("long").alias("messages"),
+        F.col("published_at").alias("first_seen"),
+        F.struct(*MESSAGE_ORDER, "username").alias("newest"),
+    )
+    totals = {"messages": F.sum, "first_seen": F.min, "newest": F.max}
+    return maintain_totals(lake, "profile_register", sightings, ["id"], **totals).select(
+        "id",
+        "messages",
+        "first_seen",
+        F.col("newest.published_at").alias("last_seen"),
+        F.col("newest.username").alias("last_username"),
     )
-    return maintain_table(lake, "profile_register", register, ["id"])
 
 
 def track_nationalities(lake: Lake, messages: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from cupel.sources.lake import Lake
 from cupel.sources.scratch import temporary_results
 from cupel.sources.tables import Written
 
+BatchWriter = Callable[[DataFrame, str], Written]
+
 # No job here drops a row for being late, so state is never evicted and has to live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +25,7 @@ _STATE_SETTINGS = {
 }
 
 
-def run_stream(
-    lake: Lake, name: str, stream: DataFrame, write_batch: Callable[[DataFrame, str], Written]
-) -> Written:
+def run_stream(lake: Lake, name: str, stream: DataFrame, write_batch: BatchWriter) -> Written:
     """Hand each micro-batch of new or changed rows to `write_batch`, with a label for the batch.
 
     Progress is kept in the lake under `name`. A batch that was under way at a stop comes again

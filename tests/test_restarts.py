@@ -13,7 +13,7 @@ from cupel.schemas import LONG
 from cupel.sources.files import Files
 from cupel.sources.lake import LAYER_TABLES, read_table, working_copy
 from cupel.sources.tables import Written
-from cupel.streaming import drain, loads
+from cupel.streaming import drain, loads, registers
 from cupel.streaming import plain_sql as stream_sql
 from tests.support import (
     append,
@@ -119,6 +119,20 @@ def test_the_drain(spark, odd_dir, run_with_stops):
     assert bag(committed) == bag(run_sql(odd_dir, ends))
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (registers.track_profiles, stream_sql.STREAM_DISTINCT_PROFILES),
+        (registers.track_nationalities, stream_sql.STREAM_CURRENT_BY_NATIONALITY),
+    ],
+    ids=["totals with a ledger", "counts from stream state"],
+)
+def test_a_live_table_counts_nothing_twice(spark, odd_dir, run_with_stops, job, statement):
+    lake = working_copy(spark, odd_dir, "topic_messages")
+    assert len(run_with_stops(lambda: job(lake, lake.topic.stream()))) == 2
+    assert bag(job(lake, lake.topic.stream())) == bag(run_sql(odd_dir, statement))
+
+
 def test_the_streamed_loads(spark, odd_dir, run_with_stops):
     lake = working_copy(spark, odd_dir, "stage_records", *LAYER_TABLES)
     run_with_stops(lambda: loads.load_stream(lake, lake.stage.stream()))
