@@ -12,7 +12,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC and quick to call a key hot, neither of which may change a result."""
+    """A session far from UTC and quick to call a key hot, neither of which may change a result.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
@@ -20,7 +23,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.cupel.hotKeyRows": "10",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

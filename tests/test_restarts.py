@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from cupel.plans import backfill, daily, export, maintenance, medallion, merges, plain_sql, staging
-from cupel.schemas import LONG
+from cupel.plans.gold import assign_trackers
+from cupel.schemas import LONG, SILVER
 from cupel.sources.files import Files
 from cupel.sources.lake import LAYER_TABLES, read_table, working_copy
 from cupel.sources.tables import Written
@@ -18,7 +20,9 @@ from cupel.streaming import plain_sql as stream_sql
 from tests.support import (
     append,
     bag,
+    clean_profile,
     customer,
+    frame,
     landing_file,
     profile,
     records,
@@ -72,6 +76,24 @@ def test_the_daily_chain(spark, odd_dir, run_with_stops):
     assert contents(lake) == before and bag(export.read_export(lake)) == expected
 
 
+def test_retried_tasks_neither_lose_nor_double_a_tracker(spark, new_lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def fail_after_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_after_first_try, rows.schema)
+
+    silver = frame(spark, [clean_profile(id=f"{n % 7}") for n in range(300)], SILVER)
+    gold = new_lake().gold
+    assert gold.append(flaky(assign_trackers(flaky(silver)))) == Written(300)
+    expected = enumerate(sorted(f"{n % 7}" for n in range(300)), 1)
+    assert bag(gold.read().select("customer_tracker", "id")) == Counter(expected)
+
+
 def test_a_failed_load_stops_the_later_ones_until_the_run_is_resumed(new_lake, run_with_stops):
     lake = new_lake(stage_records=[staged(1, profile())])
     assert run_with_stops(lambda: medallion.run_medallion(lake)) == list(LAYER_TABLES[:2])
