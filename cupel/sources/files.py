@@ -37,10 +37,10 @@ class Files:
         with closing(reader.open(self._system.getConf(), self._path(parquet_file))) as file:
             return file.getRecordCount(), file.getRowGroups().size()
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file; fail rather than overwrite one."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def create_temporary_folder(self, path: str) -> None:
         """If the folder is absent, make it, and remove it again when the application ends."""
