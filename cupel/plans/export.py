@@ -14,7 +14,6 @@ from cupel.sources.deliveries import read_delivery, write_delivery
 from cupel.sources.lake import Lake, read_table, working_copy
 from cupel.sources.quarantine import accepted, rejection, to_quarantine
 from cupel.sources.scratch import materialize
-from cupel.sources.spreading import spread
 from cupel.sources.tables import Table, Written
 
 IMPORTED_RECORDS = StructType(schema_of(file_name=TEXT, record_no=LONG).fields + GOLD.fields)
@@ -34,7 +33,7 @@ def read_export(lake: Lake, position: str | None = None) -> DataFrame:
 
 def parse_export_records(records: DataFrame) -> DataFrame:
     """The records of a delivered export as gold rows, headers skipped and bad records marked."""
-    data = spread(records.where(F.col("record_no") != _HEADER_RECORD))
+    data = records.where(F.col("record_no") != _HEADER_RECORD)
     parsed = with_csv_columns(data, "csv_text", GOLD)
     fault = F.coalesce("fault", F.when(F.col(TRACKER).isNull(), f"null {TRACKER}"))
     return parsed.select(*IMPORTED_RECORDS.names, rejection("import", fault, EXPORT_RECORDS.names))

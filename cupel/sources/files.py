@@ -32,11 +32,6 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def rows_and_row_groups(self, parquet_file: str) -> tuple[int, int]:
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(reader.open(self._system.getConf(), self._path(parquet_file))) as file:
-            return file.getRecordCount(), file.getRowGroups().size()
-
     def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file; fail rather than overwrite one."""
         with closing(self._system.create(self._path(path), False)) as stream:

@@ -15,7 +15,6 @@ from cupel.functions.responses import NULL_PIECE
 from cupel.functions.times import utc_wall_clock
 from cupel.operators.latest import latest_per_key
 from cupel.sources.files import ANY_FILE_AGE, Files
-from cupel.sources.spreading import spread
 
 # The names that landing paths and the load history use.
 LANDING_PREFIX = "customer_details/"
@@ -40,7 +39,7 @@ def profile_files(versions: DataFrame) -> DataFrame:
 
 def identified_files(versions: DataFrame) -> DataFrame:
     """The versions in the profile folder, each with its document's `id`, which may be null."""
-    return with_fields(spread(profile_files(versions)), "file_text", ["id"])
+    return with_fields(profile_files(versions), "file_text", ["id"])
 
 
 def current_files(versions: DataFrame, /, **totals: Column) -> DataFrame:
