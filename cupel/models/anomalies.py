@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from cupel.functions.cleaning import decimal_number
 from cupel.functions.fingerprints import row_fingerprint
 from cupel.functions.text import shape
+from cupel.operators.joins import lookup
 from cupel.operators.numbering import number_rows
 from cupel.schemas import BRONZE
 from cupel.sources.lake import read_table
-from cupel.sources.scratch import materialize, materialize_counted
+from cupel.sources.scratch import materialize
 
-# Values held by under one row in this many are not told apart. That bounds every histogram to as
-# many entries, whatever the size of the table.
-_HISTOGRAM_ENTRIES = 20_000
 # Ordinary variety, which scores nothing: up to eight times rarer than the usual value.
 _TOLERATED_BITS = 3
+_VALUE = ["trait", "context", "pattern"]
 
 
 @dataclass(frozen=True)
@@ -70,23 +69,14 @@ def _outline(text: Column) -> Column:
 def score_profiles(bronze: DataFrame) -> DataFrame:
     """Each distinct bronze row with its rank, score and the traits behind it, worst first."""
     traits = profile_traits()
-    profiles, total = materialize_counted(_describe(bronze, traits))
+    profiles = materialize(_describe(bronze, traits))
     seen = F.posexplode("traits").alias("trait", "seen")
     observed = profiles.select("fingerprint", seen).select("fingerprint", "trait", "seen.*")
-    floor = max(1.0, total / _HISTOGRAM_ENTRIES)
-    counts = observed.groupBy("context", "pattern").count()
-    histograms = materialize(counts.where(F.col("count") > floor))
-    usual = histograms.groupBy("context").agg(F.max("count").alias("usual"))
-    weighed = observed.join(F.broadcast(histograms), ["context", "pattern"], "left").join(
-        F.broadcast(usual), "context", "left"
-    )
+    unusual = lookup(observed, _unusual_values(observed, traits), _VALUE, "inner")
 
-    is_personal = F.lit([trait.personal for trait in traits.values()])[F.col("trait")]
-    rarity = F.col("usual") / F.coalesce("count", F.lit(floor))
-    bits = F.log2(F.when(is_personal, F.col("count")).otherwise(rarity)) - _TOLERATED_BITS
-    finding = F.struct(bits.alias("bits"), F.lit(list(traits))[F.col("trait")].alias("name"))
+    finding = F.struct("bits", F.lit(list(traits))[F.col("trait")].alias("name"))
     findings = F.sort_array(F.collect_list(finding), asc=False)
-    suspects = weighed.where(bits > 0).groupBy("fingerprint").agg(
+    suspects = unusual.groupBy("fingerprint").agg(
         F.aggregate(findings["bits"], F.lit(0.0), lambda a, b: a + b).alias("anomaly_score"),
         F.array_join(findings["name"], ", ").alias("reasons"),
     )
@@ -96,6 +86,17 @@ def score_profiles(bronze: DataFrame) -> DataFrame:
     return ranked.select("anomaly_rank", *scored.drop("fingerprint").columns)
 
 
+def _unusual_values(observed: DataFrame, traits: dict[str, Trait]) -> DataFrame:
+    """The values that score, with their `bits`, from exact counts over all rows."""
+    is_personal = F.lit([trait.personal for trait in traits.values()])[F.col("trait")]
+    counts = observed.dropna(subset="pattern").groupBy(*_VALUE).count()
+    counts = materialize(counts.where(~is_personal | (F.col("count") > 2**_TOLERATED_BITS)))
+    usual = counts.groupBy("context").agg(F.max("count").alias("usual"))
+    excess = F.when(is_personal, F.col("count")).otherwise(F.col("usual") / F.col("count"))
+    scored = lookup(counts, usual, ["context"]).withColumn("bits", F.log2(excess) - _TOLERATED_BITS)
+    return materialize(scored.where(F.col("bits") > 0).select(*_VALUE, "bits"))
+
+
 def _describe(bronze: DataFrame, traits: dict[str, Trait]) -> DataFrame:
     """The distinct rows, so that resending a fake cannot make it ordinary, with hashed traits."""
     contexts, patterns = [], []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from statistics import mean
@@ -130,6 +131,16 @@ def test_planted_fakes_rank_among_the_most_anomalous(spark, given_dir):
     assert "email format" in top["planted1"]
 
 
+@pytest.mark.parametrize("rows", [10_000, 500_000])
+def test_a_shared_mailbox_scores_the_same_in_a_table_of_any_size(spark, rows):
+    number = F.col("id").cast("string")
+    own = {"id": number, "email": F.concat(F.greatest("id", F.lit(19)), F.lit("@example.com"))}
+    columns = (own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in BRONZE)
+    found = anomalies.score_profiles(spark.range(rows).select(*columns)).where("anomaly_score > 0")
+    expected = (round(math.log2(20) - 3, 9), "shared email")
+    assert bag(found.select("anomaly_score", "reasons")) == {expected: 20}
+
+
 def test_a_lone_or_blank_profile_can_be_scored(spark):
     bronze = frame(spark, [profile(age=2**31 - 1), dict.fromkeys(BRONZE.names)], BRONZE)
     assert bag(anomalies.score_profiles(bronze).select("anomaly_score")) == {(0.0,): 2}

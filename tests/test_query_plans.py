@@ -29,8 +29,8 @@ def test_no_query_pairs_all_rows_or_calls_python_per_row(spark, odd_dir, configu
         list(pool.map(note_result, all_queries().values()))
     steps = "\n".join(plans)
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTable", steps)
-    # Only an offset per task and the histograms of bounded size are broadcast regardless of size.
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", steps)) == {"_chunk", "context"}
+    # Only an offset per task is broadcast regardless of size.
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", steps)) == {"_chunk"}
 
 
 def test_a_filter_reaches_the_scan(spark, odd_dir, configure):
