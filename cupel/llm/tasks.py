@@ -2,49 +2,26 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.sources.files import Files
-from cupel.sources.scratch import scratch_path
+from cupel.sources.in_tasks import ship_library
 
 # Working arrays are some tens of times as large as the text that they are made from.
 _SLICE_BYTES = 2 << 20
-_PACKAGE = Path(__file__).resolve().parent.parent
-
-_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 Fields = Mapping[str, Any]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so they need not install it."""
-    if spark.sparkContext in _shipped_to:
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_path(spark)}.zip"
-    Files(spark, path).create(path, packed.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
-
-
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], Fields], fields: str
 ) -> Callable[[Column], Column]:

@@ -17,17 +17,16 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cupel.llm.columns import named
-from cupel.llm.tasks import ship_library
 from cupel.llm.warc_format import DamagedRecord, encode_record, read_records
 from cupel.operators.joins import lookup
 from cupel.sources.files import Files
+from cupel.sources.in_tasks import arrow_file_system, ship_library
 from cupel.sources.scratch import materialize
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -157,7 +156,7 @@ def _originals(pages: DataFrame) -> DataFrame:
 
 
 def _write_archives(folder: str, date: str, limit: int, level: int, batches: _Batches) -> _Batches:
-    system, root = _file_system(folder)
+    system, root = arrow_file_system(folder)
     pages = (page for batch in batches for page in _rows(batch))
     members = (encode_record(*_page_record(page, date), level) for page in pages)
     for number, first_member in enumerate(members):
@@ -214,7 +213,7 @@ def _header_value(value: object) -> str:
 def _read_archives(strict: bool, batches: _Batches) -> _Batches:
     rows, size = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, name = _file_system(path)
+        system, name = arrow_file_system(path)
         with system.open_input_file(name) as archive:
             for record in read_records(archive):
                 if record.error and strict:
@@ -225,11 +224,3 @@ def _read_archives(strict: bool, batches: _Batches) -> _Batches:
                     yield pa.RecordBatch.from_pylist(rows, _RAW_RECORDS)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RAW_RECORDS)
-
-
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Spark reports it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
