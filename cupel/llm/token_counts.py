@@ -25,8 +25,6 @@ from cupel.llm.tasks import Fields, strings, text_function
 from cupel.llm.tokenizing import Memo, load_tokenizer, share_tokenizer, split_chunks
 from cupel.llm.words import running_total
 
-_MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text") -> DataFrame:
     """`docs` with `n_bytes` (UTF-8) and `n_tokens`, which replace columns of those names.
@@ -106,8 +104,6 @@ def _require_byte_level(config: dict) -> None:
         raise ValueError("The tokenizer must have a token for every byte.")
     if model.get("continuing_subword_prefix") or model.get("ignore_merges"):
         raise ValueError("The tokenizer must build its tokens by merges alone.")
-    if any(token[option] for token in config["added_tokens"] for option in _MATCHING_OPTIONS):
-        raise ValueError("The tokenizer's added tokens must match literally.")
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +112,7 @@ def _chunk_counts(definition: str) -> Memo[int]:
 
 
 def _count_texts(definition: Broadcast[str], texts: pa.Array) -> Fields:
-    chunks, known = split_chunks(texts), _chunk_counts(definition.value)
+    chunks, known = split_chunks(texts, definition.value), _chunk_counts(definition.value)
     counts = np.fromiter(map(known.__getitem__, strings(chunks.vocabulary)), np.int64)
     return {
         "n_bytes": pc.binary_length(texts).cast(pa.int64()),

@@ -27,8 +27,9 @@ _LONGEST_REMEMBERED = 48
 
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The bytes with which the UTF-8 form of a white-space character can begin.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"))
+_SPACE_BEGINNINGS = b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 
+_LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 _PROBE = "It's 42 words,  or\n\n\tcafés  in (東京)?\n End \n"
 
 
@@ -59,9 +60,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """Send a tokenizer's definition to the executors, after checking that chunks suit it."""
     definition = Path(path).read_text(encoding="utf-8")
-    model = json.loads(definition)["model"]
-    if model["type"] != "BPE" or model.get("dropout"):
+    config = json.loads(definition)
+    if config["model"]["type"] != "BPE" or config["model"].get("dropout"):
         raise ValueError(f"{path} is not a byte-pair tokenizer without dropout.")
+    for token in config["added_tokens"]:
+        if token["content"].split() != [token["content"]] or any(map(token.get, _LOOSE_MATCHING)):
+            raise ValueError(f"The added tokens of {path} must be single words, matched literally.")
     whole = load_tokenizer(definition).encode(_PROBE, add_special_tokens=False).ids
     if token_ids(pa.array([_PROBE]), definition)[0].tolist() != whole:
         raise ValueError(f"The tokens of {path} depend on more than one word at a time.")
@@ -76,7 +80,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def split_chunks(texts: pa.Array) -> Words:
+def split_chunks(texts: pa.Array, definition: str) -> Words:
     """Cut texts before each ASCII white-space character that ends its run. Nothing is dropped."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -86,7 +90,7 @@ def split_chunks(texts: pa.Array) -> Words:
 
     is_cut = np.zeros(len(content) + 1, bool)
     low = np.flatnonzero(content[:-1] <= ord(" "))
-    is_cut[low] = _IS_ASCII_SPACE[content[low]] & ~_MAY_BEGIN_SPACE[content[low + 1]]
+    is_cut[low] = _IS_ASCII_SPACE[content[low]] & _begins_word(definition)[content[low + 1]]
     # What follows a text's last byte belongs to the next text and says nothing about it.
     is_cut[bounds[bounds > 0] - 1] = False
     is_cut[bounds] = True
@@ -100,12 +104,20 @@ def split_chunks(texts: pa.Array) -> Words:
 
 def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and the bounds of the texts among them."""
-    chunks = split_chunks(texts)
+    chunks = split_chunks(texts, definition)
     spellings = list(map(_chunk_ids(definition).__getitem__, strings(chunks.vocabulary)))
     ids = np.frombuffer(b"".join(spellings), np.uint32)
     return chunks.expand(ids, running_total(list(map(len, spellings))) // ids.itemsize)
 
 
+@lru_cache(maxsize=2)
+def _begins_word(definition: str) -> np.ndarray:
+    """For each byte, whether it begins neither white space nor an added token."""
+    added = load_tokenizer(definition).get_added_tokens_decoder().values()
+    others = [*_SPACE_BEGINNINGS, *(token.content.encode()[0] for token in added)]
+    return ~np.isin(np.arange(256), others)
+
+
 @lru_cache(maxsize=1)
 def _chunk_ids(definition: str) -> Memo[bytes]:
     encode = load_tokenizer(definition).encode
