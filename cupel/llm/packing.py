@@ -33,6 +33,7 @@ from cupel.sources.frames import small_frame
 from cupel.sources.scratch import materialize
 
 _ID_TYPE = np.dtype("<u4")
+_LEAST_GAINS = (1, 4, 16, 64)
 _SLOT_RUNS = (
     "length long, first_rank long, end_rank long, "
     "first_sequence long, per_sequence long, first_offset long"
@@ -84,24 +85,40 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined.alias("token_ids"), offsets)
 
 
-def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Layout]:
+def best_two_fit(
+    counts: Mapping[int, int], capacity: int, least_gain: int = 1
+) -> Iterator[Layout]:
     """The layouts that pack `counts[length]` pieces of each length.
 
-    A layout repeats while its pieces last, since the same choices would be made again.
+    A trade is made if it fills `least_gain` more tokens. A layout repeats while its pieces and the
+    traded one last, as the same choices would be made again.
     """
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(counts)] = list(counts.values())
     while unpacked.any():
         left = unpacked.copy()
         lengths = _fill_greedily(left, capacity)
-        if len(lengths) > 1 and (gap := capacity - sum(lengths)):
-            lengths[-1:] = _tighter_pair(left, lengths[-1], gap) or lengths[-1:]
+        gap, traded = capacity - sum(lengths), None
+        if gap >= least_gain and len(lengths) > 1:
+            pair = _tightest_pair(left, lengths[-1] + gap)
+            if sum(pair) >= lengths[-1] + least_gain:
+                traded, lengths[-1:] = lengths[-1], pair
         used = Counter(lengths)
-        repeats = int(min(unpacked[length] // times for length, times in used.items()))
+        repeats = int(min((unpacked[n] - (n == traded)) // times for n, times in used.items()))
         unpacked[list(used)] -= repeats * np.array(list(used.values()))
         yield Layout(tuple(lengths), repeats)
 
 
+def tightest_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
+    """The best of a few runs of `best_two_fit`.
+
+    A trade that gains little spends two small pieces, which later gaps may need more. How much it
+    should gain depends on the lengths, and a run takes moments, so several values are tried.
+    """
+    plans = (list(best_two_fit(counts, capacity, gain)) for gain in _LEAST_GAINS)
+    return min(plans, key=lambda layouts: sum(layout.repeats for layout in layouts))
+
+
 def _fill_greedily(left: np.ndarray, gap: int) -> list[int]:
     """Take from `left` the longest piece that fits, again and again."""
     lengths, available = [], np.flatnonzero(left).tolist()
@@ -116,13 +133,13 @@ def _fill_greedily(left: np.ndarray, gap: int) -> list[int]:
     return lengths
 
 
-def _tighter_pair(left: np.ndarray, shortest: int, gap: int) -> list[int]:
-    """The two pieces of `left` that fill most of `shortest + gap`, if they beat `shortest`."""
-    room, available = shortest + gap, np.flatnonzero(left)
+def _tightest_pair(left: np.ndarray, room: int) -> list[int]:
+    """The two pieces of `left` that fill most of `room`; none if no two fit."""
+    available = np.flatnonzero(left)
     smaller = available[available <= room // 2]
     larger = available[np.searchsorted(available, room - smaller, "right") - 1]
     filled = np.where((larger > smaller) | (left[smaller] > 1), smaller + larger, 0)
-    if filled.max(initial=0) <= shortest:
+    if not filled.any():
         return []
     # Among equal fits, the most even pair saves the smallest pieces for later gaps.
     best = np.flatnonzero(filled == filled.max())[-1]
@@ -163,7 +180,7 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add sequence_id and offset. A full piece is a sequence of its own and is not shuffled."""
     short = pieces.where(F.col("length") < capacity)
     counts = dict(short.groupBy("length").count().collect())
-    layouts = list(best_two_fit(counts, capacity))
+    layouts = tightest_layouts(counts, capacity)
     schema = StructType.fromDDL(_SLOT_RUNS)
     # The number of runs depends on the capacity, not on the corpus.
     runs = F.broadcast(small_frame(pieces.sparkSession, list(_slot_runs(layouts)), schema))
