@@ -41,6 +41,11 @@ class Likeness:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1).")
 
+    @cached_property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator()
+
     @cached_property
     def permutations(self) -> np.ndarray:
         """Odd multipliers, each a permutation of 32-bit values. A run of them serves two bands."""
@@ -82,7 +87,6 @@ class Likeness:
         Sets with equal labels are known to belong together, so each link that is found saves the
         comparisons between two whole groups. Only sets that share a bucket are compared.
         """
-        ratio = Fraction(self.threshold).limit_denominator()
         sizes, bits = np.array([len(shingles) for shingles in sets]), _shared_shingle_bits(sets)
         _, firsts, places = np.unique(labels, return_index=True, return_inverse=True)
         groups = firsts[places]
@@ -95,7 +99,7 @@ class Likeness:
             shared = bits[np.ix_(others, used)] & bits[own, used]
             common = np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
             union = sizes[own] + sizes[others] - common
-            linked = others[common * ratio.denominator >= union * ratio.numerator]
+            linked = others[common * self.ratio.denominator >= union * self.ratio.numerator]
             if len(linked):
                 merged = np.append(groups[linked], groups[own])
                 groups[np.isin(groups, merged)] = merged.min()

@@ -3,37 +3,24 @@
 1. One scan signs every text. Texts with equal shingle sets become one *node*, so exact copies cost
    nothing further.
 2. Nodes that share a band's bucket are candidates. Only their texts are read again.
-3. Candidates meet in *tiles* of bounded size, where their full sets are compared and only the links
-   that join two groups are reported. Pairs are never rows.
-
-The first round of tiles gathers the nodes whose buckets have the same least node, their *home*, and
-settles nearly everything. A crowded home is cut into parts, which a few anchor nodes tie together.
-The second round brings together whatever still shares a bucket without being known to belong
-together, so no link is lost. A group of near copies thus costs in proportion to its size; only
-nodes that resemble a crowd without joining it are compared with all of that crowd.
+3. `cupel.llm.link_search` confirms links on the full sets and follows them into groups.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import named, unused_name, whole_text, with_fields
+from cupel.llm.link_search import label_linked_nodes
 from cupel.llm.minmax_hashing import Likeness
 from cupel.llm.tasks import Fields, text_function
-from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
-from cupel.sources.scratch import materialize, materialize_counted
-
-# A part holds about so many nodes and shingles at most, and a tile one or two parts.
-_PART_NODES = 256
-_PART_SHINGLES = 1_000_000
-_ANCHORS = 8
+from cupel.sources.scratch import materialize
 
 
 def near_duplicate_groups(
@@ -104,152 +91,17 @@ def _grouped_rows(docs: DataFrame, likeness: Likeness, id_column: str, text: str
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    grouped = nodes.drop("buckets").join(_linked_nodes(nodes, texts, likeness), "node", "left")
-    grouped = grouped.where(F.col("group").isNotNull() | (F.col("copies") > 1))
-    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")))
-    groups = grouped.groupBy("group").agg(
+    labels = label_linked_nodes(nodes.select("node", "size", "buckets", "keeper.key"), texts, likeness)
+    grouped = nodes.drop("buckets").join(labels, "node", "left")
+    grouped = grouped.where(F.col("label").isNotNull() | (F.col("copies") > 1))
+    grouped = materialize(grouped.withColumn("label", F.coalesce("label", "node")))
+    groups = grouped.groupBy("label").agg(
         F.min("keeper").alias("keeper"), F.sum("copies").alias("component_size")
     )
-    verdicts = lookup(grouped.select("digest", "group"), groups, ["group"])
+    verdicts = lookup(grouped.select("digest", "label"), groups, ["label"])
     return lookup(rows.drop("buckets"), verdicts, ["digest"])
 
 
-def _linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `group` of each candidate node. Nodes have the same one just if links connect them."""
-    members = _shared_buckets(nodes)
-    candidates = _candidates(members, nodes, texts, likeness)
-    labelled = _label_within_homes(candidates, likeness)
-    parties = _parties(labelled)
-    if parties.where(F.col("party") == F.col("label")).select("label").distinct().count() > 1:
-        # Two crowds that belong together are joined by a few nodes before all of them meet.
-        trial = _tiles_across(members, parties.where(F.col("part") == 0).withColumn("parts", F.lit(1)))
-        labelled = materialize(_relabel(labelled, _compare(trial, candidates, likeness)))
-        parties = _parties(labelled)
-    links = _compare(_tiles_across(members, parties), candidates, likeness)
-    return _relabel(labelled, links).select("node", F.col("label").alias("group"))
-
-
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """bucket, node and the bucket's least node, `lead`, for the buckets with several nodes."""
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-    shared = materialize(buckets.where(F.col("lead") < F.col("last")).drop("last"))
-    return materialize(members.join(shared, "bucket"))
-
-
-def _candidates(
-    members: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """node, home, size, buckets and the full set of `shingles`."""
-    homes = members.groupBy("node").agg(F.min("lead").alias("home"))
-    wanted = nodes.join(homes, "node").select("node", "home", "size", "buckets", "keeper.key")
-    found = lookup(texts, materialize(wanted), ["key"], "inner").dropDuplicates(["node"])
-    sets = text_function(texts.sparkSession, partial(_full_sets, likeness), "shingles binary")
-    return materialize(with_fields(found, sets(F.col("text"))).drop("key", "text"))
-
-
-def _label_within_homes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The first round: node, home, size, its `first_tile`, and a `label` shared only by links."""
-    nodes = candidates.select("node", "home", "size")
-    draw = F.pmod(F.xxhash64("node", "home"), F.lit(_ANCHORS))
-    anchors = F.array(*(F.min(F.when(draw == lot, F.col("node"))) for lot in range(_ANCHORS)))
-    homes = nodes.groupBy("home").agg(_parts_needed(), F.array_compact(anchors).alias("anchors"))
-    nodes = lookup(nodes, homes, ["home"]).withColumn("part", _own_part())
-    nodes = materialize(nodes.withColumn("is_anchor", F.array_contains("anchors", F.col("node"))))
-
-    visited = F.when(F.col("is_anchor"), _all_parts("parts")).otherwise(F.array("part"))
-    visits = nodes.withColumn("part", F.explode(visited)).select(
-        "node",
-        F.xxhash64("home", "part").alias("tile"),
-        F.col("node").alias("label"),
-        F.col("is_anchor").alias("leads"),
-    )
-    links = _compare(visits, candidates, likeness)
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-    return materialize(
-        nodes.join(labels, "node", "left").select(
-            "node",
-            "home",
-            "size",
-            F.xxhash64("home", "part").alias("first_tile"),
-            F.coalesce("label", "node").alias("label"),
-        )
-    )
-
-
-def _parties(labelled: DataFrame) -> DataFrame:
-    """Add each node's `party`, that party's number of `parts`, and the node's own `part`.
-
-    A label too large for one part is a party of its own, so that its nodes never meet each other
-    again. The other nodes of a home form one party, numbered below zero.
-    """
-    labels = labelled.groupBy("label").agg(_parts_needed()).where(F.col("parts") > 1)
-    party = F.when(F.col("parts").isNull(), -1 - F.col("home")).otherwise(F.col("label"))
-    nodes = lookup(labelled, labels, ["label"]).withColumn("party", party).drop("parts")
-    nodes = lookup(nodes, nodes.groupBy("party").agg(_parts_needed()), ["party"])
-    return materialize(nodes.withColumn("part", _own_part()))
-
-
-def _tiles_across(members: DataFrame, parties: DataFrame) -> DataFrame:
-    """Send each node to every part of each party with which it has something left to settle.
-
-    That is a party with a node in one of the same buckets, unless all such nodes carry the node's
-    own label or were in its first tile.
-    """
-    members = members.join(parties, "node")
-
-    def sole(column: str) -> Column:
-        return F.when(F.min(column) == F.max(column), F.min(column)).alias(f"their_{column}")
-
-    sides = members.groupBy(
-        "bucket", F.col("party").alias("their_party"), F.col("parts").alias("their_parts")
-    ).agg(sole("label"), sole("first_tile"))
-    is_settled = F.expr("label <=> their_label OR first_tile <=> their_first_tile")
-    meetings = lookup(members, sides, ["bucket"], "inner").where(~is_settled)
-    meetings = meetings.select("node", "label", "party", "part", "their_party", "their_parts")
-    visits = meetings.distinct().withColumn("their_part", F.explode(_all_parts("their_parts")))
-    own, their = F.xxhash64("party", "part"), F.xxhash64("their_party", "their_part")
-    tile = F.xxhash64(F.least(own, their), F.greatest(own, their))
-    return visits.select("node", tile.alias("tile"), "label", F.lit(False).alias("leads"))
-
-
-def _compare(visits: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links from label `a` to label `b`, enough to connect all that is linked within each tile."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("leads", "descending"), ("label", "ascending")])
-        before = tile["label"].to_numpy()
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        after = likeness.merge_linked(before, sets, buckets)
-        return pa.table({"a": before[before != after], "b": after[before != after]})
-
-    loaded = visits.join(candidates.select("node", "buckets", "shingles"), "node")
-    return loaded.groupBy("tile").applyInArrow(link_tile, "a long, b long")
-
-
-def _relabel(labelled: DataFrame, links: DataFrame) -> DataFrame:
-    links, count = materialize_counted(links)
-    if not count:
-        return labelled
-    merged = connected_components(links).select(F.col("node").alias("label"), "component")
-    labelled = lookup(labelled, merged, ["label"])
-    return labelled.withColumn("label", F.coalesce("component", "label")).drop("component")
-
-
-def _parts_needed() -> Column:
-    fill = F.greatest(F.count("*") / _PART_NODES, F.sum("size") / _PART_SHINGLES)
-    return F.least(F.ceil(fill), F.count("*")).alias("parts")
-
-
-def _own_part() -> Column:
-    return F.pmod(F.xxhash64("node"), "parts")
-
-
-def _all_parts(parts: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
-
-
 def _sign(likeness: Likeness, texts: pa.Array) -> Fields:
     sets = list(likeness.shingle_sets(texts))
     return {
@@ -257,7 +109,3 @@ def _sign(likeness: Likeness, texts: pa.Array) -> Fields:
         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         "buckets": [likeness.buckets(shingles) for shingles in sets],
     }
-
-
-def _full_sets(likeness: Likeness, texts: pa.Array) -> Fields:
-    return {"shingles": [shingles.tobytes() for shingles in likeness.shingle_sets(texts)]}
