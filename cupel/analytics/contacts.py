@@ -1,8 +1,9 @@
 """Phones, post codes and addresses in the standard form of each customer's country.
 
 Silver puts +1 before every ten-digit phone, wherever it is. Here the country of residence decides:
-its usual way of writing phones and post codes is learned from the profiles, and a calling code is
-added only where the country's is known. A phone's standard form has just the digits given.
+its usual way of writing phones and post codes is learned from the profiles. A calling code is added
+only to a number that fits its country's layout, and only if the code is published or the country's
+own international numbers agree on it. A phone's standard form has just the digits given.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import contacts
-from cupel.functions.cleaning import PLAUSIBLE_PHONE_DIGITS
 from cupel.functions.places import country_name
 from cupel.functions.text import shape
 from cupel.operators.joins import lookup
@@ -25,8 +25,11 @@ from cupel.sources.scratch import materialize
 
 _LAID_OUT = ("phone", "post_code")
 _CONVENTIONS = schema_of(
-    country_name=TEXT, calling_code=TEXT, trunk_prefix=TEXT, number_first=BOOLEAN
+    country_name=TEXT, calling_code=TEXT, trunk_prefix=TEXT, number_first=BOOLEAN, exit_prefix=TEXT
 )
+# A calling code is learned from at least so many numbers, of which at least this share agree.
+_LEAST_VOTES = 5
+_LEAST_AGREEMENT = 0.8
 
 
 def learn_layouts(profiles: DataFrame) -> DataFrame:
@@ -45,6 +48,32 @@ def learn_layouts(profiles: DataFrame) -> DataFrame:
     return masks.select("country_name", *layouts)
 
 
+def learn_calling_codes(profiles: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The `learned_code` and `learned_trunk` of the countries whose own numbers clearly show them.
+
+    Each distinct number with a calling code set off votes for that code, if it is as long as the
+    country's national numbers or, for want of a trunk prefix, one digit shorter.
+    """
+    parts = contacts.phone_parts(F.col("phone"))
+    code = F.regexp_extract("phone", r"\A\s*\+([1-9][0-9]{0,2})[ (.-]", 1)
+    voters = profiles.where(parts["has_plus"]).select(
+        country_name().alias("country_name"),
+        code.alias("learned_code"),
+        contacts.without_prefix(parts["phone_digits"], code).alias("rest"),
+    )
+    shortfall = F.length("phone_layout.takes") - F.length("rest")
+    trunk = F.when(shortfall == 0, "").when(shortfall == 1, "0")
+    is_valid = (F.col("learned_code") != "") & ~F.col("rest").startswith("0")
+    ballots = lookup(voters.distinct(), layouts, ["country_name"]).groupBy(
+        "country_name", "learned_code", F.when(is_valid, trunk).alias("learned_trunk")
+    )
+    leading = F.max(F.struct("count", "learned_code", "learned_trunk")).alias("leading")
+    results = ballots.count().groupBy("country_name").agg(leading, F.sum("count").alias("votes"))
+    needed = F.greatest(F.lit(_LEAST_VOTES), _LEAST_AGREEMENT * F.col("votes"))
+    clear = results.select("country_name", "leading.*", "votes").where(F.col("count") >= needed)
+    return clear.select("country_name", "learned_code", "learned_trunk").dropna()
+
+
 def standardize_contacts(
     profiles: DataFrame, conventions: Mapping[str, contacts.Convention] = contacts.CONVENTIONS
 ) -> DataFrame:
@@ -54,7 +83,8 @@ def standardize_contacts(
     that does not fit its country's layout, or `missing`.
     """
     known = [{"country_name": name, **asdict(rules)} for name, rules in conventions.items()]
-    countries = learn_layouts(profiles).join(
+    layouts = materialize(learn_layouts(profiles))
+    countries = layouts.join(learn_calling_codes(profiles, layouts), "country_name", "left").join(
         small_frame(profiles.sparkSession, known, _CONVENTIONS), "country_name", "left"
     )
     located = profiles.withColumn("country_name", country_name())
@@ -65,16 +95,13 @@ def standardize_contacts(
             "post_code_symbols": contacts.post_code_symbols(F.col("post_code")),
         }
     )
-    abroad, number = F.col("is_international"), F.col("phone_digits")
-    dialled = contacts.international_number(number, F.col("calling_code"), F.col("trunk_prefix"))
-    e164 = F.when(abroad, F.concat(F.lit("+"), number)).otherwise(dialled)
-    phone_layout, code_layout = F.col("phone_layout"), F.col("post_code_layout")
-    is_alike = abroad == phone_layout["mask"].startswith("+")
+    number, phone_layout = F.col("phone_digits"), F.col("phone_layout")
+    code_layout = F.col("post_code_layout")
+    is_alike = F.col("has_plus") == phone_layout["mask"].startswith("+")
     phone = contacts.lay_out(F.col("phone"), number, phone_layout)
     standard = parts.withColumns(
         {
             "phone_standard": F.when(is_alike, phone),
-            "phone_e164": F.when(F.length(number).between(*PLAUSIBLE_PHONE_DIGITS), e164),
             "post_code_standard": contacts.lay_out(
                 F.col("post_code"),
                 contacts.with_leading_zero(F.col("post_code_symbols"), code_layout),
@@ -82,7 +109,8 @@ def standardize_contacts(
             ),
         }
     )
-    is_foreign = abroad & F.col("phone_standard").isNull() & F.col("phone_e164").isNotNull()
+    standard = standard.withColumn("phone_e164", _international_number())
+    is_foreign = F.col("phone_standard").isNull() & F.col("phone_e164").isNotNull()
     phone_status = F.when(is_foreign, "international")
     return standard.select(
         *("id", "username", "country_name"),
@@ -95,6 +123,19 @@ def standardize_contacts(
     )
 
 
+def _international_number() -> Column:
+    """A number that has a calling code keeps it, and only a regular national one is given one."""
+    number, exit_prefix = F.col("phone_digits"), F.col("exit_prefix")
+    code = F.coalesce("calling_code", "learned_code")
+    national = contacts.without_prefix(number, F.coalesce("trunk_prefix", "learned_trunk"))
+    is_regular = F.col("phone_standard").isNotNull() & ~national.startswith("0")
+    return contacts.e164(
+        F.when(F.col("has_plus"), number)
+        .when(number.startswith(exit_prefix), contacts.without_prefix(number, exit_prefix))
+        .when(is_regular, F.concat(code, national))
+    )
+
+
 def _status(column: str, symbols: str) -> Column:
     standard = F.col(f"{column}_standard")
     return (

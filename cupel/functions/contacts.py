@@ -14,18 +14,19 @@ from cupel.functions.text import digits, shape
 
 @dataclass(frozen=True)
 class Convention:
-    """A country's calling code, the prefix dialled only at home, and where house numbers stand."""
+    """A country's calling code, its prefixes for calls at home and abroad, and address order."""
 
     calling_code: str
     trunk_prefix: str
     number_first: bool
+    exit_prefix: str = "00"
 
 
 # The published conventions of the countries that profiles usually come from.
 CONVENTIONS = {
-    "Australia": Convention("61", "0", True),
+    "Australia": Convention("61", "0", True, "0011"),
     "Brazil": Convention("55", "0", False),
-    "Canada": Convention("1", "1", True),
+    "Canada": Convention("1", "1", True, "011"),
     "Denmark": Convention("45", "", False),
     "Finland": Convention("358", "0", False),
     "France": Convention("33", "0", True),
@@ -43,23 +44,27 @@ CONVENTIONS = {
     "Turkey": Convention("90", "0", False),
     "Ukraine": Convention("380", "0", False),
     "United Kingdom": Convention("44", "0", True),
-    "United States": Convention("1", "1", True),
+    "United States": Convention("1", "1", True, "011"),
 }
 
 # The digit zero in Arabic-Indic, Persian, Devanagari and full-width writing.
 _OTHER_ZEROS = "٠۰०０"
 _EXTENSION = r"(?i)(?:ext\.?|x)\s*([0-9]+)\s*\z"
+# As in "+44 (0)20": a trunk prefix shown after a calling code, which is not dialled from abroad.
+_SHOWN_TRUNK = r"\A(\s*(?:\+|0[01])[\d\s]{1,8})\(0\)"
+_E164 = r"\A\+[1-9][0-9]{6,14}\z"
 _ADDRESS = rf"(?s)\A\s*(?:(?:{NULL_PIECE}|([0-9]\S*))\s+)?([^,\t\r\n]*)[,\s]*(.*)\z"
 
 
 def phone_parts(phone: Column) -> dict[str, Column]:
-    """A phone's digits in ASCII, its extension, and whether it has a calling code already."""
+    """A phone's digits in ASCII, its extension, and whether it begins with a plus."""
     others = "".join(chr(ord(zero) + n) for zero in _OTHER_ZEROS for n in range(10))
     text = F.translate(phone, others, string.digits * len(_OTHER_ZEROS))
+    number = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _SHOWN_TRUNK, "$1")
     return {
-        "phone_digits": _or_null(digits(F.regexp_replace(text, _EXTENSION, ""))),
+        "phone_digits": _or_null(digits(number)),
         "phone_extension": _or_null(F.regexp_extract(text, _EXTENSION, 1)),
-        "is_international": F.ltrim(phone).startswith("+"),
+        "has_plus": F.ltrim(phone).startswith("+"),
     }
 
 
@@ -113,10 +118,13 @@ def with_leading_zero(symbols: Column, layout: Column) -> Column:
     return F.when(was_number, padded).otherwise(symbols)
 
 
-def international_number(national: Column, calling_code: Column, trunk_prefix: Column) -> Column:
-    """A national number's digits in E.164 form."""
-    skipped = F.when(national.startswith(trunk_prefix), F.length(trunk_prefix)).otherwise(0)
-    return F.concat(F.lit("+"), calling_code, F.substr(national, skipped + 1))
+def without_prefix(number: Column, prefix: Column) -> Column:
+    return F.substr(number, F.when(number.startswith(prefix), F.length(prefix)).otherwise(0) + 1)
+
+
+def e164(calling_code_and_number: Column) -> Column:
+    """The digits as an international number; null if no such number can begin or be that long."""
+    return _or_null(F.regexp_extract(F.concat(F.lit("+"), calling_code_and_number), _E164, 0))
 
 
 def _or_null(text: Column) -> Column:

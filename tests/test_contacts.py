@@ -35,6 +35,36 @@ def test_phones_take_their_countrys_layout_and_calling_code(spark):
     ]
 
 
+def test_exit_and_trunk_prefixes_go_and_an_irregular_number_gets_no_calling_code(spark):
+    british = {"country": "United Kingdom, Kent, Deal", "phone": "020 7946 0001"}
+    values = ["020 7946 0002", "0044 20 7946 0003", "+44 (0)20 7946 0004"]
+    values += ["7946 0005", "+044 1234567"]
+    found = standardized(spark, british, "phone", values, "phone_e164", "phone_status")
+    assert found == [
+        ("+442079460002", "standard"),
+        ("+442079460003", "international"),
+        ("+442079460004", "international"),
+        (None, "irregular"),
+        (None, "irregular"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("others", "expected"),
+    [
+        ([f"+999 61 000 20{n}" for n in range(6)], "+99961000222"),
+        ([f"+999 61 000 20{n}" for n in range(4)] * 9, None),
+        ([f"+99{n % 2} 61 000 2{n:02d}" for n in range(20)], None),
+        ([f"+1 555 010 020{n}" for n in range(6)], None),
+    ],
+    ids=["agreeing", "too few", "divided", "of another length"],
+)
+def test_a_calling_code_is_learned_only_where_a_countrys_numbers_agree(spark, others, expected):
+    invented = {"country": "Verania, North, Olm", "phone": "061-000111"}
+    values = ["061-000222"] * 40 + others
+    assert standardized(spark, invented, "phone", values, "phone_e164")[0] == (expected,)
+
+
 def test_post_codes_take_their_countrys_layout(spark):
     values = ["Y1A 2B3", " y1a-2b3", "12345", ""]
     shown = ("post_code_standard", "post_code_status")
