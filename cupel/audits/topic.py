@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import micros_between
-from cupel.operators.joins import lookup, without_known_keys
+from cupel.operators.joins import flag_known_keys, lookup, stack, without_known_keys
+from cupel.operators.numbering import number_rows
 from cupel.operators.sequences import Sequences, max_before
 from cupel.schemas import DATE, DEAD_LETTERS, LONG, TEXT, schema_of
 from cupel.sources.keyed_tables import KeyedTable
@@ -25,6 +26,9 @@ DRAIN_RUNS = schema_of(
     run_day=DATE, processed=LONG, rejected=LONG, files_written=LONG, run_status=TEXT
 )
 
+_BEGINNING = -(2**63)
+_BLOCK_OFFSETS = 2**14
+
 
 def audit_order(messages: DataFrame) -> DataFrame:
     """Per partition: redeliveries, holes, and messages stamped earlier than a lower offset."""
@@ -56,24 +60,49 @@ def collect_dead_letters(lake: Lake, messages: DataFrame) -> DataFrame:
 
 def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition, the position and what is still unread."""
-    keys = ["consumer_group", "topic_partition"]
-    groups = commits.agg(F.collect_set("consumer_group")).scalar()
     ends = messages.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("end_offset"))
-    positions = materialize(
-        ends.join(commits.select("topic_partition").distinct(), "topic_partition", "full")
-        .withColumn("consumer_group", groups)
-        .withColumn("consumer_group", F.explode("consumer_group"))
-        .join(committed_positions(commits), keys, "left")
+    partitions = ends.join(commits.select("topic_partition").distinct(), "topic_partition", "full")
+    positions = _for_each_group(partitions, commits).join(
+        committed_positions(commits), ["consumer_group", "topic_partition"], "left"
+    )
+    start = F.coalesce("next_offset", F.lit(_BEGINNING))
+    positions = materialize(positions.withColumn("start", start))
+
+    # A position sorts after the stretch that starts at it, so that the stretch counts as unread.
+    onwards = Window.partitionBy("topic_partition").orderBy(F.desc("start"), "consumer_group")
+    lag = stack(_unread_stretches(messages, positions), positions).select(
+        *("consumer_group", "topic_partition", "next_offset", "end_offset"),
+        F.coalesce(F.sum("messages").over(onwards), F.lit(0)).alias("unread_messages"),
+        F.min("oldest_at").over(onwards).alias("oldest_unread_at"),
     )
-    distinct = messages.select(*MESSAGE_ORDER).distinct()
-    unread = (
-        lookup(distinct, positions, ["topic_partition"], "inner")
-        .where(is_unread())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("unread_messages"), F.min("published_at").alias("oldest_unread_at"))
+    return lag.where(F.col("consumer_group").isNotNull())
+
+
+def _for_each_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each partition once per consumer group. Only the number of groups leaves the tasks."""
+    groups = number_rows(commits.select("consumer_group").distinct(), ["consumer_group"], "number")
+    number = F.explode(F.sequence(F.lit(1), F.lit(groups.count())))
+    return lookup(partitions.withColumn("number", number), groups, ["number"], "inner")
+
+
+def _unread_stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages that some group has not read, summed over stretches that no position divides.
+
+    A stretch is a whole block of offsets or, in the few blocks that hold a position, one offset.
+    """
+    least = positions.groupBy("topic_partition").agg(F.min("start").alias("next_offset"))
+    unread = lookup(messages, least, ["topic_partition"], "inner").where(is_unread())
+
+    def block(offset: str) -> Column:
+        return F.col(offset).bitwiseAND(-_BLOCK_OFFSETS).alias("block")
+
+    unread = unread.select(*MESSAGE_ORDER, block("topic_offset")).distinct()
+    divided = positions.select("topic_partition", block("start"))
+    unread = flag_known_keys(unread, divided, divided.columns, "is_divided")
+    start = F.when(F.col("is_divided"), F.col("topic_offset")).otherwise(F.col("block"))
+    return unread.groupBy("topic_partition", start.alias("start")).agg(
+        F.count("*").alias("messages"), F.min("published_at").alias("oldest_at")
     )
-    lag = positions.select(*keys, "next_offset", "end_offset").join(unread, keys, "left")
-    return lag.fillna(0, "unread_messages")
 
 
 def summarize_drains(messages: DataFrame) -> DataFrame:
