@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.session import default_settings
 from cupel.sources.frames import small_frame
 from cupel.sources.scratch import materialize
 
 CHUNK = "_chunk"
 PLACE = "_place"
 _ORIGIN = "_origin"
+_SAMPLED_KEYS = 100_000
+_SAMPLED_KEYS_PER_CHUNK = 100
 
 
 def number_rows(
@@ -29,7 +32,16 @@ def sort_into_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     spread over many chunks, and a retried task sends its rows to the same chunks again.
     """
     ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN)
-    return fix_places(ranged.drop(_ORIGIN).sortWithinPartitions(*order), F.spark_partition_id())
+    ordered = ranged.drop(_ORIGIN).sortWithinPartitions(*order)
+    with default_settings(rows.sparkSession, _sample_setting(rows.sparkSession)):
+        return fix_places(ordered, F.spark_partition_id())
+
+
+def _sample_setting(spark: SparkSession) -> dict[str, str]:
+    """Spark collects a sample of sort keys for each chunk, and here a key may be a whole row."""
+    chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_chunk = min(max(_SAMPLED_KEYS // chunks, 1), _SAMPLED_KEYS_PER_CHUNK)
+    return {"spark.sql.execution.rangeExchange.sampleSizePerPartition": str(per_chunk)}
 
 
 def fix_places(rows: DataFrame, chunk: Column) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.session import is_local
+from cupel.session import default_settings, is_local
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake
 from cupel.sources.scratch import temporary_results
@@ -40,7 +39,7 @@ def run_stream(lake: Lake, name: str, stream: DataFrame, write_batch: BatchWrite
             total += write_batch(batch, f"batch-{batch_id}-of-{query_id}")
 
     writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start(checkpointLocation=lake.path(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
@@ -56,18 +55,10 @@ def maintain_table(lake: Lake, name: str, stream: DataFrame, keys: Sequence[str]
     return table.read()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A query copies these as it starts."""
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Each shuffle partition gets a store of its own, and one machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return settings
