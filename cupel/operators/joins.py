@@ -56,6 +56,15 @@ def without_known_keys(
     return lookup(rows, known.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
 
 
+def within_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the least and the greatest of `batch`.
+
+    The bounds reach the scan, so of a table that grows in the order of its key, a small batch
+    reads and shuffles only a small part.
+    """
+    return rows.where(F.col(key).between(*(batch.agg(end(key)).scalar() for end in (F.min, F.max))))
+
+
 def flag_known_keys(
     rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str, *, nulls_match: bool = False
 ) -> DataFrame:

@@ -7,6 +7,8 @@ batches there are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,51 +17,73 @@ from cupel.plans.bronze import screen_stage
 from cupel.plans.gold import TRACKER_ORDER, assign_trackers, last_tracker
 from cupel.plans.silver import clean_profiles
 from cupel.schemas import LONG, PROFILE_FIELDS
+from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import REJECTION, is_rejected, to_quarantine
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, Written
 
+_Load = Callable[[Table, DataFrame, str], Written]
+# Where rows stand that another load has put into bronze, without a batch.
+_BEFORE_ALL_BATCHES = -(2**63)
+
 
 def replay_stage(lake: Lake, through_batch: int | None = None) -> dict[str, Written]:
-    """Replay the batches up to `through_batch`, or all. Rows keep the `batch_id` that loaded them.
+    """Load the stage's batches as if each had had a daily run; rows keep their `batch_id`.
 
-    Null ids are quarantined so that no layer locks up. A later call continues where this one
-    ended or was stopped.
+    Null ids are quarantined so that no layer locks up. A later call reads only what has been staged
+    since, and continues where this one was stopped or ended at `through_batch`.
     """
-    stage = lake.stage.read()
-    if through_batch is not None:
-        stage = stage.where(F.col("batch_id") <= through_batch)
     bronze, silver, gold = (table.with_columns(batch_id=LONG) for table in lake.layers.values())
-    staged = screen_stage(stage, "bronze", required=["id"])
-    offered = materialize(staged.select(*PROFILE_FIELDS, "batch_id", REJECTION))
     run = lake.start_run("backfill")
+
+    def load(layer: str, source: Table, target: Table, write: _Load) -> Written:
+        increment = next_increment(source, target, "replay")
+        if increment is None:
+            return Written()
+        rows, label = increment.rows, increment.label
+        if target is bronze and through_batch is not None:
+            rows, label = rows.where(F.col("batch_id") <= through_batch), ""
+        return run.step(layer, write, target, rows, label)
+
     return {
-        "bronze": run.step("bronze", _load_first_offers, bronze, offered),
-        "silver": run.step("silver", _load_first_offers, silver, clean_profiles(bronze.read())),
-        "gold": run.step("gold", _load_by_batch, gold, silver.read()),
+        "bronze": load("bronze", lake.stage, bronze, _load_bronze),
+        "silver": load("silver", bronze, silver, _load_silver),
+        "gold": load("gold", silver, gold, _load_gold),
     }
 
 
-def _load_first_offers(target: Table, offered: DataFrame) -> Written:
+def _load_bronze(bronze: Table, stage: DataFrame, label: str) -> Written:
+    staged = screen_stage(stage, "bronze", required=["id"])
+    offered = materialize(staged.select(*PROFILE_FIELDS, "batch_id", REJECTION))
+    return _load_first_offers(bronze, offered, label)
+
+
+def _load_silver(silver: Table, bronze: DataFrame, label: str) -> Written:
+    return _load_first_offers(silver, clean_profiles(bronze), label)
+
+
+def _load_gold(gold: Table, silver: DataFrame, label: str) -> Written:
+    stored = gold.read()
+    pending = without_known_keys(silver, stored, ["id"])
+    order = ["batch_id", *TRACKER_ORDER]
+    return gold.append(assign_trackers(pending, last_tracker(stored), order), label)
+
+
+def _load_first_offers(target: Table, offered: DataFrame, label: str) -> Written:
     """Load each new id's rows up to its first usable batch; those before it are all rejects."""
-    pending, batch = without_known_keys(offered, target.read(), ["id"]), F.col("batch_id")
+    pending = without_known_keys(offered, target.read(), ["id"])
+    batch = F.coalesce("batch_id", F.lit(_BEFORE_ALL_BATCHES))
     spans = pending.groupBy("id").agg(
         F.min(F.when(~is_rejected(), batch)).alias("first_batch"), F.max(batch).alias("last_batch")
     )
     returning = materialize(spans.where("first_batch < last_batch").drop("last_batch"))
     loaded = lookup(pending, returning, ["id"]).where(batch <= F.coalesce("first_batch", batch))
-    return target.append(loaded.drop("first_batch"), aside=to_quarantine())
-
-
-def _load_by_batch(gold: Table, silver: DataFrame) -> Written:
-    stored = gold.read()
-    pending = without_known_keys(silver, stored, ["id"])
-    return gold.append(assign_trackers(pending, last_tracker(stored), ["batch_id", *TRACKER_ORDER]))
+    return target.append(loaded.drop("first_batch"), label, to_quarantine())
 
 
 def medallion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as daily runs would have built it from the stage, with each row's batch."""
     lake = working_copy(spark, data_dir, "stage_records")
     replay_stage(lake)
-    return lake.gold.with_columns(batch_id=LONG).read()
+    return lake.gold.read()

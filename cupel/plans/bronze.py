@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from cupel.functions import cleaning, documents
 from cupel.operators.joins import new_rows, stack
 from cupel.operators.latest import earliest_per_key
 from cupel.operators.numbering import greatest_or_zero
-from cupel.schemas import PROFILE_FIELDS, STAGE
+from cupel.schemas import PROFILE_FIELDS, STAGE, TEXT, schema_of
+from cupel.sources.commits import span_in
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, read_table, working_copy
-from cupel.sources.quarantine import REJECTION, is_rejected, rejection, to_quarantine
+from cupel.sources.quarantine import QUARANTINE, REJECTION, append_screened, is_rejected, rejection
 from cupel.sources.stage import STAGE_ORDER, staged_fields
 from cupel.sources.tables import Written
 
@@ -66,11 +68,24 @@ def count_pending(stage: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def has_pending_rows(lake: Lake) -> bool:
-    """The gate of the daily run. Older batches are parsed only if the newest has nothing new."""
-    stage, bronze = lake.stage.read(), lake.bronze.read()
-    is_newest = F.col("batch_id") == greatest_or_zero(stage, "batch_id")
-    parts = (staged_fields(stage.where(part), ["id"]) for part in (is_newest, ~is_newest))
-    return any(not new_rows(part.select("id"), bronze, "id").isEmpty() for part in parts)
+    """The gate of the daily run. No document that a load has already seen is parsed again."""
+    bronze = lake.bronze.read()
+    return any(not new_rows(ids, bronze, "id").isEmpty() for ids in _possibly_pending_ids(lake))
+
+
+def _possibly_pending_ids(lake: Lake) -> Iterator[DataFrame]:
+    """Those of the rows that no load was offered, newest batch first, and of those it rejected."""
+    stage, bronze = lake.stage, lake.bronze
+    if increment := next_increment(stage, bronze, "load"):
+        is_newest = F.col("batch_id") == greatest_or_zero(increment.rows, "batch_id")
+        for part in (is_newest, ~is_newest):
+            yield staged_fields(increment.rows.where(part), ["id"]).select("id")
+    # A row rejected before the stage was last replaced may no longer be in it.
+    replaced = next((c.version for c in stage.commits.newest_first(lambda c: c.replaces)), 0)
+    loads = bronze.writes_with_output(QUARANTINE)
+    versions = [load.version for load in loads if span_in(load.label).stop > replaced]
+    rejects = bronze.read_side_output(QUARANTINE, schema_of(id=TEXT), version="version")
+    yield rejects.where(F.col("version").isin(versions)).select("id")
 
 
 def new_bronze_rows(stage: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -88,19 +103,25 @@ def first_new_versions(stage: DataFrame, bronze: DataFrame) -> DataFrame:
     return first.where(F.col("loaded").isNull()).select(*PROFILE_FIELDS, REJECTION)
 
 
-def load_bronze(lake: Lake, guarded: bool = False) -> Written:
+def load_bronze(lake: Lake, guarded: bool = False, strict: bool = False) -> Written:
     """Append the pending stage rows to bronze.
 
     The plain load compares only with what bronze held before, so an id repeated in the stage is
     repeated in bronze, and one null id loaded into an empty bronze blocks all later loads. The
-    `guarded` load quarantines null ids and takes one version per id.
+    `guarded` load quarantines null ids and takes one version per id. A `strict` one fails instead
+    of appending if it has to quarantine anything.
     """
     bronze = lake.bronze
     increment = next_increment(lake.stage, bronze, "guarded" if guarded else "load")
     if increment is None:
         return Written()
     select = first_new_versions if guarded else new_bronze_rows
-    return bronze.append(select(increment.rows, bronze.read()), increment.label, to_quarantine())
+    return append_screened(bronze, select(increment.rows, bronze.read()), increment.label, strict)
+
+
+def load_bronze_guarded(lake: Lake) -> Written:
+    """Load the first version of each new id into bronze, and quarantine null ids."""
+    return lake.start_run("guarded").step("bronze", partial(load_bronze, guarded=True), lake)
 
 
 def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +147,5 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a guarded bronze load appends: the first version of each new id."""
     lake = working_copy(spark, data_dir, "stage_records", "bronze_profiles")
-    load_bronze(lake, guarded=True)
+    load_bronze_guarded(lake)
     return lake.bronze.read(after=0)

@@ -6,26 +6,37 @@ Every step picks up from what is stored, so a chain that stopped anywhere is sim
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.operators.joins import flag_known_keys
 from cupel.plans.export import export_gold, read_export
 from cupel.plans.medallion import has_unfinished_run, load_layers, pass_gate
 from cupel.plans.publish import publish_responses
 from cupel.schemas import PROFILE_FIELDS
-from cupel.sources.lake import LAYER_TABLES, Lake, working_copy
+from cupel.sources.lake import LAYER_TABLES, Lake, stream_table, working_copy
+from cupel.sources.landing import VERSION_ORDER, current_files
 from cupel.sources.run_log import Run
 from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
-from cupel.streaming.drain import drain_topic, stage_landed_documents
+from cupel.sources.topic import MESSAGE_KEY
+from cupel.streaming.auto_ingest import auto_ingest, with_staged_profiles
+from cupel.streaming.drain import drain_topic
+
+
+def drain_and_stage(lake: Lake, messages: DataFrame, run: Run | None = None) -> dict[str, Written]:
+    """Drain the topic into the landing store, and stage all that the pipe still owes from there."""
+    run = run or lake.start_run("consume")
+    return {
+        "drain": drain_topic(lake, messages, run),
+        "stage": auto_ingest(lake, lake.landing.stream(), run),
+    }
 
 
 def ingest_profiles(lake: Lake, run: Run | None = None) -> dict[str, Written]:
     """Publish the captured responses, drain the topic and stage the files that it leaves."""
     run = run or lake.start_run("ingest")
-    return {
-        "publish": run.step("publish", publish_responses, lake),
-        "drain": drain_topic(lake, lake.topic.stream(), run),
-        "stage": run.step("stage", stage_landed_documents, lake),
-    }
+    published = run.step("publish", publish_responses, lake)
+    return {"publish": published, **drain_and_stage(lake, lake.topic.stream(), run)}
 
 
 def run_daily_chain(lake: Lake) -> dict[str, Written]:
@@ -44,6 +55,25 @@ def profile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_fields(lake.stage.read(), PROFILE_FIELDS).select("file_path", *PROFILE_FIELDS)
 
 
+def topic_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file version that the pipe attempts after a drain: those drained and those it owed."""
+    stores = ("offset_commits", "landing_files", "load_history", "stage_records")
+    lake = working_copy(spark, data_dir, *stores)
+    drain_and_stage(lake, stream_table(spark, data_dir, "topic_messages"))
+
+    attempts = with_staged_profiles(lake.load_history.read(after=0), lake.stage.read(after=0))
+    drained = lake.landing.read(after=0).select("version_id", *MESSAGE_KEY)
+    current = current_files(lake.landing.read().select("file_path", *VERSION_ORDER))
+    attempts = flag_known_keys(attempts, current, ["version_id"], "is_current")
+    return attempts.join(drained, "version_id", "left").select(
+        "file_path",
+        F.when(F.col("topic_offset").isNull(), F.col("version_id")).alias("stored_version_id"),
+        "version_id",
+        *MESSAGE_KEY,
+        *("load_status", "id", "username", "is_current", "batch_id"),
+    )
+
+
 def api_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export that the daily chain delivers, read back from its files."""
     lake = working_copy(spark, data_dir, "api_responses", "stage_records", *LAYER_TABLES)

@@ -23,7 +23,8 @@ _HEADER_RECORD = 1
 
 def export_gold(lake: Lake, max_records: int = 0) -> Written:
     """Replace the lake's export with all of gold, in tracker order."""
-    return write_delivery(lake.gold.read(), lake.path("export"), TRACKER, max_records)
+    gold = lake.gold.read().select(*GOLD.names)
+    return write_delivery(gold, lake.path("export"), TRACKER, max_records)
 
 
 def read_export(lake: Lake, position: str | None = None) -> DataFrame:

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from cupel.functions.cleaning import short_id
 from cupel.functions.fingerprints import row_fingerprint
-from cupel.operators.joins import flag_known_keys, lookup
+from cupel.operators.joins import flag_known_keys, lookup, without_known_keys
+from cupel.operators.latest import latest_per_key
 from cupel.plans.medallion import load_layers
+from cupel.plans.staging import record_attempts
 from cupel.schemas import LONG, SILVER, STAGE, TEXT, TRACKER, schema_of
+from cupel.sources.files import Footprint
 from cupel.sources.lake import Lake, working_copy
 from cupel.sources.quarantine import rejection, to_quarantine
 from cupel.sources.scratch import materialize
 from cupel.sources.stage import staged_fields
 from cupel.sources.tables import SideOutput, Table, Written
 
-_ARCHIVE = "archive"
-_REDIRECTS = "redirects"
+ARCHIVE = "archive"
+REDIRECTS = "redirects"
+
+_FULL_ID_COLUMNS = {"full_id": TEXT, "candidates": LONG, "resolution": TEXT}
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,24 @@ class Repair:
     caught_up_rows: int
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """A table's data files just before and just after they were merged."""
+
+    before: Footprint
+    after: Footprint
+
+
+def compact_lake(lake: Lake) -> dict[str, Compaction]:
+    """Merge the small files of stage, layers and load history; the loads keep their place."""
+    run, compactions = lake.start_run("compaction"), {}
+    for name, table in {"stage": lake.stage, **lake.layers, "history": lake.load_history}.items():
+        before = table.footprint()
+        run.step(name, table.compact)
+        compactions[name] = Compaction(before, table.footprint())
+    return compactions
+
+
 def repair_null_ids(lake: Lake) -> dict[str, Repair]:
     """Quarantine the null ids that block the layers, and make the loads that they held up."""
     run = lake.start_run("repair")
@@ -51,13 +74,14 @@ def _quarantine_null_ids(table: Table, layer: str) -> Written:
 
 def purge_stage(lake: Lake) -> Written:
     """Move the stage rows whose id bronze holds to the archive; no load would take them."""
+    record_attempts(lake)
     staged = staged_fields(lake.stage.read(), ["id"])
     flagged = flag_known_keys(staged, lake.bronze.read(), ["id"], "in_bronze").drop("id")
-    return lake.stage.replace(flagged, aside=SideOutput(_ARCHIVE, F.col("in_bronze")))
+    return lake.stage.replace(flagged, aside=SideOutput(ARCHIVE, F.col("in_bronze")))
 
 
 def read_stage_archive(lake: Lake) -> DataFrame:
-    return lake.stage.read_side_output(_ARCHIVE, STAGE)
+    return lake.stage.read_side_output(ARCHIVE, STAGE)
 
 
 def find_copies(gold: DataFrame) -> DataFrame:
@@ -75,14 +99,17 @@ def find_copies(gold: DataFrame) -> DataFrame:
 def purge_gold_copies(lake: Lake) -> Written:
     """Remove exact copies from gold, leaving a redirect for each removed tracker."""
     gold = lake.gold.read()
-    redirects = SideOutput(_REDIRECTS, F.col("kept_tracker").isNotNull())
+    redirects = SideOutput(REDIRECTS, F.col("kept_tracker").isNotNull())
     return lake.gold.replace(gold.join(find_copies(gold), TRACKER, "left"), aside=redirects)
 
 
 def read_redirects(lake: Lake) -> DataFrame:
+    """Where each purged tracker leads, unless a later load has handed it out again."""
     schema = schema_of(customer_tracker=LONG, kept_tracker=LONG, id=TEXT)
-    redirects = lake.gold.read_side_output(_REDIRECTS, schema)
-    return redirects.withColumnRenamed(TRACKER, "removed_tracker")
+    purges = lake.gold.read_side_output(REDIRECTS, schema, version="version")
+    redirects = latest_per_key(purges, [TRACKER], ["version"]).drop("version")
+    unused = without_known_keys(redirects, lake.gold.read(), [TRACKER])
+    return unused.withColumnRenamed(TRACKER, "removed_tracker")
 
 
 def with_full_ids(gold: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -94,13 +121,17 @@ def with_full_ids(gold: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     found = F.coalesce("candidates", F.lit(0))
     resolution = F.when(found == 0, "orphan").when(found == 1, "resolved").otherwise("ambiguous")
-    matched = lookup(gold, candidates, ["id", "username"])
+    matched = lookup(gold.drop(*_FULL_ID_COLUMNS), candidates, ["id", "username"])
     return matched.withColumns({"candidates": found, "resolution": resolution})
 
 
 def migrate_to_full_ids(lake: Lake) -> Written:
-    """Rewrite gold with the full id of each row, so that the short key can be retired."""
-    return lake.gold.replace(with_full_ids(lake.gold.read(), lake.bronze.read()))
+    """Add each row's full id to gold, so that the short key can be retired.
+
+    The column is null in rows that are loaded later, until the migration is run again.
+    """
+    gold = lake.gold.with_columns(**_FULL_ID_COLUMNS)
+    return gold.replace(with_full_ids(gold.read(), lake.bronze.read()))
 
 
 def stage_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +152,4 @@ def gold_full_id_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and to what, each gold row's short id resolves in bronze."""
     lake = working_copy(spark, data_dir, "gold_profiles", "bronze_profiles")
     migrate_to_full_ids(lake)
-    gold = lake.gold.with_columns(full_id=TEXT, candidates=LONG, resolution=TEXT).read()
-    return gold.select(
-        TRACKER, F.col("id").alias("short_id"), "full_id", "candidates", "resolution"
-    )
+    return lake.gold.read().select(TRACKER, F.col("id").alias("short_id"), *_FULL_ID_COLUMNS)

@@ -28,9 +28,7 @@ def load_layers(lake: Lake, run: Run, layers: Sequence[str] = tuple(_LOADS)) ->
 
 def pass_gate(lake: Lake, run: Run) -> bool:
     """Record and return whether any staged row is pending."""
-    is_open = has_pending_rows(lake)
-    run.record("gate", "open" if is_open else "closed")
-    return is_open
+    return run.gate(has_pending_rows, lake)
 
 
 def has_unfinished_run(lake: Lake) -> bool:
@@ -39,17 +37,30 @@ def has_unfinished_run(lake: Lake) -> bool:
     return lake.bronze.version() > 0 and any(next_increment(*step, "load") for step in steps)
 
 
-def run_medallion(lake: Lake) -> dict[str, Written]:
+def run_medallion(lake: Lake, run: Run | None = None) -> dict[str, Written]:
     """The daily run: if staged rows are pending, load bronze, silver and gold, then export."""
-    run = lake.start_run("medallion")
+    run = run or lake.start_run("medallion")
     if not pass_gate(lake, run):
         return {}
     return {**load_layers(lake, run), "export": run.step("export", export_gold, lake)}
 
 
+def run_and_report(lake: Lake) -> DataFrame:
+    """Make the daily run and return its steps in order. A failure is reported, not raised."""
+    run = lake.start_run("medallion")
+    try:
+        run_medallion(lake, run)
+    except Exception:
+        if not run.has_failed:
+            raise
+    steps = lake.run_log().where(F.col("run_id") == run.run_id).orderBy("step_no")
+    return steps.select("step_no", "step", "status", "rows", "rejected", "error", "finished_at")
+
+
 def resume_medallion(lake: Lake) -> dict[str, Written]:
     """Finish a run that stopped after bronze, for which the gate would no longer open."""
-    return load_layers(lake, lake.start_run("resume"), AFTER_BRONZE)
+    run = lake.start_run("resume")
+    return {**load_layers(lake, run, AFTER_BRONZE), "export": run.step("export", export_gold, lake)}
 
 
 def create_layers(lake: Lake) -> None:
@@ -93,10 +104,8 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a daily run has to report: each step's status, and its loaded and rejected rows."""
-    lake = working_copy(spark, data_dir, "stage_records", *LAYER_TABLES)
-    run_medallion(lake)
-    return lake.run_log().select("step", "status", "rows", "rejected")
+    """What a daily run has to report: each step's status, rows, rejects, error and time."""
+    return run_and_report(working_copy(spark, data_dir, "stage_records", *LAYER_TABLES))
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Merges that apply the changes to known profiles, which the insert-only loads ignore.
 
 A merge rewrites its table in one write and notes on each row, as `merge_action`, what it did.
+Columns that other jobs have added to the table keep their values.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ def merged_bronze(stage: DataFrame, bronze: DataFrame) -> DataFrame:
     source = _latest_versions(screen_stage(stage, "bronze merge", required=["id"]), ["id"])
     incoming = accepted(source)
     held = bronze.groupBy("id").agg(
-        F.count("*").alias("held_rows"), F.min(row_fingerprint(BRONZE)).alias("held_row")
+        F.count("*").alias("held_rows"),
+        F.min(row_fingerprint(BRONZE)).alias("held_row"),
+        *(F.min(name).alias(name) for name in _added_columns(bronze)),
     )
     is_same = (F.col("held_rows") == 1) & (F.col("held_row") == row_fingerprint(BRONZE))
     action = (
@@ -41,7 +44,7 @@ def merged_bronze(stage: DataFrame, bronze: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return stack(
-        incoming.join(held, "id", "left").select(*PROFILE_FIELDS, action.alias("merge_action")),
+        incoming.join(held, "id", "left").select(*bronze.columns, action.alias("merge_action")),
         without_known_keys(bronze, incoming, ["id"]).withColumn("merge_action", F.lit("untouched")),
         source.where(is_rejected()),
     )
@@ -63,8 +66,8 @@ def merged_gold(stage: DataFrame, gold: DataFrame) -> DataFrame:
     )
     known = (
         lookup(gold, incoming.select(*CUSTOMER_KEY, profile.alias("latest")), CUSTOMER_KEY)
-        .select(TRACKER, F.coalesce("latest", profile).alias("kept"), action.alias("merge_action"))
-        .select(TRACKER, "kept.*", "merge_action")
+        .withColumns({"kept": F.coalesce("latest", profile), "merge_action": action})
+        .select(TRACKER, "kept.*", *_added_columns(gold), "merge_action")
     )
     unknown = without_known_keys(incoming, gold, CUSTOMER_KEY)
     inserted = assign_trackers(unknown, last_tracker(gold), CUSTOMER_KEY)
@@ -73,6 +76,10 @@ def merged_gold(stage: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def _added_columns(layer: DataFrame) -> list[str]:
+    return [name for name in layer.columns if name not in (TRACKER, *PROFILE_FIELDS)]
+
+
 def _latest_versions(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
     versions = screened.select(*STAGE_ORDER, *PROFILE_FIELDS, REJECTION)
     latest = latest_per_key(versions, [*keys, REJECTION], STAGE_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.responses import flatten_responses
-from cupel.operators.joins import without_known_keys
+from cupel.operators.joins import within_range, without_known_keys
 from cupel.schemas import API_RESPONSES, PROFILE_FIELDS
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, working_copy
@@ -42,7 +42,8 @@ def publish_responses(lake: Lake) -> Written:
     increment = next_increment(lake.table("api_responses"), topic, "publish")
     if increment is None:
         return Written()
-    fresh = without_known_keys(increment.rows, published_messages(topic.read()), ["response_id"])
+    published = within_range(published_messages(topic.read()), increment.rows, "response_id")
+    fresh = without_known_keys(increment.rows, published, ["response_id"])
     return topic.append(to_messages(fresh), increment.label, to_quarantine())
 
 

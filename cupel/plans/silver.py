@@ -11,7 +11,7 @@ from cupel.operators.joins import new_rows
 from cupel.schemas import PROFILE_FIELDS
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, read_table, working_copy
-from cupel.sources.quarantine import REJECTION, accepted, rejection, to_quarantine
+from cupel.sources.quarantine import REJECTION, accepted, append_screened, rejection
 from cupel.sources.tables import Written
 
 
@@ -33,11 +33,12 @@ def pending_bronze_rows(
     return new_rows(keyed, taken, "short_id").drop("short_id")
 
 
-def load_silver(lake: Lake, id_length: int = SHORT_ID_LENGTH) -> Written:
+def load_silver(lake: Lake, id_length: int = SHORT_ID_LENGTH, strict: bool = False) -> Written:
     """Append every bronze row whose short id silver lacks.
 
     Short ids collide: profiles that share one all load if they come together, but one that comes
     in a later load never does. `cupel.audits.keys` measures that loss for each `id_length`.
+    A `strict` load fails instead of appending if it has to quarantine anything.
     """
     silver = lake.silver
     increment = next_increment(lake.bronze, silver, "load")
@@ -45,7 +46,7 @@ def load_silver(lake: Lake, id_length: int = SHORT_ID_LENGTH) -> Written:
         return Written()
     pending = pending_bronze_rows(increment.rows, silver.read(), id_length)
     cleaned = clean_profiles(pending, id_length=id_length)
-    return silver.append(cleaned, increment.label, to_quarantine())
+    return append_screened(silver, cleaned, increment.label, strict)
 
 
 def preview_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from cupel.functions.documents import is_json
 from cupel.functions.times import utc_now
-from cupel.operators.joins import lookup, without_known_keys
-from cupel.operators.numbering import fix_places, number_chunks
+from cupel.operators.joins import lookup, stack, within_range, without_known_keys
+from cupel.operators.numbering import greatest_or_zero
 from cupel.schemas import LANDING_FILES, LOAD_HISTORY, STAGE
 from cupel.sources import landing
 from cupel.sources.lake import Lake, read_table, working_copy
-from cupel.sources.quarantine import rejection, to_quarantine
+from cupel.sources.quarantine import QUARANTINE, is_rejected, rejection
 from cupel.sources.scratch import materialize
 from cupel.sources.stage import staged_fields
-from cupel.sources.tables import Written
+from cupel.sources.tables import SideOutput, Written
 
 _COPY_ABORTED = "copy aborted"
-_FILE_VERSION = ("version_id", "file_path", "file_modification_time")
+_ATTEMPTS = "attempts-"
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -28,18 +28,16 @@ def check_files(files: DataFrame) -> DataFrame:
     return files.withColumn("first_error", error)
 
 
-def stage_files(
-    lake: Lake, files: DataFrame, pipe: str | None = landing.STAGE_PIPE, label: str = ""
-) -> Written:
+def stage_files(lake: Lake, files: DataFrame, label: str = "") -> Written:
     """Stage the file versions not loaded yet, quarantine the bad ones and record each attempt."""
-    if label and lake.load_history.has_write(label):
-        return Written()
-    return _commit_attempts(lake, _attempt_loads(lake, files), pipe, label)
+    attempts = check_files(_not_loaded(lake, files, among=files))
+    return _commit_attempts(lake, attempts, landing.STAGE_PIPE, label)
 
 
 def refresh_stage(lake: Lake, versions: DataFrame) -> Written:
     """Load the current files that were missed or failed before."""
-    return stage_files(lake, landing.current_files(versions))
+    files = _not_loaded(lake, landing.current_files(versions), among=versions)
+    return _commit_attempts(lake, check_files(files), landing.STAGE_PIPE)
 
 
 def reload_stage(lake: Lake, versions: DataFrame) -> Written:
@@ -48,7 +46,7 @@ def reload_stage(lake: Lake, versions: DataFrame) -> Written:
     if history.exists():
         history.replace(history.read().where(F.col("table_name") != landing.STAGE_TABLE))
     lake.stage.truncate()
-    return stage_files(lake, landing.current_files(versions), pipe=None)
+    return _commit_attempts(lake, check_files(landing.current_files(versions)), pipe=None)
 
 
 def bulk_copy(lake: Lake, versions: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def bulk_copy(lake: Lake, versions: DataFrame) -> DataFrame:
 
     Returns one row per day attempted.
     """
-    attempts = _attempt_loads(lake, landing.current_files(versions)).select("*", _copy_day())
+    files = check_files(_not_loaded(lake, landing.current_files(versions), among=versions))
+    attempts = materialize(files.select("*", _copy_day()))
     is_bad = F.col("first_error").isNotNull()
     days = materialize(
         attempts.groupBy("copy_day").agg(
@@ -74,45 +73,53 @@ def bulk_copy(lake: Lake, versions: DataFrame) -> DataFrame:
     return days.join(staged, "copy_day", "left").fillna(0, "rows_staged")
 
 
-def _copy_day() -> Column:
-    return F.col("file_modification_time").cast("date").alias("copy_day")
-
-
-def _attempt_loads(lake: Lake, files: DataFrame) -> DataFrame:
-    """The versions without a successful load, checked, and numbered as the history's next batch."""
-    history = lake.load_history.read()
-    last_load, last_batch = history.agg(F.max("load_id"), F.max("batch_id")).first()
-    loaded = landing.stage_attempts(history).where(landing.was_loaded())
-    checked = check_files(without_known_keys(files, loaded, ["version_id"]))
-    numbered = number_chunks(fix_places(checked, F.spark_partition_id()), "load_id", last_load or 0)
-    return numbered.withColumn("batch_id", F.lit((last_batch or 0) + 1).cast("long"))
-
+def record_attempts(lake: Lake) -> None:
+    """Enter the stage's latest load in the history, unless it is there already.
 
-def _commit_attempts(lake: Lake, attempts: DataFrame, pipe: str | None, label: str = "") -> Written:
-    """Write the stage, then the history.
-
-    After a stop between the two, the versions are attempted again; they are then found in the
-    stage and only their history is written.
+    The entries are read from that write itself, so after a stop between the two tables the next
+    load first completes the history, and stages nothing twice.
     """
-    error = F.col("first_error")
-    offered = attempts.where(~error.eqNullSafe(_COPY_ABORTED))
-    oldest = attempts.agg(F.min("file_modification_time")).scalar()
-    recent = lake.stage.read().where(F.col("file_modification_time") >= oldest)
-    unstaged = without_known_keys(offered, recent, _FILE_VERSION)
-    stage_rows = unstaged.withColumn("raw", F.col("file_text")).select(
-        *STAGE.names, rejection("stage", error, LANDING_FILES.names)
-    )
-    written = lake.stage.append(stage_rows, aside=to_quarantine())
-
+    load, history = next(lake.stage.commits.labelled(_ATTEMPTS), None), lake.load_history
+    if load is None or history.has_write(label := f"{_ATTEMPTS}{load.version}"):
+        return
+    error, last_id = F.col("first_error"), greatest_or_zero(history.read(), "load_id")
     outcome = {
-        "pipe_name": F.lit(pipe).cast("string"),
+        "load_id": F.monotonically_increasing_id() + (last_id + 1),
         "table_name": F.lit(landing.STAGE_TABLE),
         "last_load_time": utc_now(),
         "load_status": F.when(error.isNull(), landing.LOADED).otherwise(landing.LOAD_FAILED),
         "row_count": error.isNull().cast("long"),
         "error_count": error.isNotNull().cast("long"),
     }
-    lake.load_history.append(attempts.withColumns(outcome).select(*LOAD_HISTORY.names), label)
+    history.append(lake.stage.read_writes([load], LOAD_HISTORY).withColumns(outcome), label)
+
+
+def _copy_day() -> Column:
+    return F.col("file_modification_time").cast("date").alias("copy_day")
+
+
+def _not_loaded(lake: Lake, files: DataFrame, among: DataFrame) -> DataFrame:
+    """The files without a successful load. Only the history of the ids `among` these is read."""
+    record_attempts(lake)
+    loaded = landing.stage_attempts(lake.load_history.read()).where(landing.was_loaded())
+    return without_known_keys(files, within_range(loaded, among, "version_id"), ["version_id"])
+
+
+def _commit_attempts(lake: Lake, attempts: DataFrame, pipe: str | None, label: str = "") -> Written:
+    """Write the stage and then the history, as a batch after all that either of them holds."""
+    batches = stack(*(table.read().select("batch_id") for table in (lake.stage, lake.load_history)))
+    batch_id, error = greatest_or_zero(batches, "batch_id") + 1, F.col("first_error")
+    filled = {"raw": F.col("file_text"), "batch_id": F.lit(batch_id).cast("long")}
+    rows = attempts.withColumns(filled).select(
+        *STAGE.names,
+        error,
+        F.lit(pipe).cast("string").alias("pipe_name"),
+        rejection("stage", error, LANDING_FILES.names),
+    )
+    output = F.when(error == _COPY_ABORTED, "aborted").otherwise(QUARANTINE)
+    aside = SideOutput(output, is_rejected())
+    written = lake.stage.append(rows, f"{_ATTEMPTS}{label or lake.stage.version()}", aside)
+    record_attempts(lake)
     return written
 
 

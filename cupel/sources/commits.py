@@ -7,60 +7,119 @@ deleted, so this holds on object stores too. One writer per folder at a time is
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import SparkSession
 
 from cupel.sources.files import Files
 
+
+class Kind(StrEnum):
+    """What a write does to the earlier ones."""
+
+    APPEND = auto()
+    # Stands for some of them: it holds their rows, in fewer files.
+    COMPACT = auto()
+    # Hides their rows and their labels.
+    REPLACE = auto()
+    # Hides their side outputs too, so that nothing of them is read again.
+    RESET = auto()
+
+
 _MARKER = "_COMMITTED"
-_NAME = re.compile(r"v(\d+)-(append|replace)-?(.*)")
+_NAME = re.compile(rf"v(\d+)-({'|'.join(Kind)})-?(.*)")
+_SPAN = re.compile(r"(\d+)-to-(\d+)\Z")
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One write. `replaces` hides all earlier ones; `label` says which input it came from."""
+    """One write. Its `label` says which input it came from."""
 
     version: int
-    replaces: bool
+    kind: Kind
     label: str
     path: str
 
+    @property
+    def replaces(self) -> bool:
+        return self.kind in (Kind.REPLACE, Kind.RESET)
+
+    @property
+    def covers(self) -> range:
+        """The versions for whose rows this write stands."""
+        if self.kind == Kind.COMPACT:
+            return span_in(self.label)
+        return range(0 if self.replaces else self.version, self.version + 1)
+
+
+def span_label(versions: range) -> str:
+    return f"{versions[0]}-to-{versions[-1]}"
+
+
+def span_in(label: str) -> range:
+    """The versions with which a label ends; none if it does not end in a `span_label`."""
+    span = _SPAN.search(label)
+    return range(int(span[1]), int(span[2]) + 1) if span else range(0)
+
 
 class CommitFolder:
-    """The sequence of writes under one path."""
+    """The sequence of writes under one path.
+
+    Names alone say which writes matter, and only those are opened. A completed write never
+    changes, so each is opened once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.files = Files(spark, path)
-
-    def newest_first(self) -> Iterator[Commit]:
-        """The completed writes. A marker is looked for only when its write is asked for."""
-        return (c for c in reversed(self._started()) if self.files.exists(f"{c.path}/{_MARKER}"))
-
-    def live(self) -> list[Commit]:
-        """The completed writes from the last replacing one on, oldest first."""
-        commits = []
-        for commit in self.newest_first():
+        self._completed: dict[Commit, list[str]] = {}
+
+    def contents(self, commit: Commit) -> list[str]:
+        """The names of a write's subfolders and notes; none unless the write is complete."""
+        if commit not in self._completed:
+            if _MARKER in (names := self.files.names_in(commit.path, "{*=*,_*}")):
+                self._completed[commit] = names
+        return self._completed.get(commit, [])
+
+    def newest_first(self, wanted: Callable[[Commit], bool] = bool) -> Iterator[Commit]:
+        """The completed writes among the `wanted` ones."""
+        return filter(self.contents, filter(wanted, reversed(self._started())))
+
+    def live(self, after: int = -1) -> list[Commit]:
+        """The writes that hold the current rows of the versions after `after`, oldest first."""
+        commits, below = [], math.inf
+        for commit in self.newest_first(lambda commit: after < commit.covers[-1] < below):
             commits.append(commit)
-            if commit.replaces:
-                break
+            below = commit.covers[0]
         return commits[::-1]
 
+    def labelled(self, prefix: str, *, ever: bool = False) -> Iterator[Commit]:
+        """The writes whose labels begin so, newest first: back to the last replacement, or all."""
+        for commit in self.newest_first(lambda c: c.replaces or c.label.startswith(prefix)):
+            if commit.label.startswith(prefix):
+                yield commit
+            if commit.replaces and not ever:
+                break
+
+    def since_reset(self) -> list[Commit]:
+        """The writes whose side outputs count, oldest first."""
+        resets = self.newest_first(lambda commit: commit.kind == Kind.RESET)
+        first = next((commit.version for commit in resets), 0)
+        return sorted(self.newest_first(lambda commit: commit.version >= first))
+
     @contextmanager
-    def commit(self, *, replaces: bool, label: str = "") -> Iterator[str]:
+    def commit(self, kind: Kind, label: str = "") -> Iterator[str]:
         """Yield the folder to write into, and mark it complete if the block succeeds."""
         version = max((c.version for c in self._started()), default=0) + 1
-        kind = "replace" if replaces else "append"
         folder = f"{self.path}/v{version:08d}-{kind}-{label}".removesuffix("-")
         yield folder
         self.files.create(f"{folder}/{_MARKER}")
 
     def _started(self) -> list[Commit]:
         matches = filter(None, map(_NAME.fullmatch, self.files.names_in(self.path)))
-        return sorted(
-            Commit(int(m[1]), m[2] == "replace", m[3], f"{self.path}/{m[0]}") for m in matches
-        )
+        return sorted(Commit(int(m[1]), Kind(m[2]), m[3], f"{self.path}/{m[0]}") for m in matches)

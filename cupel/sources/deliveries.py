@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.csv_records import NULL_MARK
 from cupel.operators.numbering import fix_places, number_chunks
-from cupel.sources.commits import CommitFolder
+from cupel.sources.commits import CommitFolder, Kind
+from cupel.sources.files import Files
 from cupel.sources.tables import Written
 
-# The dialect of a delivery. Fixing the line separator keeps carriage returns inside values intact.
+# The dialect of a delivery. Fixing the line separator keeps carriage returns inside values intact,
+# and fixing what escapes the escape does the same for U+0000.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -19,11 +24,14 @@ _DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_WRITTEN_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\.csv\.gz")
+_RENAMES_AT_ONCE = 32
 
 
 def write_delivery(rows: DataFrame, path: str, order: str, max_records: int = 0) -> Written:
@@ -35,8 +43,9 @@ def write_delivery(rows: DataFrame, path: str, order: str, max_records: int = 0)
     count = Observation()
     ordered = rows.orderBy(order).observe(count, F.count("*").alias("rows"))
     writer = ordered.write.options(**_DIALECT, **_COMPRESSION, maxRecordsPerFile=max_records)
-    with CommitFolder(rows.sparkSession, path).commit(replaces=True) as folder:
+    with CommitFolder(rows.sparkSession, path).commit(Kind.REPLACE) as folder:
         writer.csv(folder)
+        _name_in_order(Files(rows.sparkSession, folder), folder)
     return Written(count.get["rows"])
 
 
@@ -48,6 +57,11 @@ def current_delivery(spark: SparkSession, path: str) -> str:
     return deliveries[-1].path
 
 
+def superseded_deliveries(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the deliveries before the latest one."""
+    return [delivery.path for delivery in CommitFolder(spark, path).newest_first()][1:]
+
+
 def read_delivery(
     spark: SparkSession, path: str, schema: StructType, position: str | None = None
 ) -> DataFrame:
@@ -62,3 +76,18 @@ def read_delivery(
     if position is None:
         return rows
     return number_chunks(fix_places(rows, F.col("_metadata.file_name")), position)
+
+
+def _name_in_order(files: Files, folder: str) -> None:
+    """Number the parts with as many digits as a row count can have.
+
+    Spark pads its task and file numbers too little for its own names to stay in order.
+    """
+
+    def rename(number: int, name: str) -> None:
+        files.rename(f"{folder}/{name}", f"{folder}/part-{number:019d}.csv.gz")
+
+    names = files.names_in(folder, "part-*")
+    names.sort(key=lambda name: tuple(map(int, _WRITTEN_NAME.fullmatch(name).groups())))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, range(len(names)), names))

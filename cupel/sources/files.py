@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,11 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+class Footprint(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Files:
     """The file system that holds `root`."""
 
@@ -25,13 +32,32 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names directly inside `folder`, sorted; none if it does not exist."""
+    def names_in(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names directly inside `folder` that match a glob, sorted; none if it is absent."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
+        matches = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._system.listStatus(self._path(folder), matches)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def footprint(self, paths: Iterable[str]) -> Footprint:
+        """The number and size of the data files at or directly under these paths."""
+        is_data = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("[!_.]*")
+        sizes = [
+            entry.getLen()
+            for path in map(self._path, paths)
+            for entry in path.getFileSystem(self._system.getConf()).listStatus(path, is_data)
+        ]
+        return Footprint(len(sizes), sum(sizes))
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}.")
+
     def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file; fail rather than overwrite one."""
         with closing(self._system.create(self._path(path), False)) as stream:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cupel.sources.commits import span_in, span_label
 from cupel.sources.tables import Table
 
 
@@ -17,18 +18,20 @@ class Increment:
     label: str
 
 
-def next_increment(source: Table, target: Table, step: str) -> Increment | None:
+def next_increment(
+    source: Table, target: Table, step: str, *, only_once: bool = False
+) -> Increment | None:
     """The rows that `step` has not yet offered to `target`, or None if there are none.
 
-    The label of a write names the source version that it read, so progress is committed together
+    The label of a write names the source versions that it read, so progress is committed together
     with the data. While a target only grows, a row that it once refused stays refused, which is
     why skipping such rows changes nothing. Replacing the target hides its labels, and the next
-    load offers the whole source again.
+    load offers the whole source again, unless `only_once`. Compacting either table changes nothing.
     """
-    prefix = f"{step}-upto-"
-    labels = (commit.label for commit in target.commits.live())
-    offered = max((int(x.removeprefix(prefix)) for x in labels if x.startswith(prefix)), default=-1)
-    version = source.version()
-    if offered >= version:
+    last = next(target.commits.labelled(f"{step}-", ever=only_once), None)
+    offered = span_in(last.label).stop - 1 if last else -1
+    spans = list(source.layout(after=offered))
+    if not spans:
         return None
-    return Increment(source.read(after=offered), f"{prefix}{version}")
+    label = f"{step}-{span_label(range(spans[0].start, spans[-1].stop))}"
+    return Increment(source.read(after=offered), label)

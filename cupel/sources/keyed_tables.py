@@ -23,7 +23,7 @@ class KeyedTable:
     """
 
     def __init__(self, table: Table, keys: Sequence[str]):
-        self._columns = table.schema.names
+        self._columns = [name for name in table.schema.names if name != _REVISION]
         self._changes = table.with_columns(**{_REVISION: LONG})
         self._keys = keys
 

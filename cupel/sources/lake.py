@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.documents import parse
 from cupel.schemas import TABLE_SCHEMAS
+from cupel.sources.commits import CommitFolder
 from cupel.sources.files import Files
 from cupel.sources.quarantine import read_quarantine
 from cupel.sources.run_log import Run, read_run_log
@@ -26,13 +28,15 @@ class Lake:
     its changes go to `<root>/<name>/`. So a folder of table dumps is a lake as it stands.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, seeds: Mapping[str, Sequence[str]] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, origins: Mapping[str, Table] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._seeds = dict(seeds or {})
+        self._seeds = {
+            name: (table.data_paths(), table.added_columns())
+            for name, table in (origins or {}).items()
+        }
         self._files = Files(spark, self.root)
+        self._commits = cache(lambda name: CommitFolder(spark, self.path(name)))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -40,13 +44,17 @@ class Lake:
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """One of the standard tables, or a job's own table with the given schema."""
         dump = self.path(f"{name}.parquet")
-        seed = self._seeds.get(name) or ([dump] if self._files.exists(dump) else [])
-        return Table(self.spark, self.path(name), schema or TABLE_SCHEMAS[name], seed)
+        seed, added = self._seeds.get(name) or ([dump] if self._files.exists(dump) else [], [])
+        return Table(self.spark, self._commits(name), schema or TABLE_SCHEMAS[name], seed, added)
 
     @property
     def topic(self) -> Table:
         return self.table("topic_messages")
 
+    @property
+    def landing(self) -> Table:
+        return self.table("landing_files")
+
     @property
     def load_history(self) -> Table:
         return self.table("load_history")
@@ -86,8 +94,8 @@ class Lake:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
-    def start_run(self, job: str) -> Run:
-        return Run(self.spark, self.path("run_log"), job)
+    def start_run(self, job: str, attempt_no: int = 1, step_no: int = 1) -> Run:
+        return Run(self.spark, self.path("run_log"), job, attempt_no, step_no)
 
     def run_log(self) -> DataFrame:
         return read_run_log(self.spark, self.path("run_log"))
@@ -117,5 +125,4 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     source = Lake(spark, data_dir)
     if not Files(spark, source.root).exists(source.root):
         raise FileNotFoundError(f"There is no folder {data_dir}.")
-    seeds = {name: source.table(name).data_paths() for name in names}
-    return Lake(spark, scratch_path(spark), seeds)
+    return Lake(spark, scratch_path(spark), {name: source.table(name) for name in names})

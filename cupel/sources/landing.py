@@ -1,20 +1,16 @@
 """The landing store: one JSON document per username, and the history of loading them.
 
-Jobs see it as rows of (version_id, file_path, file_modification_time, file_text), whether they
-come from a table or from a folder of real files.
+It is a table of file versions: (version_id, file_path, file_modification_time, file_text).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from cupel.functions.documents import with_fields
 from cupel.functions.responses import NULL_PIECE
-from cupel.functions.times import utc_wall_clock
 from cupel.operators.latest import latest_per_key
-from cupel.sources.files import ANY_FILE_AGE, Files
 
 # The names that landing paths and the load history use.
 LANDING_PREFIX = "customer_details/"
@@ -25,8 +21,6 @@ LOAD_FAILED = "Load failed"
 
 VERSION_ORDER = ("file_modification_time", "version_id")
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 
 def landing_path(username: Column) -> Column:
     return F.concat(F.lit(LANDING_PREFIX), F.coalesce(username, F.lit(NULL_PIECE)), F.lit(".json"))
@@ -54,31 +48,3 @@ def stage_attempts(history: DataFrame) -> DataFrame:
 
 def was_loaded() -> Column:
     return F.col("load_status") == LOADED
-
-
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The real files in the profile folder under `root`, as file versions.
-
-    A file's content is read only if `file_text` is selected, so this also serves as a listing.
-    """
-    return _as_versions(spark, spark.read, root)
-
-
-def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """New files in the profile folder, as a stream. Overwritten ones are left to a refresh."""
-    return _as_versions(spark, spark.readStream.options(**ANY_FILE_AGE), root)
-
-
-def _as_versions(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
-) -> DataFrame:
-    folder = Files(spark, root).qualified(f"{root}/{LANDING_PREFIX}")
-    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    name = F.substr("path", F.lit(len(f"{folder}/") + 1))
-    path = F.concat(F.lit(LANDING_PREFIX), name)
-    return files.select(
-        F.xxhash64(path, "modificationTime", "length").alias("version_id"),
-        path.alias("file_path"),
-        utc_wall_clock("modificationTime").alias("file_modification_time"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,15 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import JSON_MICROSECONDS
-from cupel.schemas import TEXT, schema_of
-from cupel.sources.tables import SideOutput, Table
+from cupel.operators.joins import lookup
+from cupel.schemas import LONG, TEXT, schema_of
+from cupel.sources.commits import span_in
+from cupel.sources.frames import small_frame
+from cupel.sources.tables import SideOutput, Table, Written
 
 REJECTION = "rejection"
-_NAME = "quarantine"
+# The side outputs for rejected rows, and for those that have since been put right.
+QUARANTINE = "quarantine"
+RELEASED = "released"
+
 _DETAILS = schema_of(step=TEXT, reason=TEXT, record=TEXT)
+_MARKS = schema_of(rejection=_DETAILS)
+_LATER_BATCH = re.compile("batch-[1-9]")
 _RECORD_FORMAT = {"ignoreNullFields": "false", **JSON_MICROSECONDS}
 
 
+class RejectedRows(ValueError):
+    """A strict load was offered rows that it cannot use. They are now in the quarantine."""
+
+    def __init__(self, count: int):
+        super().__init__(f"{count} pending rows cannot be read and were quarantined.")
+        self.count = count
+
+
 def rejection(step: str, reason: Column, record: Sequence[str]) -> Column:
     """The mark of a rejected row, with its `record` columns as JSON. Null without a reason."""
     details = F.struct(
@@ -39,10 +56,59 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def to_quarantine() -> SideOutput:
     """The side output that takes the marked rows of a write."""
-    return SideOutput(_NAME, is_rejected())
+    return SideOutput(QUARANTINE, is_rejected())
+
+
+def append_screened(table: Table, rows: DataFrame, label: str, strict: bool = False) -> Written:
+    """Append the unmarked rows and quarantine the others.
+
+    If there are any others, a `strict` call only quarantines them, and fails. The next call with
+    this label then appends the unmarked rows.
+    """
+    withheld = f"withheld-{label}"
+    if table.has_write(withheld):
+        return table.append(accepted(rows), label)
+    if strict and not (rejects := rows.where(is_rejected())).isEmpty():
+        raise RejectedRows(table.append(rejects, withheld, to_quarantine()).set_aside)
+    return table.append(rows, label, to_quarantine())
 
 
 def read_quarantine(tables: Sequence[Table]) -> DataFrame:
-    """Each record rejected on its way into `tables`, once per step and reason."""
-    parts = (table.read_side_output(_NAME, schema_of(rejection=_DETAILS)) for table in tables)
-    return reduce(DataFrame.unionByName, parts).select(f"{REJECTION}.*").distinct()
+    """The step, reason and record of each row that `quarantined` finds in these tables."""
+    return reduce(DataFrame.unionByName, map(quarantined, tables)).select(f"{REJECTION}.*")
+
+
+def quarantined(table: Table) -> DataFrame:
+    """The marks of the rows rejected on their way into `table` and not released since.
+
+    A record comes as often as its source holds it, however often that source was offered.
+    """
+    marks = table.read_side_output(QUARANTINE, _MARKS, version="version")
+    if table.writes_with_output(RELEASED):
+        releases = table.read_side_output(RELEASED, _MARKS, version="version").groupBy(REJECTION)
+        marks = lookup(marks, releases.agg(F.max("version").alias("released")), [REJECTION])
+        marks = marks.where(F.col("version") > F.coalesce("released", F.lit(0)))
+    passes = _passes(table)
+    if len({row["pass"] for row in passes}) > 1:
+        schema = schema_of(**dict.fromkeys(("version", "pass"), LONG))
+        marks = lookup(marks, small_frame(table.spark, passes, schema), ["version"])
+        counts = marks.groupBy(REJECTION, "pass").count()
+        fullest = F.max(F.struct("count", "pass"))["pass"].alias("pass")
+        marks = lookup(marks, counts.groupBy(REJECTION).agg(fullest), [REJECTION, "pass"], "inner")
+    return marks.select(REJECTION)
+
+
+def _passes(table: Table) -> list[dict[str, int]]:
+    """For each write with rejects, its version and its `pass` over the source.
+
+    Within a pass no source row is offered twice. A write begins a new one unless its label shows
+    that it went on where the last had stopped: at later source versions, or a stream's next batch.
+    """
+    passes, start, read_up_to = [], 0, 1
+    for commit in table.writes_with_output(QUARANTINE):
+        span = span_in(commit.label)
+        if not (span.start >= read_up_to or _LATER_BATCH.match(commit.label)):
+            start = commit.version
+        passes.append({"version": commit.version, "pass": start})
+        read_up_to = max(span.stop, 1)
+    return passes

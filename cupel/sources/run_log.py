@@ -5,20 +5,25 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.schemas import LONG, TEXT, TIME, schema_of
+from cupel.schemas import INT, LONG, TEXT, TIME, schema_of
 from cupel.sources.files import Files
 from cupel.sources.frames import empty_frame
+from cupel.sources.quarantine import RejectedRows
 from cupel.sources.scratch import temporary_results
 from cupel.sources.tables import Written
 
 RUN_LOG = schema_of(
     run_id=TEXT,
     job=TEXT,
+    attempt_no=INT,
+    step_no=INT,
     step=TEXT,
     status=TEXT,
     rows=LONG,
@@ -26,41 +31,51 @@ RUN_LOG = schema_of(
     error=TEXT,
     finished_at=TIME,
 )
+GATE = "gate"
 
 _logger = logging.getLogger(__name__)
 
 
 class Run:
-    """One run of a job.
+    """One run of a job, whose steps are numbered on from `step_no`.
 
     Each record is one small JSON file written without a Spark job, so a failure can still be
     recorded when executors are what failed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: str):
+    def __init__(self, spark: SparkSession, folder: str, job: str, attempt_no: int, step_no: int):
         self.run_id = uuid.uuid4().hex
+        self.has_failed = False
         self._spark = spark
         self._job = job
+        self._attempt_no = attempt_no
+        self._step_numbers = count(step_no)
         self._folder = folder
         self._files = Files(spark, folder)
 
     def step(self, name: str, action: Callable[..., Written], *arguments: object) -> Written:
         """Call `action` and record how it went. A failure is recorded, then raised again."""
-        try:
-            with temporary_results(self._spark):
-                written = action(*arguments)
-        except Exception as error:
-            self.record(name, "failed", error=f"{type(error).__name__}: {error}")
-            raise
+        with self._recording_failure(name):
+            written = action(*arguments)
         self.record(name, "succeeded", written)
         return written
 
+    def gate(self, pending: Callable[..., bool | int], *arguments: object) -> bool:
+        """Record and return whether `pending` finds work; if it counts the rows, record those."""
+        with self._recording_failure(GATE):
+            found = pending(*arguments)
+        counted = Written() if isinstance(found, bool) else Written(found)
+        self.record(GATE, "open" if found else "closed", counted)
+        return bool(found)
+
     def record(
         self, step: str, status: str, written: Written = Written(), error: str | None = None
     ) -> None:
         entry = {
             "run_id": self.run_id,
             "job": self._job,
+            "attempt_no": self._attempt_no,
+            "step_no": next(self._step_numbers),
             "step": step,
             "status": status,
             "rows": written.rows,
@@ -71,6 +86,17 @@ class Run:
         _logger.info("%(job)s, %(step)s: %(status)s; wrote %(rows)d, rejected %(rejected)d", entry)
         self._files.create(f"{self._folder}/{uuid.uuid4().hex}.json", json.dumps(entry) + "\n")
 
+    @contextmanager
+    def _recording_failure(self, step: str) -> Iterator[None]:
+        try:
+            with temporary_results(self._spark):
+                yield
+        except Exception as error:
+            rejected = error.count if isinstance(error, RejectedRows) else 0
+            self.record(step, "failed", Written(0, rejected), f"{type(error).__name__}: {error}")
+            self.has_failed = True
+            raise
+
 
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark, folder).exists(folder):

@@ -1,25 +1,32 @@
-"""Parquet tables with a fixed schema and all-or-nothing appends and replacements."""
+"""Parquet tables with all-or-nothing appends, replacements and compactions."""
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import dropwhile
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from cupel.schemas import schema_of
-from cupel.sources.commits import Commit, CommitFolder
+from cupel.sources.commits import Commit, CommitFolder, Kind, span_label
+from cupel.sources.files import Footprint
 from cupel.sources.frames import empty_frame
 
 _OUTPUT = "output"
 _ROWS = "rows"
+_ADDED_COLUMNS = "_ADDED_COLUMNS"
 # A backlog is streamed in batches of this size, so that a stop loses no more work than that.
 _BYTES_PER_BATCH = 2**40
+_SMALL_FILE_BYTES = 32 * 2**20
+_COMPACTED_FILE_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,70 +42,121 @@ class Written:
 
 @dataclass(frozen=True)
 class SideOutput:
-    """Diverts the rows that meet `condition` from the table into an output called `name`.
+    """Diverts the rows that meet `condition` from the table into the output called `name`.
 
     Both come from one pass over the data and become visible together, so a stop can neither
     lose nor double a row that is quarantined or archived.
     """
 
-    name: str
+    name: str | Column
     condition: Column
 
 
 class Table:
-    """A table under `path`, starting from the read-only Parquet files or folders in `seed`."""
+    """A table in `commits`, starting from the read-only Parquet files or folders in `seed`.
+
+    Every write must have the columns of `schema`. The `added` columns follow them, and are null in
+    rows that were written without.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, seed: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        commits: CommitFolder,
+        schema: StructType,
+        seed: Sequence[str] = (),
+        added: Sequence[StructField] = (),
     ):
         self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.commits = CommitFolder(spark, path)
+        self.path = commits.path
+        self.commits = commits
+        self._required = schema
         self._seed = list(seed)
+        self._declared = list(added)
 
     def __repr__(self) -> str:
         return f"Table({self.path!r})"
 
+    @property
+    def schema(self) -> StructType:
+        return StructType(self._required.fields + self.added_columns())
+
+    def added_columns(self) -> list[StructField]:
+        stored, newest = [], next(self.commits.newest_first(), None)
+        if newest and _ADDED_COLUMNS in self.commits.contents(newest):
+            note = self.commits.files.read_text(f"{newest.path}/{_ADDED_COLUMNS}")
+            stored = StructType.fromJson(json.loads(note)).fields
+        return list({field.name: field for field in stored + self._declared}.values())
+
+    def with_columns(self, **types: DataType) -> Table:
+        """The same table with further columns, which its next write adds for good."""
+        added = self._declared + schema_of(**types).fields
+        return Table(self.spark, self.commits, self._required, self._seed, added)
+
     def exists(self) -> bool:
         return bool(self._seed or self.version())
 
     def version(self) -> int:
-        """The number of the last completed write; the seed is version 0."""
-        return next((commit.version for commit in self.commits.newest_first()), 0)
+        """The number of the last write that changed the rows; the seed is version 0."""
+        return next((commit.covers[-1] for commit in self.commits.newest_first()), 0)
+
+    def find_write(self, label: str) -> Commit | None:
+        return next((c for c in self.commits.labelled(label) if c.label == label), None)
 
     def has_write(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits.live())
+        return self.find_write(label) is not None
+
+    def layout(self, after: int = -1) -> dict[range, list[str]]:
+        """Where the current rows of the versions after `after` lie, by runs of versions."""
+        live = self.commits.live(after)
+        is_seeded = after < 0 and not (live and 0 in live[0].covers)
+        seed = {range(1): self._seed} if is_seeded else {}
+        return seed | {commit.covers: self._output_paths([commit], _ROWS) for commit in live}
 
     def data_paths(self, after: int = -1) -> list[str]:
-        """Where the current rows lie that were written after version `after`."""
-        live = self.commits.live()
-        seeded = after < 0 and not (live and live[0].replaces)
-        newer = [commit for commit in live if commit.version > after]
-        return (self._seed if seeded else []) + self._output_paths(newer, _ROWS)
+        return [path for paths in self.layout(after).values() for path in paths]
 
-    def superseded_paths(self) -> list[str]:
-        """Folders of replaced rows, which a retention policy may remove."""
-        replaced = set(self.commits.newest_first()) - set(self.commits.live())
-        return self._output_paths(sorted(replaced), _ROWS)
+    def footprint(self) -> Footprint:
+        """The number and size of the files that hold the current rows."""
+        return self.commits.files.footprint(self.data_paths())
 
-    def with_columns(self, **types: DataType) -> Table:
-        """The same table with further columns; rows written without them read as null."""
-        wider = StructType(self.schema.fields + schema_of(**types).fields)
-        return Table(self.spark, self.path, wider, self._seed)
+    def superseded_paths(self) -> list[str]:
+        """The data that no read uses any more, which a retention policy may remove."""
+        counted = set(self.commits.since_reset())
+        stored = list(self._seed)
+        for commit in sorted(self.commits.newest_first()):
+            stored += self._output_paths([commit], _ROWS if commit in counted else None)
+        current = set(self.data_paths())
+        return [path for path in stored if path not in current]
 
     def read(self, after: int = -1) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
+        """The rows as of now, or those since version `after` and any compacted along with them.
+
+        Later writes do not change the returned frame.
+        """
         return self._scan(self.data_paths(after), self.schema)
 
-    def read_side_output(self, name: str, schema: StructType) -> DataFrame:
-        """Everything that writes to this table ever diverted into the output `name`."""
-        return self._scan(self._output_paths(self.commits.newest_first(), name), schema)
+    def read_writes(self, commits: Iterable[Commit], schema: StructType | None = None) -> DataFrame:
+        """All that these writes were given, diverted rows included."""
+        return self._scan(self._output_paths(commits), schema or self.schema)
+
+    def read_side_output(self, name: str, schema: StructType, version: str = "") -> DataFrame:
+        """What writes diverted into the output `name`; `version` names a column for their own."""
+        paths = self._output_paths(self.commits.since_reset(), name)
+        rows = self._scan(paths, schema)
+        if not version:
+            return rows
+        file = F.col("_metadata.file_path") if paths else F.lit(None)
+        number = F.regexp_extract(file, rf"/v(\d+)-[^/]*/{_OUTPUT}=[^/]*/[^/]*$", 1)
+        return rows.withColumn(version, number.cast("long"))
+
+    def writes_with_output(self, name: str) -> list[Commit]:
+        return [c for c in self.commits.since_reset() if self._output_paths([c], name)]
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as of now, as a stream; a resumed query gets those that it has not yet seen.
 
-        After a replacing write, these are all of the table's rows.
+        Rows that a replacement or a compaction has rewritten come again.
         """
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
@@ -117,48 +175,91 @@ class Table:
         if not self.exists():
             self.truncate()
 
-    def append(self, rows: DataFrame, label: str = "", aside: SideOutput | None = None) -> Written:
-        """Add `rows`, unless the table already holds a write with this `label`."""
-        return self._write(rows, False, label, aside)
+    def append(
+        self, rows: DataFrame, label: str = "", aside: SideOutput | None = None, **more: DataFrame
+    ) -> Written:
+        """Add `rows` and `more` side outputs, unless the table holds a write with this `label`."""
+        return self._write(Kind.APPEND, rows, label, aside, more)
 
     def replace(self, rows: DataFrame, label: str = "", aside: SideOutput | None = None) -> Written:
         """Make `rows`, which may be computed from this table, its whole content."""
-        return self._write(rows, True, label, aside)
+        return self._write(Kind.REPLACE, rows, label, aside, {})
+
+    def reset(self, rows: DataFrame, label: str, **side_outputs: DataFrame) -> Written:
+        """Replace the side outputs along with the rows, so that no earlier file stays in use."""
+        return self._write(Kind.RESET, rows, label, None, side_outputs)
 
     def truncate(self) -> None:
         self.replace(empty_frame(self.spark, self.schema))
 
     def compact(self) -> Written:
-        """Rewrite many small appends as evenly sized files."""
-        return self.replace(self.read().hint("rebalance"))
+        """Merge the files of the writes from the first one with small files on.
+
+        The table's version and labels stay, so no load takes the rewritten rows for new ones.
+        """
+        files = self.commits.files
+
+        def is_large(part: tuple[range, list[str]]) -> bool:
+            size = files.footprint(part[1])
+            return size.bytes >= size.files * _SMALL_FILE_BYTES
+
+        parts = list(dropwhile(is_large, self.layout().items()))
+        paths = [path for _, paths in parts for path in paths]
+        size = files.footprint(paths)
+        wanted = math.ceil(size.bytes / _COMPACTED_FILE_BYTES)
+        if size.files <= wanted:
+            return Written()
+        label = span_label(range(parts[0][0].start, parts[-1][0].stop))
+        rows = self._scan(paths, self.schema).coalesce(wanted)
+        return self._write(Kind.COMPACT, rows, label, None, {})
 
     def _write(
-        self, rows: DataFrame, replaces: bool, label: str, aside: SideOutput | None
+        self,
+        kind: Kind,
+        rows: DataFrame,
+        label: str,
+        aside: SideOutput | None,
+        more: dict[str, DataFrame],
     ) -> Written:
         if label and self.has_write(label):
             return Written()
-        self._check_columns(rows)
+        added = self.added_columns()
+        self._check_columns(rows, added)
         counts = Observation()
         diverted = aside.condition if aside else F.lit(False)
         rows = rows.observe(counts, F.count("*").alias("all"), F.count_if(diverted).alias("aside"))
-        with self.commits.commit(replaces=replaces, label=label) as folder:
+        with self.commits.commit(kind, label) as folder:
             if aside:
                 output = F.when(diverted, aside.name).otherwise(_ROWS)
                 rows.withColumn(_OUTPUT, output).write.partitionBy(_OUTPUT).parquet(folder)
             else:
                 rows.write.parquet(f"{folder}/{_OUTPUT}={_ROWS}")
+            for name, output_rows in more.items():
+                output_rows.write.parquet(f"{folder}/{_OUTPUT}={name}")
+            if added:
+                self.commits.files.create(f"{folder}/{_ADDED_COLUMNS}", StructType(added).json())
         seen = counts.get
         return Written(seen["all"] - seen["aside"], seen["aside"])
 
-    def _check_columns(self, rows: DataFrame) -> None:
-        """The table's columns must come first; any others are there for the side output."""
-        expected = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        if rows.dtypes[: len(expected)] != expected:
-            raise TypeError(f"{self.path} holds {expected}, but was given {rows.dtypes}")
-
-    def _output_paths(self, commits: Iterable[Commit], name: str) -> list[str]:
-        paths = (f"{commit.path}/{_OUTPUT}={name}" for commit in commits)
-        return [path for path in paths if self.commits.files.exists(path)]
+    def _check_columns(self, rows: DataFrame, added: list[StructField]) -> None:
+        """The required columns must come first; unknown ones are there for the side output."""
+        required, optional = (
+            [(field.name, field.dataType.simpleString()) for field in fields]
+            for fields in (self._required, added)
+        )
+        given = dict(rows.dtypes)
+        is_mistyped = any(given.get(name, kind) != kind for name, kind in optional)
+        if is_mistyped or rows.dtypes[: len(required)] != required:
+            raise TypeError(f"{self.path} holds {required + optional}, but was given {rows.dtypes}")
+
+    def _output_paths(self, commits: Iterable[Commit], name: str | None = None) -> list[str]:
+        """The folders of one output of these writes, or of all their outputs."""
+        return [
+            f"{commit.path}/{entry}"
+            for commit in commits
+            for entry in self.commits.contents(commit)
+            if (entry == f"{_OUTPUT}={name}" if name else entry.startswith(f"{_OUTPUT}="))
+        ]
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:

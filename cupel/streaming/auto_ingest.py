@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.plans.landing_store import take_in_folder
 from cupel.plans.staging import stage_files
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import profile_files
+from cupel.sources.run_log import Run
 from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
 from cupel.streaming.runner import run_stream
 
 
-def auto_ingest(lake: Lake, versions: DataFrame) -> Written:
+def auto_ingest(lake: Lake, versions: DataFrame, run: Run | None = None) -> Written:
     """Stage every version in the stream that has not been loaded, even if overwritten since."""
-    run = lake.start_run("auto_ingest")
+    stream = partial(run_stream, lake, "auto_ingest", profile_files(versions))
+    return (run or lake.start_run("auto_ingest")).step("stage", stream, partial(stage_files, lake))
+
+
+def watch_folder(lake: Lake, root: str) -> Written:
+    """Stage every file of a real landing folder that is new or has changed since the last call."""
+    run = lake.start_run("watch")
+    run.step("land", take_in_folder, lake, root)
+    return auto_ingest(lake, lake.landing.stream(), run)
 
-    def stage_batch(batch: DataFrame, label: str) -> Written:
-        return run.step("stage", lambda: stage_files(lake, batch, label=label))
 
-    return run_stream(lake, "auto_ingest", profile_files(versions), stage_batch)
+def with_staged_profiles(attempts: DataFrame, stage: DataFrame) -> DataFrame:
+    """Load attempts with the `id` and `username` of the document that each one staged."""
+    staged = staged_fields(stage, ["id", "username"]).select("version_id", "id", "username")
+    return attempts.join(staged, "version_id", "left")
 
 
 def landing_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +40,4 @@ def landing_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = working_copy(spark, data_dir, "load_history")
     auto_ingest(lake, stream_table(spark, data_dir, "landing_files"))
     attempts = lake.load_history.read(after=0).select("version_id", "file_path", "load_status")
-    staged = staged_fields(lake.stage.read(), ["id", "username"])
-    return attempts.join(staged.select("version_id", "id", "username"), "version_id", "left")
+    return with_staged_profiles(attempts, lake.stage.read())

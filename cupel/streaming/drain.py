@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import utc_now
+from cupel.operators.joins import stack, with_known_keys
 from cupel.operators.latest import latest_per_key
-from cupel.plans.staging import stage_files
-from cupel.schemas import DEAD_LETTERS, LONG, TEXT, TIME, schema_of
+from cupel.plans.landing_store import add_versions
+from cupel.schemas import BYTES, DEAD_LETTERS, LONG, TEXT, TIME, schema_of
 from cupel.sources.increments import next_increment
 from cupel.sources.lake import Lake, stream_table, working_copy
 from cupel.sources.landing import landing_path
@@ -26,66 +27,41 @@ from cupel.sources.topic import (
 )
 from cupel.streaming.ledger import consume_once
 
-LANDING_WRITES = schema_of(
-    file_path=TEXT,
-    published_at=TIME,
-    topic_partition=LONG,
-    topic_offset=LONG,
-    id=TEXT,
-    file_text=TEXT,
-    messages=LONG,
+# The columns by which a landed version names its message.
+MESSAGE_COLUMNS = {"published_at": TIME, "topic_partition": LONG, "topic_offset": LONG}
+
+_LEDGER = schema_of(
+    file_path=TEXT, **MESSAGE_COLUMNS, id=TEXT, file_text=TEXT, reason=TEXT, payload=BYTES
 )
 _POSITIONS = schema_of(topic_partition=LONG, next_offset=LONG)
-_OFFSET_BITS = 48
 
 
 def drain_topic(lake: Lake, messages: DataFrame, run: Run | None = None) -> Written:
     """Land the stream `messages` from where the landing group stopped, until it is drained.
 
-    Returns how many messages were landed and how many went to the dead letters.
+    Each path that was written to gains one version in the landing store. Returns how many messages
+    were landed and how many went to the dead letters.
     """
     return (run or lake.start_run("drain")).step("drain", _drain, lake, messages)
 
 
 def landed_documents(lake: Lake) -> DataFrame:
-    """The document now at each path, the message that it came from, and all `messages` there.
-
-    Each batch stores its own winner per path and the overall winner is chosen here, so a late
-    message cannot overwrite a newer one.
-    """
-    writes = _landing_writes(lake)
-    if len(writes.data_paths()) <= 1:
-        return writes.read()
-    rows = writes.read().withColumnRenamed("messages", "in_batch")
-    latest = latest_per_key(rows, ["file_path"], MESSAGE_ORDER, messages=F.sum("in_batch"))
-    return latest.drop("in_batch")
-
-
-def stage_landed_documents(lake: Lake) -> Written:
-    """Stage the documents landed since the last call, unless a newer message holds their path."""
-    writes = _landing_writes(lake)
-    increment = next_increment(writes, lake.load_history, "landing")
-    if increment is None:
-        return Written()
-    current = increment.rows
-    if len(writes.data_paths()) > 1:
-        claims = writes.read().select("file_path", *MESSAGE_ORDER)
-        winners = latest_per_key(claims, ["file_path"], MESSAGE_ORDER)
-        current = current.join(winners, list(MESSAGE_KEY), "left_semi")
-    message_number = F.shiftleft("topic_partition", _OFFSET_BITS).bitwiseXOR(F.col("topic_offset"))
-    files = current.select(
-        message_number.alias("version_id"),
-        "file_path",
-        F.col("published_at").alias("file_modification_time"),
-        "file_text",
-    )
-    return stage_files(lake, files, label=increment.label)
+    """The winning message of each path that any drain wrote to, and all `messages` there."""
+    usable = _usable(_ledger(lake).read())
+    return latest_per_key(usable, ["file_path"], MESSAGE_ORDER, messages=F.count("*"))
 
 
 def _drain(lake: Lake, messages: DataFrame) -> Written:
-    positioned = messages.join(_start_positions(lake), "topic_partition", "left")
+    describe = partial(_sort_out, _start_positions(lake))
+    drained = consume_once(lake, "drain", messages, describe, partial(_settle_batch, lake))
+    _land_winners(lake)
+    return drained
+
+
+def _sort_out(positions: DataFrame, messages: DataFrame) -> DataFrame:
+    unread = messages.join(positions, "topic_partition", "left").where(is_unread())
     usable = F.col("reason").isNull()
-    sorted_out = screen_messages(positioned.where(is_unread()), ["id"]).select(
+    return screen_messages(unread, ["id"]).select(
         landing_path(F.col("username")).alias("file_path"),
         *MESSAGE_ORDER,
         "id",
@@ -93,11 +69,32 @@ def _drain(lake: Lake, messages: DataFrame) -> Written:
         "reason",
         F.when(~usable, F.col("payload")).alias("payload"),
     )
-    return consume_once(lake, "drain", sorted_out, partial(_land_batch, lake))
 
 
-def _landing_writes(lake: Lake) -> Table:
-    return lake.table("landing_writes", LANDING_WRITES)
+def _ledger(lake: Lake) -> Table:
+    return lake.table("drain_ledger", _LEDGER)
+
+
+def _usable(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("reason").isNull()).drop("reason", "payload")
+
+
+def _land_winners(lake: Lake) -> None:
+    """Land each path's newest message since the last call, unless a newer one is there already."""
+    store = lake.landing.with_columns(**MESSAGE_COLUMNS)
+    increment = next_increment(_ledger(lake), store, "drain", only_once=True)
+    if increment is None:
+        return
+    offers = _usable(increment.rows).drop("id")
+    if next(store.commits.labelled("drain-", ever=True), None):
+        oldest = offers.agg(F.min("published_at")).scalar()
+        rivals = store.read().where(F.col("published_at") >= oldest)
+        rivals = with_known_keys(rivals.select("file_path", *MESSAGE_ORDER), offers, ["file_path"])
+        offers = stack(offers, rivals)
+    # A landed version comes without its text, and beats an offer of the same message.
+    offers = offers.withColumn("is_landed", F.col("file_text").isNull())
+    winners = latest_per_key(offers, ["file_path"], [*MESSAGE_ORDER, "is_landed"])
+    add_versions(lake, store, winners.where("NOT is_landed").drop("is_landed"), increment.label)
 
 
 def _group_positions(commits: DataFrame) -> DataFrame:
@@ -113,26 +110,25 @@ def _start_positions(lake: Lake) -> DataFrame:
     return start.read()
 
 
-def _land_batch(lake: Lake, messages: DataFrame, label: str) -> Written:
-    usable = F.col("reason").isNull()
-    landed, rejected = messages.agg(F.count_if(usable), F.count("reason")).first()
-    documents = messages.where(usable).drop("reason", "payload")
-    winners = latest_per_key(documents, ["file_path"], MESSAGE_ORDER, messages=F.count("*"))
-    _landing_writes(lake).append(winners, label)
-    if rejected:
-        dead_letters = messages.where(~usable).select(*DEAD_LETTERS.names)
-        lake.table("dead_letters").append(dead_letters, label)
-    _commit_progress(lake, messages, label)
-    return Written(landed, rejected)
-
-
-def _commit_progress(lake: Lake, messages: DataFrame, label: str) -> None:
-    """Log the group's new positions. This comes last, once the messages are stored."""
-    log = lake.table("offset_commits")
+def _settle_batch(lake: Lake, messages: DataFrame, label: str) -> Written:
+    """Store the dead letters, and then, as all messages are stored, the group's new positions."""
+    dead_letters = messages.where(F.col("reason").isNotNull()).select(*DEAD_LETTERS.names)
+    lake.table("dead_letters").append(dead_letters, label)
+
+    log, counts = lake.table("offset_commits"), Observation()
+    if log.has_write(label):
+        return Written()
     commits = log.read()
-    reached = messages.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("reached"))
+    reached = messages.groupBy("topic_partition").agg(
+        (F.max("topic_offset") + 1).alias("reached"),
+        F.count_if(F.col("reason").isNull()).alias("landed"),
+        F.count("reason").alias("rejected"),
+    )
+    reached = reached.join(_group_positions(commits), "topic_partition", "left").observe(
+        counts, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("landed", "rejected"))
+    )
     last_id = F.coalesce(commits.agg(F.max("commit_id")).scalar(), F.lit(0))
-    new_commits = reached.join(_group_positions(commits), "topic_partition", "left").select(
+    new_commits = reached.select(
         (last_id + 1 + F.monotonically_increasing_id()).alias("commit_id"),
         F.lit(LANDING_GROUP).alias("consumer_group"),
         "topic_partition",
@@ -140,6 +136,7 @@ def _commit_progress(lake: Lake, messages: DataFrame, label: str) -> None:
         utc_now().alias("committed_at"),
     )
     log.append(new_commits, label)
+    return Written(counts.get["landed"], counts.get["rejected"])
 
 
 def topic_drain(spark: SparkSession, data_dir: str) -> DataFrame:

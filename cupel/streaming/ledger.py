@@ -2,7 +2,9 @@
 
 A streaming `dropDuplicates` would send every copy of a message to one task, and without a watermark
 keep every position in executor state for ever. Here copies are merged before the shuffle, and the
-positions that a consumer has seen are a narrow table, its ledger.
+messages that a consumer has taken are a table, its ledger, with one write per batch. The range of
+offsets that each write holds in each partition is kept beside it, so a batch is compared only with
+the writes that it overlaps: with none, if it arrives in order.
 """
 
 from __future__ import annotations
@@ -16,29 +18,41 @@ from cupel.operators.joins import without_known_keys
 from cupel.schemas import LONG, schema_of
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake
-from cupel.sources.scratch import materialize
-from cupel.sources.tables import Written
+from cupel.sources.tables import Table, Written
 from cupel.sources.topic import MESSAGE_KEY
 from cupel.streaming.runner import BatchWriter, run_stream
 
-_LEDGER = schema_of(**dict.fromkeys(MESSAGE_KEY, LONG))
+# Turns messages into the rows that a consumer keeps of them, with their partitions and offsets.
+Describer = Callable[[DataFrame], DataFrame]
 
+_EXTENTS = schema_of(topic_partition=LONG, first_offset=LONG, last_offset=LONG, version=LONG)
 
-def consume_once(lake: Lake, name: str, messages: DataFrame, write_batch: BatchWriter) -> Written:
-    """Like `run_stream`, but hand on only the messages that no earlier batch has brought.
 
-    The ledger is written last, so `write_batch` must label its writes to survive a replay.
+def consume_once(
+    lake: Lake,
+    name: str,
+    messages: DataFrame,
+    describe: Describer,
+    write_batch: BatchWriter = lambda _fresh, _label: Written(),
+) -> Written:
+    """Keep what `describe` makes of each message, once, in the table `<name>_ledger`.
+
+    Each batch's new rows are then read back for `write_batch`, which gets the very same rows again
+    after a stop and so must label its writes.
     """
-    ledger = lake.table(f"{name}_ledger", _LEDGER)
+    ledger = lake.table(f"{name}_ledger", describe(messages).schema)
+    extents = lake.table(f"{name}_extents", _EXTENTS)
 
     def write_fresh(batch: DataFrame, label: str) -> Written:
-        arrived = materialize(batch.distinct())
-        lowest = arrived.agg(F.min("topic_offset")).scalar()
-        seen = ledger.read().where(F.col("topic_offset") >= lowest)
-        fresh = without_known_keys(arrived, seen, MESSAGE_KEY)
-        written = write_batch(fresh, label)
-        ledger.append(fresh.select(*MESSAGE_KEY), label)
-        return written
+        if not ledger.has_write(label):
+            arrived = describe(batch).distinct()
+            seen = _overlapping_rows(batch, ledger, extents)
+            ledger.append(without_known_keys(arrived, seen, MESSAGE_KEY), label)
+        write = ledger.find_write(label)
+        fresh = ledger.read_writes([write])
+        held = _extents(fresh).withColumn("version", F.lit(write.version).cast("long"))
+        extents.replace(extents.read().union(held).coalesce(1), label)
+        return write_batch(fresh, label)
 
     return run_stream(lake, name, messages, write_fresh)
 
@@ -47,22 +61,40 @@ def maintain_totals(
     lake: Lake,
     name: str,
     messages: DataFrame,
+    describe: Describer,
     keys: Sequence[str],
     /,
     **totals: Callable[[str], Column],
 ) -> DataFrame:
     """Keep totals per key up to date in the table `name`, and read it.
 
-    Each total is a column of `messages` with an aggregate, such as a sum or a maximum, that can
+    Each total is a column from `describe` with an aggregate, such as a sum or a maximum, that can
     also merge the stored total with the new messages' values.
     """
     columns = [*keys, *totals]
-    table = KeyedTable(lake.table(name, messages.select(*columns).schema), keys)
+    table = KeyedTable(lake.table(name, describe(messages).select(*columns).schema), keys)
 
     def add(fresh: DataFrame, label: str) -> Written:
         both = fresh.select(*columns).unionByName(table.read(only=fresh))
         merged = (merge(column).alias(column) for column, merge in totals.items())
         return table.upsert(both.groupBy(*keys).agg(*merged), label)
 
-    consume_once(lake, name, messages, add)
+    consume_once(lake, name, messages, describe, add)
     return table.read()
+
+
+def _extents(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("topic_partition").agg(
+        F.min("topic_offset").alias("first_offset"), F.max("topic_offset").alias("last_offset")
+    )
+
+
+def _overlapping_rows(batch: DataFrame, ledger: Table, extents: Table) -> DataFrame:
+    """The rows of the ledger's writes that may hold one of the batch's messages."""
+    versions = set()
+    if extents.exists():
+        arrived = _extents(batch).toDF("topic_partition", "lowest", "highest")
+        pairs = extents.read().join(arrived, "topic_partition")
+        overlaps = pairs.where("lowest <= last_offset AND first_offset <= highest")
+        versions = {row.version for row in overlaps.select("version").distinct().collect()}
+    return ledger.read_writes(ledger.commits.newest_first(lambda write: write.version in versions))

@@ -21,15 +21,18 @@ IDLE_SECONDS = 60
 
 def track_hourly_intake(lake: Lake, messages: DataFrame) -> DataFrame:
     """Keep the volume of each clock hour up to date, and return it."""
-    measured = screen_messages(messages).select(
-        *MESSAGE_KEY,
-        F.window("published_at", "1 hour")["start"].alias("hour_start"),
-        F.lit(1).cast("long").alias("messages"),
-        F.col("reason").isNotNull().cast("long").alias("unusable"),
-        F.coalesce(F.length("payload"), F.lit(0)).cast("long").alias("payload_bytes"),
-    )
+
+    def volumes(batch: DataFrame) -> DataFrame:
+        return screen_messages(batch).select(
+            *MESSAGE_KEY,
+            F.window("published_at", "1 hour")["start"].alias("hour_start"),
+            F.lit(1).cast("long").alias("messages"),
+            F.col("reason").isNotNull().cast("long").alias("unusable"),
+            F.coalesce(F.length("payload"), F.lit(0)).cast("long").alias("payload_bytes"),
+        )
+
     totals = dict.fromkeys(("messages", "unusable", "payload_bytes"), F.sum)
-    return maintain_totals(lake, "hourly_intake", measured, ["hour_start"], **totals)
+    return maintain_totals(lake, "hourly_intake", messages, volumes, ["hour_start"], **totals)
 
 
 def track_load_alerts(lake: Lake, history: DataFrame) -> DataFrame:
@@ -54,15 +57,19 @@ def track_bursts(lake: Lake, messages: DataFrame) -> DataFrame:
     slot. That spreads a busy partition over many tasks, and a late message only updates its slot,
     even if it joins two bursts into one.
     """
-    timed = messages.select(
-        *MESSAGE_KEY,
-        F.window("published_at", f"{IDLE_SECONDS} seconds")["start"].alias("slot"),
-        F.col("published_at").alias("first_at"),
-        F.col("published_at").alias("last_at"),
-        F.lit(1).cast("long").alias("messages"),
-    )
+
+    def activity(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            *MESSAGE_KEY,
+            F.window("published_at", f"{IDLE_SECONDS} seconds")["start"].alias("slot"),
+            F.col("published_at").alias("first_at"),
+            F.col("published_at").alias("last_at"),
+            F.lit(1).cast("long").alias("messages"),
+        )
+
+    keys = ["topic_partition", "slot"]
     totals = {"first_at": F.min, "last_at": F.max, "messages": F.sum}
-    slots = maintain_totals(lake, "topic_activity", timed, ["topic_partition", "slot"], **totals)
+    slots = maintain_totals(lake, "topic_activity", messages, activity, keys, **totals)
     return _join_slots(slots)
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.cleaning import short_id
-from cupel.operators.joins import flag_known_keys, without_known_keys
+from cupel.operators.joins import lookup
 from cupel.schemas import BOOLEAN, LONG, TEXT, TIME, schema_of
 from cupel.sources.keyed_tables import KeyedTable
 from cupel.sources.lake import Lake, stream_table, working_copy
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, temporary_results
 from cupel.sources.tables import Written
 from cupel.sources.topic import MESSAGE_KEY, MESSAGE_ORDER, identified_messages
-from cupel.streaming.ledger import maintain_totals
+from cupel.streaming.ledger import consume_once, maintain_totals
 from cupel.streaming.runner import run_stream
 
 _NATIONALITIES = schema_of(id=TEXT, nationality=TEXT)
@@ -25,15 +25,18 @@ _ANNOUNCEMENTS = schema_of(
 
 def track_profiles(lake: Lake, messages: DataFrame) -> DataFrame:
     """Keep the register of profile ids up to date, and return it."""
-    sightings = identified_messages(messages, ["username"]).select(
-        *MESSAGE_KEY,
-        "id",
-        F.lit(1).cast("long").alias("messages"),
-        F.col("published_at").alias("first_seen"),
-        F.struct(*MESSAGE_ORDER, "username").alias("newest"),
-    )
+
+    def sightings(batch: DataFrame) -> DataFrame:
+        return identified_messages(batch, ["username"]).select(
+            *MESSAGE_KEY,
+            "id",
+            F.lit(1).cast("long").alias("messages"),
+            F.col("published_at").alias("first_seen"),
+            F.struct(*MESSAGE_ORDER, "username").alias("newest"),
+        )
+
     totals = {"messages": F.sum, "first_seen": F.min, "newest": F.max}
-    return maintain_totals(lake, "profile_register", sightings, ["id"], **totals).select(
+    return maintain_totals(lake, "profile_register", messages, sightings, ["id"], **totals).select(
         "id",
         "messages",
         "first_seen",
@@ -70,20 +73,21 @@ def track_nationalities(lake: Lake, messages: DataFrame) -> DataFrame:
 def announce_unseen_profiles(lake: Lake, messages: DataFrame) -> DataFrame:
     """Announce each message whose id bronze lacks, and return all announcements.
 
-    The table of announcements itself filters out redeliveries, so the stream keeps no state.
+    The announcements are the consumer's ledger, and so filter out redeliveries themselves.
     """
-    announcements = lake.table("unseen_profiles", _ANNOUNCEMENTS)
-
-    def announce(batch: DataFrame, label: str) -> Written:
-        unseen = without_known_keys(batch, lake.bronze.read(), ["id"]).distinct()
-        fresh = without_known_keys(unseen, announcements.read(), MESSAGE_KEY)
-        keyed = fresh.withColumn("short_id", short_id(F.col("id")))
-        taken = lake.silver.read().select(F.col("id").alias("short_id"))
-        flagged = flag_known_keys(keyed, taken, ["short_id"], "short_id_taken")
-        return announcements.append(flagged.select(*_ANNOUNCEMENTS.names), label)
-
-    run_stream(lake, "unseen_profiles", identified_messages(messages), announce)
-    return announcements.read()
+    with temporary_results(lake.spark):
+        loaded = materialize(lake.bronze.read().select("id").distinct())
+        taken = materialize(lake.silver.read().select(F.col("id").alias("short_id")).distinct())
+
+        def announcements(batch: DataFrame) -> DataFrame:
+            unseen = lookup(identified_messages(batch), loaded, ["id"], "left_anti")
+            keyed = unseen.withColumn("short_id", short_id(F.col("id")))
+            flagged = lookup(keyed, taken.withColumn("mark", F.lit(True)), ["short_id"])
+            is_taken = F.col("mark").isNotNull().alias("short_id_taken")
+            return flagged.select(*MESSAGE_KEY, "id", "published_at", is_taken)
+
+        consume_once(lake, "unseen_profiles", messages, announcements)
+    return lake.table("unseen_profiles_ledger", _ANNOUNCEMENTS).read()
 
 
 def stream_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

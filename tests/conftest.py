@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from cupel import Lake, build_session
+from cupel.sources.files import Files
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -29,13 +31,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def given_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def given_dir(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +79,29 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def run_with_stops(monkeypatch):
+    """Runs a job until it ends, stopping it once just before each table's write completes."""
+    create, stopped = Files.create, []
+
+    def create_or_stop(files, path, text=""):
+        table = re.search(r"([^/]+)/[^/]+/_COMMITTED$", path)
+        if table and table[1] not in stopped:
+            stopped.append(table[1])
+            raise OSError("made-up outage")
+        create(files, path, text)
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(Files, "create", create_or_stop)
+            while True:
+                try:
+                    job()
+                    return stopped
+                except Exception as error:
+                    if "made-up outage" not in str(error):
+                        raise
+
+    return run

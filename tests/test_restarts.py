@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter
 
 import pytest
@@ -11,8 +10,7 @@ from pyspark import TaskContext
 
 from cupel.plans import backfill, daily, export, maintenance, medallion, merges, plain_sql, staging
 from cupel.plans.gold import assign_trackers
-from cupel.schemas import LONG, SILVER
-from cupel.sources.files import Files
+from cupel.schemas import SILVER
 from cupel.sources.lake import LAYER_TABLES, read_table, working_copy
 from cupel.sources.tables import Written
 from cupel.streaming import drain, loads, registers
@@ -31,32 +29,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def run_with_stops(monkeypatch):
-    """Runs a job until it ends, stopping it once just before each table's write completes."""
-    create, stopped = Files.create, []
-
-    def create_or_stop(files, path, text=""):
-        table = re.search(r"([^/]+)/[^/]+/_COMMITTED$", path)
-        if table and table[1] not in stopped:
-            stopped.append(table[1])
-            raise OSError("made-up outage")
-        create(files, path, text)
-
-    def run(job):
-        with monkeypatch.context() as patch:
-            patch.setattr(Files, "create", create_or_stop)
-            while True:
-                try:
-                    job()
-                    return stopped
-                except Exception as error:
-                    if "made-up outage" not in str(error):
-                        raise
-
-    return run
-
-
 def contents(lake):
     tables = [lake.topic, lake.stage, *lake.layers.values()]
     return [bag(table.read()) for table in tables] + [bag(lake.quarantine())]
@@ -106,7 +78,7 @@ def test_a_failed_load_stops_the_later_ones_until_the_run_is_resumed(new_lake, r
     assert lake.silver.read().isEmpty() and lake.gold.read().isEmpty()
 
     run_with_stops(lambda: medallion.resume_medallion(lake))
-    assert records(lake.gold.read()) == [customer(1)]
+    assert records(lake.gold.read()) == records(export.read_export(lake)) == [customer(1)]
 
 
 def test_the_gate_opens_for_an_old_batch_too(new_lake):
@@ -142,16 +114,16 @@ def test_the_drain(spark, odd_dir, run_with_stops):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"),
+    ("job", "tables", "statement"),
     [
-        (registers.track_profiles, stream_sql.STREAM_DISTINCT_PROFILES),
-        (registers.track_nationalities, stream_sql.STREAM_CURRENT_BY_NATIONALITY),
+        (registers.track_profiles, 3, stream_sql.STREAM_DISTINCT_PROFILES),
+        (registers.track_nationalities, 2, stream_sql.STREAM_CURRENT_BY_NATIONALITY),
     ],
     ids=["totals with a ledger", "counts from stream state"],
 )
-def test_a_live_table_counts_nothing_twice(spark, odd_dir, run_with_stops, job, statement):
+def test_a_live_table_counts_nothing_twice(spark, odd_dir, run_with_stops, job, tables, statement):
     lake = working_copy(spark, odd_dir, "topic_messages")
-    assert len(run_with_stops(lambda: job(lake, lake.topic.stream()))) == 2
+    assert len(run_with_stops(lambda: job(lake, lake.topic.stream()))) == tables
     assert bag(job(lake, lake.topic.stream())) == bag(run_sql(odd_dir, statement))
 
 
@@ -170,8 +142,7 @@ def test_the_backfill_continues_after_any_batch(spark, odd_dir, run_with_stops):
     lake = working_copy(spark, odd_dir, "stage_records")
     backfill.replay_stage(lake, through_batch=1)
     run_with_stops(lambda: backfill.replay_stage(lake))
-    gold = lake.gold.with_columns(batch_id=LONG).read()
-    assert bag(gold) == bag(run_sql(odd_dir, plain_sql.MEDALLION_BACKFILL))
+    assert bag(lake.gold.read()) == bag(run_sql(odd_dir, plain_sql.MEDALLION_BACKFILL))
 
 
 def test_the_stage_purge_loses_and_doubles_no_row(spark, odd_dir, run_with_stops):

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import json
-import os
 from datetime import timezone
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.audits.landing import list_files
 from cupel.plans.daily import ingest_profiles
 from cupel.plans.publish import publish_responses
-from cupel.plans.staging import refresh_stage
 from cupel.sources import landing, topic
+from cupel.sources.commits import Kind
 from cupel.sources.lake import LAYER_TABLES, working_copy
 from cupel.sources.stage import staged_fields
 from cupel.sources.tables import Written
-from cupel.streaming import drain, forward, landing_delay, loads, monitors, plain_sql, registers
+from cupel.streaming import (
+    drain,
+    forward,
+    landing_delay,
+    ledger,
+    loads,
+    monitors,
+    plain_sql,
+    registers,
+)
 from cupel.streaming.auto_ingest import auto_ingest
 from cupel.streaming.runner import run_stream
 from tests.support import (
@@ -129,33 +136,47 @@ def test_a_stream_sees_neither_unfinished_nor_replaced_writes(spark, new_lake):
     lake = new_lake(topic_messages=[message(0, profile())])
     lake.topic.truncate()
     append(lake.topic, [message(1, profile())])
-    with pytest.raises(InterruptedError), lake.topic.commits.commit(replaces=False) as folder:
+    with pytest.raises(InterruptedError), lake.topic.commits.commit(Kind.APPEND) as folder:
         lake.topic.read().write.parquet(f"{folder}/output=rows")
         raise InterruptedError
     seen = run_stream(lake, "count", lake.topic.stream(), lambda batch, _: Written(batch.count()))
     assert seen == Written(1)
 
 
-def test_real_landing_files_are_listed_ingested_and_refreshed(spark, new_lake, tmp_path):
-    folder = tmp_path / landing.LANDING_PREFIX
-    (folder / "a").mkdir(parents=True)
-    pretty = json.dumps(profile(), indent=2).encode()
-    # The last two files are damaged on purpose.
-    contents = {"one é%.json": pretty, "a/b.json": b"{}", "cut.json": b"{", "bytes.json": b'"\xff"'}
-    for name, content in contents.items():
-        (folder / name).write_bytes(content)
-        os.utime(folder / name, (0, at(0).replace(tzinfo=timezone.utc).timestamp()))
-
-    listing = list_files(landing.read_landing_folder(spark, str(tmp_path)))
-    assert set(bag(listing.select("file_path", "last_modified"))) == {
-        (landing.LANDING_PREFIX + name, at(0)) for name in contents
-    }
+def test_a_batch_is_compared_only_with_the_earlier_ones_that_it_overlaps(new_lake, monkeypatch):
+    compared, compare = [], ledger.without_known_keys
+
+    def note_and_compare(arrived, seen, keys):
+        compared.append((seen.count(), len(seen.inputFiles()) > 0))
+        return compare(arrived, seen, keys)
+
+    monkeypatch.setattr(ledger, "without_known_keys", note_and_compare)
     lake = new_lake()
-    assert auto_ingest(lake, landing.stream_landing_folder(spark, str(tmp_path))) == Written(2, 2)
-    (folder / "new.json").write_text("[]")
-    (folder / "cut.json").write_text("{}")
-    assert auto_ingest(lake, landing.stream_landing_folder(spark, str(tmp_path))) == Written(1, 0)
-    assert refresh_stage(lake, landing.read_landing_folder(spark, str(tmp_path))) == Written(1, 1)
+    for offsets in ([0, 1], [2, 4, 5], [7], [3, 4, 6]):
+        far_ahead = [message(10**9 + n, {}, topic_partition=1, published_at=at(0)) for n in offsets]
+        append(lake.topic, [message(n, profile()) for n in offsets] + far_ahead)
+        intake = monitors.track_hourly_intake(lake, lake.topic.stream())
+    assert compared == [(0, False), (0, False), (0, False), (6, True)]
+    assert bag(intake.select("messages", "unusable")) == {(16, 8): 1}
+
+
+def test_a_batch_is_worked_out_once_however_often_it_is_used(spark, new_lake):
+    lake = new_lake(topic_messages=[message(n, profile()) for n in range(5)])
+    described = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            described.add(len(batch))
+            yield batch
+
+    def use_thrice(fresh, _label):
+        return Written(sum(fresh.count() for _ in range(3)))
+
+    def describe(batch):
+        return batch.mapInArrow(count_rows, batch.schema)
+
+    used = ledger.consume_once(lake, "uses", lake.topic.stream(), describe, use_thrice)
+    assert (used, described.value) == (Written(15), 5)
 
 
 def test_broker_records_become_messages_in_utc(spark):

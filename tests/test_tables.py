@@ -127,6 +127,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path
 
 def test_an_export_is_sorted_gzip_csv_that_any_reader_takes(spark, new_lake):
     addresses = [text for text in TEXTS if text not in (None, "\\N")] + [" pad ", "x\ry", "#", '"']
+    addresses += ['a\x00"b', "\x00\x00"]
     gold = [customer(n, address=text) for n, text in enumerate([*addresses, None], 1)]
     lake = new_lake(gold_profiles=gold[::-1])
     export_gold(lake, max_records=4)
@@ -143,6 +144,15 @@ def test_an_export_is_sorted_gzip_csv_that_any_reader_takes(spark, new_lake):
     assert read_back == [row | {"place": row["customer_tracker"]} for row in gold]
 
 
+def test_more_than_a_thousand_files_of_one_task_stay_in_name_order(new_lake, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    lake = new_lake(gold_profiles=[customer(n) for n in range(1100, 0, -1)])
+    export_gold(lake, max_records=1)
+    delivered = read_export(lake, position="place").select("customer_tracker", "place")
+    assert bag(delivered) == {(n, n): 1 for n in range(1, 1101)}
+    assert len({len(file) for file in read_export(lake).inputFiles()}) == 1
+
+
 def test_an_export_replaces_the_one_before_and_a_missing_one_is_an_error(new_lake):
     lake = new_lake(gold_profiles=[customer(n) for n in range(1, 9)])
     with pytest.raises(FileNotFoundError):
