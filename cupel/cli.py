@@ -12,10 +12,26 @@ from pyspark.sql import DataFrame
 
 from cupel.analytics.identity import rebuild_persons
 from cupel.catalog import all_queries
-from cupel.plans import daily, export, history, maintenance, medallion, merges, publish, staging
+from cupel.plans import (
+    backfill,
+    bronze,
+    daily,
+    erasure,
+    export,
+    history,
+    maintenance,
+    medallion,
+    merges,
+    publish,
+    recovery,
+    replay,
+    staging,
+)
+from cupel.plans.landing_store import take_in_folder
 from cupel.session import build_session
-from cupel.sources import landing, topic
-from cupel.sources.lake import Lake
+from cupel.sources import topic
+from cupel.sources.lake import Lake, existing_table
+from cupel.sources.tables import Table
 from cupel.streaming import auto_ingest, capture, drain, forward, loads
 
 # The jobs that need nothing but the lake.
@@ -25,14 +41,21 @@ LAKE_JOBS = {
     "publish": publish.publish_responses,
     "bootstrap": medallion.bootstrap_layers,
     "load": medallion.run_medallion,
+    "load-strict": recovery.attempt_strict_run,
+    "load-guarded": bronze.load_bronze_guarded,
+    "backfill": backfill.replay_stage,
     "resume": medallion.resume_medallion,
     "rebuild": medallion.rebuild_silver_and_gold,
     "export": export.export_gold,
     "merge-bronze": merges.merge_into_bronze,
     "merge-gold": merges.merge_into_gold,
     "repair": maintenance.repair_null_ids,
+    "replay-quarantine": replay.replay_quarantine,
     "purge-stage": maintenance.purge_stage,
     "purge-gold": maintenance.purge_gold_copies,
+    "migrate-ids": maintenance.migrate_to_full_ids,
+    "compact": maintenance.compact_lake,
+    "stale-files": erasure.files_to_destroy,
     "history": history.rebuild_history,
     "persons": rebuild_persons,
 }
@@ -49,16 +72,26 @@ def _messages(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return topic.stream_kafka(lake.spark, options.kafka) if options.kafka else lake.topic.stream()
 
 
-def _files(lake: Lake, options: argparse.Namespace) -> DataFrame:
+def _landing(lake: Lake, options: argparse.Namespace) -> Table:
     if options.landing:
-        return landing.read_landing_folder(lake.spark, options.landing)
-    return lake.table("landing_files").read()
+        take_in_folder(lake, options.landing)
+    return lake.landing
+
+
+def _files(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    return _landing(lake, options).read()
 
 
 def _new_files(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    if options.landing:
-        return landing.stream_landing_folder(lake.spark, options.landing)
-    return lake.table("landing_files").stream()
+    return _landing(lake, options).stream()
+
+
+def _delivered_records(lake: Lake, _options: argparse.Namespace) -> DataFrame:
+    return existing_table(lake.spark, lake.root, "export_records").read()
+
+
+def _listed_ids(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    return lake.spark.read.text(_required("ids")(lake, options)).toDF("id").where("id != ''")
 
 
 # The jobs that take a second argument, each with the function that makes it from the options.
@@ -66,11 +99,14 @@ FED_JOBS = {
     "capture": (capture.capture_responses, _required("responses")),
     "forward": (forward.forward_messages, _required("kafka")),
     "drain": (drain.drain_topic, _messages),
+    "consume": (daily.drain_and_stage, _messages),
     "auto-ingest": (auto_ingest.auto_ingest, _new_files),
     "refresh": (staging.refresh_stage, _files),
     "bulk-copy": (staging.bulk_copy, _files),
     "reload": (staging.reload_stage, _files),
     "stream-load": (loads.load_stream, lambda lake, _options: lake.stage.stream()),
+    "export-delta": (export.export_changes, _delivered_records),
+    "erase": (erasure.erase_profiles, _listed_ids),
 }
 
 
@@ -90,6 +126,8 @@ def _run_job(options: argparse.Namespace) -> None:
         outcome = job(lake, source(lake, options))
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=False)
+    elif isinstance(outcome, list):
+        print(*outcome, sep="\n")
     else:
         print(outcome)
 
@@ -127,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_names(run, LAKE_JOBS | {name: job for name, (job, _) in FED_JOBS.items()})
     run.add_argument("--responses", metavar="FOLDER", help="where response bodies are saved")
     run.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topic")
-    run.add_argument("--landing", metavar="FOLDER", help="read landing files from this folder")
+    run.add_argument("--landing", metavar="FOLDER", help="first take in this folder's files")
+    run.add_argument("--ids", metavar="FILE", help="the full ids to erase, one per line")
 
     query = add_command("query", _run_query, "compute a result and leave the lake as it is")
     _add_names(query, all_queries())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cupel.functions.plain_sql import (
+    CONVERTED,
     CURRENT_FILES,
     EXTRACTED,
     IS_CLEANABLE,
@@ -154,22 +155,46 @@ SELECT * FROM ({gold_gain(f"(FROM bronze_profiles UNION ALL {BRONZE_LOAD})")})
 WHERE (SELECT proceed FROM ({PENDING_GATE}))
 """
 
-MEDALLION_RUN_REPORT = f"""
-WITH gate AS ({PENDING_GATE}),
+_RUN_STEPS = f"""
+gate AS ({PENDING_GATE}),
 to_bronze AS ({_pending(f"({EXTRACTED})", "bronze_profiles")}),
 bronze AS (FROM bronze_profiles UNION ALL {BRONZE_LOAD}),
 to_silver AS (FROM bronze WHERE id[1:5] NOT IN (SELECT id FROM silver_profiles)),
 to_gold AS ({gold_gain("bronze")}),
-loads(step, offered, loaded) AS (
-    SELECT 'bronze', count(*), count(*) FILTER (NOT bad_age) FROM to_bronze
-    UNION ALL SELECT 'silver', count(*), count(*) FILTER ({IS_CLEANABLE}) FROM to_silver
-    UNION ALL SELECT 'gold', count(*), count(*) FROM to_gold
-    UNION ALL SELECT 'export', count(*), count(*) FROM (FROM gold_profiles UNION ALL FROM to_gold)
-)
-SELECT step, 'succeeded' AS status, loaded AS rows, offered - loaded AS rejected
+loads(step_no, step, offered, loaded) AS (
+    SELECT 2, 'bronze', count(*), count(*) FILTER (NOT bad_age) FROM to_bronze
+    UNION ALL SELECT 3, 'silver', count(*), count(*) FILTER ({IS_CLEANABLE}) FROM to_silver
+    UNION ALL SELECT 4, 'gold', count(*), count(*) FROM to_gold
+    UNION ALL
+    SELECT 5, 'export', count(*), count(*) FROM (FROM gold_profiles UNION ALL FROM to_gold)
+)"""
+
+# The report of an undisturbed daily run, without its times.
+DAILY_RUN_STEPS = f"""
+WITH {_RUN_STEPS}
+SELECT step_no, step, 'succeeded' AS status, loaded AS rows, offered - loaded AS rejected,
+    CAST(NULL AS VARCHAR) AS error
 FROM loads WHERE (SELECT proceed FROM gate)
 UNION ALL
-SELECT 'gate', if(proceed, 'open', 'closed'), 0, 0 FROM gate
+SELECT 1, 'gate', if(proceed, 'open', 'closed'), 0, 0, NULL FROM gate
+"""
+
+FAILED_RUN_RECOVERY = f"""
+WITH {_RUN_STEPS},
+steps AS (FROM loads UNION ALL SELECT 1, 'gate', pending_rows, pending_rows FROM gate),
+attempts AS (
+    SELECT CAST(row_number() OVER (ORDER BY step_no) AS INTEGER) AS attempt_no, step_no AS first,
+        if(proceed, lead(step_no, 1, 6) OVER (ORDER BY step_no), 1) AS stop
+    FROM steps, gate WHERE step_no = 1 OR (proceed AND offered > loaded)
+)
+SELECT attempt_no, step_no, step AS step_name,
+    CASE WHEN step_no < stop THEN 'succeeded' WHEN step_no > stop THEN 'skipped'
+        WHEN step_no = 1 THEN 'closed' ELSE 'failed' END AS step_status,
+    if(step_status = 'succeeded', loaded, 0) AS row_count,
+    if(step_status = 'failed', offered - loaded, 0) AS bad_rows,
+    'RejectedRows: ' || nullif(bad_rows, 0) || ' pending rows cannot be read and were quarantined.'
+        AS error_text
+FROM attempts JOIN steps ON step_no >= first
 """
 
 MEDALLION_RESUME = gold_gain("bronze_profiles")
@@ -369,3 +394,49 @@ SELECT *, 'added', NULL FROM gold_profiles ANTI JOIN delivered USING (customer_t
 UNION ALL
 SELECT *, 'removed', NULL FROM delivered ANTI JOIN gold_profiles USING (customer_tracker)
 """
+
+# Second chances and erasures
+
+_COMMA = dict.fromkeys(CONVERTED, ",") | {"latitude": ".", "longitude": "."}
+_MENDED = ", ".join(
+    f"if({value} IS NULL, translate({name}, ', ', '{_COMMA[name]}'), {name}) AS {name}"
+    for name, value in CONVERTED.items()
+)
+_OR_NULL = ", ".join(
+    f"if({value} IS NULL, NULL, {name}) AS {name}" for name, value in CONVERTED.items()
+)
+QUARANTINE_REPLAY = f"""
+WITH silver AS (FROM silver_profiles UNION ALL {SILVER_LOAD}),
+gold AS (FROM gold_profiles UNION ALL {MEDALLION_RESUME}),
+rejected AS (
+    FROM bronze_profiles
+    WHERE id[1:5] NOT IN (SELECT id FROM silver_profiles) AND NOT ({IS_CLEANABLE})
+),
+repaired AS (SELECT * REPLACE ({_OR_NULL}) FROM (SELECT * REPLACE ({_MENDED}) FROM rejected)),
+enlarged AS (FROM silver UNION ALL {_pending(f"({cleaned('repaired')})", "silver")})
+{_numbered(f"({_pending('enlarged', 'gold')})", _LAST_TRACKER.replace("gold_profiles", "gold"))}
+"""
+
+_STORES = ("landing", "stage", "bronze", "silver", "gold")
+_NAMES = ("username", "first_name", "last_name")
+_ERASED_ACCOUNTS = f"""
+@ AS (
+    SELECT (
+        SELECT min(b.id) FROM bronze b
+        WHERE b.id[1:5] = a.id
+            AND {each("b.@ IS NOT DISTINCT FROM a.@", _NAMES, " AND ")}
+    ) AS id
+    FROM @_profiles a
+)"""
+PROFILE_ERASURE = f"""
+WITH listed AS (
+    SELECT DISTINCT id FROM bronze_profiles
+    WHERE id IS NOT NULL AND regexp_matches(registered_date, '^([01][0-9][0-9]|200)[0-9]')
+),
+landing AS ({with_profile("landing_files", "file_text")}),
+stage AS ({STAGED}),
+bronze AS (FROM bronze_profiles SEMI JOIN listed USING (id)),
+{each(_ERASED_ACCOUNTS, ("silver", "gold"))}
+SELECT id, {each("(SELECT count(*) FROM @ WHERE @.id = listed.id) AS @_rows", _STORES)}
+FROM listed
+"""

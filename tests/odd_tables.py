@@ -46,7 +46,7 @@ _RAW_CHOICES = _SHARED_CHOICES | {
     "latitude": ["-0.0", "1e1", "+95", " 1", "NaN", "", None],
     "longitude": ["180", "0", "1,5", None],
     "dob": _RAW_TIMES,
-    "registered_date": _RAW_TIMES,
+    "registered_date": [time and time.replace("202", "200") for time in _RAW_TIMES],
 }
 _JSON_CHOICES = {
     "id": [None, 17, ""],

@@ -55,3 +55,17 @@ def test_the_help_describes_every_name(capsys, command, names):
     with pytest.raises(SystemExit):
         main([command, "--help"])
     assert set(names) <= set(capsys.readouterr().out.split())
+
+
+def test_the_maintenance_jobs_change_the_lake_itself(new_lake, tmp_path, capsys):
+    stage = [staged(1, profile()), staged(2, profile()), staged(3, profile(id="leaving"))]
+    lake = new_lake(stage_records=stage, export_records=[])
+    for job in ("load-guarded", "backfill", "migrate-ids", "compact", "export-delta"):
+        main(["run", job, lake.root])
+    assert capsys.readouterr().out.count("added") == 2
+
+    (tmp_path / "ids").write_text("leaving\n")
+    main(["run", "erase", lake.root, "--ids", str(tmp_path / "ids")])
+    assert bag(lake.gold.read().select("full_id")) == {(profile()["id"],): 1}
+    main(["run", "stale-files", lake.root])
+    assert lake.path("stage_records.parquet") in capsys.readouterr().out.splitlines()
