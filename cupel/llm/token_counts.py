@@ -108,12 +108,12 @@ def _require_byte_level(config: dict) -> None:
 
 @lru_cache(maxsize=1)
 def _chunk_counts(definition: str) -> Memo[int]:
-    return Memo(_ChunkCounter(definition))
+    return Memo(partial(map, _ChunkCounter(definition)))
 
 
 def _count_texts(definition: Broadcast[str], texts: pa.Array) -> Fields:
     chunks, known = split_chunks(texts, definition.value), _chunk_counts(definition.value)
-    counts = np.fromiter(map(known.__getitem__, strings(chunks.vocabulary)), np.int64)
+    counts = np.array(known.values(strings(chunks.vocabulary)), np.int64)
     return {
         "n_bytes": pc.binary_length(texts).cast(pa.int64()),
         "n_tokens": np.diff(running_total(counts[chunks.codes])[chunks.bounds]),

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,8 @@ from cupel.llm.words import Words, running_total
 
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 48
+_CHUNKS_PER_CALL = 100
+_PARTING = "\x1f"
 
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The bytes with which the UTF-8 form of a white-space character can begin.
@@ -33,20 +35,24 @@ _LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 _PROBE = "It's 42 words,  or\n\n\tcafés  in (東京)?\n End \n"
 
 
-class Memo[Value](dict[str, Value]):
+class Memo[Value]:
     """The results of `compute` for short strings, forgotten when there are too many to hold."""
 
-    def __init__(self, compute: Callable[[str], Value]):
-        super().__init__()
+    def __init__(self, compute: Callable[[list[str]], Iterable[Value]]):
         self._compute = compute
+        self._known: dict[str, Value] = {}
 
-    def __missing__(self, key: str) -> Value:
-        value = self._compute(key)
-        if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_CHUNKS:
-                self.clear()
-            self[key] = value
-        return value
+    def values(self, keys: list[str]) -> list[Value]:
+        values = list(map(self._known.get, keys))
+        if len(self._known) > _REMEMBERED_CHUNKS:
+            self._known = {key: value for key, value in zip(keys, values) if value is not None}
+        places = [place for place, value in enumerate(values) if value is None]
+        missing = [keys[place] for place in places]
+        for place, key, value in zip(places, missing, self._compute(missing), strict=True):
+            values[place] = value
+            if len(key) <= _LONGEST_REMEMBERED:
+                self._known[key] = value
+        return values
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -105,7 +111,7 @@ def split_chunks(texts: pa.Array, definition: str) -> Words:
 def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and the bounds of the texts among them."""
     chunks = split_chunks(texts, definition)
-    spellings = list(map(_chunk_ids(definition).__getitem__, strings(chunks.vocabulary)))
+    spellings = _chunk_ids(definition).values(strings(chunks.vocabulary))
     ids = np.frombuffer(b"".join(spellings), np.uint32)
     return chunks.expand(ids, running_total(list(map(len, spellings))) // ids.itemsize)
 
@@ -120,5 +126,26 @@ def _begins_word(definition: str) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _chunk_ids(definition: str) -> Memo[bytes]:
-    encode = load_tokenizer(definition).encode
-    return Memo(lambda chunk: array("I", encode(chunk, add_special_tokens=False).ids).tobytes())
+    """Chunks are encoded many to a call, parted by a character that is made a special token."""
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    parting = Tokenizer.from_str(load_tokenizer(definition).to_str())
+    parting.add_special_tokens([_PARTING])
+    parting_id = parting.token_to_id(_PARTING)
+
+    def ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+        [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def encode(chunks: list[str]) -> Iterator[bytes]:
+        for some in batched(chunks, _CHUNKS_PER_CALL):
+            ids = ids_of(parting, _PARTING.join(some))
+            cuts, packed = (np.flatnonzero(ids == parting_id) * ids.itemsize).tolist(), ids.tobytes()
+            if len(cuts) >= len(some):
+                # One of the chunks holds that character itself.
+                yield from (ids_of(load_tokenizer(definition), chunk).tobytes() for chunk in some)
+                continue
+            for cut, end in pairwise([-ids.itemsize, *cuts, len(packed)]):
+                yield packed[cut + ids.itemsize : end]
+
+    return Memo(encode)
