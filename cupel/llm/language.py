@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.columns import named, whole_text, with_fields
 from cupel.llm.tasks import Fields, strings, text_function
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, materialize_counted
 
 UNDETERMINED = "und"
 
@@ -147,15 +147,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """The `size` distinct texts of each language that have the least hashes, with that `draw`."""
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = rows.select("language", "draw").distinct().withColumn("rank", rank)
-    drawn = materialize(ranked.where(F.col("rank") <= size))
-    if drawn.where(F.col("rank") == 1).count() > _MOST_LANGUAGES:
+    """The `size` distinct texts of each language that have the least hashes, with that `draw`.
+
+    An estimate of each language's number of texts says below which hash about twice as many lie,
+    so only those are shuffled, however large the language is.
+    """
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes, languages = materialize_counted(sizes)
+    if languages > _MOST_LANGUAGES:
         raise ValueError(f"The language column holds more than {_MOST_LANGUAGES} values.")
-    keys = ["language", "draw"]
-    return rows.join(F.broadcast(drawn), keys, "left_semi").dropDuplicates(keys)
+    is_low = F.col("draw") / 2.0**63 * F.col("texts") < 2 * size + 50
+    low = rows.join(F.broadcast(sizes), "language").where(is_low).drop("texts")
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    ranked = low.dropDuplicates(["language", "draw"]).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= size).drop("rank")
 
 
 def _sparse_weights(texts: pa.Array) -> Fields:
