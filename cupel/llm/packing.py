@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.llm.columns import named, whole_text
-from cupel.llm.tasks import Fields, text_function
-from cupel.llm.tokenizing import share_tokenizer, token_ids
-from cupel.llm.words import running_total
+from cupel.llm.tasks import Fields, strings, text_function
+from cupel.llm.tokenizing import share_tokenizer, text_encoder
 from cupel.sources.frames import small_frame
 from cupel.sources.scratch import materialize
 
@@ -147,17 +146,14 @@ def _tightest_pair(left: np.ndarray, room: int) -> list[int]:
 
 
 def _cut_texts(definition: Broadcast[str], end_id: int, capacity: int, texts: pa.Array) -> Fields:
-    ids, bounds = token_ids(texts, definition.value)
-    ids = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE, copy=False)
-    bounds = bounds + np.arange(len(bounds))
-    piece_counts = -(-np.diff(bounds) // capacity)
-    piece_bounds = running_total(piece_counts)
-    later_pieces = np.repeat(piece_bounds[1:], piece_counts) - np.arange(piece_bounds[-1]) - 1
-    ends = np.repeat(bounds[1:], piece_counts) - later_pieces * capacity
-    offsets = (np.concatenate([[0], ends]) * _ID_TYPE.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-    pieces = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
-    return {"pieces": pa.ListArray.from_arrays(piece_bounds, pieces)}
+    encode, end = text_encoder(definition.value), np.array(end_id, _ID_TYPE).tobytes()
+    full = capacity * _ID_TYPE.itemsize
+
+    def pieces(text: str) -> list[bytes]:
+        ids = encode(text).astype(_ID_TYPE, copy=False).tobytes() + end
+        return [ids[max(stop - full, 0) : stop] for stop in reversed(range(len(ids), 0, -full))]
+
+    return {"pieces": list(map(pieces, strings(texts)))}
 
 
 def _one_row_per_piece(cut_docs: DataFrame, capacity: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import Any
 
 import numpy as np
@@ -33,11 +33,14 @@ def text_function(
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        results = (pa.record_batch(dict(compute(part)), schema=schema) for part in _slices(texts))
-        return pa.concat_arrays([result.to_struct_array() for result in results])
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in bounded_slices(texts):
+                yield pa.record_batch(dict(compute(texts[part])), schema=schema).to_struct_array()
+        # The worker lives on, and would hold this memory through stages that do not need it.
+        pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(over_batch, struct)
+    return F.arrow_udf(over_batches, struct)
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -45,8 +48,8 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+def bounded_slices(values: pa.Array) -> Iterator[slice]:
+    """Runs of texts or binary values with a few megabytes each. A larger value is never cut."""
+    filled = np.cumsum(pc.binary_length(values).to_numpy()) // _SLICE_BYTES
     cuts = np.flatnonzero(np.diff(filled)) + 1
-    for start, end in pairwise([0, *cuts, len(texts)]):
-        yield texts[start:end]
+    return starmap(slice, pairwise([0, *cuts, len(values)]))

@@ -2,6 +2,9 @@
 
 A word starts as one symbol per byte. The adjacent pair of lowest rank is merged until no pair has
 a rank, and the count is the number of symbols less the number of merges. No id is ever looked up.
+
+No token runs on from one word into the space before the next. A text is therefore cut into chunks,
+each a word with that space, and a worker remembers the counts of the chunks that it has met.
 """
 
 from __future__ import annotations
@@ -22,8 +25,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cupel.llm.columns import whole_text, with_fields
 from cupel.llm.tasks import Fields, strings, text_function
-from cupel.llm.tokenizing import Memo, load_tokenizer, share_tokenizer, split_chunks
-from cupel.llm.words import running_total
+from cupel.llm.tokenizing import load_tokenizer, merge_pairs, share_tokenizer
+from cupel.llm.words import Words, running_total
+
+_REMEMBERED_CHUNKS = 1_000_000
+_LONGEST_REMEMBERED = 48
+
+_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# The bytes with which the UTF-8 form of a white-space character can begin.
+_SPACE_BEGINNINGS = b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
+
+_LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
+_PROBE = "It's 42 words,  or\n\n\tcafés  in (東京)?\n End \n"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text") -> DataFrame:
@@ -34,13 +47,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "te
     empty text counts 0. Every row is counted on its own, so repeats stay and nothing is shuffled.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    _require_byte_level(json.loads(definition.value))
+    # A tokenizer that cannot be counted this way is refused before any task starts.
+    _counter(definition.value)
     count = partial(_count_texts, definition)
     counts = text_function(docs.sparkSession, count, "n_bytes long, n_tokens long")
     return with_fields(docs, counts(whole_text(text_column)))
 
 
-def count_after_merging(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
+def count_after_merging(symbols: list[str], ranks: Mapping[tuple[str, ...], int]) -> int:
     """How many of `symbols` are left when no pair can be merged. The list is used up.
 
     Among equal ranks the leftmost pair goes first. A merge leaves outdated pairs in the heap,
@@ -71,21 +85,32 @@ def count_after_merging(symbols: list[str], ranks: Mapping[tuple[str, str], int]
     return size - merges
 
 
-class _ChunkCounter:
-    """Counts a chunk's tokens. Only normalising and finding words are left to `tokenizers`."""
+class TokenCounter:
+    """Counts for one tokenizer. Only normalising and finding words are left to `tokenizers`."""
 
     def __init__(self, definition: str):
         config, tokenizer = json.loads(definition), load_tokenizer(definition)
-        model = config["model"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
-        self._word_end = model.get("end_of_word_suffix") or ""
+        _require_plain_byte_pairs(config)
+        self._ranks = {pair: rank for rank, pair in enumerate(merge_pairs(config["model"]))}
+        self._word_end = config["model"].get("end_of_word_suffix") or ""
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._find_words = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._known: dict[str, int] = {}
+
         special = sorted((token["content"] for token in config["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)")
-
-    def __call__(self, chunk: str) -> int:
+        no_words = [*_SPACE_BEGINNINGS, *(token.encode()[0] for token in special)]
+        self._begins_word = ~np.isin(np.arange(256), no_words)
+        whole = tokenizer.encode(_PROBE, add_special_tokens=False)
+        if self.count(pa.array([_PROBE])) != len(whole):
+            raise ValueError("The tokenizer's tokens depend on more than one word at a time.")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        chunks, known = self._split_chunks(texts), self._known.get
+        counts = [known(chunk) or self._count_chunk(chunk) for chunk in strings(chunks.vocabulary)]
+        return np.diff(running_total(np.array(counts, np.int64)[chunks.codes])[chunks.bounds])
+
+    def _count_chunk(self, chunk: str) -> int:
         ordinary = self._special.split(chunk)
         count = len(ordinary) - 1
         for part in ordinary:
@@ -93,28 +118,53 @@ class _ChunkCounter:
                 symbols = list(word)
                 symbols[-1] += self._word_end
                 count += count_after_merging(symbols, self._ranks)
+        if len(self._known) >= _REMEMBERED_CHUNKS:
+            self._known.clear()
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            self._known[chunk] = count
         return count
 
-
-def _require_byte_level(config: dict) -> None:
+    def _split_chunks(self, texts: pa.Array) -> Words:
+        """Cut texts before each ASCII white-space character that a word follows."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        bounds = bounds - bounds[0]
+
+        is_cut = np.zeros(len(content) + 1, bool)
+        low = np.flatnonzero(content[:-1] <= ord(" "))
+        is_cut[low] = _IS_ASCII_SPACE[content[low]] & self._begins_word[content[low + 1]]
+        # What follows a text's last byte belongs to the next text and says nothing about it.
+        is_cut[bounds[bounds > 0] - 1] = False
+        is_cut[bounds] = True
+
+        cuts = np.flatnonzero(is_cut)
+        chunks = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
+        ).dictionary_encode()
+        return Words(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
+
+def _require_plain_byte_pairs(config: dict) -> None:
     model = config["model"]
+    extras = map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
+    if model["type"] != "BPE" or any(extras):
+        raise ValueError("The tokenizer must build its tokens by byte-pair merges alone.")
     endings = ("", model.get("end_of_word_suffix") or "")
     symbols = {byte + ending for byte in ByteLevel.alphabet() for ending in endings}
     if "ByteLevel" not in json.dumps(config["pre_tokenizer"]) or symbols - model["vocab"].keys():
         raise ValueError("The tokenizer must have a token for every byte.")
-    if model.get("continuing_subword_prefix") or model.get("ignore_merges"):
-        raise ValueError("The tokenizer must build its tokens by merges alone.")
+    for token in config["added_tokens"]:
+        if token["content"].split() != [token["content"]] or any(map(token.get, _LOOSE_MATCHING)):
+            raise ValueError("Added tokens must be single words that are matched literally.")
 
 
 @lru_cache(maxsize=1)
-def _chunk_counts(definition: str) -> Memo[int]:
-    return Memo(partial(map, _ChunkCounter(definition)))
+def _counter(definition: str) -> TokenCounter:
+    return TokenCounter(definition)
 
 
 def _count_texts(definition: Broadcast[str], texts: pa.Array) -> Fields:
-    chunks, known = split_chunks(texts, definition.value), _chunk_counts(definition.value)
-    counts = np.array(known.values(strings(chunks.vocabulary)), np.int64)
-    return {
-        "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-        "n_tokens": np.diff(running_total(counts[chunks.codes])[chunks.bounds]),
-    }
+    n_bytes = pc.binary_length(texts).cast(pa.int64())
+    return {"n_bytes": n_bytes, "n_tokens": _counter(definition.value).count(texts)}

@@ -1,58 +1,25 @@
-"""Byte-pair tokenizers in the `tokenizers` JSON format, applied a distinct chunk at a time.
-
-Such a tokenizer never lets a token run on from one word into the space before the next. A text
-can therefore be cut into chunks, each a word with that space, whose tokens are remembered.
-"""
+"""Tokenizers in the JSON format of the `tokenizers` library, and the token ids that they give."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cupel.llm.tasks import strings
-from cupel.llm.words import Words, running_total
-
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 48
-_CHUNKS_PER_CALL = 100
-_PARTING = "\x1f"
-
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# The bytes with which the UTF-8 form of a white-space character can begin.
-_SPACE_BEGINNINGS = b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
-
-_LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
-_PROBE = "It's 42 words,  or\n\n\tcafés  in (東京)?\n End \n"
-
-
-class Memo[Value]:
-    """The results of `compute` for short strings, forgotten when there are too many to hold."""
+# How the byte-level pre-tokenizer finds words, and the bytes that it spells as themselves.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]]):
-        self._compute = compute
-        self._known: dict[str, Value] = {}
-
-    def values(self, keys: list[str]) -> list[Value]:
-        values = list(map(self._known.get, keys))
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known = {key: value for key, value in zip(keys, values) if value is not None}
-        places = [place for place, value in enumerate(values) if value is None]
-        missing = [keys[place] for place in places]
-        for place, key, value in zip(places, missing, self._compute(missing), strict=True):
-            values[place] = value
-            if len(key) <= _LONGEST_REMEMBERED:
-                self._known[key] = value
-        return values
+# On a word or a blank of this length, `tiktoken` begins to get slow.
+_LONG_RUN = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,18 +31,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a tokenizer's definition to the executors, after checking that chunks suit it."""
-    definition = Path(path).read_text(encoding="utf-8")
-    config = json.loads(definition)
-    if config["model"]["type"] != "BPE" or config["model"].get("dropout"):
-        raise ValueError(f"{path} is not a byte-pair tokenizer without dropout.")
-    for token in config["added_tokens"]:
-        if token["content"].split() != [token["content"]] or any(map(token.get, _LOOSE_MATCHING)):
-            raise ValueError(f"The added tokens of {path} must be single words, matched literally.")
-    whole = load_tokenizer(definition).encode(_PROBE, add_special_tokens=False).ids
-    if token_ids(pa.array([_PROBE]), definition)[0].tolist() != whole:
-        raise ValueError(f"The tokens of {path} depend on more than one word at a time.")
-    return spark.sparkContext.broadcast(definition)
+    """Send a tokenizer's definition to the executors, which therefore need no copy of the file."""
+    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
 @lru_cache(maxsize=2)
@@ -86,66 +43,57 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def split_chunks(texts: pa.Array, definition: str) -> Words:
-    """Cut texts before each ASCII white-space character that ends its run. Nothing is dropped."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-
-    is_cut = np.zeros(len(content) + 1, bool)
-    low = np.flatnonzero(content[:-1] <= ord(" "))
-    is_cut[low] = _IS_ASCII_SPACE[content[low]] & _begins_word(definition)[content[low + 1]]
-    # What follows a text's last byte belongs to the next text and says nothing about it.
-    is_cut[bounds[bounds > 0] - 1] = False
-    is_cut[bounds] = True
-
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(
-        len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
-    ).dictionary_encode()
-    return Words(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, bounds))
-
-
-def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and the bounds of the texts among them."""
-    chunks = split_chunks(texts, definition)
-    spellings = _chunk_ids(definition).values(strings(chunks.vocabulary))
-    ids = np.frombuffer(b"".join(spellings), np.uint32)
-    return chunks.expand(ids, running_total(list(map(len, spellings))) // ids.itemsize)
+def merge_pairs(model: dict) -> list[tuple[str, ...]]:
+    """A byte-pair model's merges in the order of their ranks."""
+    return [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
 
 
 @lru_cache(maxsize=2)
-def _begins_word(definition: str) -> np.ndarray:
-    """For each byte, whether it begins neither white space nor an added token."""
-    added = load_tokenizer(definition).get_added_tokens_decoder().values()
-    others = [*_SPACE_BEGINNINGS, *(token.content.encode()[0] for token in added)]
-    return ~np.isin(np.arange(256), others)
-
-
-@lru_cache(maxsize=1)
-def _chunk_ids(definition: str) -> Memo[bytes]:
-    """Chunks are encoded many to a call, parted by a character that is made a special token."""
-    # Spark already runs a task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    parting = Tokenizer.from_str(load_tokenizer(definition).to_str())
-    parting.add_special_tokens([_PARTING])
-    parting_id = parting.token_to_id(_PARTING)
-
-    def ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
-        [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            ids = ids_of(parting, _PARTING.join(some))
-            cuts, packed = (np.flatnonzero(ids == parting_id) * ids.itemsize).tolist(), ids.tobytes()
-            if len(cuts) >= len(some):
-                # One of the chunks holds that character itself.
-                yield from (ids_of(load_tokenizer(definition), chunk).tobytes() for chunk in some)
-                continue
-            for cut, end in pairwise([-ids.itemsize, *cuts, len(packed)]):
-                yield packed[cut + ids.itemsize : end]
-
-    return Memo(encode)
+def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a whole text to its ids, with no begin or end token added.
+
+    Where `tiktoken` gives the same ids it does the work, as it is several times as fast.
+    """
+    tokenizer = load_tokenizer(definition)
+    quick = _same_in_tiktoken(json.loads(definition), tokenizer)
+
+    def encode(text: str) -> np.ndarray:
+        if quick and not _has_long_run(text):
+            return quick.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
+def _has_long_run(text: str) -> bool:
+    ends = range(_LONG_RUN, len(text), _LONG_RUN)
+    return any(len(text[end - _LONG_RUN : end].split(maxsplit=1)) < 2 for end in ends)
+
+
+def _same_in_tiktoken(config: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """`tiktoken` ranks a merge by the id of its result, where the tokenizer ranks the pair.
+
+    That comes to the same if ids follow the order of the merges and every token encodes as itself.
+    """
+    model, words, added = config["model"], config["pre_tokenizer"] or {}, config["added_tokens"]
+    extras = (
+        config["normalizer"],
+        words.get("add_prefix_space"),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
+    )
+    if model["type"] != "BPE" or not words.get("use_regex") or any(extras):
+        return None
+    merged = ["".join(pair) for pair in merge_pairs(model)]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+
+    others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(others, 256)}
+    ranks = {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
+    special = {token["content"]: token["id"] for token in added}
+    return tiktoken.Encoding(
+        "byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special
+    )

@@ -96,7 +96,8 @@ def test_the_given_documents_are_packed_with_little_waste(spark, given_dir, enco
     ids = {row["doc_id"]: encode(row["text"]) for row in stored(given_dir, "documents")}
     filled = Counter()
     for piece in packed_pieces(spark, given_dir).orderBy("offset").collect():
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        own_ids = ids[piece.doc_id][4 * piece.start :][: 4 * piece.length]
+        assert piece.ids_crc32 == zlib.crc32(own_ids)
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert 4 * filled.total() == sum(map(len, ids.values())) and max(filled.values()) == 1024

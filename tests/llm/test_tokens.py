@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -12,10 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cupel.llm import token_counts
 from cupel.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, document_token_counts
-from cupel.llm.token_counts import count_after_merging, count_tokens
-from cupel.llm.tokenizing import token_ids, tokenizer_file
+from cupel.llm.token_counts import TokenCounter, count_after_merging, count_tokens
+from cupel.llm.tokenizing import text_encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import stored
 
@@ -23,15 +21,22 @@ PIECES = [*" \n\t\r\v\x1c\x1f\x85\xa0  　'sé1.Σ́", "  ", "\n\n", "the",
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join), min_size=1)
 
 
-@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, TRAINING_TOKENIZER])
-def tokenizer(request):
-    path = tokenizer_file(request.param)
-    library = Tokenizer.from_file(path)
+class Library:
+    """A tokenizer as the library applies it, and the own code that is to agree with it."""
+
+    def __init__(self, name: str):
+        self.path = tokenizer_file(name)
+        definition = Path(self.path).read_text("utf-8")
+        self.own_counter, self.own_encoder = TokenCounter(definition), text_encoder(definition)
+        self._tokenizer = Tokenizer.from_file(self.path)
+
+    def encode(self, text: str | None) -> list[int]:
+        return self._tokenizer.encode(text or "", add_special_tokens=False).ids
 
-    def encode(text: str | None) -> list[int]:
-        return library.encode(text or "", add_special_tokens=False).ids
 
-    return SimpleNamespace(path=path, value=Path(path).read_text("utf-8"), encode=encode)
+@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, TRAINING_TOKENIZER])
+def tokenizer(request):
+    return Library(request.param)
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
@@ -42,12 +47,20 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(texts=TEXTS)
-def test_working_by_chunks_changes_no_token(tokenizer, texts):
+def test_any_text_has_the_librarys_ids_and_count(tokenizer, texts):
     expected = [tokenizer.encode(text) for text in texts]
+    assert [tokenizer.own_encoder(text).tolist() for text in texts] == expected
     sliced = pa.array(["before", *texts, "after"])[1:-1]
-    ids, bounds = token_ids(sliced, tokenizer.value)
-    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
-    assert list(token_counts._count_texts(tokenizer, sliced)["n_tokens"]) == list(map(len, expected))
+    assert tokenizer.own_counter.count(sliced).tolist() == list(map(len, expected))
+
+
+def test_so_has_a_text_of_all_scripts_or_of_very_long_runs(tokenizer):
+    codes = (*range(0xD800), *range(0xE000, 0x20000))
+    scripts = " ".join(f"{chr(code)}'s" for code in codes)
+    for text in (scripts, " " * 1_500_000 + "a", "ab" * 200_000):
+        expected = tokenizer.encode(text)
+        assert tokenizer.own_encoder(text).tolist() == expected
+        assert tokenizer.own_counter.count(pa.array([text])) == len(expected)
 
 
 def test_odd_and_long_texts_are_counted_whole(spark, tokenizer):
