@@ -6,6 +6,7 @@ recursion, however deeply a page is nested.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -31,6 +32,8 @@ _UNPARSED = ("iframe", "noembed", "noframes", "script", "style", "textarea", "ti
 _PAGE_FRAME = frozenset({"html", "head", "body"})
 _CELLS = frozenset({"td", "th"})
 _TABLE_PARTS = _CELLS | {"table", "tbody", "tfoot", "thead", "tr"}
+# Eight digits already name no character, and thousands would make Python refuse the number.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # A start tag ends an open element of the first set, unless one of the second lies in between.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _CELLS),
@@ -57,7 +60,7 @@ class Node:
 def parse_html(html: str) -> list[Node]:
     """The nodes of a page, of which the first is the body. Character references are decoded."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     # What is left over is text, unless the page breaks off inside a tag or a comment.
     if not builder.rawdata.startswith("<") or builder.rawdata == "<":
         builder.close()

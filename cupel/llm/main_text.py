@@ -15,6 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,10 +49,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 _LIST_TAGS = frozenset({"div", "ol", "section", "ul"})
 _LINK_LIST_SHARE = 0.8
-# A part outside the core counts from this share of the core's sum, or if it is marked up alike.
+# A part beside an untitled core counts from this share of the core's sum.
 _FURTHER_PART_SHARE = 0.5
 # An article without a title is taken for a teaser below this share of the page's characters.
 _TEASER_SHARE = 0.2
+# The text around the title is the article if it has more characters than any lead, or more than a
+# usual one and this share of the greatest sum.
+_LONGEST_LEAD, _USUAL_LEAD = 800, 250
+_TITLED_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
@@ -109,11 +114,15 @@ class _Page:
             self._densities[place] = composite_density(self._masses[place], self._masses[0])
             if place:
                 self._sums[nodes[place].parent] += self._densities[place]
+        self._peaks = list(self._sums)
+        for place in range(len(nodes) - 1, 0, -1):
+            parent = nodes[place].parent
+            self._peaks[parent] = max(self._peaks[parent], self._peaks[place])
 
     def content(self) -> list[int]:
         """The roots of the subtrees that make up the article, in page order."""
         scope = self._declared_content()
-        core = self._container_of(max(self._shown(scope), key=self._sums.__getitem__))
+        core = self._container_of(self._densest(self._titled_region(scope)))
         path = list(self._path(core))
         articles = [place for place in path if self._nodes[place].tag == "article"]
         if articles:
@@ -179,8 +188,9 @@ class _Page:
         for place in self._shown(0):
             node, own = self._nodes[place], self._masses[place]
             if marks := _surrounding_marks(node):
-                holds_most = 2 * own.chars > self._masses[0].chars
-                is_wrapper = holds_most and own.has_title and "header" not in marks
+                holds_most = 2 * own.chars > self._masses[0].chars and "header" not in marks
+                is_page_form = node.tag == "form" and own.chars == self._masses[0].chars
+                is_wrapper = (holds_most and own.has_title) or is_page_form
                 is_title = place < content_end and own.has_title
                 self._is_dropped[place] = not (own.has_main or is_wrapper or is_title)
             if node.tag == "article" or _is_main(node):
@@ -202,6 +212,28 @@ class _Page:
         )
         return max(declared, key=standing, default=0)
 
+    def _titled_region(self, scope: int) -> int:
+        """The least subtree around the title that is dense enough to be the article, or `scope`.
+
+        Unmarked comments may well outweigh an article, but they do not hold its title.
+        """
+        titles = self._titles(scope)
+        if len(titles) != 1:
+            return scope
+        least_sum = _TITLED_SHARE * self._sums[self._densest(scope)]
+        for place in takewhile(lambda above: above > scope, self._path(titles[0])):
+            chars = self._masses[place].chars - self._masses[titles[0]].chars
+            if chars > _LONGEST_LEAD or (chars > _USUAL_LEAD and self._peaks[place] >= least_sum):
+                return place
+        return scope
+
+    def _titles(self, scope: int) -> list[int]:
+        headings = (place for place in self._shown(scope) if self._nodes[place].tag == "h1")
+        return [place for place in headings if self._masses[place].has_title]
+
+    def _densest(self, root: int) -> int:
+        return max(self._shown(root), key=self._sums.__getitem__)
+
     def _container_of(self, place: int) -> int:
         """A paragraph, list or quotation belongs with the blocks beside it."""
         return next(above for above in self._path(place) if self._nodes[above].tag in CONTAINERS)
@@ -209,7 +241,8 @@ class _Page:
     def _further_parts(self, scope: int, path: list[int], threshold: float) -> Iterator[int]:
         """Subtrees beside the core that reach the threshold and look like more of the article."""
         core, above_core, place = self._nodes[path[0]], set(path[1:]), scope
-        least_sum = _FURTHER_PART_SHARE * self._sums[path[0]]
+        is_complete = self._masses[path[0]].has_title
+        least_sum = math.inf if is_complete else _FURTHER_PART_SHARE * self._sums[path[0]]
         while place < self._nodes[scope].end:
             node = self._nodes[place]
             if place in above_core:
@@ -231,9 +264,7 @@ class _Page:
         """The last title ahead of the parts, if they have none: it is too short to be dense."""
         if any(self._masses[part].has_title for part in parts):
             return []
-        ahead = (place for place in self._shown(scope) if self._nodes[place].end <= parts[0])
-        titles = [place for place in ahead if self._nodes[place].tag == "h1"]
-        return [place for place in titles if self._masses[place].has_title][-1:]
+        return [place for place in self._titles(scope) if self._nodes[place].end <= parts[0]][-1:]
 
     def _is_link_list(self, place: int) -> bool:
         own = self._masses[place]

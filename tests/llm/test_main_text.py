@@ -36,6 +36,7 @@ LAYOUTS = {
     "unmarked comments": f"<div>{TITLE}{BODY}</div><div>"
     + f'<div><a href="/u">reader</a><p>{prose(5, 20)}</p><a href="/r">Reply</a></div>' * 6
     + "</div>",
+    "long unmarked comments": f"<div>{TITLE}{BODY}</div><div><h3>Readers</h3>{LONG_ASIDE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>Buy now</table>",
     "title outside the text": f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div></div>",
     "split by an advert": f'{TITLE}<div class="text">{FIRST_HALF}</div><div>Buy now</div>'
@@ -52,6 +53,7 @@ LAYOUTS = {
     + "".join(f"<p><b>{text}<br>" for text in PARAGRAPHS)
     + '<a href="/cut',
 }
+TAGS = sorted(set(re.findall("<.*?>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -65,11 +67,12 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>a &amp;lt; b &#233;&#x41; &copy &nosuch; 1 < 2</p>", "a &lt; b éA © &nosuch; 1 < 2"),
         ('<p> in<b>line</b>\n\t <a href="/">link</a>&nbsp;, </p>', "inline link ,"),
         ("<div>one<p>two</p>three<br>four<ul><li>5<li>6</ul></div>", "one\ntwo\nthree\nfour\n5\n6"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000}; &#xD800;", "A \ufffd \ufffd"),
         ("<![if gt IE 6]><![odd]>plain &amp", "plain &"),
         (f"<nav>{LINKS}</nav><footer>Only surroundings</footer>", ""),
         (f"<div>{LONG_ASIDE}</div><article><h1>Hi</h1><p>Short.</p></article>", "Hi\nShort."),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_are_decoded_and_trimmed(page, text):
     assert main_text(page) == text
@@ -88,7 +91,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&;#'\"! \n-[x1", *re.findall("<.*?>", "".join(LAYOUTS.values()))])))
+@given(st.lists(st.sampled_from([*"<>/&;#'\"! \n-[x1", *TAGS])))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -98,7 +101,8 @@ def test_every_row_is_kept_with_its_other_columns(spark):
     rows = [(0, None), (1, ""), (2, "<p>😀é</p>"), (2, "<p>😀é</p>"), (None, "x")]
     pages = with_clashing_columns(frame(spark, rows, "page_id long, html string"), "text")
     found = by_id(extract_main_text(pages), "page_id")
-    assert [(row.text, row.n_chars) for row in found] == [*[("", 0)] * 2, *[("😀é", 2)] * 2, ("x", 1)]
+    assert [row.text for row in found] == ["", "", "😀é", "😀é", "x"]
+    assert [row.n_chars for row in found] == [0, 0, 2, 2, 1]
     assert found[0]["c`d"] == "c`d" and extract_main_text(pages.limit(0)).isEmpty()
 
 
