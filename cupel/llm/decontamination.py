@@ -45,15 +45,18 @@ class Matching:
     """When a text holds an item.
 
     Words are runs of letters and digits, compared without case. A window as long as the item, give
-    or take `shingle_words`, must hold the share `threshold` of the item's shingles. A shingle weighs
-    one over the number of items that have it, so that a prompt which many items share decides
-    nothing. Windows are candidates up to a Hamming distance of `radius`.
+    or take `shingle_words`, must hold the share `threshold` of the item's shingles. A shingle
+    weighs one over the number of items that have it, so a prompt that many share decides nothing.
+
+    Windows are candidates up to a Hamming distance of `radius`. Any radius finds unchanged items,
+    and a greater one more of the edited ones. The search takes time in proportion to the number of
+    items: for tens of thousands, a radius of 7 or 3 is 8 or 137 times as fast as one of 11.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 11
-    shard_words: int = 2_000_000
+    shard_words: int = 250_000
 
 
 def find_benchmark_items(
@@ -67,10 +70,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """`docs` with `contaminated` and `matches`, which replace columns of those names.
 
-    `matches` has the best window for each item that the text holds, the first one on a tie: item_id,
-    similarity, first_word (from 0) and n_words. Null and empty texts hold nothing. An item with
-    fewer words than a shingle matches nothing, and items with equal texts count as the one with
-    the least id. Each row is searched on its own, so repeated rows stay.
+    `matches` has the best window for each item that the text holds, the first one on a tie:
+    item_id, similarity, first_word (from 0) and n_words. Null and empty texts hold nothing. An item
+    with fewer words than a shingle matches nothing, and items with equal texts count as the one
+    with the least id. Each row is searched on its own, so repeated rows stay.
     """
     matches = unused_name(docs, "matches")
     searches = _shard_searches(benchmark, matching, item_id_column, item_text_column)
@@ -154,9 +157,11 @@ class _Shard:
         words, bounds = plain_words(texts)
         best: list[dict[int, dict]] = [{} for _ in range(len(texts))]
         for row, number, start in sorted(set(self._candidates(words, bounds))):
+            known = best[row][number]["similarity"] if number in best[row] else 0
+            if known == 1:
+                continue
             match = self._verify(words[bounds[row] : bounds[row + 1]], self._items[number], start)
-            known = best[row].get(number)
-            if match and (not known or match["similarity"] > known["similarity"]):
+            if match and match["similarity"] > known:
                 best[row][number] = match
         return [list(matches.values()) for matches in best]
 
@@ -215,7 +220,8 @@ def _shard_searches(
 
 def _weighted_items(benchmark: DataFrame, width: int, id_column: str, text: str) -> DataFrame:
     """id, a `print` of the text, its words, its sorted shingles and their weights."""
-    items = benchmark.groupBy(whole_text(text).alias("text")).agg(F.min(named(id_column)).alias("id"))
+    items = benchmark.select(named(id_column).alias("id"), whole_text(text).alias("text"))
+    items = items.groupBy("text").agg(F.min("id").alias("id"))
     fields = "words array<long>, shingles array<long>"
     shingle = text_function(benchmark.sparkSession, partial(_shingle_items, width), fields)
     items = with_fields(items, shingle(F.col("text"))).withColumn("print", F.xxhash64("text"))

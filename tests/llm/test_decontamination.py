@@ -30,10 +30,8 @@ def test_a_fingerprint_is_the_majority_of_its_window(size):
     features = np.random.default_rng(size).integers(0, 2**64, 900, np.uint64)
     features[300:600] = 2**64 - 1
     bits = (features[:, None] >> np.arange(64, dtype=np.uint64)) & 1
-    expected = [
-        sum(1 << bit for bit, votes in enumerate(bits[start:][:size].sum(axis=0)) if 2 * votes > size)
-        for start in range(900 - size + 1)
-    ]
+    windows = (bits[start:][:size].sum(axis=0) for start in range(900 - size + 1))
+    expected = [sum(1 << bit for bit in range(64) if 2 * votes[bit] > size) for votes in windows]
     assert WindowHasher(features).fingerprints(size).tolist() == expected
 
 
@@ -85,7 +83,7 @@ def test_a_match_says_where_and_how_well(spark):
     items = benchmark(spark, [None, "", "too few words", item, item])
     rows = find_benchmark_items(with_clashing_columns(docs), items).collect()
     assert [row.matches for row in rows] == [[(3, 1.0, 24, 30)]] * 2
-    assert sorted(rows[0].asDict()) == sorted([*with_clashing_columns(docs).columns, "contaminated"])
+    assert set(rows[0].asDict()) == {*with_clashing_columns(docs).columns, "contaminated"}
 
 
 def test_dropping_keeps_the_columns_and_empty_tables_drop_nothing(spark):
