@@ -33,7 +33,9 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 
 _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BREAKS_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 2_000

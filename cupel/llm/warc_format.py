@@ -84,11 +84,10 @@ class _Members:
         while not self._inflater.eof:
             given = self._unread or self._archive.read(_CHUNK_BYTES)
             inflated = self._inflater.decompress(given, _CHUNK_BYTES)
-            has_ended = self._inflater.eof
-            self._unread = self._inflater.unused_data if has_ended else self._inflater.unconsumed_tail
+            self._unread = self._inflater.unused_data or self._inflater.unconsumed_tail
             if inflated:
                 return inflated
-            if not given and not has_ended:
+            if not given and not self._inflater.eof:
                 raise DamagedRecord("the archive ends inside a gzip member")
         return b""
 

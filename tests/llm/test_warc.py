@@ -6,13 +6,16 @@ import base64
 import gzip
 import hashlib
 import io
+import os
 import tracemalloc
 from datetime import UTC, datetime
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from cupel.llm import warc
 from cupel.llm.warc import PAGE_ID_HEADER, header, read_warc, with_originals, write_warc
 from cupel.llm.warc_format import encode_record, read_records
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -38,8 +41,8 @@ def page_ids(records):
 def test_every_page_comes_back_byte_for_byte(spark, tmp_path):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     htmls = [*ODD_TEXTS, lookalike, Random(1).randbytes(3_000_000).hex()]
-    pages = frame(spark, [(n, f"http://site.test/{n}", html) for n, html in enumerate(htmls)], PAGES)
-    folder = tmp_path / "100% odd name"
+    rows = [(n, f"http://site.test/{n}", html) for n, html in enumerate(htmls)]
+    pages, folder = frame(spark, rows, PAGES), tmp_path / "100% odd name"
     manifest = write_warc(with_clashing_columns(pages, "payload"), str(folder), archive_bytes=600)
 
     records = page_ids(read_warc(spark, str(folder)))
@@ -80,6 +83,22 @@ def test_copies_of_a_hundred_bytes_revisit_the_least_page(spark, tmp_path):
     }
 
 
+def test_a_task_that_dies_while_writing_loses_and_doubles_no_page(spark, tmp_path, monkeypatch):
+    write_archives = warc._write_archives.__name__
+
+    def write_and_die_once(*arguments):
+        for number, archive in enumerate(getattr(warc, write_archives)(*arguments)):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            yield archive
+
+    monkeypatch.setattr(warc, write_archives, write_and_die_once)
+    pages = frame(spark, [(n, "http://site.test/", f"page {n}") for n in range(60)], PAGES)
+    write_warc(pages.repartition(2), str(tmp_path), archive_bytes=2_000)
+    read_back = page_ids(read_warc(spark, str(tmp_path))).select("page_id")
+    assert bag(read_back) == {(n,): 1 for n in range(60)}
+
+
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_warc(frame(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert read_warc(spark, str(tmp_path)).isEmpty()
