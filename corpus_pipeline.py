@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+Usage: spark-submit corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes the documents that the one before it kept, and the folder of the input tables.
 All but the last return the columns that they were given. Null and empty texts go in the first
 stage and repeated rows in the second, but every stage accepts them, and also an empty table.
@@ -7,17 +9,20 @@ stage and repeated rows in the second, but every stage accepts them, and also an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import unused_name
 from cupel.llm.decontamination import drop_contaminated
 from cupel.llm.near_duplicates import drop_near_duplicates
-from cupel.llm.packing import pack_documents
+from cupel.llm.packing import assemble_sequences, pack_documents
 from cupel.llm.quality_rules import keep_good_quality, measure_references
 from cupel.llm.queries import END_OF_DOCUMENT, TRAINING_TOKENIZER, read_table, surrogate_key
 from cupel.llm.surrogates import replace_personal_data
 from cupel.llm.tokenizing import tokenizer_file
+from cupel.session import build_session
 from cupel.sources.scratch import materialize
 
 
@@ -66,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
