@@ -121,11 +121,10 @@ def gram_weights(text: str) -> tuple[np.ndarray, int]:
     is_kept[1:] |= in_word[:-1]
     codes = np.where(in_word, codes, np.uint32(ord(" ")))[is_kept]
 
-    grams, features = np.zeros(len(codes) + 1, np.uint32), []
+    grams, counts = np.zeros(len(codes) + 1, np.uint32), np.zeros(_FEATURES, np.int64)
     for shift in range(_LONGEST_GRAM):
         grams = (grams[:-1] ^ (grams[:-1] >> 15) ^ codes[shift:]) * _GRAM_MULTIPLIER
-        features.append(grams >> (32 - _FEATURE_BITS))
-    counts = np.bincount(np.concatenate(features), minlength=_FEATURES)
+        np.add.at(counts, grams >> (32 - _FEATURE_BITS), 1)
     return np.sqrt(counts, dtype=np.float32), int(np.count_nonzero(kinds == ord("L")))
 
 

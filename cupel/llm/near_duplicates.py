@@ -91,7 +91,8 @@ def _grouped_rows(docs: DataFrame, likeness: Likeness, id_column: str, text: str
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = label_linked_nodes(nodes.select("node", "size", "buckets", "keeper.key"), texts, likeness)
+    signed = nodes.select("node", "size", "buckets", "keeper.key")
+    labels = label_linked_nodes(signed, texts, likeness)
     grouped = nodes.drop("buckets").join(labels, "node", "left")
     grouped = grouped.where(F.col("label").isNotNull() | (F.col("copies") > 1))
     grouped = materialize(grouped.withColumn("label", F.coalesce("label", "node")))

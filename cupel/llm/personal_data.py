@@ -98,11 +98,12 @@ _NAME_PARTS = (
 
 _START, _END = rf"(?<![{_ALNUM}])(?:", rf")(?![{_ALNUM}])"
 _ANY_STRUCTURED = "|".join("(?:{})(?:{})(?:{})".format(*shape[1:]) for shape in _STRUCTURED)
-# The name, without its title, is the only group.
+_TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
+_FULL_NAME = rf"(?:(?:{_GIVEN_NAME}) ){{1,3}}(?:\p{{Lu}}\. )?{_NAME_WORD}"
+# The look-ahead spares most words the lists. The name, without its titles, is the only group.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:(?:{'|'.join(_TITLES)})\.? ){{1,3}}|(?=(?:{_GIVEN_NAME}) (?:\p{{Lu}}\. )?{_NAME_WORD}))"
-    rf"((?:(?:{_GIVEN_NAME}) ){{1,3}}(?:\p{{Lu}}\. )?{_NAME_WORD}|{_NAME_WORD}(?: {_NAME_WORD})?)"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{_TITLE}){{1,3}}|(?={_FULL_NAME}))"
+    rf"({_FULL_NAME}|{_NAME_WORD}(?: {_NAME_WORD})?)"
 )
 
 

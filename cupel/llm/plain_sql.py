@@ -31,7 +31,9 @@ sets AS (
     ]) AS shingles
     FROM texts
 ),
-holdings AS MATERIALIZED (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+holdings AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+),
 links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM holdings a JOIN holdings b USING (shingle)

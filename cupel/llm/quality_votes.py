@@ -178,5 +178,5 @@ def _vote(shared: Broadcast[Voters], neighbours: int, softness: float, texts: pa
             weights = np.exp((cosines[rows, chosen] - nearest[rows]) / softness)
             score = np.bincount(rows, weights * voters.labels[chosen]) / np.bincount(rows, weights)
         scores.append(np.clip(score, 0, 1) * counts.any(axis=1))
-        similarities.append(nearest)
-    return {"score": np.concatenate(scores), "similarity": np.concatenate(similarities, dtype=float)}
+        similarities.append(nearest.astype(float))
+    return {"score": np.concatenate(scores), "similarity": np.concatenate(similarities)}

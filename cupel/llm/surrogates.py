@@ -2,8 +2,8 @@
 
 A surrogate is of the same kind, script, gender and layout as what it replaces, so the text stays
 natural. It is drawn from an HMAC of the entity under a secret key. One entity has one surrogate in
-the whole corpus, however it is written, and a draw is repeated if it equals a real entity or another
-surrogate. The corpus therefore still shows what is the same and what is not.
+the whole corpus, however it is written, and a draw is repeated if it equals a real entity or
+another surrogate. The corpus therefore still shows what is the same and what is not.
 """
 
 from __future__ import annotations
@@ -77,12 +77,12 @@ def replace_personal_data(
     """
     if not key:
         raise ValueError("The key must not be empty.")
+    [text_column] = (name for name in docs.columns if name.lower() == text_column.lower())
     text = named(text_column)
     others = [name for name in docs.columns if name.lower() != spans_column.lower()]
-    rest = (named(name) for name in others if name != text_column)
+    blanked = (F.lit("") if name == text_column else named(name) for name in others)
     cut = docs.where(may_hold_mentions(text)).select(
-        F.struct(F.lit("").alias(text_column), *rest).alias("doc"),
-        F.inline(F.array(cut_at_mentions(text))),
+        F.struct(*blanked).alias("doc"), F.inline(F.array(cut_at_mentions(text)))
     )
     cut = materialize(cut.withColumn("row", F.monotonically_increasing_id()))
 
@@ -90,8 +90,8 @@ def replace_personal_data(
     surrogates = assign_surrogates(mentions.select(*_ENTITY).dropna(), key)
     rewritten = cut.join(_replacements(mentions, surrogates), "row", "left")
     new_text = _interleave(F.col("gaps"), F.coalesce("written", F.array()))
-    rewritten = rewritten.select(F.col("doc").withField(f"`{text_column}`", new_text).alias("doc"), "spans")
-    changed = rewritten.select(*(F.col("doc")[name] for name in others), "spans")
+    columns = (new_text if name == text_column else F.col("doc")[name] for name in others)
+    changed = rewritten.select(*columns, "spans")
 
     no_spans = F.array().cast(rewritten.schema["spans"].dataType).alias(spans_column)
     return docs.where(~may_hold_mentions(text)).select(*map(named, others), no_spans).union(changed)
@@ -236,7 +236,7 @@ def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA-256 as RFC 2104 defines it, in hexadecimal."""
     secret = key.encode()
     secret = hashlib.sha256(secret).digest() if len(secret) > _HMAC_BLOCK else secret
-    inner, outer = (
-        F.lit(bytes(byte ^ pad for byte in secret.ljust(_HMAC_BLOCK, b"\0"))) for pad in (0x36, 0x5C)
-    )
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    padded = secret.ljust(_HMAC_BLOCK, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in padded)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)

@@ -27,8 +27,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = (
-    "key row id node size digest kind doc spans matches weight language print length a.b c`d".split()
-)
+    "key row id node size digest kind doc spans matches weight language print length a.b c`d"
+).split()
 
 
 def made_up_words(random: Random, count: int) -> list[str]:

@@ -53,7 +53,8 @@ def test_held_out_labels_and_row_order_change_nothing(spark, given_dir, tmp_path
     docs = read_table(spark, given_dir, "documents")
     changed = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
     changed.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
-    assert bag(document_languages(spark, str(tmp_path))) == bag(document_languages(spark, given_dir))
+    first, second = (document_languages(spark, folder) for folder in (given_dir, str(tmp_path)))
+    assert bag(first) == bag(second)
 
 
 def test_each_script_of_a_language_has_centroids_of_its_own(spark, model):

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -32,9 +33,9 @@ TEXTS = [*CLEAN, f"{prose(102)} Mary Torvane, {MAILBOX}", *sum(FLAWED.values(),
 def write_corpus(folder: Path, texts: list[str | None]) -> str:
     ids, texts = pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())
     nulls = pa.nulls(len(texts), pa.string())
-    sizes = pa.compute.utf8_length(texts).cast(pa.int64())
+    sizes = pc.utf8_length(texts).cast(pa.int64())
     tables = {
-        "documents": {"doc_id": ids, "text": texts, "lang": nulls, "source": nulls, "n_chars": sizes},
+        "documents": dict(doc_id=ids, text=texts, lang=nulls, source=nulls, n_chars=sizes),
         "pages": {"page_id": ids, "url": nulls, "html": texts},
         "benchmark": {"item_id": [0], "text": [ITEM]},
     }
@@ -67,7 +68,7 @@ def test_each_stage_removes_its_own_flaws_and_nothing_else(spark, made_up_dir):
     assert tokenizer.decode(ids[:-1].tolist()) == personal.text
 
 
-@pytest.mark.parametrize(("texts", "kept"), [(TEXTS, len(CLEAN) + 1), ([], 0)], ids=["full", "empty"])
+@pytest.mark.parametrize(("texts", "kept"), [(TEXTS, len(CLEAN) + 1), ([], 0)])
 def test_a_run_packs_the_documents_that_all_stages_keep(spark, tmp_path, texts, kept):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, texts))
     assert {row.doc_id for row in pieces.collect()} == set(range(kept))
