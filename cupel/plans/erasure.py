@@ -24,7 +24,7 @@ from cupel.schemas import LONG, TEXT, TRACKER, schema_of
 from cupel.sources.deliveries import superseded_deliveries
 from cupel.sources.lake import LAYER_TABLES, Lake, working_copy
 from cupel.sources.quarantine import QUARANTINE, REJECTION, quarantined
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, temporary_results
 from cupel.sources.tables import Table, Written
 
 RETENTION_START_YEAR = 2010
@@ -42,25 +42,26 @@ def erase_profiles(lake: Lake, ids: DataFrame) -> DataFrame:
     The counts are stored in the table `erasures` before anything is deleted. A row that matches
     several ids counts for the least of them.
     """
-    request, run = _Request(ids, lake.bronze.read()), lake.start_run("erasure")
-    log, tables = lake.table("erasures", ERASURES), _tables(lake)
+    run, log = lake.start_run("erasure"), lake.table("erasures", ERASURES)
     finished = next((commit.version for commit in log.commits.labelled("finished-")), 0)
-    label = f"erasure-{request.fingerprint()}-after-{finished}"
-
-    run.step("count", log.append, request.count_rows(tables), label)
     record_attempts(lake)
-    for store in ("landing", "stage", "silver", "gold"):
-        run.step(store, _erase, lake, store, request, label)
-    run.step("export", export_gold, lake)
-    run.step("bronze", _erase, lake, "bronze", request, label)
+    with temporary_results(lake.spark):
+        request = _Request(ids, lake.bronze.read())
+        label = f"erasure-{request.fingerprint()}-after-{finished}"
+        run.step("count", log.append, request.count_rows(_tables(lake)), label)
+        for store in ("landing", "stage", "silver", "gold"):
+            run.step(store, _erase, lake, store, request, label)
+        run.step("export", export_gold, lake)
+        run.step("bronze", _erase, lake, "bronze", request, label)
     log.append(log.read().limit(0), f"finished-{label}")
     return log.read_writes([log.find_write(label)])
 
 
 def files_to_destroy(lake: Lake) -> list[str]:
-    """The files and folders that no read uses any more. Erased rows lie in no others.
+    """The files and folders of the erasable stores that no read uses any more.
 
-    The captured responses, the topic and its consumers' ledgers have a retention of their own.
+    Within these stores, erased rows lie in no others. The captured responses, the topic and its
+    consumers' ledgers need a retention of their own, and derived tables must be built anew.
     """
     stale = [path for table in _tables(lake).values() for path in table.superseded_paths()]
     return stale + superseded_deliveries(lake.spark, lake.path("export"))

@@ -32,6 +32,12 @@ def read_export(lake: Lake, position: str | None = None) -> DataFrame:
     return read_delivery(lake.spark, lake.path("export"), GOLD, position)
 
 
+def export_and_read_back(lake: Lake) -> Written:
+    """Export gold, and count the records that a reader of the delivery gets."""
+    export_gold(lake)
+    return Written(read_export(lake).count())
+
+
 def parse_export_records(records: DataFrame) -> DataFrame:
     """The records of a delivered export as gold rows, headers skipped and bad records marked."""
     data = records.where(F.col("record_no") != _HEADER_RECORD)

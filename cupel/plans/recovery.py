@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.plans.bronze import count_pending, load_bronze
-from cupel.plans.export import export_gold
+from cupel.plans.export import export_and_read_back
 from cupel.plans.gold import load_gold
 from cupel.plans.silver import load_silver
 from cupel.sources.lake import LAYER_TABLES, Lake, working_copy
@@ -26,7 +26,7 @@ _ACTIONS = {
     "bronze": partial(load_bronze, strict=True),
     "silver": partial(load_silver, strict=True),
     "gold": load_gold,
-    "export": export_gold,
+    "export": export_and_read_back,
 }
 _STEPS = (GATE, *_ACTIONS)
 

@@ -1,7 +1,7 @@
 """All-or-nothing writes on plain folders.
 
 Each write goes into a new numbered subfolder and counts only once a marker file has been put next
-to its data. A write that stops half way leaves no marker and is never read. Nothing is renamed or
+to its data. A write that stops half way leaves no marker and is never read. No folder is renamed or
 deleted, so this holds on object stores too. One writer per folder at a time is assumed.
 """
 
@@ -112,6 +112,11 @@ class CommitFolder:
         first = next((commit.version for commit in resets), 0)
         return sorted(self.newest_first(lambda commit: commit.version >= first))
 
+    def abandoned(self) -> list[Commit]:
+        """The writes that were stopped, and that a later one has followed."""
+        newest = next((commit.version for commit in self.newest_first()), 0)
+        return [c for c in self._started() if c.version < newest and not self.contents(c)]
+
     @contextmanager
     def commit(self, kind: Kind, label: str = "") -> Iterator[str]:
         """Yield the folder to write into, and mark it complete if the block succeeds."""

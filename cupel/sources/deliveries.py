@@ -58,8 +58,9 @@ def current_delivery(spark: SparkSession, path: str) -> str:
 
 
 def superseded_deliveries(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the deliveries before the latest one."""
-    return [delivery.path for delivery in CommitFolder(spark, path).newest_first()][1:]
+    """The folders of the deliveries before the latest one, complete or not."""
+    deliveries = CommitFolder(spark, path)
+    return [earlier.path for earlier in [*deliveries.newest_first()][1:] + deliveries.abandoned()]
 
 
 def read_delivery(

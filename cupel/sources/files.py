@@ -41,14 +41,13 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def footprint(self, paths: Iterable[str]) -> Footprint:
-        """The number and size of the data files at or directly under these paths."""
-        is_data = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("[!_.]*")
-        sizes = [
-            entry.getLen()
-            for path in map(self._path, paths)
-            for entry in path.getFileSystem(self._system.getConf()).listStatus(path, is_data)
-        ]
-        return Footprint(len(sizes), sum(sizes))
+        """The number and size of the data files at or under these paths."""
+        files = size = 0
+        for path in paths:
+            summary = self._system.getContentSummary(self._path(path))
+            is_marked = summary.getDirectoryCount() and self.exists(f"{path}/_SUCCESS")
+            files, size = files + summary.getFileCount() - is_marked, size + summary.getLength()
+        return Footprint(files, size)
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:

@@ -123,7 +123,7 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """The data that no read uses any more, which a retention policy may remove."""
         counted = set(self.commits.since_reset())
-        stored = list(self._seed)
+        stored = self._seed + [commit.path for commit in self.commits.abandoned()]
         for commit in sorted(self.commits.newest_first()):
             stored += self._output_paths([commit], _ROWS if commit in counted else None)
         current = set(self.data_paths())
@@ -164,8 +164,8 @@ class Table:
         else:
             reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         current = set(self.data_paths())
-        # A query must keep its number of sources, so a replaced seed stays as one without files.
-        patterns = [_pattern(dirname(seed), {seed} & current) for seed in self._seed]
+        # A query must keep its number of sources, so a seed that has gone is one without files.
+        patterns = [_pattern(dirname(seed), {seed} & current) for seed in self._seed or [self.path]]
         writes = [commit.path for commit in self.commits.live()]
         patterns.append(f"{_pattern(self.path, writes)}/{_OUTPUT}={_ROWS}")
         return reduce(DataFrame.unionByName, map(reader.parquet, patterns))
