@@ -108,12 +108,17 @@ def drop_contaminated(
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' normalised words in a row, and the bounds of the texts."""
     words = split_words(texts)
-    spellings = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
+    spellings = _fold_case(pc.utf8_normalize(words.vocabulary, "NFKD"))
     spellings = pc.replace_substring_regex(spellings, _NOT_IN_WORDS, " ")
     parts = split_words(pc.replace_substring_regex(spellings, _UNSPACED, r" \1 "))
     return words.expand(parts.hashes(), parts.bounds)
 
 
+def _fold_case(words: pa.Array) -> pa.Array:
+    """Lower-casing alone would not bring "STRASSE" back to "straße", nor "Σ" to a final sigma."""
+    return pc.replace_substring(pc.utf8_lower(pc.utf8_upper(words)), "ß", "ss")
+
+
 @dataclass(frozen=True)
 class _Item:
     item_id: object

@@ -62,12 +62,13 @@ def test_restyled_and_lightly_edited_items_are_found_but_fragments_are_not(spark
         " ".join([*words[:30], "changed", *words[31:]]): [5],
         " ".join([*words[:20], "two", "more", *words[20:50], *words[51:]]): [5],
         "答えは東京都の人口より多いですか。はい": [7],
+        "DIE GROSSE STRASSE HEISST ΟΔΟΣ": [8],
         " ".join(words[:50]): [],
         " ".join(words[50:]): [],
         " ".join(reversed(words)): [],
         " ".join([*words[:40], prose(1), *words[40:]]): [],
     }
-    items = [*ITEMS, "東京都の人口より多いですか"]
+    items = [*ITEMS, "東京都の人口より多いですか", "Die große Straße heißt οδος."]
     assert held_items(spark, list(verdicts), items) == list(verdicts.values())
 
 
