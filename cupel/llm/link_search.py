@@ -8,9 +8,9 @@ nearly everything. A crowded home is cut into parts, which its most central node
 group of near copies costs in proportion to its size.
 
 The second round brings together whatever still shares a bucket without being known to belong
-together, so no link is lost. Before it, nodes are ruled out that have too many shingles of their own
-to be linked with any other. That keeps a passage which many texts quote from costing the square of
-their number.
+together, so no link is lost. Before it, nodes are ruled out that have too many shingles of their
+own to be linked with any other. That keeps a passage which many texts quote from costing the square
+of their number.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from cupel.llm.columns import with_fields
 from cupel.llm.minmax_hashing import Likeness
-from cupel.llm.tasks import Fields, text_function
+from cupel.llm.tasks import Fields, bounded_slices, text_function
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize, materialize_counted
 
 # A part holds about so many nodes and shingles at most, and a tile one or two parts.
-_PART_NODES = 256
-_PART_SHINGLES = 1_000_000
+_PART_NODES = 128
+_PART_SHINGLES = 400_000
 _ANCHORS = 8
 
 # The shingles are counted in slices of about this many. One with more holders counts as shared.
@@ -62,7 +62,8 @@ def label_linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -
         return materialize(connected_components(links)) if found else None
 
     parties = _parties(contenders)
-    if parties.where(F.col("party") == F.col("label")).select("label").distinct().count() > 1:
+    least, greatest = parties.where("party = label").agg(F.min("label"), F.max("label")).first()
+    if least != greatest:
         # Two crowds that belong together are joined by one part of each before all of them meet.
         merged = merge(parties.where(F.col("part") == 0).withColumn("parts", F.lit(1)))
         labelled, parties = _relabel(labelled, merged), _parties(_relabel(contenders, merged))
@@ -221,8 +222,7 @@ def _unpack_sets(packed: pa.Array) -> list[np.ndarray]:
 def _slice_holdings(slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Who holds which shingle, condensed as far as one batch allows and cut up by shingle."""
     for batch in batches:
-        for start in range(0, len(batch), _PART_NODES):
-            some = batch.slice(start, _PART_NODES)
+        for some in map(batch.__getitem__, bounded_slices(batch["shingles"])):
             sets = _unpack_sets(some["shingles"])
             holders = (np.repeat(some[name], list(map(len, sets))) for name in ("label", "node"))
             holdings = _condense(np.rec.fromarrays([np.concatenate(sets), *holders], _HOLDING))
@@ -239,7 +239,7 @@ def _count_own_shingles(packed: pa.Table) -> pa.Table:
 
 
 def _condense(holdings: np.ndarray) -> np.ndarray:
-    """Sort by shingle, and leave one marked entry of any that is not the own of a few linked nodes."""
+    """Sort by shingle, and leave one marked entry of each that is not just a few linked nodes'."""
     holdings = holdings[np.argsort(holdings["shingle"])]
     _, starts, counts = np.unique(holdings["shingle"], return_index=True, return_counts=True)
     least, greatest = (end.reduceat(holdings["label"], starts) for end in (np.minimum, np.maximum))
