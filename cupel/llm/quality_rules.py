@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from cupel.llm.columns import named, whole_text, with_fields
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
-_SPACE = r"\x20\x09-\x0D"
+# In Java, just the space and U+0009 to U+000D.
+_SPACE = r"\s"
 _SYMBOLS = r"#*$%\&|<>"
 # The character classes. Whatever is in no other class counts as a letter.
 _LETTERS, _NUMBERS, _SPACES, _CAPITALS, _PUNCTUATION, _NOISE = range(6)
@@ -174,7 +176,8 @@ def _verdict(text: Column, references: Sequence[LanguageReference], rules: Quali
 
     measures = let(text, lambda text: let(_words(text), lambda words: measure(text, words)))
     return let(
-        measures, lambda seen: let(_best_fit(seen, references, rules), lambda fit: decide(seen, fit))
+        measures,
+        lambda seen: let(_best_fit(seen, references, rules), lambda fit: decide(seen, fit)),
     )
 
 
@@ -223,7 +226,7 @@ def _as_literal(references: Sequence[LanguageReference]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]"), "")
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
 def _sum(values: Column, zero: float = 0) -> Column:
@@ -249,7 +252,7 @@ def _class_counts(text: Column) -> Column:
         return let(others, lambda own: F.concat(F.array(not_digits - _sum(own), numbers), own))
 
     # One quick pass removes most of a text, so that the classes are sought in what is left.
-    return let(F.regexp_replace(text, "[a-z ]+", ""), counts)
+    return let(F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""), counts)
 
 
 def _common_word_counts(words: Column, vocabulary: list[str]) -> Column:
@@ -272,14 +275,16 @@ def _repeated_words(words: Column) -> Column:
     may repeat. Only those are then compared by their words.
     """
 
+    def window(start: Column) -> list[Column]:
+        # Not `slice`, which inside a lambda copies the whole array for every call.
+        return [words[start + shift] for shift in range(_WINDOW_WORDS)]
+
     def packed(start: Column) -> Column:
-        window = (words[start + shift] for shift in range(_WINDOW_WORDS))
-        return F.shiftleft(F.hash(*window).cast("long"), 32) + start
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
     def spelled(suspect: Column) -> Column:
         start = suspect.bitwiseAND(0xFFFFFFFF).cast("int")
-        window = F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ")
-        return F.struct(window.alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def gained(start: Column, place: Column) -> Column:
@@ -337,7 +342,7 @@ def _word_shares(prose: DataFrame, commonest: int) -> dict[str | None, dict[str,
     counts = materialize(words.groupBy("language", "word").agg(F.sum("weight").alias("n")))
     totals = dict(counts.groupBy("language").sum("n").collect())
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
-    leading = counts.where(F.col("n") > 0).withColumn("rank", rank).where(F.col("rank") <= commonest)
+    leading = counts.where("n > 0").withColumn("rank", rank).where(F.col("rank") <= commonest)
     shares: dict[str | None, dict[str, float]] = {}
     for row in sorted(leading.collect(), key=lambda row: (row.language or "", row.rank)):
         shares.setdefault(row.language, {})[row.word] = row.n / totals[row.language]

@@ -50,7 +50,7 @@ def plain_measures(text: str) -> tuple:
 def test_the_measures_are_as_defined(spark, references):
     random = Random(3)
     pieces = ["a ", "a ", "b ", "b\n", "A\r\n", "<é>\t", "\n"]
-    texts = [*ODD_TEXTS, prose(1, 150_000) + prose(1, 50), "a " * 5, "a " * 6]
+    texts = [*ODD_TEXTS, prose(1, 150_000) + prose(1, 50), "a " * 5, "a " * 6, "a b " * 250_000]
     texts += ["".join(random.choices(pieces, k=random.randint(0, 80))) for _ in range(200)]
     texts += ["a b c d e 0 a b c d e " + " ".join(map(str, range(1, n))) for n in (39, 40)]
     found = by_id(judge_quality(documents(spark, texts), references))
