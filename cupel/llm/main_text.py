@@ -53,10 +53,10 @@ _LINK_LIST_SHARE = 0.8
 _FURTHER_PART_SHARE = 0.5
 # An article without a title is taken for a teaser below this share of the page's characters.
 _TEASER_SHARE = 0.2
-# The text around the title is the article if it has more characters than any lead, or more than a
-# usual one and this share of the greatest sum.
-_LONGEST_LEAD, _USUAL_LEAD = 800, 250
-_TITLED_SHARE = 0.25
+# The text around the title is the article if it has more characters than any lead, or this share of
+# those in the densest subtree.
+_LONGEST_LEAD = 800
+_TITLED_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
@@ -87,6 +87,7 @@ class Mass:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    has_blocks: bool = False
     has_title: bool = False
     has_main: bool = False
 
@@ -114,10 +115,6 @@ class _Page:
             self._densities[place] = composite_density(self._masses[place], self._masses[0])
             if place:
                 self._sums[nodes[place].parent] += self._densities[place]
-        self._peaks = list(self._sums)
-        for place in range(len(nodes) - 1, 0, -1):
-            parent = nodes[place].parent
-            self._peaks[parent] = max(self._peaks[parent], self._peaks[place])
 
     def content(self) -> list[int]:
         """The roots of the subtrees that make up the article, in page order."""
@@ -178,6 +175,7 @@ class _Page:
             above.link_chars += own.link_chars
             above.tags += own.tags + (node.tag != TEXT)
             above.link_tags += own.link_tags + _is_link(node)
+            above.has_blocks |= own.has_blocks or node.tag in BLOCKS
             above.has_title |= own.has_title
             above.has_main |= own.has_main
         return masses
@@ -213,17 +211,17 @@ class _Page:
         return max(declared, key=standing, default=0)
 
     def _titled_region(self, scope: int) -> int:
-        """The least subtree around the title that is dense enough to be the article, or `scope`.
+        """The least subtree around the title that is long enough to be the article, or `scope`.
 
         Unmarked comments may well outweigh an article, but they do not hold its title.
         """
         titles = self._titles(scope)
         if len(titles) != 1:
             return scope
-        least_sum = _TITLED_SHARE * self._sums[self._densest(scope)]
+        rival = self._masses[self._container_of(self._densest(scope))]
+        enough = self._masses[titles[0]].chars + min(_TITLED_SHARE * rival.chars, _LONGEST_LEAD)
         for place in takewhile(lambda above: above > scope, self._path(titles[0])):
-            chars = self._masses[place].chars - self._masses[titles[0]].chars
-            if chars > _LONGEST_LEAD or (chars > _USUAL_LEAD and self._peaks[place] >= least_sum):
+            if self._masses[place].chars - self._masses[place].link_chars > enough:
                 return place
         return scope
 
@@ -235,8 +233,15 @@ class _Page:
         return max(self._shown(root), key=self._sums.__getitem__)
 
     def _container_of(self, place: int) -> int:
-        """A paragraph, list or quotation belongs with the blocks beside it."""
-        return next(above for above in self._path(place) if self._nodes[above].tag in CONTAINERS)
+        """A paragraph, list, quotation or plain section belongs with the blocks beside it."""
+
+        def stands_alone(place: int) -> bool:
+            node, own = self._nodes[place], self._masses[place]
+            is_piece = node.tag == "section" or (node.tag == "div" and not own.has_blocks)
+            is_marked = bool(node.attributes) or own.has_title
+            return node.tag in CONTAINERS and (is_marked or not is_piece)
+
+        return next(filter(stands_alone, self._path(place)))
 
     def _further_parts(self, scope: int, path: list[int], threshold: float) -> Iterator[int]:
         """Subtrees beside the core that reach the threshold and look like more of the article."""
@@ -268,7 +273,7 @@ class _Page:
 
     def _is_link_list(self, place: int) -> bool:
         own = self._masses[place]
-        is_mostly_links = own.link_tags > 1 and own.link_chars > _LINK_LIST_SHARE * own.chars
+        is_mostly_links = own.link_chars > _LINK_LIST_SHARE * own.chars
         return is_mostly_links and self._nodes[place].tag in _LIST_TAGS
 
 
@@ -303,8 +308,7 @@ def _surrounding_marks(node: Node) -> set[str]:
 
 def _are_marked_alike(node: Node, core: Node) -> bool:
     names = core.attributes.get("class")
-    is_told = bool(names) or (core.tag == "section" and node.parent == core.parent)
-    return is_told and node.tag == core.tag and node.attributes.get("class") == names
+    return bool(names) and node.tag == core.tag and node.attributes.get("class") == names
 
 
 def _extract(pages: pa.Array) -> Fields:

@@ -43,6 +43,8 @@ LAYOUTS = {
     f'<div class="text">{SECOND_HALF}</div><div>{LINKS}</div>',
     "sections": f"<div>{LINKS}</div><div>{TITLE}<section>{FIRST_HALF}</section>"
     f"<section>{SECOND_HALF}</section></div>",
+    "divisions as paragraphs": f'<div>{LINKS}</div><div><h2>The title</h2><div><a href="/">Buy</a>'
+    f"</div>{BODY.replace('p>', 'div>')}</div>",
     "clutter inside": f'<article>{TITLE}{FIRST_HALF}<div class="ad-slot">Buy now</div><form>'
     f'<label>Mail</label><input></form><p hidden>Unseen</p><p style="display: none">Unseen</p>'
     f'<script>var p = "</p>";</script><style>p {{}}</style><!-- <p>note</p> -->{SECOND_HALF}'
