@@ -59,10 +59,11 @@ def without_known_keys(
 def within_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the least and the greatest of `batch`.
 
-    The bounds reach the scan, so of a table that grows in the order of its key, a small batch
-    reads and shuffles only a small part.
+    The bounds are fetched first, since only as literals do both reach the scan. Of a table that
+    grows in the order of its key, a small batch then reads only a small part.
     """
-    return rows.where(F.col(key).between(*(batch.agg(end(key)).scalar() for end in (F.min, F.max))))
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(least, greatest))
 
 
 def flag_known_keys(

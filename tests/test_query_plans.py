@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from cupel.audits import landing, quality
 from cupel.catalog import all_queries
+from cupel.operators.joins import within_range
 from cupel.plans import bronze, silver
+from cupel.sources.lake import read_table
 from tests.support import physical_plan
 
 
@@ -39,6 +41,13 @@ def test_a_filter_reaches_the_scan(spark, odd_dir, configure):
     assert "StringStartsWith(file_path," in physical_plan(landing.landing_listing(spark, odd_dir))
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_the_history(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    history, batch = read_table(spark, odd_dir, "load_history"), spark.range(5, 9).toDF("load_id")
+    plan = physical_plan(within_range(history, batch, "load_id"))
+    assert "GreaterThanOrEqual(load_id,5), LessThanOrEqual(load_id,8)" in plan
+
+
 def test_scans_read_only_the_columns_that_are_used(spark, odd_dir):
     def columns_read(query) -> set[str]:
         return set(re.findall(r"ReadSchema: struct<(.*)>", physical_plan(query(spark, odd_dir))))
