@@ -133,7 +133,7 @@ def test_planted_fakes_rank_among_the_most_anomalous(spark, given_dir):
 
 @pytest.mark.parametrize("rows", [10_000, 500_000])
 def test_a_shared_mailbox_scores_the_same_in_a_table_of_any_size(spark, rows):
-    number = F.col("id").cast("string")
+    number = F.md5(F.col("id").cast("string"))
     own = {"id": number, "email": F.concat(F.greatest("id", F.lit(19)), F.lit("@example.com"))}
     columns = (own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in BRONZE)
     found = anomalies.score_profiles(spark.range(rows).select(*columns)).where("anomaly_score > 0")
