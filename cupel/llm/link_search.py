@@ -10,7 +10,9 @@ group of near copies costs in proportion to its size.
 The second round brings together whatever still shares a bucket without being known to belong
 together, so no link is lost. Before it, nodes are ruled out that have too many shingles of their
 own to be linked with any other. That keeps a passage which many texts quote from costing the square
-of their number.
+of their number. Where two large parties would still have to meet, their nodes meet only where they
+share one of their rarest shingles, as any linked pair does (Xiao, Wang, Lin and Yu, "Efficient
+similarity joins for near duplicate detection", 2008).
 """
 
 from __future__ import annotations
@@ -21,20 +23,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import with_fields
 from cupel.llm.minmax_hashing import Likeness
 from cupel.llm.tasks import Fields, bounded_slices, text_function
 from cupel.operators.components import connected_components
-from cupel.operators.joins import lookup
+from cupel.operators.joins import flag_known_keys, lookup
 from cupel.sources.scratch import materialize, materialize_counted
 
 # A part holds about so many nodes and shingles at most, and a tile one or two parts.
 _PART_NODES = 128
 _PART_SHINGLES = 400_000
 _ANCHORS = 8
+# Parties meet part against part only if one of them has no more parts than this.
+_FEW_PARTS = 16
 
 # The shingles are counted in slices of about this many. One with more holders counts as shared.
 _SLICE_SHINGLES = 100_000
@@ -56,13 +60,13 @@ def label_linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -
         return labelled.select("node", "label")
 
     def merge(parties: DataFrame) -> DataFrame | None:
-        visits = _visits(members, parties, likeness)
-        tiles = visits.join(candidates.select("node", "buckets", "shingles"), "node")
+        visits = _second_round(members.join(parties, "node"), candidates, likeness)
+        tiles = materialize(visits).join(candidates.select("node", "buckets", "shingles"), "node")
         links, found = materialize_counted(_compare(tiles, likeness))
         return materialize(connected_components(links)) if found else None
 
     parties = _parties(contenders)
-    least, greatest = parties.where("party = label").agg(F.min("label"), F.max("label")).first()
+    least, greatest = parties.where("is_crowd").agg(F.min("label"), F.max("label")).first()
     if least != greatest:
         # Two crowds that belong together are joined by one part of each before all of them meet.
         merged = merge(parties.where(F.col("part") == 0).withColumn("parts", F.lit(1)))
@@ -128,46 +132,88 @@ def _contenders(
     holdings = sets.mapInArrow(partial(_slice_holdings, slices), "slice long, holdings binary")
     counts = holdings.groupBy("slice").applyInArrow(_count_own_shingles, "node long, own long")
     counted = waiting.join(counts.groupBy("node").agg(F.sum("own").alias("own")), "node", "left")
-    return counted.fillna({"own": 0}).where(_may_be_linked(F.lit(0), likeness))
+    return counted.fillna({"own": 0}).where(_may_be_linked(likeness))
 
 
-def _may_be_linked(their_own: Column, likeness: Likeness) -> Column:
-    """Own shingles are in the union of two sets with different labels, and in no intersection."""
-    ratio, size = likeness.ratio, F.col("size")
-    return (size - F.col("own")) * ratio.denominator >= (size + their_own) * ratio.numerator
+def _may_be_linked(
+    likeness: Likeness, their_own: Column | int = 0, their_size: Column | int = 0
+) -> Column:
+    """Whether a node may be linked with one that has so many shingles, and own ones, at least.
+
+    Own shingles are in the union of the two sets but not in their intersection.
+    """
+    ratio, size, own = likeness.ratio, F.col("size"), F.col("own")
+    union = F.greatest(size + their_own, own + their_size)
+    return (size - own) * ratio.denominator >= union * ratio.numerator
 
 
-def _parties(contenders: DataFrame) -> DataFrame:
+def _parties(nodes: DataFrame) -> DataFrame:
     """Add each node's `party`, that party's number of `parts`, and the node's own `part`.
 
-    A label too large for one part is a party of its own, so that its nodes never meet each other
-    again. The other nodes of a home form one party, numbered below zero.
+    Within a home, a label too large for one part `is_crowd` and a party of its own, so that its
+    nodes never meet each other again. The other nodes of the home form one party.
     """
-    labels = contenders.groupBy("label").agg(_parts_needed()).where(F.col("parts") > 1)
-    party = F.when(F.col("parts").isNull(), -1 - F.col("home")).otherwise(F.col("label"))
-    nodes = lookup(contenders, labels, ["label"]).withColumn("party", party).drop("parts")
+    crowds = nodes.groupBy("home", "label").agg(_parts_needed()).where(F.col("parts") > 1)
+    party = F.xxhash64("home", F.when(F.col("is_crowd"), F.col("label")))
+    nodes = flag_known_keys(nodes, crowds, ["home", "label"], "is_crowd").withColumn("party", party)
     nodes = lookup(nodes, nodes.groupBy("party").agg(_parts_needed()), ["party"])
     return materialize(nodes.withColumn("part", _own_part()))
 
 
-def _visits(members: DataFrame, parties: DataFrame, likeness: Likeness) -> DataFrame:
-    """Send each node to every part of each party with which it has something left to settle.
+def _second_round(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The tiles that the members of parties must visit to settle all that is still open."""
+    meetings = materialize(_meetings(members, likeness))
+    are_large = F.least("parts", "their_parts") > _FEW_PARTS
+    visits = _visits(meetings.where(~are_large))
+    crowded = meetings.where(are_large).select("node", "label")
+    if crowded.isEmpty():
+        return visits
+    rarest = _rarest_shingles(candidates.join(crowded.distinct(), "node"), likeness)
+    sharing = _unsettled(rarest, likeness).select(*rarest.columns, F.col("bucket").alias("home"))
+    return visits.union(_visits(_meetings(_parties(sharing), likeness)))
+
+
+def _rarest_shingles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each shingle that may be the rarest which a node shares with a linked one, as its `bucket`.
+
+    If it is, all the node's rarer shingles are its `own` as far as that pair goes.
+    """
+    starts = F.sequence(F.lit(1), F.length("shingles"), F.lit(8))
+    unpacked = F.transform(starts, lambda start: F.substring("shingles", start, 8))
+    held = nodes.select("node", "label", "size", "first_tile", F.explode(unpacked).alias("shingle"))
+    held = held.withColumn("bucket", F.xxhash64("shingle")).drop("shingle")
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket")) - 1
+    ranked = lookup(held, held.groupBy("bucket").count(), ["bucket"]).withColumn("own", rarer)
+    return materialize(ranked.where(_may_be_linked(likeness) & (F.col("count") > 1)).drop("count"))
+
+
+def _unsettled(members: DataFrame, likeness: Likeness, *side: Column) -> DataFrame:
+    """Each member with each `side` of its bucket with which it may have a link yet to be found.
 
-    That is a party with a node in one of the same buckets, unless all such nodes carry the node's
-    label, were in its first tile or have too many shingles of their own.
+    It has none with a side whose nodes all carry its label, were in its first tile, or are too
+    different in their own shingles or their size.
     """
-    members = members.join(parties, "node")
-    sides = members.groupBy(
-        "bucket", F.col("party").alias("their_party"), F.col("parts").alias("their_parts")
-    ).agg(*_sole_label_and_tile(), F.min("own").alias("their_own"))
+    least = (F.min(name).alias(f"their_{name}") for name in ("own", "size"))
+    sides = members.groupBy("bucket", *side).agg(*_sole_label_and_tile(), *least)
     is_settled = F.expr("label <=> their_label OR first_tile <=> their_first_tile")
-    is_open = ~is_settled & _may_be_linked(F.col("their_own"), likeness)
-    meetings = lookup(members, sides, ["bucket"], "inner").where(is_open)
-    meetings = meetings.select("node", "label", "party", "part", "their_party", "their_parts")
-    visits = meetings.distinct().withColumn("their_part", F.explode(_all_parts("their_parts")))
+    is_possible = _may_be_linked(likeness, F.col("their_own"), F.col("their_size"))
+    return lookup(members, sides, ["bucket"], "inner").where(~is_settled & is_possible)
+
+
+def _meetings(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Which node has to meet which party."""
+    theirs = (F.col(name).alias(f"their_{name}") for name in ("party", "parts"))
+    own = ("node", "label", "party", "part", "parts")
+    meetings = _unsettled(members, likeness, *theirs)
+    return meetings.select(*own, "their_party", "their_parts").distinct()
+
+
+def _visits(meetings: DataFrame) -> DataFrame:
+    """A node meets a party in one tile for each of that party's parts."""
+    visits = meetings.withColumn("their_part", F.explode(_all_parts("their_parts")))
     own, their = F.xxhash64("party", "part"), F.xxhash64("their_party", "their_part")
     tile = F.xxhash64(F.least(own, their), F.greatest(own, their)).alias("tile")
-    return materialize(visits.select("node", tile, "label", F.lit(False).alias("leads")))
+    return visits.select("node", tile, "label", F.lit(False).alias("leads"))
 
 
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:

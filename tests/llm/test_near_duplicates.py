@@ -48,11 +48,13 @@ def found_groups(spark, texts, likeness: Likeness) -> list[tuple[int, int]]:
 
 
 def hard_corpus() -> list[str | None]:
-    """Crowds around the threshold, a long chain, a common passage, copies and odd texts."""
+    """Crowds around the threshold, shared edits, a chain, a common passage and odd texts."""
     random = Random(4)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "two words", "Émile", "émile"]
     for base in (made_up_words(random, 150) for _ in range(2)):
         texts += [edited(random, base, random.randint(0, 5)) for _ in range(120)]
+    for places in (random.sample(range(0, 150, 10), random.randint(3, 6)) for _ in range(120)):
+        texts.append(" ".join("same" if n in places else word for n, word in enumerate(base)))
     chain = made_up_words(random, 500)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 400, 6)]
     passage = prose(0, 80)
@@ -61,9 +63,14 @@ def hard_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("likeness", "part_nodes"), [(CLOSE_COPIES, 8), (Likeness(), 256)])
-def test_no_link_is_lost_and_none_is_made_up(spark, monkeypatch, likeness, part_nodes):
+@pytest.mark.parametrize(
+    ("likeness", "part_nodes", "few_parts"),
+    [(Likeness(), 256, 16), (CLOSE_COPIES, 8, 1_000), (Likeness(), 4, 1)],
+    ids=["large parts", "part against part", "by rarest shingles"],
+)
+def test_no_link_is_lost_and_none_is_made_up(spark, monkeypatch, likeness, part_nodes, few_parts):
     monkeypatch.setattr(link_search, "_PART_NODES", part_nodes)
+    monkeypatch.setattr(link_search, "_FEW_PARTS", few_parts)
     texts = hard_corpus()
     assert found_groups(spark, texts, likeness) == all_pairs_groups(texts, likeness)
 
