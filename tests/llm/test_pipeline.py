@@ -14,10 +14,14 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cupel.llm import plain_sql, queries
+from cupel.llm.main_text import extract_main_text
+from cupel.llm.near_duplicates import drop_near_duplicates
+from cupel.llm.packing import pack_documents
 from cupel.llm.tokenizing import tokenizer_file
+from cupel.llm.warc import read_warc, write_warc
 from cupel.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import assert_same_table
+from tests.support import assert_same_table, bag, frame
 
 ITEM = prose(500, 40)
 CLEAN = [prose(n) for n in range(20)]
@@ -74,6 +78,25 @@ def test_a_run_packs_the_documents_that_all_stages_keep(spark, tmp_path, texts,
     assert {row.doc_id for row in pieces.collect()} == set(range(kept))
 
 
+def test_the_script_writes_whole_sequences(spark, made_up_dir, tmp_path):
+    corpus_pipeline.main([made_up_dir, str(tmp_path / "sequences")])
+    sequences = pq.read_table(tmp_path / "sequences")["token_ids"].to_pylist()
+    ids = np.frombuffer(b"".join(sequences), "<u4")
+    assert max(map(len, sequences)) <= 4 * 1024
+    assert np.count_nonzero(ids == queries.END_OF_DOCUMENT) == len(CLEAN) + 1
+
+
+def test_the_operators_chain_from_archives_under_text_ids(spark, tmp_path):
+    pages = [(n, "http://site.test/", f"<nav>{n}</nav><p>{CLEAN[n % 2]}") for n in range(6)]
+    write_warc(frame(spark, pages, "page_id long, url string, html string"), str(tmp_path))
+    records = read_warc(spark, str(tmp_path))
+    pages = records.selectExpr("record_id AS doc_id", "string(payload) AS html")
+    docs = materialize(drop_near_duplicates(extract_main_text(pages).drop("html")))
+    assert bag(docs.select("text")) == {(CLEAN[0],): 1, (CLEAN[1],): 1}
+    pieces = pack_documents(docs, tokenizer_file(queries.TRAINING_TOKENIZER), end_id=50256)
+    assert bag(pieces.select("doc_id")) == bag(docs.select("doc_id"))
+
+
 @pytest.mark.parametrize("tables", ["given_dir", "made_up_dir"])
 @pytest.mark.parametrize(
     ("query", "statement"),
