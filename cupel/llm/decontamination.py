@@ -38,6 +38,7 @@ _FEATURE_WORDS = 2
 # Item lengths are rounded down to window sizes this far apart, which bounds the passes over a text.
 _SIZE_STEP = 1.3
 _WINDOWS_AT_ONCE = 1 << 14
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,9 @@ class Matching:
     weighs one over the number of items that have it, so a prompt that many share decides nothing.
 
     Windows are candidates up to a Hamming distance of `radius`. Any radius finds unchanged items,
-    and a greater one more of the edited ones. The search takes time in proportion to the number of
-    items: for tens of thousands, a radius of 7 or 3 is 8 or 137 times as fast as one of 11.
+    and every unchanged excerpt that reaches the threshold; a greater one finds more of the edited
+    ones. The search takes time in proportion to the number of items: for tens of thousands, a
+    radius of 7 or 3 is 8 or 137 times as fast as one of 11.
     """
 
     shingle_words: int = 5
@@ -145,13 +147,14 @@ class _Shard:
         entries: dict[int, list[tuple[np.uint64, int, int]]] = {}
         for item_id, *lists in zip(*table.select(["id", "words", "shingles", "weights"]).columns):
             words, shingles, weights = (values.values.to_numpy() for values in lists)
-            features = shingle_hashes(words.view(np.uint64), _FEATURE_WORDS)
-            size = _window_size(len(features))
-            windows = WindowHasher(features).fingerprints(size)
-            # Overlapping windows cover the item, so that an edit spoils only some of them.
-            for offset in {*range(0, len(windows), size // 4 + 1), len(windows) - 1}:
-                entries.setdefault(size, []).append((windows[offset], len(self._items), offset))
-            self._items.append(_Item(item_id.as_py(), len(words), shingles, weights))
+            words = words.view(np.uint64)
+            item = _Item(item_id.as_py(), len(words), shingles, weights)
+            features = shingle_hashes(words, _FEATURE_WORDS)
+            windows = _covering_windows(len(features)) | _inner_windows(words, item, matching)
+            for size, offset in windows:
+                [window] = WindowHasher(features[offset : offset + size]).fingerprints(size)
+                entries.setdefault(size, []).append((window, len(self._items), offset))
+            self._items.append(item)
         self._by_size = {}
         for size, found in entries.items():
             fingerprints, items, offsets = map(np.array, zip(*found))
@@ -191,13 +194,40 @@ class _Shard:
         shingles = shingle_hashes(words[first : start + item.n_words + width], width).view(np.int64)
         places = np.searchsorted(item.shingles, shingles) % len(item.shingles)
         hits = np.flatnonzero(item.shingles[places] == shingles)
+        if not len(hits):
+            return None
         held = math.fsum(item.weights[sorted_set(places[hits])]) / math.fsum(item.weights)
-        if not len(hits) or held < self._matching.threshold:
+        if held < self._matching.threshold:
             return None
         span = {"first_word": first + hits[0], "n_words": hits[-1] - hits[0] + width}
         return {"item_id": item.item_id, "similarity": held, **span}
 
 
+def _covering_windows(features: int) -> set[tuple[int, int]]:
+    """Size and offset of windows that overlap, so that an edit spoils only some of them."""
+    size = _window_size(features)
+    offsets = (*range(0, features - size, size // 4 + 1), features - size)
+    return {(size, offset) for offset in offsets}
+
+
+def _inner_windows(words: np.ndarray, item: _Item, matching: Matching) -> set[tuple[int, int]]:
+    """Size and offset of windows, one of which lies whole in every excerpt that is a match."""
+    shingles = shingle_hashes(words, matching.shingle_words).view(np.int64)
+    totals = np.append(0, np.cumsum(item.weights[np.searchsorted(item.shingles, shingles)]))
+    needed = matching.threshold * item.weights.sum() - _ROUNDING
+    ends = np.searchsorted(totals, totals[:-1] + needed)
+    ends = ends[ends < len(totals)] + matching.shingle_words - _FEATURE_WORDS
+    excerpts = [(start, end) for start, end in enumerate(ends.tolist()) if start < end]
+    if not excerpts:
+        return set()
+    in_all, shortest = excerpts[0][1] - excerpts[-1][0], min(end - start for start, end in excerpts)
+    size, offsets = _window_size(max(in_all, math.ceil(shortest / 2))), []
+    for start, end in excerpts:
+        if not offsets or offsets[-1] < start:
+            offsets.append(end - size)
+    return {(size, offset) for offset in offsets}
+
+
 def _window_size(features: int) -> int:
     """The greatest size in use that fits. Sizes are odd, so that no bit's vote is a tie."""
     size = min(int(_SIZE_STEP ** math.floor(math.log(features, _SIZE_STEP))), LONGEST_WINDOW)

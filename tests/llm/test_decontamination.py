@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -9,7 +12,7 @@ from cupel.llm import simhash
 from cupel.llm.decontamination import Matching, drop_contaminated, find_benchmark_items
 from cupel.llm.queries import benchmark_overlaps
 from cupel.llm.simhash import HammingIndex, WindowHasher
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 from tests.support import bag, frame, stored
 
 ITEMS = [prose(1000 + words, words) for words in (5, 6, 13, 30, 59, 80, 700)]
@@ -25,6 +28,20 @@ def held_items(spark, texts, items, matching=Matching()) -> list[list[int]]:
     return [[match.item_id for match in row.matches] for row in found]
 
 
+def held_by_brute_force(texts, items, threshold=0.8) -> list[list[int]]:
+    """For items that share no shingle, so that all weights are equal."""
+
+    def shingles(text: str) -> set:
+        words = text.lower().replace(".", "").split()
+        return set(zip(*(words[shift:] for shift in range(5))))
+
+    wanted = list(enumerate(map(shingles, items)))
+    return [
+        [number for number, own in wanted if len(own & held) / len(own) >= threshold]
+        for held in map(shingles, texts)
+    ]
+
+
 @pytest.mark.parametrize("size", [1, 13, 255])
 def test_a_fingerprint_is_the_majority_of_its_window(size):
     features = np.random.default_rng(size).integers(0, 2**64, 900, np.uint64)
@@ -78,6 +95,33 @@ def test_a_prompt_that_items_share_is_no_leak(spark):
     assert held_items(spark, [f"{prompt} {prose(99, 10)}", items[4]], items) == [[], [4]]
 
 
+def test_a_question_is_found_without_the_prompt_that_items_share(spark):
+    questions = [prose(n, 40) for n in range(2, 200)]
+    items = [f"{prose(1, 90)} {question}" for question in questions]
+    texts = [questions[7], f"{prose(500)} {questions[9]} {prose(501)}", prose(1, 90)]
+    assert held_items(spark, texts, items) == [[7], [9], []]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_every_excerpt_that_reaches_the_threshold_is_found_at_any_radius(spark, threshold):
+    items = ITEMS[:6]
+    texts = [
+        " ".join(words[start:end])
+        for words in map(str.split, items)
+        for start, end in combinations(range(len(words) + 1), 2)
+    ]
+    found = held_items(spark, texts, items, Matching(threshold=threshold, radius=0))
+    assert found == held_by_brute_force(texts, items, threshold)
+
+
+def test_nearly_all_edited_items_that_brute_force_finds_are_found(spark):
+    random, items = Random(1), [prose(n, 30 + n) for n in range(60)]
+    texts = [edited(random, item.split(), edits) for item in items * 5 for edits in (1, 2, 3)]
+    found, expected = held_items(spark, texts, items), held_by_brute_force(texts, items)
+    assert all(own in ([], due) for own, due in zip(found, expected, strict=True))
+    assert sum(map(len, found)) >= 0.98 * sum(map(len, expected)) > 400
+
+
 def test_a_match_says_where_and_how_well(spark):
     item = ITEMS[3]
     docs = documents(spark, [f"{prose(1, 24)} {item} {prose(2)} {item}"] * 2, [None, None])
