@@ -6,13 +6,14 @@ by at most a quarter of it in one of the blocks, so the index finds them all (No
 Fleet, "Fast search in Hamming space with multi-index hashing", 2012). Each candidate is then
 verified on the exact weighted shingles of the item.
 
-The texts are never shuffled: the index is broadcast, in shards of bounded size if it is large.
+The index is broadcast, so the texts are searched where they lie. A large benchmark is cut into
+shards of bounded size. Each shard then scans the texts once and writes down only what it finds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,11 +25,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.reuse import once
 from cupel.llm.columns import named, unused_name, whole_text, with_fields
 from cupel.llm.simhash import LONGEST_WINDOW, HammingIndex, WindowHasher
 from cupel.llm.tasks import Fields, text_function
 from cupel.llm.words import shingle_hashes, sorted_set, split_words
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, stack
 from cupel.sources.scratch import materialize
 
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -78,12 +80,8 @@ def find_benchmark_items(
     with the least id. Each row is searched on its own, so repeated rows stay.
     """
     matches = unused_name(docs, "matches")
-    searches = _shard_searches(benchmark, matching, item_id_column, item_text_column)
-    for shard, search in enumerate(searches):
-        found = search(whole_text(text_column))
-        if shard:
-            docs, found = materialize(docs), F.concat(matches, found)
-        docs = docs.withColumn(matches, found)
+    items = _weighted_items(benchmark, matching.shingle_words, item_id_column, item_text_column)
+    docs = _with_matches(docs, whole_text(text_column), items, matching, matches)
     verdict = F.struct(
         (F.size(matches) > 0).alias("contaminated"), F.sort_array(matches).alias("matches")
     )
@@ -100,11 +98,10 @@ def drop_contaminated(
     item_text_column: str = "text",
 ) -> DataFrame:
     """The rows in which `find_benchmark_items` finds nothing, with their columns unchanged."""
-    searches = _shard_searches(benchmark, matching, item_id_column, item_text_column)
-    for shard, search in enumerate(searches):
-        docs = materialize(docs) if shard else docs
-        docs = docs.where(F.size(search(whole_text(text_column))) == 0)
-    return docs
+    matches = unused_name(docs, "matches")
+    items = _weighted_items(benchmark, matching.shingle_words, item_id_column, item_text_column)
+    docs = _with_matches(docs, whole_text(text_column), items, matching, matches)
+    return docs.where(F.size(matches) == 0).drop(matches)
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -234,23 +231,37 @@ def _window_size(features: int) -> int:
     return size - 1 + size % 2
 
 
-def _shard_searches(
-    benchmark: DataFrame, matching: Matching, id_column: str, text_column: str
-) -> Iterator[Callable[[Column], Column]]:
-    """For each shard of about `shard_words` words, a function from a text to its matches."""
-    spark = benchmark.sparkSession
-    items = _weighted_items(benchmark, matching.shingle_words, id_column, text_column)
+def _with_matches(
+    docs: DataFrame, text: Column, items: DataFrame, matching: Matching, name: str
+) -> DataFrame:
+    """`docs` with each text's matches among all `items` in a new column `name`."""
     words = items.agg(F.sum(F.size("words"))).first()[0] or 1
     shards = math.ceil(words / matching.shard_words)
+    if shards == 1:
+        return docs.withColumn(name, _matches(text, items, matching))
+
+    digest = unused_name(docs, "digest")
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(text, 256)))
+
+    def findings(shard: int) -> DataFrame:
+        own = items.where(F.pmod("print", F.lit(shards)) == shard)
+        searched = keyed.select(digest, once(_matches(text, own, matching)).alias(name))
+        return materialize(searched.where(F.size(name) > 0).distinct())
+
+    found = stack(*map(findings, range(shards))).groupBy(digest)
+    found = materialize(found.agg(F.flatten(F.collect_list(name)).alias(name)))
+    return lookup(keyed, found, [digest]).withColumn(name, F.coalesce(name, F.array())).drop(digest)
+
+
+def _matches(text: Column, shard: DataFrame, matching: Matching) -> Column:
+    """The text's matches among items that have about `shard_words` words at most."""
+    spark = shard.sparkSession
     match = (
-        f"item_id: {items.schema['id'].dataType.simpleString()}, "
+        f"item_id: {shard.schema['id'].dataType.simpleString()}, "
         "similarity: double, first_word: long, n_words: long"
     )
-    for shard in range(shards):
-        table = items.where(F.pmod("print", F.lit(shards)) == shard).toArrow()
-        search = partial(_search, spark.sparkContext.broadcast(_Shard(table, matching)))
-        found = text_function(spark, search, f"matches array<struct<{match}>>")
-        yield lambda text, found=found: found(text)["matches"]
+    search = partial(_search, spark.sparkContext.broadcast(_Shard(shard.toArrow(), matching)))
+    return text_function(spark, search, f"matches array<struct<{match}>>")(text)["matches"]
 
 
 def _weighted_items(benchmark: DataFrame, width: int, id_column: str, text: str) -> DataFrame:

@@ -8,12 +8,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from cupel.llm import simhash
+from cupel.llm import decontamination, simhash
 from cupel.llm.decontamination import Matching, drop_contaminated, find_benchmark_items
 from cupel.llm.queries import benchmark_overlaps
 from cupel.llm.simhash import HammingIndex, WindowHasher
+from cupel.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
-from tests.support import bag, frame, stored
+from tests.support import bag, frame, physical_plan, stored
 
 ITEMS = [prose(1000 + words, words) for words in (5, 6, 13, 30, 59, 80, 700)]
 
@@ -138,6 +139,26 @@ def test_dropping_keeps_the_columns_and_empty_tables_drop_nothing(spark):
     assert drop_contaminated(docs.limit(0), benchmark(spark, ITEMS)).isEmpty()
 
 
+def test_shards_write_down_their_findings_and_never_the_texts(spark, monkeypatch):
+    written = []
+
+    def note_and_write(rows):
+        written.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", note_and_write)
+    texts, ids = [prose(1), prose(1), None, *ITEMS, *ITEMS], [0, 0, 1, *[None] * 2 * len(ITEMS)]
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    kept = drop_contaminated(docs, benchmark(spark, ITEMS), Matching(shard_words=500))
+    assert bag(kept) == bag(docs.where("doc_id < 2")) and "text" not in written
+
+
+def test_one_shard_searches_each_text_once_without_a_shuffle(spark):
+    docs = frame(spark, [(1, prose(1))], "doc_id long, text string")
+    plan = physical_plan(drop_contaminated(docs, benchmark(spark, ITEMS)))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_the_given_documents_are_flagged_where_they_quote_an_item(spark, given_dir):
     items = {row["item_id"]: row["text"] for row in stored(given_dir, "benchmark")}
     found = by_id(benchmark_overlaps(spark, given_dir))
