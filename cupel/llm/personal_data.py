@@ -42,10 +42,20 @@ GIVEN_NAMES = {
 # Titles that announce a name, and surname endings that show gender.
 _TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 _GENDERED_ENDINGS = "ová ska ski ев ева ин ина ов ова ская ский α ας η ης ος ου".split()
-
-# Kinds whose identity is their digits and capitals, and kinds in which case does not matter.
+# Words for a street, in English, French, German and Spanish.
+_STREET_EN = "Ave|Avenue|Blvd|Boulevard|Drive|Lane|Rd|Road|St|Street|Terrace"
+_STREET_FR = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_STREET_DE = r"allee|gasse|platz|str\.|strasse|straße|weg"
+_STREET_ES = "Avenida|Calle|Paseo|Plaza"
+# Words that announce a phone number and a date of birth.
+_PHONE_CUE = "fax|mobile|phone|tel|telefon|telephone|teléfono|tél|téléphone"
+_BIRTH_CUE = "born|born on|date of birth|dob|geboren am|nacida el|nacido el|né le|née le"
+
+# Kinds whose identity is their digits and capitals, kinds made of words, and kinds in which case
+# does not matter.
 NUMBER_KINDS = ("card", "iban", "phone", "social_security")
-CASELESS_KINDS = ("device_address", "email", "surname")
+WORD_KINDS = ("email", "street", "surname")
+CASELESS_KINDS = ("device_address", *WORD_KINDS)
 
 
 class _Shape(NamedTuple):
@@ -60,6 +70,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++){0,3}"
+_STREET_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+_HOUSE_NUMBER = r"\d{1,5}+[A-Za-z]?"
+_OF_THE = "(?:de la |de l['’]|del |des |de |du |d['’])?"
 _SECRET_CUE = (
     r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)"
     r"""["']? ?[:=] ?["']?|Bearer |AKIA|gh[pousr]_|xox[abps]-|sk_(?:live|test)_"""
@@ -72,6 +85,8 @@ _STRUCTURED = (
         rf"[{_ALNUM}][{_ALNUM}._%+'-]{{0,254}}+@[{_ALNUM}-]++(?:\.[{_ALNUM}-]++){{0,8}}",
         r"\.\p{LC}{2,24}",
     ),
+    _Shape("secret", rf"(?:{_SECRET_CUE})?eyJ[\w-]{{8,512}}+\.", r"[\w-]++\.[\w-]++"),
+    _Shape("secret", r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----\s++", r"[A-Za-z\d+/\r\n]{32,}+"),
     _Shape("secret", _SECRET_CUE, r"(?=[\w+/-]{16}|[A-Za-z_+/-]{0,15}\d)[\w+/-]{8,}+"),
     _Shape("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"),
     _Shape(
@@ -90,6 +105,20 @@ _STRUCTURED = (
     _Shape("social_security", "", r"\d{3}-\d{2}-\d{4}"),
     _Shape("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     _Shape("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
+    _Shape(
+        "phone",
+        rf"(?iu:{_PHONE_CUE})(?:\.?:|\.) (?:1[ .-])?\(?0?",
+        r"\d(?:[ ./()-]{0,2}\d){6,13}+(?![ .-]?\d)",
+    ),
+    _Shape(
+        "birth_date",
+        rf"(?iu:{_BIRTH_CUE}):? ",
+        r"(?:19|20)\d\d-\d\d-\d\d|(?:\d\d?\.\d\d?\.|\d\d?/\d\d?/)(?:19|20)\d\d",
+    ),
+    _Shape("street", f"{_HOUSE_NUMBER} ", _STREET_NAME, f" (?:{_STREET_EN})"),
+    _Shape("street", f"{_HOUSE_NUMBER},? (?i:{_STREET_FR}) {_OF_THE}", _STREET_NAME),
+    _Shape("street", "", r"\p{Lu}\p{Ll}{2,24}?", f"(?:{_STREET_DE}) {_HOUSE_NUMBER}"),
+    _Shape("street", f"(?:{_STREET_ES}) {_OF_THE}", _STREET_NAME, f",? {_HOUSE_NUMBER}"),
 )
 _NAME_PARTS = (
     _Shape("given_name", "", _GIVEN_NAME),
@@ -131,7 +160,7 @@ def cut_at_mentions(text: Column) -> Column:
 
 
 def parse_mention(mention: Column) -> Column:
-    """A struct of kind, lead, value, tail and identity; null if the check digits are wrong."""
+    """A struct of kind, lead, value, tail and identity; null if check digits or a date are wrong."""
 
     def parts(shape: _Shape) -> Column:
         pattern = "^({})({})({})$".format(*shape[1:])
@@ -145,18 +174,42 @@ def parse_mention(mention: Column) -> Column:
         identity = (
             F.when(found.kind.isin(*NUMBER_KINDS), F.regexp_replace(found.value, r"[^A-Z\d]", ""))
             .when(found.kind.isin(*CASELESS_KINDS), F.lower(found.value))
+            .when(found.kind == "birth_date", _read_date(found.value).cast("string"))
             .otherwise(found.value)
         )
         is_sound = (
             F.when(found.kind == "card", identity == with_luhn_digit(identity))
             .when(found.kind == "iban", identity == with_iban_digits(identity))
-            .otherwise(True)
+            .otherwise(identity.isNotNull())
         )
         return F.when(is_sound, found.withField("identity", identity))
 
     return let(F.coalesce(*map(parts, _STRUCTURED + _NAME_PARTS)), identified)
 
 
+def date_written_like(date: Column, model: Column) -> Column:
+    """`date` with the order, separator and leading zeros of the written date `model`."""
+    order, is_padded = _date_order(model), (F.length(model) == 10) | model.rlike(r"\b0")
+    layouts = {"ymd": "yyyy-MM-dd", "dmy": "dd-MM-yyyy", "mdy": "MM-dd-yyyy"}
+    dashed = F.coalesce(
+        *(F.when(order == name, F.date_format(date, layout)) for name, layout in layouts.items())
+    )
+    dashed = F.when(is_padded, dashed).otherwise(F.regexp_replace(dashed, r"\b0", ""))
+    return F.replace(dashed, F.lit("-"), F.regexp_extract(model, r"\D", 0))
+
+
+def _date_order(written: Column) -> Column:
+    """With slashes the month comes first where it can; with dots the day does."""
+    month_first = written.rlike(r"^(?:0?\d|1[0-2])/")
+    return F.when(written.contains("-"), "ymd").when(month_first, "mdy").otherwise("dmy")
+
+
+def _read_date(written: Column) -> Column:
+    fields, order = F.split(written, r"\D"), _date_order(written)
+    in_order = (F.try_element_at(fields, F.instr(order, field)) for field in "ymd")
+    return F.concat_ws("-", *in_order).try_cast("date")
+
+
 def with_luhn_digit(number: Column) -> Column:
     """A card number with its last digit made the right check digit."""
     body = F.left(number, F.length(number) - 1)

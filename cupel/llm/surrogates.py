@@ -24,7 +24,9 @@ from cupel.llm.personal_data import (
     CASELESS_KINDS,
     GIVEN_NAMES,
     NUMBER_KINDS,
+    WORD_KINDS,
     cut_at_mentions,
+    date_written_like,
     may_hold_mentions,
     parse_mention,
     with_iban_digits,
@@ -68,9 +70,10 @@ def replace_personal_data(
     """`docs` with surrogates in the text, and their kind, start and length in `spans_column`.
 
     Replaced are e-mail, IP and device addresses, phone, card, bank and social security numbers,
-    credentials, and the names of persons. Spans count code points of the new text, from 0, and
-    replace a column of the same name. A text without personal data, also a null or empty one, stays
-    as it is and is not shuffled. Every row comes back once, repeated ones too, and needs no id.
+    credentials, the names of persons, the street of an address, and the day and month of a birth.
+    Spans count code points of the new text, from 0, and replace a column of the same name. A text
+    without personal data, also a null or empty one, stays as it is and is not shuffled. Every row
+    comes back once, repeated ones too, and needs no id.
 
     The result depends only on the key and on the set of entities in the corpus. The key can be read
     from the query plan, so treat event logs as you treat the key.
@@ -100,14 +103,16 @@ def replace_personal_data(
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """For each distinct kind and identity, a `surrogate` that no other entity of the kind has.
 
-    Nor is it an identity of that kind, except that given names are exchanged among themselves. Of
-    entities that draw the same surrogate the least identity keeps it, and the others draw again.
+    Nor is it an identity of that kind, except for given names and birth dates: a large corpus holds
+    them all, so they are exchanged among themselves. Of entities that draw the same surrogate the
+    least identity keeps it, and the others draw again.
     """
     entities = materialize(entities.distinct())
-    is_given_name = F.col("kind") == "given_name"
-    assigned = [entities.where(is_given_name).withColumn("surrogate", _other_given_name(key))]
+    is_exchanged = F.col("kind").isin("birth_date", "given_name")
+    other = F.when(F.col("kind") == "birth_date", _other_day(key)).otherwise(_other_given_name(key))
+    assigned = [entities.where(is_exchanged).withColumn("surrogate", other)]
     taken = entities.select("kind", F.col("identity").alias("surrogate"))
-    waiting = entities.where(~is_given_name)
+    waiting = entities.where(~is_exchanged)
     missing = waiting.count()
     for attempt in count():
         if not missing:
@@ -150,7 +155,7 @@ def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
 
 
 def _lay_out(surrogate: Column, value: Column) -> Column:
-    """The surrogate with the punctuation or the capitals of this mention of its entity."""
+    """The surrogate with the punctuation, capitals or order of this mention of its entity."""
 
     def in_case(new: Column, old: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
@@ -161,6 +166,7 @@ def _lay_out(surrogate: Column, value: Column) -> Column:
     return (
         F.when(F.col("kind").isin(*NUMBER_KINDS), punctuated)
         .when(F.col("kind").isin(*CASELESS_KINDS), capitalised)
+        .when(F.col("kind") == "birth_date", date_written_like(surrogate.try_cast("date"), value))
         .otherwise(surrogate)
     )
 
@@ -172,7 +178,8 @@ def _interleave(gaps: Column, fillings: Column) -> Column:
 def _draw(key: str, attempt: int) -> Column:
     kind, identity = F.col("kind"), F.col("identity")
     extra = max(attempt - _DRAWS_IN_LENGTH + 1, 0)
-    pattern = F.concat(identity, F.repeat(F.when(kind == "surname", "a").otherwise("0"), extra))
+    filler = F.when(kind.isin("street", "surname"), "a").otherwise("0")
+    pattern = F.concat(identity, F.repeat(filler, extra))
 
     def draw(seed: Column) -> Column:
         def after(start: Column) -> Column:
@@ -182,7 +189,7 @@ def _draw(key: str, attempt: int) -> Column:
         address = _ip_address(identity, seed, keep_widths=attempt < _DRAWS_IN_WIDTH)
         overflow = _substitute(F.lit("0" * extra), _CODE_ALPHABETS, seed)
         return (
-            F.when(kind.isin("email", "surname"), _substitute(pattern, _WORD_ALPHABETS, seed))
+            F.when(kind.isin(*WORD_KINDS), _substitute(pattern, _WORD_ALPHABETS, seed))
             .when(kind == "ip_address", F.concat(address, overflow))
             .when(kind == "card", with_luhn_digit(after(F.left(identity, F.lit(2)))))
             .when(kind == "iban", with_iban_digits(after(F.left(identity, F.lit(2)))))
@@ -232,6 +239,23 @@ def _other_given_name(key: str) -> Column:
     return F.try_element_at(exchange, "identity")
 
 
+def _other_day(key: str) -> Column:
+    """The next day of the same year, in a circle that the key shuffles. Ages therefore stay."""
+    day = F.col("identity").try_cast("date")
+    new_year = F.trunc(day, "year")
+    days = F.sequence(F.unix_date(new_year), F.unix_date(F.add_months(new_year, 12)) - 1)
+
+    def shuffled(seed: Column) -> Column:
+        lots = F.transform(days, lambda each: F.struct(F.xxhash64(seed, each), each.alias("day")))
+        return F.sort_array(lots).day
+
+    def following(circle: Column) -> Column:
+        place = F.array_position(circle, F.unix_date(day)) % F.size(circle)
+        return F.date_from_unix_date(circle[place.cast("int")]).cast("string")
+
+    return let(let(_hmac(key, new_year.cast("string")), shuffled), following)
+
+
 def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA-256 as RFC 2104 defines it, in hexadecimal."""
     secret = key.encode()
