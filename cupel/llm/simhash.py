@@ -46,22 +46,25 @@ class HammingIndex:
         self._tables = []
         for block in _blocks(fingerprints):
             filed = (block[:, None] ^ flips).ravel()
-            bounds = running_total(np.bincount(filed, minlength=_BLOCK_VALUES))
-            entries = np.argsort(filed, kind="stable") // len(flips)
-            self._tables.append((bounds.astype(np.int32), entries.astype(np.int32)))
+            counts = np.bincount(filed, minlength=_BLOCK_VALUES)
+            entries = (np.argsort(filed, kind="stable") // len(flips)).astype(np.int32)
+            self._tables.append((counts > 0, running_total(counts).astype(np.int32), entries))
 
     def within_radius(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of positions in `queries` and in the index. A pair may come more than once."""
-        for block, (bounds, entries) in zip(_blocks(queries), self._tables):
-            block = block.astype(np.intp)
+        for block, (is_used, bounds, entries) in zip(_blocks(queries), self._tables):
+            # Most values have nothing filed under them, and one look rules those queries out.
+            asking = np.flatnonzero(is_used.take(block))
+            block = block.take(asking).astype(np.intp)
             firsts = bounds.take(block)
             counts = bounds[1:].take(block) - firsts
             totals = running_total(counts)
+            shifts = firsts - totals[:-1]
             cuts = np.searchsorted(totals, np.arange(_PAIRS_AT_ONCE, totals[-1], _PAIRS_AT_ONCE))
-            for start, end in pairwise([0, *cuts, len(queries)]):
-                askers = np.repeat(np.arange(start, end), counts[start:end])
-                slots = np.arange(totals[start], totals[end]) + (firsts - totals[:-1]).take(askers)
-                found = entries.take(slots)
+            for start, end in pairwise([0, *cuts, len(asking)]):
+                turns = np.repeat(np.arange(start, end), counts[start:end])
+                askers = asking.take(turns)
+                found = entries.take(np.arange(totals[start], totals[end]) + shifts.take(turns))
                 differing = queries.take(askers) ^ self._fingerprints.take(found)
                 is_near = np.bitwise_count(differing) <= self._radius
                 if is_near.any():
