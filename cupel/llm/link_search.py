@@ -62,8 +62,7 @@ def label_linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -
     def merge(parties: DataFrame) -> DataFrame | None:
         visits = _second_round(members.join(parties, "node"), candidates, likeness)
         tiles = materialize(visits).join(candidates.select("node", "buckets", "shingles"), "node")
-        links, found = materialize_counted(_compare(tiles, likeness))
-        return materialize(connected_components(links)) if found else None
+        return _components(_compare(tiles, likeness))
 
     parties = _parties(contenders)
     least, greatest = parties.where("is_crowd").agg(F.min("label"), F.max("label")).first()
@@ -110,12 +109,19 @@ def _with_full_sets(wanted: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
 
 def _first_round(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """node, home, size, first_tile, and a `label` that only connected nodes share."""
+    """node, home, size, first_tile, and a `label` that only connected nodes share.
+
+    Nodes that are linked within a tile always share it, so they need not meet again.
+    """
     tiles = candidates.withColumns({"tile": F.explode("tiles"), "label": F.col("node")})
-    links = _compare(tiles, likeness)
+    links = materialize(_compare(tiles, likeness))
     labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labelled = candidates.select("node", "home", "size", "first_tile").join(labels, "node", "left")
-    return materialize(labelled.withColumn("label", F.coalesce("label", "node")))
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    # Only anchors visit several tiles, and a tile names a group after an anchor if it has one, so
+    # the links among anchors are all that join the groups of different tiles.
+    anchors = candidates.where("leads").select(F.col("node").alias("a"))
+    return materialize(_relabel(labelled, _components(links.join(anchors, "a", "left_semi"))))
 
 
 def _contenders(
@@ -231,6 +237,11 @@ def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     return dealt.groupBy("tile").applyInArrow(link_tile, "a long, b long")
 
 
+def _components(links: DataFrame) -> DataFrame | None:
+    links, found = materialize_counted(links)
+    return materialize(connected_components(links)) if found else None
+
+
 def _relabel(labelled: DataFrame, merged: DataFrame | None) -> DataFrame:
     if merged is None:
         return labelled

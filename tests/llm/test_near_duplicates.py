@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 
 import numpy as np
@@ -75,6 +75,29 @@ def test_no_link_is_lost_and_none_is_made_up(spark, monkeypatch, likeness, part_
     assert found_groups(spark, texts, likeness) == all_pairs_groups(texts, likeness)
 
 
+def test_two_anchors_bridged_in_only_one_tile_keep_their_groups_together(spark, monkeypatch):
+    """Chains of four texts in every order, of which some fall as anchor, bridge, anchor, other."""
+    monkeypatch.setattr(link_search, "_PART_NODES", 2)
+    monkeypatch.setattr(link_search, "_ANCHORS", 2)
+    texts, buckets = [], []
+    for chain, starts in enumerate([*permutations((0, 8, 16, 24))] * 10):
+        for start in starts:
+            texts.append(" ".join(f"c{chain}w{n}" for n in range(start, start + 100)))
+        # Made-up buckets, one for each pair, so that no third node brings a pair together again.
+        own = range(4 * chain, 4 * chain + 4)
+        buckets += [[4 * min(node, node ^ band) + band for band in (1, 2, 3)] for node in own]
+    sizes, groups = zip(*all_pairs_groups(texts, Likeness()))
+    rows = zip(range(len(texts)), sizes, buckets, texts)
+    nodes = frame(spark, rows, "node long, size long, buckets array<long>, text string")
+    nodes = nodes.withColumn("key", nodes.node)
+
+    keyed_texts = nodes.select("key", "text")
+    found = link_search.label_linked_nodes(nodes.drop("text"), keyed_texts, Likeness())
+    labels = [row.label for row in by_id(found, "node")]
+    assert len(set(labels)) == len(set(groups)) == 240
+    assert tuple(map(labels.index, labels)) == groups
+
+
 def test_the_threshold_is_exact_and_the_whole_text_counts(spark):
     def first_words(name: str, count: int) -> str:
         return " ".join(f"{name}{n}" for n in range(count))
