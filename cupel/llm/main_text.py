@@ -6,7 +6,8 @@ article, and the least density on its path to the body is the threshold that fur
 reach (Sun, Song and Liao, "DOM based content extraction via text density", 2011).
 
 Density cannot tell an article from a long comment or notice, so whatever the page itself marks as
-something else is removed first, and the bounds of an `article` element are respected.
+something else is removed first. An `article` element says where to look for the core and is never
+cut apart, but the text may go on beside it, in dense parts or in further articles.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ _LIST_TAGS = frozenset({"div", "ol", "section", "ul"})
 _LINK_LIST_SHARE = 0.8
 # A part beside an untitled core counts from this share of the core's sum.
 _FURTHER_PART_SHARE = 0.5
-# An article without a title is taken for a teaser below this share of the page's characters.
+# An article without a title is taken for a teaser below this share of the page's characters, and a
+# sparse one with links beside the core below this share of the core's.
 _TEASER_SHARE = 0.2
 # The text around the title is the article if it has more characters than any lead, or this share of
 # those in the densest subtree.
@@ -120,12 +122,17 @@ class _Page:
         """The roots of the subtrees that make up the article, in page order."""
         scope = self._declared_content()
         core = self._container_of(self._densest(self._titled_region(scope)))
+        articles = (place for place in self._path(core) if self._nodes[place].tag == "article")
+        core = next(articles, core)
         path = list(self._path(core))
-        articles = [place for place in path if self._nodes[place].tag == "article"]
-        if articles:
-            return articles[:1]
         threshold = min(self._densities[place] for place in path)
-        parts = sorted([core, *self._further_parts(scope, path, threshold)])
+        if self._nodes[core].tag == "article":
+            scope = next((place for place in path if _is_main(self._nodes[place])), 0)
+            beside = [*self._further_parts(scope, path, threshold), *self._peers(scope, path)]
+            further = (place for place in beside if not self._is_teaser(place, core, threshold))
+        else:
+            further = self._further_parts(scope, path, threshold)
+        parts = self._outermost([core, *further])
         return [*self._title_before(parts, scope), *parts]
 
     def blocks(self, root: int) -> Iterator[str]:
@@ -265,6 +272,33 @@ class _Page:
             else:
                 place += 1
 
+    def _peers(self, scope: int, path: list[int]) -> Iterator[int]:
+        """Articles that are wrapped in the same tags and classes as the core or one around it."""
+        steps, depths = path[: path.index(scope)][::-1], {scope: 0}
+        for place in self._shown(scope):
+            node = self._nodes[place]
+            depth = depths.get(node.parent, len(steps))
+            if depth == len(steps) or node.tag != self._nodes[steps[depth]].tag:
+                continue
+            if node.tag == "article" and place != steps[depth]:
+                yield place
+            elif node.attributes.get("class") == self._nodes[steps[depth]].attributes.get("class"):
+                depths[place] = depth + 1
+
+    def _is_teaser(self, place: int, core: int, threshold: float) -> bool:
+        """Sparse, short and linked. On a page of only articles, half may miss the threshold."""
+        own = self._masses[place]
+        is_short = own.chars < _TEASER_SHARE * self._masses[core].chars
+        return self._densities[place] < threshold and is_short and own.link_tags > 0
+
+    def _outermost(self, places: list[int]) -> list[int]:
+        """The places in page order, without those that lie in the subtree of another."""
+        roots: list[int] = []
+        for place in sorted(places):
+            if not roots or place >= self._nodes[roots[-1]].end:
+                roots.append(place)
+        return roots
+
     def _title_before(self, parts: list[int], scope: int) -> list[int]:
         """The last title ahead of the parts, if they have none: it is too short to be dense."""
         if any(self._masses[part].has_title for part in parts):

@@ -24,6 +24,7 @@ FIRST_HALF, SECOND_HALF = (
 BODY = FIRST_HALF + SECOND_HALF
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 LONG_ASIDE = f"<p>{prose(10, 400)}</p><p>{prose(11, 300)}</p>"
+TEASER = '<article><h2><a href="/next">Read next</a></h2><p>A teaser.</p></article>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}"
@@ -51,6 +52,19 @@ LAYOUTS = {
     f'{LINKS}<section class="comments"><article>{LONG_ASIDE}</article></section></article>',
     "inside a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "teasers beside it": f"<div>{TITLE}{BODY}</div><div><article><p>A teaser.</p></article></div>",
+    "sibling articles": f"<main><article>{TITLE}{FIRST_HALF}</article><div>Buy now</div>"
+    f"<article>{SECOND_HALF}</article>{TEASER}</main>",
+    "wrapped articles": f"<div><article>{TITLE}{FIRST_HALF}</article></div>"
+    f"<div><article>{SECOND_HALF}</article></div><div>{TEASER}</div>",
+    "an article for each entry": TITLE
+    + "".join(f"<article><p>{text}</p></article>" for text in PARAGRAPHS),
+    "dense text beside the article": f"<div>{LINKS}</div>{TITLE}<div>{FIRST_HALF}</div>"
+    f"<article><p>{PARAGRAPHS[2]}</p></article><article><p>{PARAGRAPHS[3]}</p></article>",
+    "articles as unmarked comments": f"<article>{TITLE}{BODY}</article>"
+    f"<section><article>{LONG_ASIDE}</article></section>",
+    "a teaser marked alike": f"<article>{TITLE}{BODY}</article><div>{TEASER}</div>".replace(
+        "<article>", '<article class="post">'
+    ),
     "nothing closed": f"<title>Site</title><nav>{LINKS}</nav><div>{TITLE}"
     + "".join(f"<p><b>{text}<br>" for text in PARAGRAPHS)
     + '<a href="/cut',
@@ -116,3 +130,8 @@ def test_the_given_pages_yield_their_article_elements(spark, given_dir):
 
     found = {row.page_id: row.text for row in page_texts(spark, given_dir).collect()}
     assert found == {row["page_id"]: article(row["html"]) for row in stored(given_dir, "pages")}
+
+
+def test_density_finds_the_same_text_without_the_article_tag(given_dir):
+    for row in stored(given_dir, "pages"):
+        assert main_text(row["html"].replace("article>", "div>")) == main_text(row["html"])
