@@ -6,24 +6,22 @@ see it.
 
 from __future__ import annotations
 
-import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import EPOCH, time_literal, utc_now
-from cupel.operators.joins import stack, with_known_keys, without_known_keys
+from cupel.operators.joins import stack, with_known_keys
 from cupel.operators.latest import latest_per_key
-from cupel.schemas import BYTES, LANDING_FILES, LONG, schema_of
-from cupel.sources.folders import list_folder, with_contents
+from cupel.schemas import BYTES, LANDING_FILES
+from cupel.sources.folders import FILE_STATES, list_folder, with_contents
 from cupel.sources.lake import Lake
 from cupel.sources.landing import LANDING_PREFIX, VERSION_ORDER
 from cupel.sources.scratch import materialize_counted
 from cupel.sources.tables import Table, Written
 
-_FILE_STATES = schema_of(name=BYTES, size=LONG, modified_ns=LONG, changed_ns=LONG)
-# A file changed this recently could change again within the same tick of its file system's clock.
+# A file read this soon after a change could change again in that tick of its file system's clock.
 _UNSETTLED_NS = 5 * 10**9
 
 
@@ -51,16 +49,18 @@ def take_in_folder(lake: Lake, root: str) -> Written:
 
     A file is read only if its size or times differ from every state in which it was read before.
     """
-    folder, settled_before = f"{root}/{LANDING_PREFIX}", time.time_ns() - _UNSETTLED_NS
+    folder = f"{root}/{LANDING_PREFIX}"
     store = lake.landing.with_columns(content_sha256=BYTES)
-    states = lake.table("landing_folder_states", _FILE_STATES)
-    touched = without_known_keys(list_folder(lake.spark, folder), states.read(), _FILE_STATES.names)
+    states = lake.table("landing_folder_states", FILE_STATES)
+    # Neither side repeats a state, and there are about as many known ones as files.
+    known = states.read().hint("merge")
+    touched = list_folder(lake.spark, folder).join(known, FILE_STATES.names, "left_anti")
     files, count = materialize_counted(_as_versions(with_contents(touched, folder)))
     if not count:
         return Written()
 
+    versions = with_known_keys(_digests_or_texts(store.read()), files, ["file_path"])
     digest = F.coalesce("content_sha256", F.unhex(F.sha2("file_text", 256))).alias("held")
-    versions = with_known_keys(store.read(), files, ["file_path"])
     current = latest_per_key(
         versions.select("file_path", *VERSION_ORDER, digest), ["file_path"], VERSION_ORDER
     )
@@ -69,15 +69,23 @@ def take_in_folder(lake: Lake, root: str) -> Written:
     written = add_versions(
         lake, store, changed.select("file_path", landed_at, "file_text", "content_sha256")
     )
-    states.append(files.where(F.col("changed_ns") < settled_before).select(*_FILE_STATES.names))
+    is_settled = F.col("changed_ns") < F.col("read_ns") - _UNSETTLED_NS
+    states.append(files.where(is_settled).select(*FILE_STATES.names))
     return written
 
 
+def _digests_or_texts(versions: DataFrame) -> DataFrame:
+    """The versions, with a text only where they have no digest, so that scans skip the others."""
+    has_digest = F.col("content_sha256").isNotNull()
+    return stack(versions.where(has_digest).drop("file_text"), versions.where(~has_digest))
+
+
 def _as_versions(files: DataFrame) -> DataFrame:
     name = F.make_valid_utf8(F.col("name").cast("string"))
     since_epoch = F.expr("modified_ns DIV 1000 * INTERVAL 1 MICROSECOND")
     return files.select(
-        *_FILE_STATES.names,
+        *FILE_STATES.names,
+        "read_ns",
         F.concat(F.lit(LANDING_PREFIX), name).alias("file_path"),
         (time_literal(EPOCH) + since_epoch).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),

@@ -2,11 +2,14 @@
 
 Spark's file sources skip names that begin with `_` or `.`, and gather the whole listing in one
 process. Here a task lists each directory, and the files are then dealt out evenly to be read.
+A mounted directory tells only names, and each file must be asked for its size and times. That is
+most of the work, so it is dealt out too, however many files share one directory.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial, reduce
@@ -17,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cupel.schemas import BOOLEAN, BYTES, LONG, schema_of
 from cupel.sources.files import Files
@@ -26,8 +30,12 @@ from cupel.sources.scratch import materialize
 
 # Names are bytes, as a file system need not hold UTF-8. `changed_ns` also moves when a file is
 # rewritten under its old modification time, where the file system can tell.
-_ENTRIES = schema_of(name=BYTES, is_folder=BOOLEAN, size=LONG, modified_ns=LONG, changed_ns=LONG)
-_ENTRIES_PER_BATCH = 10_000
+FILE_STATES = schema_of(name=BYTES, size=LONG, modified_ns=LONG, changed_ns=LONG)
+# A folder, a file with its state, or in `members` the names of some files in the directory `name`.
+_ENTRIES = StructType(FILE_STATES.fields + schema_of(is_folder=BOOLEAN, members=BYTES).fields)
+_SEPARATOR = b"/"
+_MEMBERS_PER_ENTRY = 1_000
+_ENTRIES_PER_BATCH = 100
 _FILES_PER_BATCH = 200
 
 _Batches = Iterator[pa.RecordBatch]
@@ -36,7 +44,26 @@ _Batches = Iterator[pa.RecordBatch]
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each file under `folder`: its relative name, size, modified_ns and changed_ns."""
     ship_library(spark)
-    list_level = partial(_list_directories, Files(spark, folder).qualified(folder))
+    folder = Files(spark, folder).qualified(folder)
+    entries = _walk(spark, folder)
+    stated = entries.where(F.col("members").isNull()).select(*FILE_STATES.names)
+    named = _dealt_out(entries.where(F.col("members").isNotNull()), "members")
+    return materialize(named.mapInArrow(partial(_member_states, folder), FILE_STATES)).union(stated)
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of `list_folder` with each file's `content`, read no earlier than `read_ns`.
+
+    A file that has gone is left out.
+    """
+    read = partial(_read_files, Files(files.sparkSession, folder).qualified(folder))
+    schema = StructType(files.schema.fields + schema_of(content=BYTES, read_ns=LONG).fields)
+    return _dealt_out(files).mapInArrow(read, schema).where(F.col("content").isNotNull())
+
+
+def _walk(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that stand for files, at any depth."""
+    list_level = partial(_list_directories, folder)
     directories, levels = small_frame(spark, [{"name": b""}], schema_of(name=BYTES)), []
     while True:
         found = Observation()
@@ -47,52 +74,67 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         directories = _dealt_out(levels[-1].where("is_folder").select("name"))
 
 
-def with_contents(files: DataFrame, folder: str) -> DataFrame:
-    """Rows of `list_folder` with each file's `content`. A file that has gone is left out."""
-    read = partial(_read_files, Files(files.sparkSession, folder).qualified(folder))
-    schema = files.withColumn("content", F.lit(None).cast(BYTES)).schema
-    return _dealt_out(files).mapInArrow(read, schema).where(F.col("content").isNotNull())
-
-
-def _dealt_out(names: DataFrame) -> DataFrame:
+def _dealt_out(names: DataFrame, by: str = "name") -> DataFrame:
     """A name stands for far more work than its size says, so the number of tasks is fixed."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, "name")
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, by)
 
 
 def _list_directories(folder: str, batches: _Batches) -> _Batches:
     system, root = arrow_file_system(folder)
+    schema = to_arrow_schema(_ENTRIES)
+    is_local = isinstance(system, fs.LocalFileSystem)
+    entries = _mounted_entries if is_local else partial(_remote_entries, system)
     for directory in (name for batch in batches for name in batch["name"].to_pylist()):
-        entries = _entries(system, f"{root}/{os.fsdecode(directory)}".rstrip("/"))
-        rows = ((os.path.join(directory, os.fsencode(name)), *rest) for name, *rest in entries)
-        for some in batched(rows, _ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(_ENTRIES))
-
-
-def _entries(system: fs.FileSystem, directory: str) -> Iterator[tuple]:
-    if not isinstance(system, fs.LocalFileSystem):
-        for info in system.get_file_info(fs.FileSelector(directory, allow_not_found=True)):
-            yield info.base_name, not info.is_file, info.size, info.mtime_ns, info.mtime_ns
-        return
-    with suppress(FileNotFoundError), os.scandir(directory) as entries:
-        for entry in entries:
-            with suppress(FileNotFoundError):
-                info = entry.stat()
-                yield entry.name, entry.is_dir(), info.st_size, info.st_mtime_ns, info.st_ctime_ns
+        path = f"{root}/{os.fsdecode(directory)}".rstrip("/")
+        for some in batched(entries(path, directory), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _remote_entries(system: fs.FileSystem, path: str, directory: bytes) -> Iterator[dict]:
+    for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        name = os.path.join(directory, os.fsencode(info.base_name))
+        times = {"modified_ns": info.mtime_ns, "changed_ns": info.mtime_ns}
+        yield {"name": name, "is_folder": not info.is_file, "size": info.size, **times}
+
+
+def _mounted_entries(path: str, directory: bytes) -> Iterator[dict]:
+    with suppress(FileNotFoundError), os.scandir(os.fsencode(path)) as entries:
+        for some in batched(entries, _MEMBERS_PER_ENTRY):
+            folders = {entry.name for entry in filter(os.DirEntry.is_dir, some)}
+            for name in folders:
+                yield {"name": os.path.join(directory, name), "is_folder": True}
+            if members := [entry.name for entry in some if entry.name not in folders]:
+                yield {"name": directory, "is_folder": False, "members": _SEPARATOR.join(members)}
+
+
+def _member_states(folder: str, batches: _Batches) -> _Batches:
+    root, schema = os.fsencode(f"{arrow_file_system(folder)[1]}/"), to_arrow_schema(FILE_STATES)
+    for entry in (entry for batch in batches for entry in batch.to_struct_array()):
+        directory, states = os.path.join(entry["name"].as_py(), b""), []
+        for member in entry["members"].as_py().split(_SEPARATOR):
+            name = directory + member
+            try:
+                info = os.stat(root + name)
+            except FileNotFoundError:
+                continue
+            states.append((name, info.st_size, info.st_mtime_ns, info.st_ctime_ns))
+        if states:
+            yield pa.record_batch(list(zip(*states)), schema=schema)
 
 
 def _read_files(folder: str, batches: _Batches) -> _Batches:
     system, root = arrow_file_system(folder)
     is_local = isinstance(system, fs.LocalFileSystem)
+    open_file = partial(open, mode="rb", buffering=0) if is_local else system.open_input_file
 
     def content(name: bytes) -> bytes | None:
-        path = f"{root}/{os.fsdecode(name)}"
-        with suppress(FileNotFoundError):
-            with open(path, "rb") if is_local else system.open_input_file(path) as file:
-                return file.read()
+        with suppress(FileNotFoundError), open_file(f"{root}/{os.fsdecode(name)}") as file:
+            return file.read()
         return None
 
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
+            began = pa.repeat(time.time_ns(), len(files))
             contents = pa.array(map(content, files["name"].to_pylist()), pa.binary())
-            yield files.append_column("content", contents)
+            yield files.append_column("content", contents).append_column("read_ns", began)

@@ -6,11 +6,14 @@ import json
 import os
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from cupel.audits.landing import landing_listing, list_files
 from cupel.audits.reconciliation import profile_lineage
 from cupel.plans import landing_store
 from cupel.plans.daily import drain_and_stage, topic_to_stage
 from cupel.plans.staging import refresh_stage, reload_stage
+from cupel.sources.folders import list_folder
 from cupel.sources.lake import LAYER_TABLES, working_copy
 from cupel.sources.landing import LANDING_PREFIX
 from cupel.sources.stage import staged_fields
@@ -135,3 +138,30 @@ def test_a_settled_file_is_not_read_again(new_lake, tmp_path, monkeypatch):
         (folder / name).write_text("{}")
         landing_store.take_in_folder(lake, str(tmp_path))
     assert read == [[b"a.json"], [b"b.json"]]
+
+
+def test_the_files_of_one_large_directory_are_examined_by_several_tasks(spark, tmp_path):
+    (tmp_path / "inner").mkdir()
+    (tmp_path / "dangling").symlink_to(tmp_path / "absent")
+    expected = {}
+    for name in (b"inner/\xff.json", *(b"%d.json" % number for number in range(12_000))):
+        file = tmp_path / os.fsdecode(name)
+        file.write_bytes(name)
+        expected[name, len(name), file.stat().st_mtime_ns, file.stat().st_ctime_ns] = 1
+    listed = list_folder(spark, str(tmp_path))
+    assert bag(listed) == expected
+    # Each task writes what it has found into a file of its own.
+    outer = listed.where(F.col("name") < F.lit(b"inner"))
+    tasks = outer.select(F.input_file_name()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_file_is_compared_with_the_latest_version_however_that_landed(new_lake, tmp_path):
+    lake = new_lake(landing_files=[landing_file(1, "a", "[1]"), landing_file(2, "a", "[2]")])
+    file = tmp_path / LANDING_PREFIX / "a.json"
+    file.parent.mkdir()
+    landed = []
+    for text in ("[2]", "[1]", "[1]", "[2]"):
+        file.write_text(text)
+        landed.append(landing_store.take_in_folder(lake, str(tmp_path)).rows)
+    assert landed == [0, 1, 0, 1]
