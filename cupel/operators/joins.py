@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.sources.scratch import materialize
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks.
@@ -56,6 +58,19 @@ def without_known_keys(
     return lookup(rows, known.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
 
 
+def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `without_known_keys`, for one of many batches against the table that they fill.
+
+    Spark takes one column of a wide table for smaller than it is, and would broadcast the keys of
+    all earlier batches for each new one. So the keys alone meet in a shuffle, right away, and
+    `rows` are joined only with those that both sides hold.
+    """
+    sides = stack(rows.select(*keys), stored.select(*keys, F.lit(True).alias("_stored")))
+    on_both = F.bool_or(F.isnull("_stored")) & F.bool_or("_stored")
+    shared = sides.groupBy(*keys).agg(on_both.alias("_shared")).where("_shared").select(*keys)
+    return lookup(rows, materialize(shared), keys, "left_anti")
+
+
 def within_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the least and the greatest of `batch`.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.session import default_settings
@@ -16,6 +16,9 @@ PLACE = "_place"
 _ORIGIN = "_origin"
 _SAMPLED_KEYS = 100_000
 _SAMPLED_KEYS_PER_CHUNK = 100
+_NARROW_KEY_COLUMNS = 4
+_ROWS_PER_WIDE_KEY = 1_000
+_FEWEST_WIDE_KEYS = 400
 
 
 def number_rows(
@@ -33,14 +36,20 @@ def sort_into_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     """
     ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN)
     ordered = ranged.drop(_ORIGIN).sortWithinPartitions(*order)
-    with default_settings(rows.sparkSession, _sample_setting(rows.sparkSession)):
+    with default_settings(rows.sparkSession, _sample_setting(rows, len(order))):
         return fix_places(ordered, F.spark_partition_id())
 
 
-def _sample_setting(spark: SparkSession) -> dict[str, str]:
-    """Spark collects a sample of sort keys for each chunk, and here a key may be a whole row."""
-    chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_chunk = min(max(_SAMPLED_KEYS // chunks, 1), _SAMPLED_KEYS_PER_CHUNK)
+def _sample_setting(rows: DataFrame, key_columns: int) -> dict[str, str]:
+    """Spark collects a sample of sort keys for each chunk, and here a key may be a whole row.
+
+    The sample only says where chunks end, so wide keys are taken from a small share of the rows.
+    """
+    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = _SAMPLED_KEYS
+    if key_columns > _NARROW_KEY_COLUMNS:
+        keys = min(max(rows.count() // _ROWS_PER_WIDE_KEY, _FEWEST_WIDE_KEYS), keys)
+    per_chunk = min(max(keys // chunks, 1), _SAMPLED_KEYS_PER_CHUNK)
     return {"spark.sql.execution.rangeExchange.sampleSizePerPartition": str(per_chunk)}
 
 

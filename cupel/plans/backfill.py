@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import lookup, without_known_keys
+from cupel.operators.joins import lookup, without_stored_keys
 from cupel.plans.bronze import screen_stage
 from cupel.plans.gold import TRACKER_ORDER, assign_trackers, last_tracker
 from cupel.plans.silver import clean_profiles
@@ -65,16 +65,17 @@ def _load_silver(silver: Table, bronze: DataFrame, label: str) -> Written:
 
 def _load_gold(gold: Table, silver: DataFrame, label: str) -> Written:
     stored = gold.read()
-    pending = without_known_keys(silver, stored, ["id"])
+    pending = without_stored_keys(silver, stored, ["id"])
     order = ["batch_id", *TRACKER_ORDER]
     return gold.append(assign_trackers(pending, last_tracker(stored), order), label)
 
 
 def _load_first_offers(target: Table, offered: DataFrame, label: str) -> Written:
     """Load each new id's rows up to its first usable batch; those before it are all rejects."""
-    pending = without_known_keys(offered, target.read(), ["id"])
+    pending = without_stored_keys(offered, target.read(), ["id"])
     batch = F.coalesce("batch_id", F.lit(_BEFORE_ALL_BATCHES))
-    spans = pending.groupBy("id").agg(
+    # An id is pending with all its rows or none, so its span needs no look at the target.
+    spans = offered.groupBy("id").agg(
         F.min(F.when(~is_rejected(), batch)).alias("first_batch"), F.max(batch).alias("last_batch")
     )
     returning = materialize(spans.where("first_batch < last_batch").drop("last_batch"))
